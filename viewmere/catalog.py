@@ -19,6 +19,7 @@ _JOB_PACKAGES = (
     "plans.features",
     "plans.analytics",
     "streaming",
+    "models",
 )
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
