@@ -14,6 +14,8 @@ CONTEXT_WORDS = 5
 DIMENSIONS = 64
 # A longer history, such as a shared account's, is read as several of about this many queries.
 _HISTORY_LENGTH = 1000
+# The likeness of two words is half trusted once they have been seen together this often.
+_TRUSTED_AFTER = 5
 
 
 def search_histories(searches: DataFrame) -> DataFrame:
@@ -65,31 +67,31 @@ def word_vectors(contexts: DataFrame) -> DataFrame:
 
 
 def related_words(contexts: DataFrame) -> DataFrame:
-    """The ``affinity`` of each ``word`` to every ``other`` that users combine with it, between 0 and 1.
+    """The ``affinity``, below 1, of each ``word`` to every ``other`` that users combine with it.
 
     It is the cosine of their vectors, discounted while the two have rarely been seen together.
     """
     contexts = materialize(contexts)
     vectors = materialize(word_vectors(contexts))
     both = lookup(lookup(contexts, vectors, "word"), vectors.toDF("context", "context_vector"), "context")
-    cosine = "aggregate(zip_with(vector, context_vector, (x, y) -> x * y), 0D, (total, x) -> total + x)"
-    return both.selectExpr("word", "context AS other", f"{cosine} * together / (together + 1) AS affinity")
+    cosine = " + ".join(f"vector[{axis}] * context_vector[{axis}]" for axis in range(DIMENSIONS))
+    return both.selectExpr("word", "context AS other", f"({cosine}) * together / (together + {_TRUSTED_AFTER}) AS affinity")
 
 
 def query_words(histories: DataFrame) -> DataFrame:
     """Each query with its ``searchers``, and each ``word`` of it with its ``salience``.
 
-    Salience is 1 for the query's rarest word and falls for commoner ones, so "best" counts less than "western".
+    Salience is the word's part of the query's unit TF-IDF vector, so "best" counts less than "western".
     """
     queries = histories.groupBy("query_text").agg(*named(searchers="count(*)"))
     used = queries.withColumn("word", F.explode(F.array_distinct(words("query_text"))))
-    spread = used.groupBy("word").agg(*named(queries="count(*)"))
-    return lookup(used, spread, "word").selectExpr(
-        "query_text", "searchers", "word", "sqrt(min(queries) OVER (PARTITION BY query_text) / queries) AS salience"
-    )
+    rarity = attach_summary(used.groupBy("word").count(), queries.selectExpr("count(*) AS all_queries"))
+    weighted = lookup(used, rarity.selectExpr("word", "log1p(all_queries / count) AS rarity"), "word")
+    length = "sqrt(sum(rarity * rarity) OVER (PARTITION BY query_text))"
+    return weighted.selectExpr("query_text", "searchers", "word", f"rarity / {length} AS salience")
 
 
-def suggest_queries(terms: DataFrame, related: DataFrame, k: int = 5, min_searchers: int = 2) -> DataFrame:
+def suggest_queries(terms: DataFrame, related: DataFrame, k: int = 5, min_searchers: int = 1) -> DataFrame:
     """For each query of :func:`query_words`, the ``k`` others with the strongest link to it.
 
     A link runs from a word of the query, over its affinity to a word of the suggestion (1 for the same word),
@@ -104,7 +106,7 @@ def suggest_queries(terms: DataFrame, related: DataFrame, k: int = 5, min_search
 
     terms = materialize(terms)
     offered = terms.where(f"searchers >= {min_searchers}").withColumnRenamed("query_text", "suggestion")
-    direct = materialize(best(offered, "word", "salience * searchers / (searchers + 1)", k + 1).drop("place"))
+    direct = materialize(best(offered, "word", "salience * sqrt(searchers / (searchers + 1))", k + 1).drop("place"))
     indirect = lookup(related, direct.withColumnRenamed("word", "other"), "other").selectExpr(
         "word", "suggestion", "affinity * score AS score"
     )

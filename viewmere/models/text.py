@@ -1,100 +1,90 @@
 """Classifiers for review sentiment and search intent. Both read the whole text and nothing else."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from viewmere.functions.sql import literal, named
+from viewmere.functions.sql import literal
 from viewmere.functions.text import words
 from viewmere.workspace import materialize
 
-SENTIMENTS = ("negative", "neutral", "positive")
+SENTIMENTS = ("neutral", "negative", "positive")
 INTENTS = ("title", "genre", "person", "help")
+VOCABULARY_SIZE = 2**18
 
 # Neighbouring words catch negation ("never dull"); the marks at both ends tell how a text opens and closes.
-_WORD_PAIRS = "zip_with(concat(array('^'), _words), concat(_words, array('$')), (a, b) -> a || ' ' || b)"
-# Word beginnings and endings survive most typing errors, and a bare name is known by its number of words.
-_WORD_ENDS = "flatten(transform(_words, word -> array(left(word, 3) || '-', '-' || right(word, 3))))"
-_LENGTH = "array('#' || size(_words))"
+_WORD_PAIRS = "zip_with(concat(array('^'), words), concat(words, array('$')), (a, b) -> a || ' ' || b)"
+# One end of a word survives a typing error, and a bare name is known by its number of words.
+_WORD_ENDS = "flatten(transform(words, word -> array(left(word, 3) || '-', '-' || right(word, 3))))"
+_WORD_COUNT = "array('#' || size(words))"
+
+
+def _with_terms(df: DataFrame, text: str, *further: str) -> DataFrame:
+    split = df.withColumn("words", words(f"coalesce({text}, '')"))
+    return split.selectExpr("* EXCEPT (words)", f"concat(words, {', '.join(further)}) AS terms")
 
 
 @dataclass(frozen=True)
-class TextClassifier:
-    """Multinomial logistic regression on hashed terms, so the model's size does not depend on the vocabulary.
-
-    Attributes:
-        text: The column to read.
-        label: The column to learn from. Rows with any other value than the ``classes`` teach nothing.
-        classes: The labels to choose from.
-        terms: SQL for arrays of terms, over the array ``_words``.
-        regularization: The weight of the L2 penalty.
-        slots: The number of hashed features.
+class TermClassifier:
+    """Multinomial naive Bayes over an array of ``terms``.
+
+    Training only counts, so it takes two passes however large the log is, and the model is bounded by
+    :data:`VOCABULARY_SIZE`. Terms that were never seen say nothing; a text made only of those gets the commonest
+    class.
     """
 
-    text: str
-    label: str
     classes: Sequence[str]
-    terms: Sequence[str]
-    regularization: float = 1.0
-    slots: int = 2**15
-
-    def _features(self, df: DataFrame) -> DataFrame:
-        terms = df.withColumn("_words", words(self.text)).selectExpr("*", f"concat({', '.join(self.terms)}) AS _terms")
-        counts = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=self.slots).transform(terms)
-        return Normalizer(inputCol="_counts", outputCol="features").transform(counts)
-
-    def fit(self, training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """Learn from labelled rows, and return a function that adds ``predicted`` and ``probabilities``.
-
-        Equal texts with equal labels are learned from once, weighted by their number.
-        """
-        examples = (
-            training.selectExpr(self.text, f"array_position({literal(self.classes)}, {self.label}) - 1 AS class")
-            .where("class >= 0")
-            .groupBy(self.text, "class")
-            .agg(*named(weight="count(*)"))
+    model: PipelineModel | None
+
+    @classmethod
+    def fit(cls, training: DataFrame, label: str, classes: Sequence[str]) -> "TermClassifier":
+        """Learn from the rows whose ``label`` is one of ``classes``. Without any, the first class is the answer."""
+        examples = materialize(training.where(f"array_contains({literal(classes)}, {label})").select(label, "terms"))
+        seen = sorted(row[0] for row in examples.select(label).distinct().collect())
+        if len(seen) < 2:
+            return cls(seen or classes[:1], None)
+        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
+        numbered = examples.selectExpr("terms", f"array_position({literal(seen)}, {label}) - 1 AS label")
+        return cls(seen, Pipeline(stages=[counter, NaiveBayes()]).fit(numbered))
+
+    def classify(self, df: DataFrame) -> DataFrame:
+        """Add the ``predicted`` class, and ``chances``: a map from each learned class to its probability."""
+        if self.model is None:
+            scored = df.selectExpr("*", "array(1D) AS shares")
+        else:
+            scored = self.model.transform(df).withColumn("shares", vector_to_array("probability"))
+        classes = literal(self.classes)
+        return scored.selectExpr(
+            *df.columns,
+            f"element_at({classes}, CAST(array_position(shares, array_max(shares)) AS INT)) AS predicted",
+            f"map_from_arrays({classes}, shares) AS chances",
         )
-        examples = materialize(self._features(examples).select("features", "class", "weight"))
-        sizes = dict(examples.groupBy("class").sum("weight").collect())
-        model = None
-        if len(sizes) > 1:
-            model = LogisticRegression(
-                labelCol="class",
-                weightCol="weight",
-                family="multinomial",
-                standardization=False,
-                regParam=self.regularization / sum(sizes.values()),
-                tol=1e-4,
-            ).fit(examples)
-
-        def classify(df: DataFrame) -> DataFrame:
-            if model is None:
-                shares = [float(i in sizes) if sizes else 1 / len(self.classes) for i in range(len(self.classes))]
-                scored = df.selectExpr("*", f"{literal(shares)} AS _shares")
-            else:
-                scored = model.transform(self._features(df)).withColumn("_shares", vector_to_array("probability"))
-            return scored.selectExpr(
-                *df.columns,
-                f"element_at({literal(self.classes)}, CAST(array_position(_shares, array_max(_shares)) AS INT)) AS predicted",
-                f"concat(_shares, array_repeat(0D, {len(self.classes)} - size(_shares))) AS probabilities",
-            )
-
-        return classify
-
-
-def score_sentiment(reviews: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``predicted_sentiment``, and a ``sentiment_score``: the chance of positive less that of negative."""
-    classify = TextClassifier("review_text", "sentiment", SENTIMENTS, ["_words", _WORD_PAIRS]).fit(training)
-    return classify(reviews).selectExpr(
-        *reviews.columns, "predicted AS predicted_sentiment", "probabilities[2] - probabilities[0] AS sentiment_score"
+
+
+def score_sentiment(reviews: DataFrame, learn_where: str = "true") -> DataFrame:
+    """Add ``predicted_sentiment``, and a ``sentiment_score``: the chance of positive less that of negative.
+
+    The model learns from the labelled reviews that meet the SQL condition ``learn_where``.
+    """
+    texts = _with_terms(reviews, "review_text", _WORD_PAIRS)
+    classifier = TermClassifier.fit(texts.where(learn_where), "sentiment", SENTIMENTS)
+    return classifier.classify(texts).selectExpr(
+        *reviews.columns,
+        "predicted AS predicted_sentiment",
+        "coalesce(chances['positive'], 0D) - coalesce(chances['negative'], 0D) AS sentiment_score",
     )
 
 
-def classify_intent(searches: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``predicted_intent`` from the normalised ``query_text``."""
-    classify = TextClassifier("query_text", "intent", INTENTS, ["_words", _WORD_PAIRS, _WORD_ENDS, _LENGTH]).fit(training)
-    return classify(searches).selectExpr(*searches.columns, "predicted AS predicted_intent")
+def classify_intent(searches: DataFrame, learn_where: str = "true") -> DataFrame:
+    """Add ``predicted_intent`` from the normalised ``query_text``.
+
+    The model learns from the labelled searches that meet the SQL condition ``learn_where``.
+    """
+    texts = _with_terms(searches, "query_text", _WORD_PAIRS, _WORD_ENDS, _WORD_COUNT)
+    classifier = TermClassifier.fit(texts.where(learn_where), "intent", INTENTS)
+    return classifier.classify(texts).selectExpr(*searches.columns, "predicted AS predicted_intent")
