@@ -62,3 +62,13 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> No
     columns = [(column, SPARK_TYPES.get(str(kind), kind)) for column, kind in zip(expected.columns, expected.types)]
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_rows(result, expected.fetchall())
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; after ``collect()``, the plan that really ran."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
+
+
+def column(df: DataFrame, name: str, order_by: str = "id") -> list:
+    """One column's values, in the order of another."""
+    return [row[name] for row in sorted(df.collect(), key=lambda row: row[order_by])]

@@ -65,14 +65,14 @@ def title_popularity_prediction(
 def review_sentiment(spark: SparkSession, data_dir: str, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
     """The sentiment of every review that has a text, as a class and as a score from -1 to 1."""
     reviews = Dataset(spark, data_dir).raw("reviews").where("trim(review_text) != ''")
-    scored = text.score_sentiment(reviews, reviews.where(f"review_date < {literal(hold_out_from)}"))
+    scored = text.score_sentiment(reviews, f"review_date < {literal(hold_out_from)}")
     return scored.select("review_id", "review_date", "sentiment", "predicted_sentiment", "sentiment_score")
 
 
 def search_intent(spark: SparkSession, data_dir: str, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
     """Whether each search seeks a title, a genre, a person or help, learned from the hand-labelled ones."""
     searches = with_query_text(Dataset(spark, data_dir).raw("search_logs"))
-    classified = text.classify_intent(searches, searches.where(f"search_date < {literal(hold_out_from)}"))
+    classified = text.classify_intent(searches, f"search_date < {literal(hold_out_from)}")
     return classified.select("search_id", "search_date", "query_text", "intent", "predicted_intent")
 
 

@@ -150,7 +150,8 @@ def top_values(counts: DataFrame, k: int = TOP_VALUES) -> DataFrame:
     return top_k(counts.where("category IS NOT NULL"), k, [F.desc("row_count"), "category"], ["column_name"])
 
 
-def _every_column(measured: DataFrame, columns: Sequence[str]) -> DataFrame:
+def for_every_column(measured: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Complete a grouped profile with zero rows for the columns of an empty table."""
     names = constant_rows(measured.sparkSession, [(name,) for name in columns], "column_name string")
     return attach_metrics(names, measured, "column_name")
 
@@ -159,7 +160,7 @@ def cardinality(df: DataFrame, columns: Sequence[str], thresholds: QualityThresh
     """Per column: its exact number of distinct values, and whether these are too many to encode."""
     levels = category_counts(df, columns).groupBy("column_name").agg(*named(distinct_values="count(category)"))
     too_many = F.expr(f"distinct_values > {thresholds.category_levels}")
-    return _every_column(levels, columns).withColumn("above_limit", too_many)
+    return for_every_column(levels, columns).withColumn("above_limit", too_many)
 
 
 def date_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -173,7 +174,7 @@ def date_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             unique_dates="count(value)",
         )
     )
-    return _every_column(ranges, columns).withColumn("has_valid_dates", F.expr("unique_dates > 0"))
+    return for_every_column(ranges, columns).withColumn("has_valid_dates", F.expr("unique_dates > 0"))
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

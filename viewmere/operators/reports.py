@@ -1,5 +1,6 @@
 """The nested quality report of one table, and the flat tables that are read from such reports."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +46,7 @@ def _section(profile: DataFrame) -> Column:
     return profile.selectExpr(_keyed_by_column(f"struct({fields})")).scalar()
 
 
-def _distributions(counts: DataFrame) -> DataFrame:
+def _distributions(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     tops = profiling.top_values(counts).groupBy("column_name").agg(
         *named(tops="sort_array(collect_list(struct(place, category, row_count)))")
     )
@@ -53,7 +54,7 @@ def _distributions(counts: DataFrame) -> DataFrame:
     with_share = record(
         place="v.place", category="v.category", row_count="v.row_count", percentage="100D * v.row_count / all_rows"
     )
-    return totals.join(tops, "column_name", "left").selectExpr(
+    return profiling.for_every_column(totals, columns).join(tops, "column_name", "left").selectExpr(
         "column_name", "unique_values", f"transform(coalesce(tops, array()), v -> {with_share}) AS top_values"
     )
 
@@ -83,7 +84,7 @@ def quality_report(
         sections["date_ranges"] = _section(profiling.date_ranges(df, times))
     categories = profiled_categories(df, source) if categories is None else categories
     if categories is not None:
-        sections["value_distributions"] = _section(_distributions(categories))
+        sections["value_distributions"] = _section(_distributions(categories, source.find(source.categories, df.columns)))
     duplicates = profiling.duplicate_rows(df, thresholds).drop("total_records").selectExpr("struct(*)").scalar()
     missing = record(
         missing_counts=_keyed_by_column("missing_count"),

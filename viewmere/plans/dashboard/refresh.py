@@ -1,7 +1,7 @@
 """Refreshing the stored table behind every chart from a stored lake."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,17 +19,26 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Panel:
-    """A chart table: the function that makes it, and the tables of one layer that are its arguments."""
+    """A chart table: the function that makes it, and the tables of one layer that are its arguments.
+
+    ``undeclared`` names the columns that it needs although the lake does not guarantee them.
+    """
 
     build: Callable[..., DataFrame]
     layer: str
     tables: tuple[str, ...]
+    undeclared: tuple[str, ...] = ()
+
+    def lacking(self, available: Mapping[str, DataFrame]) -> list[str]:
+        """The tables and columns that it needs and that are not available."""
+        columns = {name for table in self.tables if table in available for name in available[table].columns}
+        return sorted(set(self.tables) - set(available)) + sorted(set(self.undeclared) - columns)
 
 
 PANELS = {
     "age_histogram": Panel(charts.age_histogram, "bronze", ("users",)),
     "user_demographics": Panel(charts.user_demographics, "bronze", ("users",)),
-    "action_mix": Panel(charts.action_mix, "bronze", ("watch_history",)),
+    "action_mix": Panel(charts.action_mix, "bronze", ("watch_history",), undeclared=("action",)),
     "watch_patterns": Panel(
         lambda *silver: charts.watch_patterns(charts.watch_detail(*silver)),
         "silver",
@@ -62,7 +71,7 @@ def refresh_dashboard(lake: Lake) -> dict[str, DataFrame]:
         )
     for name, panel in PANELS.items():
         available = layers[panel.layer].tables
-        if lacking := [table for table in panel.tables if table not in available]:
+        if lacking := panel.lacking(available):
             log.warning("Leaving out %s: no %s in %s", name, ", ".join(lacking), panel.layer)
         else:
             builders[name] = partial(panel.build, *(available[table] for table in panel.tables))

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmere.functions.parsing import parse_as, unless_null_token
-from viewmere.functions.sql import named, quoted
+from viewmere.functions.sql import literal, named, quoted
 from viewmere.operators.conform import coerce_types, nan_to_null
 from viewmere.operators.ordering import number_in_order
-from viewmere.sources.json_bodies import json_cells, parse_json_bodies
+from viewmere.sources.json_bodies import json_cells, json_records, parse_json_bodies
 from viewmere.workspace import materialize
 
 # A quote inside a field is doubled and a backslash is ordinary text, as in RFC 4180.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+MAX_COLUMNS = 10_000
 _GUESSED_TYPES = ("bigint", "double", "boolean")
 
 
@@ -54,19 +55,28 @@ def infer_types(text: DataFrame) -> DataFrame:
     return coerce_types(text, types)
 
 
-def read_json(spark: SparkSession, path: str, layout: str = "records") -> DataFrame:
-    """JSON documents laid out as an array of ``records``, or by ``columns``: ``{column: {row: value}}``."""
-    if layout == "records":
-        return nan_to_null(spark.read.json(path, multiLine=True, mode="FAILFAST"))
-    if layout != "columns":
-        raise ValueError(f"Unknown JSON layout {layout!r}; choose records or columns")
+def read_json(spark: SparkSession, path: str) -> DataFrame:
+    """JSON documents that are each an array of records or ``{column: {row: value}}``, as one table.
+
+    A column is a number or a boolean if all its values are, and text otherwise. Nested values read as null.
+    """
     bodies = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file_id", "value AS body")
     documents = materialize(parse_json_bodies(bodies))
     if broken := documents.where("problem IS NOT NULL").select("file_id", "problem").first():
         raise ValueError(f"Cannot read {broken.file_id}: {broken.problem}")
-    text = "coalesce(text_value, CAST(number_value AS STRING), CAST(flag_value AS STRING))"
-    records = json_cells(documents).groupBy(*named(_file="file_id", _row="record_no")).pivot("column_name")
-    return infer_types(records.agg(F.expr(f"first({text})")).orderBy("_file", "_row").drop("_file", "_row"))
+
+    kind = "CASE count(*) WHEN count(number_value) THEN 'double' WHEN count(flag_value) THEN 'boolean' END"
+    kinds = json_cells(documents).groupBy("column_name").agg(*named(kind=kind))
+    names = documents.selectExpr("posexplode(header) AS (position, column_name)").groupBy("column_name")
+    columns = names.agg(*named(position="min(position)")).join(kinds, "column_name", "left")
+    columns = columns.orderBy("position", "column_name").take(MAX_COLUMNS + 1)
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"{path} has more than {MAX_COLUMNS} columns; read it as cells instead")
+
+    fields = json_records(documents).selectExpr("map_from_arrays(header, cells) AS fields")
+    return fields.selectExpr(
+        *(f"CAST(fields[{literal(name)}] AS {kind or 'string'}) AS {quoted(name)}" for name, _, kind in columns)
+    )
 
 
 def write_json(df: DataFrame, path: str) -> None:

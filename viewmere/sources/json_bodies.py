@@ -1,16 +1,27 @@
 """JSON documents that arrive as rows of a table, each with its whole text in ``body``.
 
-A document is either an array of records or ``{column: {record number: value}}``. Both are read as a list of
-*groups*, one per record or one per column, whose values keep their JSON type as variants.
+A document is either an array of records or ``{column: {record number: value}}``. Both are read by ``from_json``
+as a list of *groups*, one per record or one per column, whose values are text. So that the string ``"12"`` can
+still be told from the number ``12``, every string of the document is first given a leading mark.
 """
 
 from pyspark.sql import DataFrame
 
-from viewmere.functions.sql import named
+from viewmere.functions.sql import literal, named
 
+_MARK = "s"
+_STRING = literal(r'"((?:[^"\\]++|\\.)*+"?)')
 _STRICT = "map('allowSingleQuotes', 'false')"
 
 
+def _unmarked(text: str) -> str:
+    return f"substring({text}, 2)"
+
+
+def _entries(members: str, key: str = _unmarked("member.key")) -> str:
+    return f"transform(map_entries({members}), member -> struct({key} AS key, member.value AS value))"
+
+
 def _last_wins(entries: str) -> str:
     """Key-value entries without those whose key comes again later."""
     keys, size = f"{entries}.key", f"size({entries})"
@@ -19,47 +30,50 @@ def _last_wins(entries: str) -> str:
 
 
 def parse_json_bodies(files: DataFrame) -> DataFrame:
-    """Replace ``body`` by the document's ``header``, its ``groups`` and the ``problem`` that makes it unreadable.
+    """Replace ``body`` by the file's ``header``, its ``groups`` and the ``problem`` that makes it unreadable.
 
     The header lists every column name in order of first appearance, also if all its values are null.
     """
-    records = f"from_json(text, 'array<map<string, variant>>', {_STRICT})"
-    columns = f"from_json(text, 'map<string, map<string, variant>>', {_STRICT})"
+    text = rf"""regexp_replace(regexp_replace(body, r'\A\x{{FEFF}}?\s*', ''), {_STRING}, '"{_MARK}$1')"""
+    records = f"from_json(text, 'array<map<string, string>>', {_STRICT})"
+    columns = f"from_json(text, 'map<string, map<string, string>>', {_STRICT})"
     numbered = f"transform({records}, (fields, i) -> struct(CAST(i AS STRING) AS key, fields AS value))"
-    not_a_number = r"NOT key RLIKE r'\A[0-9]+\z' OR try_cast(key AS BIGINT) IS NULL"
+    bad_number = rf"NOT key RLIKE r'\A{_MARK}[0-9]+\z' OR try_cast({_unmarked('key')} AS BIGINT) IS NULL"
     # from_json ignores whatever follows the first document; wrapped in an array, that is an error.
     problem = f"""CASE
         WHEN NOT json_array_length('[' || text || ', 0]') <=> 2 THEN 'not one JSON document'
-        WHEN entries IS NULL OR exists(entries, entry -> entry.value IS NULL) THEN 'neither records nor columns'
-        WHEN by_column AND exists(entries, entry -> exists(map_keys(entry.value), key -> {not_a_number}))
+        WHEN entries IS NULL OR exists(entries, entry -> entry.value IS NULL) THEN 'unknown layout'
+        WHEN by_column AND exists(entries, entry -> exists(map_keys(entry.value), key -> {bad_number}))
             THEN 'bad record number'
     END"""
-    header = "array_distinct(IF(by_column, entries.key, flatten(transform(entries, entry -> map_keys(entry.value)))))"
+    record_keys = "array_distinct(flatten(transform(entries, entry -> map_keys(entry.value))))"
+    header = f"IF(by_column, array_distinct(entries.key), transform({record_keys}, key -> {_unmarked('key')}))"
+    groups = f"IF(problem IS NULL, {_last_wins('entries')}, NULL)"
     return (
-        files.selectExpr("* EXCEPT (body)", r"regexp_replace(body, r'\A\x{FEFF}?\s*', '') AS text")
+        files.selectExpr("* EXCEPT (body)", f"{text} AS text")
         .selectExpr("*", "startswith(text, '{') AS by_column")
-        .selectExpr("*", f"IF(by_column, map_entries({columns}), {numbered}) AS entries")
+        .selectExpr("*", f"IF(by_column, {_entries(columns)}, {numbered}) AS entries")
         .selectExpr("* EXCEPT (text)", f"{problem} AS problem")
-        .selectExpr(
-            "* EXCEPT (entries)", f"{header} AS header", f"IF(problem IS NULL, {_last_wins('entries')}, NULL) AS groups"
-        )
+        .selectExpr("* EXCEPT (entries)", f"{header} AS header", f"{groups} AS groups")
     )
 
 
 def _values(parsed: DataFrame) -> DataFrame:
-    """One row per value, with its JSON ``kind``. A record without any keeps one row with a null column."""
-    key = "IF(by_column, CAST(CAST(entry.key AS BIGINT) AS STRING), entry.key)"
-    entries = f"transform(map_entries(members), entry -> struct({key} AS key, entry.value AS value))"
+    """One row per value, in the column for its type. A record without any keeps a row with no column name."""
+    name = _unmarked("member.key")
+    key = f"IF(by_column, CAST(CAST({name} AS BIGINT) AS STRING), {name})"
     return (
         parsed.selectExpr("file_id", "by_column", "inline(groups) AS (outer_key, members)")
-        .selectExpr("*", f"{entries} AS entries")
-        .selectExpr("file_id", "by_column", "outer_key", f"inline_outer({_last_wins('entries')}) AS (inner_key, value)")
+        .selectExpr("* EXCEPT (members)", f"{_entries('members', key)} AS entries")
+        .selectExpr("* EXCEPT (entries)", f"inline_outer({_last_wins('entries')}) AS (inner_key, value)")
         .selectExpr(
             "file_id",
             "CAST(IF(by_column, inner_key, outer_key) AS BIGINT) AS record_no",
             "IF(by_column, outer_key, inner_key) AS column_name",
+            f"IF(startswith(value, '{_MARK}'), {_unmarked('value')}, NULL) AS text_value",
+            """IF(value RLIKE '^"?-?[0-9I]', CAST(btrim(value, '"') AS DOUBLE), NULL) AS number_value""",
+            "CASE value WHEN 'true' THEN true WHEN 'false' THEN false END AS flag_value",
             "value",
-            "schema_of_variant(value) AS kind",
         )
         .where("record_no IS NOT NULL")
     )
@@ -67,24 +81,15 @@ def _values(parsed: DataFrame) -> DataFrame:
 
 def json_cells(parsed: DataFrame) -> DataFrame:
     """One row per string, number or boolean of :func:`parse_json_bodies`, in the column for its type."""
-    is_number = "kind IN ('BIGINT', 'DOUBLE') OR startswith(kind, 'DECIMAL')"
-    cells = _values(parsed).selectExpr(
-        "file_id",
-        "record_no",
-        "column_name",
-        "IF(kind = 'STRING', CAST(value AS STRING), NULL) AS text_value",
-        f"IF({is_number}, nanvl(try_cast(value AS DOUBLE), NULL), NULL) AS number_value",
-        "IF(kind = 'BOOLEAN', try_cast(value AS BOOLEAN), NULL) AS flag_value",
-    )
+    cells = _values(parsed).drop("value")
     return cells.where("text_value IS NOT NULL OR number_value IS NOT NULL OR flag_value IS NOT NULL")
 
 
 def json_records(parsed: DataFrame) -> DataFrame:
     """One row per record, shaped like ``csv_records``: the file's columns, ``record_no`` and text ``cells``."""
-    no_value = "kind RLIKE '^(OBJECT|ARRAY)' OR (kind = 'DOUBLE' AND isnan(try_cast(value AS DOUBLE)))"
-    entry = f"IF(column_name IS NULL OR {no_value}, NULL, struct(column_name, CAST(value AS STRING)))"
-    fields = named(fields=f"map_from_entries(collect_list({entry}))")
-    records = _values(parsed).groupBy("file_id", "record_no").agg(*fields)
+    cell = "IF(number_value IS NULL AND flag_value IS NULL, text_value, value)"
+    fields = f"map_from_entries(collect_list(IF(column_name IS NULL, NULL, struct(column_name, {cell}))))"
+    records = _values(parsed).groupBy("file_id", "record_no").agg(*named(fields=fields))
     return records.join(parsed.drop("groups", "by_column"), "file_id").selectExpr(
         "* EXCEPT (fields)", "transform(header, name -> fields[name]) AS cells"
     )
