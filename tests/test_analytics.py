@@ -10,6 +10,7 @@ import pytest
 from tests.support.compare import assert_matches_sql, assert_rows
 from viewmere.operators import components, conversions, similarity, usage
 from viewmere.plans.analytics import queries
+from viewmere.plans.dataset import Dataset
 
 NOON = datetime(2025, 5, 1, 12)
 
@@ -42,17 +43,23 @@ def test_co_watching_is_exact_with_accounts_that_watch_everything(frame, min_com
     assert_rows(similarity.co_watched_titles(watches, min_common=min_common, slice_size=slice_size), expected)
 
 
-def test_a_long_play_holds_a_sitting_open_and_thirty_minutes_is_no_break(frame):
+@pytest.mark.parametrize("busy_from", [1, 100])
+def test_a_long_play_holds_a_sitting_open_and_thirty_minutes_is_no_break(frame, busy_from):
     starts = [(0, 600.0), (10, 1.0), (630, 0.2), (661, None), (691.5, 5.0)]
     rows = [("u", f"s{minute}", "m", NOON + timedelta(minutes=minute), length) for minute, length in starts]
     plays = frame("user_id string, session_id string, movie_id string, watch_date timestamp_ntz, watch_duration double", rows)
     expected = [(0, 661, 4), (691.5, 696.5, 1)]
     assert_rows(
-        usage.viewing_sittings(plays),
+        usage.viewing_sittings(plays, busy_from=busy_from),
         [("u", NOON + timedelta(minutes=start), NOON + timedelta(minutes=end), count, 1) for start, end, count in expected],
     )
 
 
+def test_busy_and_ordinary_accounts_get_the_same_sittings(spark, awkward_dir):
+    sittings = usage.viewing_sittings(Dataset(spark, awkward_dir).watches(), busy_from=15)
+    assert_matches_sql(sittings, "viewing_sittings", awkward_dir)
+
+
 def test_a_recommendation_converts_on_its_own_day_and_the_six_after_whatever_the_weekday(frame):
     cases = [(f"{shown}+{wait}", shown, wait) for shown in range(7) for wait in range(-8, 16)]
     shown = frame("user_id string, movie_id string, recommendation_date timestamp_ntz", [(user, "m", NOON + timedelta(day)) for user, day, _ in cases])

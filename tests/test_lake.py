@@ -211,11 +211,11 @@ def test_a_run_that_dies_in_the_middle_of_a_write_is_finished_by_a_restart(spark
     raw = Dataset(spark, awkward_dir).raw_tables()
     write_table = lake_module.write_table
 
-    def die_halfway(df, path):
+    def die_halfway(df, path, mode):
         if path.endswith("silver/watch_history"):
-            write_table(df.limit(5), path)
+            write_table(df.limit(5), path, mode)
             raise ConnectionError("the cluster went away")
-        return write_table(df, path)
+        return write_table(df, path, mode)
 
     stopped = LakeRun.start(spark, str(tmp_path), datetime(2026, 1, 1))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):

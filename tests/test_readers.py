@@ -80,7 +80,7 @@ def test_random_json_documents_are_read_as_python_reads_them(spark, tmp_path):
 
 def test_unreadable_files_are_reported_with_the_reason(spark, awkward_dir, tmp_path):
     queries.csv_read_cells(spark, awkward_dir, str(tmp_path))
-    reported = spark.read.json(str(tmp_path / "unreadable_csv_files")).groupBy("problem").count()
+    reported = spark.read.json(str(tmp_path / "unreadable-csv-files-*")).groupBy("problem").count()
     assert_rows(reported, [("no header", 2), ("unclosed quote", 1), ("record longer than header", 1)])
 
 

@@ -25,8 +25,8 @@ def test_every_job_is_named_in_the_readme():
 
 
 def test_a_job_stores_its_tables_and_result_in_the_given_folder(spark, small_dir, tmp_path):
-    main(["job", "silver_movies", small_dir, "--out", str(tmp_path)])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "results" / "silver_movies")), "silver_movies", small_dir)
+    main(["job", "silver_movies", small_dir, "--out", str(tmp_path), "--result", str(tmp_path / "result")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), "silver_movies", small_dir)
     assert "imdb_rating" in Lake(spark, str(tmp_path)).read("silver", "movies").columns
 
 

@@ -42,7 +42,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     offered = {"out_dir": args.out, "as_of": args.as_of}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     result = job(spark, args.data, **options)
-    return write_table(result, f"{args.out}/results/{args.name}") if args.out else result
+    return write_table(result, args.result) if args.result else result
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -74,7 +74,8 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", parents=[common], help="run one ready-made job")
     job.add_argument("name", choices=list(jobs()), metavar="name", help="a name from 'viewmere list'")
     job.add_argument("data", help="a folder with <source>.parquet for each source")
-    job.add_argument("--out", help="the folder for the job's tables and its result")
+    job.add_argument("--out", help="the folder for the tables that the job stores")
+    job.add_argument("--result", help="a new folder for the whole result, as Parquet")
     job.set_defaults(run=_job)
     return parser
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmere.functions.sql import literal, named
-from viewmere.operators.joins import attach_attributes, lookup
+from viewmere.operators.joins import attach_attributes, attach_summary, lookup
 from viewmere.operators.ordering import number_in_order, top_k
-from viewmere.workspace import materialize
+from viewmere.workspace import materialize, stage
 
 # A title stands on the shelf of its genre, and on the one that holds the whole catalogue.
 _CATALOGUE = "'catalogue'"
@@ -28,20 +28,30 @@ def recommend_titles(watches: DataFrame, movies: DataFrame, k: int = 10, open_mi
     seen = materialize(seen)
     shelved = seen.selectExpr("*", f"explode(array({_CATALOGUE}, {_GENRE_SHELF})) AS shelf").where("shelf IS NOT NULL")
 
-    audiences = materialize(shelved.groupBy("shelf", "movie_id").agg(*named(viewers="count(*)")))
-    sizes = audiences.groupBy("shelf").agg(*named(shelf_viewers="sum(viewers)"))
-    shares = lookup(audiences, sizes, "shelf").selectExpr("shelf", "movie_id", "viewers / shelf_viewers AS share")
-    shelves = materialize(number_in_order(shares, [F.desc("share"), "movie_id"], ["shelf"], "position"))
-
-    habits = materialize(shelved.groupBy("user_id", "shelf").agg(*named(watched="count(*)")))
-    reach = habits.selectExpr("user_id", "shelf", f"explode(sequence(1L, watched + {k})) AS position")
-    candidates = lookup(reach, shelves, ["shelf", "position"]).select("user_id", "movie_id").distinct()
-    unwatched = candidates.join(seen, ["user_id", "movie_id"], "left_anti")
+    audiences = shelved.groupBy("shelf", "movie_id").agg(*named(viewers="count(*)"))
+    ranked = number_in_order(audiences, [F.desc("viewers"), "movie_id"], ["shelf"], "position")
+    sized = lookup(ranked, shelved.groupBy("shelf").agg(*named(shelf_viewers="count(*)")), "shelf")
+    shelves = attach_summary(sized, seen.selectExpr("count(*) AS all_viewers")).selectExpr(
+        "shelf",
+        "position",
+        "movie_id",
+        f"IF(shelf = {_CATALOGUE}, 0D, viewers / shelf_viewers) AS genre_share",
+        "viewers / all_viewers AS catalogue_share",
+    )
 
+    reach = (
+        shelved.groupBy("user_id", "shelf")
+        .agg(*named(watched="count(*)"))
+        .selectExpr("*", "max(watched) OVER (PARTITION BY user_id) AS watched_in_all")
+        .selectExpr("*", f"explode(sequence(1L, watched + {k})) AS position")
+    )
     prior = literal(float(open_mindedness))
+    chance = f"(watched * genre_share + {prior} * catalogue_share) / (watched_in_all + {prior})"
     scores = (
-        lookup(lookup(unwatched, shelves, "movie_id"), habits, ["user_id", "shelf"])
+        lookup(reach, stage(shelves), ["shelf", "position"])
         .groupBy("user_id", "movie_id")
-        .agg(*named(score=f"sum(IF(shelf = {_CATALOGUE}, {prior}, watched) * share) / ({prior} + max(watched))"))
+        .agg(*named(score=f"max({chance})"))
+        .join(seen, ["user_id", "movie_id"], "left_anti")
     )
-    return top_k(scores, k, [F.desc("score"), "movie_id"], ["user_id"]).select("user_id", "place", "movie_id", "score")
+    best = top_k(scores, k, [F.desc("score"), "movie_id"], ["user_id"])
+    return best.select("user_id", "place", "movie_id", "score")

@@ -74,8 +74,8 @@ def related_words(contexts: DataFrame) -> DataFrame:
     contexts = materialize(contexts)
     vectors = materialize(word_vectors(contexts))
     both = lookup(lookup(contexts, vectors, "word"), vectors.toDF("context", "context_vector"), "context")
-    cosine = " + ".join(f"vector[{axis}] * context_vector[{axis}]" for axis in range(DIMENSIONS))
-    return both.selectExpr("word", "context AS other", f"({cosine}) * together / (together + {_TRUSTED_AFTER}) AS affinity")
+    cosine = "aggregate(zip_with(vector, context_vector, (x, y) -> x * y), 0D, (total, x) -> total + x)"
+    return both.selectExpr("word", "context AS other", f"{cosine} * together / (together + {_TRUSTED_AFTER}) AS affinity")
 
 
 def query_words(histories: DataFrame) -> DataFrame:

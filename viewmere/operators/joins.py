@@ -7,6 +7,7 @@ shuffles both and splits the partitions of hot keys.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from viewmere.functions.numbers import share_of_max
@@ -17,10 +18,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     """Join ``facts``, whose keys may be hot, to a ``dimension`` with one or a few rows per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A dimension
-    that was just grouped by the key does not, as its partitioning is reused; rebalancing it first restores
-    that shuffle, at a cost that grows with the dimension and not with the facts.
+    that was just grouped by the key does not, because Spark reuses its partitioning. ``greatest(key, key)`` is
+    the same value but hides that partitioning, and it costs nothing when the dimension is broadcast.
     """
-    return facts.join(dimension.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    key = quoted(keys[0])
+    return facts.join(dimension.withColumn(keys[0], F.expr(f"greatest({key}, {key})")), keys, how)
 
 
 def enforce_foreign_keys(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

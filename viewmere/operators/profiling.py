@@ -11,69 +11,82 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from viewmere.config import THRESHOLDS, QualityThresholds
-from viewmere.functions.fingerprints import FINGERPRINT, row_fingerprint
+from viewmere.functions.fingerprints import row_fingerprint
 from viewmere.functions.numbers import percentage
 from viewmere.functions.sql import literal, named, quoted, record
 from viewmere.operators.conform import coerce_dates, coerce_numerics, data_columns, nan_to_null
-from viewmere.operators.joins import attach_metrics, attach_summary, lookup
+from viewmere.operators.joins import attach_summary, lookup
 from viewmere.operators.ordering import number_in_order, top_k
-from viewmere.operators.reshape import aggregate_rows, constant_rows, labelled_union, per_column, stack_columns
+from viewmere.operators.reshape import aggregate_rows, labelled_union, per_column, stack_columns
 from viewmere.schemas import SOURCES
 from viewmere.workspace import materialize
 
 TOP_VALUES = 5
+_MASK_BITS = 31
 
 
-def missing_values(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
-    """Per data column: its missing cells, whether they are too many, and whether it counts as complete."""
-    data = data_columns(df)
-    counts = per_column(data, data.columns, lambda c: {"total_records": "count(*)", "present": f"count({c})"})
-    return counts.withColumn("missing_count", F.expr("total_records - present")).select(
-        "column_name",
-        "total_records",
-        "missing_count",
+def rate_missing(counts: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
+    """Hold each ``missing_count`` out of ``total_records`` against the missing and completeness thresholds."""
+    return counts.select(
+        "*",
         percentage("missing_count", "total_records").alias("missing_percentage"),
         *named(
             above_threshold=f"100 * missing_count > {thresholds.missing_percentage} * total_records",
-            is_complete=f"100 * present >= {thresholds.completeness_percentage} * total_records",
+            is_complete=f"100 * missing_count <= (100 - {thresholds.completeness_percentage}) * total_records",
         ),
     )
 
 
-def _row_totals(df: DataFrame) -> DataFrame:
-    """One row: the table's rows, repeated rows and missing cells. Only fingerprints are shuffled."""
+def missing_values(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
+    """Per data column: its missing cells, whether they are too many, and whether it counts as complete."""
+    data = data_columns(df)
+    counts = per_column(
+        data, data.columns, lambda c: {"total_records": "count(*)", "missing_count": f"count(*) - count({c})"}
+    )
+    return rate_missing(counts, thresholds)
+
+
+def row_totals(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
+    """One row from one scan: ``total_records``, the ``missing_counts`` by column, and the ``duplicates``.
+
+    Of each row, only a fingerprint and one bit per null cell are shuffled.
+    """
     data = data_columns(df)
-    nulls = " + ".join(f"CAST({quoted(name)} IS NULL AS INT)" for name in data.columns)
-    return (
-        data.groupBy(*row_fingerprint(data.schema))
-        .agg(*named(copies="count(*)", nulls=f"sum({nulls})"))
-        .drop(*FINGERPRINT)
+    masks: dict[str, list[str]] = {}
+    missing = []
+    for position, name in enumerate(data.columns):
+        mask, bit = f"nulls_{position // _MASK_BITS}", position % _MASK_BITS
+        masks.setdefault(mask, []).append(f"IF({quoted(name)} IS NULL, {2**bit}, 0)")
+        missing.append(f"{literal(name)}, coalesce(sum(copies * bit_get({mask}, {bit})), 0)")
+    totals = (
+        data.groupBy(*row_fingerprint(data.schema), *named(**{mask: " | ".join(bits) for mask, bits in masks.items()}))
+        .agg(*named(copies="count(*)"))
         .selectExpr(
             "coalesce(sum(copies), 0) AS total_records",
-            f"{len(data.columns)} AS total_columns",
-            "coalesce(sum(copies - 1), 0) AS total_duplicates",
-            "coalesce(sum(nulls), 0) AS missing_cells",
+            f"map({', '.join(missing)}) AS missing_counts",
+            "coalesce(sum(copies - 1), 0) AS repeats",
         )
     )
+    duplicates = record(
+        total_duplicates="repeats",
+        duplicate_percentage="100D * repeats / greatest(total_records, 1)",
+        above_threshold=f"100 * repeats > {thresholds.duplicate_percentage} * total_records",
+    )
+    return totals.selectExpr("total_records", "missing_counts", f"{duplicates} AS duplicates")
 
 
 def duplicate_rows(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
     """One row: how many rows repeat an earlier one in every data column, and whether that is too many."""
-    return _row_totals(df).select(
-        "total_records",
-        "total_duplicates",
-        percentage("total_duplicates", "total_records").alias("duplicate_percentage"),
-        *named(above_threshold=f"100 * total_duplicates > {thresholds.duplicate_percentage} * total_records"),
-    )
+    return row_totals(df, thresholds).selectExpr("total_records", "duplicates.*")
 
 
 def table_quality(df: DataFrame) -> DataFrame:
     """One row: the table's size, and its percentages of missing cells and of repeated rows."""
-    return _row_totals(df).select(
-        "total_records",
-        "total_columns",
-        percentage("missing_cells", "total_records * total_columns").alias("missing_percentage"),
-        percentage("total_duplicates", "total_records").alias("duplicate_percentage"),
+    missing_cells = "aggregate(map_values(missing_counts), 0L, (total, cells) -> total + cells)"
+    return row_totals(df).select(
+        *named(total_records="total_records", total_columns="size(missing_counts)"),
+        percentage(missing_cells, "total_records * size(missing_counts)").alias("missing_percentage"),
+        "duplicates.duplicate_percentage",
     )
 
 
@@ -150,31 +163,41 @@ def top_values(counts: DataFrame, k: int = TOP_VALUES) -> DataFrame:
     return top_k(counts.where("category IS NOT NULL"), k, [F.desc("row_count"), "category"], ["column_name"])
 
 
-def for_every_column(measured: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Complete a grouped profile with zero rows for the columns of an empty table."""
-    names = constant_rows(measured.sparkSession, [(name,) for name in columns], "column_name string")
-    return attach_metrics(names, measured, "column_name")
+def summarize_stacked(cells: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
+    """Aggregate a long table by ``column_name``, with a row for each of ``columns`` even if it has no cells."""
+
+    def of_column(name: str) -> dict[str, str]:
+        only = f"FILTER (WHERE column_name = {literal(name)})"
+        return {"column_name": literal(name)} | {field: f"{value} {only}" for field, value in aggregates.items()}
+
+    return aggregate_rows(cells, map(of_column, columns))
 
 
 def cardinality(df: DataFrame, columns: Sequence[str], thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
     """Per column: its exact number of distinct values, and whether these are too many to encode."""
-    levels = category_counts(df, columns).groupBy("column_name").agg(*named(distinct_values="count(category)"))
-    too_many = F.expr(f"distinct_values > {thresholds.category_levels}")
-    return for_every_column(levels, columns).withColumn("above_limit", too_many)
+    levels = summarize_stacked(category_counts(df, columns), columns, distinct_values="count(category)")
+    return levels.selectExpr("*", f"distinct_values > {thresholds.category_levels} AS above_limit")
 
 
 def date_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its first and last day, its missing or invalid cells and its distinct moments."""
-    moments = stack_columns(coerce_dates(df, columns), columns, "timestamp_ntz").groupBy("column_name", "value")
-    ranges = moments.count().groupBy("column_name").agg(
-        *named(
-            min_date="to_date(min(value))",
-            max_date="to_date(max(value))",
-            invalid_dates="sum(IF(value IS NULL, count, 0))",
-            unique_dates="count(value)",
-        )
+    cells = stack_columns(coerce_dates(df, columns), columns, "timestamp_ntz")
+    ranges = summarize_stacked(
+        cells.groupBy("column_name", "value").count(),
+        columns,
+        earliest="min(value)",
+        latest="max(value)",
+        invalid="sum(IF(value IS NULL, count, 0))",
+        unique_dates="count(value)",
+    )
+    return ranges.selectExpr(
+        "column_name",
+        "to_date(earliest) AS min_date",
+        "to_date(latest) AS max_date",
+        "coalesce(invalid, 0) AS invalid_dates",
+        "unique_dates",
+        "unique_dates > 0 AS has_valid_dates",
     )
-    return for_every_column(ranges, columns).withColumn("has_valid_dates", F.expr("unique_dates > 0"))
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

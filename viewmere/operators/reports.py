@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from viewmere.config import THRESHOLDS, QualityThresholds
 from viewmere.functions.sql import literal, named, record
 from viewmere.operators import profiling
+from viewmere.operators.joins import attach_summary
 from viewmere.operators.ordering import top_k
 from viewmere.schemas import Source
 
@@ -47,15 +48,17 @@ def _section(profile: DataFrame) -> Column:
 
 
 def _distributions(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    tops = profiling.top_values(counts).groupBy("column_name").agg(
-        *named(tops="sort_array(collect_list(struct(place, category, row_count)))")
+    totals = profiling.summarize_stacked(counts, columns, unique_values="count(category)", all_rows="sum(row_count)")
+    tops = profiling.top_values(counts).selectExpr(
+        "sort_array(collect_list(struct(column_name, place, category, row_count))) AS tops"
     )
-    totals = counts.groupBy("column_name").agg(*named(unique_values="count(category)", all_rows="sum(row_count)"))
     with_share = record(
         place="v.place", category="v.category", row_count="v.row_count", percentage="100D * v.row_count / all_rows"
     )
-    return profiling.for_every_column(totals, columns).join(tops, "column_name", "left").selectExpr(
-        "column_name", "unique_values", f"transform(coalesce(tops, array()), v -> {with_share}) AS top_values"
+    return attach_summary(totals, tops).selectExpr(
+        "column_name",
+        "unique_values",
+        f"transform(filter(tops, v -> v.column_name = column_name), v -> {with_share}) AS top_values",
     )
 
 
@@ -77,28 +80,35 @@ def quality_report(
     The table may be raw text or typed, under file names or layer names. Pass ``categories`` if
     :func:`profiled_categories` has been computed already.
     """
-    sections = {name: F.expr(f"CAST(map() AS {kind})") for name, kind in _SECTION_TYPES.items() if "map" == kind[:3]}
+    profiles = {}
     if numbers := source.find(source.numbers, df.columns):
-        sections["outliers"] = _section(profiling.zscore_outliers(df, numbers, thresholds))
+        profiles["outliers"] = profiling.zscore_outliers(df, numbers, thresholds)
+    if categorical := source.find(source.categories, df.columns):
+        counts = profiled_categories(df, source) if categories is None else categories
+        profiles["value_distributions"] = _distributions(counts, categorical)
     if times := source.find(source.times, df.columns):
-        sections["date_ranges"] = _section(profiling.date_ranges(df, times))
-    categories = profiled_categories(df, source) if categories is None else categories
-    if categories is not None:
-        sections["value_distributions"] = _section(_distributions(categories, source.find(source.categories, df.columns)))
-    duplicates = profiling.duplicate_rows(df, thresholds).drop("total_records").selectExpr("struct(*)").scalar()
+        profiles["date_ranges"] = profiling.date_ranges(df, times)
+    sections = {
+        name: _section(profiles[name]) if name in profiles else F.expr(f"CAST(map() AS {_SECTION_TYPES[name]})")
+        for name in ("outliers", "value_distributions", "date_ranges")
+    }
+
+    totals = profiling.row_totals(df, thresholds)
+    by_column = totals.selectExpr("*", "explode(missing_counts) AS (column_name, missing_count)")
     missing = record(
-        missing_counts=_keyed_by_column("missing_count"),
+        missing_counts="first(missing_counts)",
         missing_percentages=_keyed_by_column("missing_percentage"),
         columns_above_threshold="sort_array(collect_list(IF(above_threshold, column_name, NULL)))",
     )
-    head = profiling.missing_values(df, thresholds).selectExpr(
+    head = profiling.rate_missing(by_column, thresholds).selectExpr(
         f"{literal(source.name)} AS table_name",
         f"{literal(as_of)} AS timestamp",
-        "max(total_records) AS total_records",
+        "first(total_records) AS total_records",
         "CAST(count(*) AS INT) AS total_columns",
         f"{missing} AS missing_values",
+        "first(duplicates) AS duplicates",
     )
-    return head.withColumns({"duplicates": duplicates, **sections})
+    return head.withColumns(sections)
 
 
 def report_overview(reports: DataFrame) -> DataFrame:

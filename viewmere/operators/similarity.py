@@ -11,17 +11,19 @@ from viewmere.operators.joins import lookup
 from viewmere.operators.ordering import top_k
 from viewmere.workspace import materialize, spread
 
+# The bits of a title's code that are left for marking the accounts that watched it.
+_MAX_SET_ASIDE = 8
 CATALOGUE_ATTRIBUTES = ("content_type", "genre", "genre_secondary", "content_rating", "language", "country_of_origin")
 
 
 def _shared_viewers(views: DataFrame) -> DataFrame:
     """The non-zero cells above the diagonal of the title-by-title overlap matrix.
 
-    ``views`` says into how many ``slices`` each viewer's history is cut. A tile of two slices is the unit of
-    work: tiles are spread over the cluster, and their counts are summed in each task before the shuffle.
+    ``views`` names titles by ``code`` and says into how many ``slices`` each viewer's history is cut. A tile of
+    two slices is the unit of work: tiles are spread over the cluster and summed in each task before the shuffle.
     """
-    slices = views.groupBy("user_id", "slices", *named(slice="pmod(xxhash64(movie_id), slices)")).agg(
-        *named(titles="collect_list(movie_id)")
+    slices = views.groupBy("user_id", "slices", *named(slice="pmod(xxhash64(code), slices)")).agg(
+        *named(titles="collect_list(code)")
     )
     sides = slices.selectExpr("*", "explode(sequence(0L, slices - 1)) AS other").selectExpr(
         "user_id", "least(slice, other) AS near", "greatest(slice, other) AS far", "slice", "titles"
@@ -44,31 +46,32 @@ def co_watched_titles(watches: DataFrame, k: int = 10, min_common: int = 3, slic
 
     The cost is that of a sparse matrix product, and it is dominated by the accounts that watch nearly
     everything. The ``min_common - 1`` broadest accounts cannot qualify a pair by themselves, so they are kept
-    out of the product and added back from a bit mask per title. Other long histories are cut into slices of
+    out of the product and added back from a bit in each title's code. Other long histories are cut into slices of
     about ``slice_size`` titles, so that no history has to fit in one task.
     """
     views = materialize(watches.select("user_id", "movie_id").distinct())
     breadth = views.groupBy("user_id").agg(*named(titles="count(*)"))
-    set_aside = min(min_common - 1, 62)
-    broadest = top_k(breadth, set_aside, [F.desc("titles"), "user_id"]).selectExpr(
-        "user_id", "shiftleft(1L, place) AS bit"
-    )
-    viewers = materialize(breadth.join(broadest, "user_id", "left"))
-    marked = lookup(views, viewers, "user_id")
+    set_aside = min(min_common - 1, _MAX_SET_ASIDE)
+    broadest = top_k(breadth, set_aside, [F.desc("titles"), "user_id"])
+    bits = broadest.selectExpr("user_id", "shiftleft(1L, place - 1) AS bit")
+    marked = lookup(views, materialize(breadth.join(bits, "user_id", "left")), "user_id")
     audiences = materialize(
         marked.groupBy("movie_id")
-        .agg(*named(size="count(*)", mask="coalesce(bit_or(bit), 0L)"))
+        .agg(*named(size="count(*)", bits="coalesce(bit_or(bit), 0L)"))
         .where(f"size >= {min_common}")
+        .selectExpr("movie_id", "size", f"shiftleft(monotonically_increasing_id(), {set_aside}) | bits AS code")
+    )
+    ordinary = lookup(marked.where("bit IS NULL AND titles > 1"), audiences, "movie_id")
+    pairs = (
+        _shared_viewers(ordinary.selectExpr("user_id", "code", f"ceil(titles / {slice_size}) AS slices"))
+        .selectExpr("*", f"counted + bit_count(low & high & {2**set_aside - 1}) AS common_viewers")
+        .where(f"common_viewers >= {min_common}")
     )
-    ordinary = lookup(marked.where("bit IS NULL AND titles > 1"), audiences, "movie_id", "left_semi")
-    pairs = _shared_viewers(ordinary.selectExpr("user_id", "movie_id", f"ceil(titles / {slice_size}) AS slices"))
     for side in ("low", "high"):
-        pairs = lookup(pairs, audiences.toDF(side, f"{side}_size", f"{side}_mask"), side)
+        pairs = lookup(pairs, audiences.toDF(f"{side}_id", f"{side}_size", side), side)
     scored = (
-        pairs.selectExpr("*", "counted + bit_count(low_mask & high_mask) AS common_viewers")
-        .where(f"common_viewers >= {min_common}")
-        .selectExpr(
-            "stack(2, low, high, high, low) AS (movie_id, similar_movie_id)",
+        pairs.selectExpr(
+            "stack(2, low_id, high_id, high_id, low_id) AS (movie_id, similar_movie_id)",
             "common_viewers",
             "common_viewers / sqrt(CAST(low_size AS DOUBLE) * high_size) AS similarity",
         )
@@ -89,30 +92,26 @@ def similar_by_attributes(
     shelf shares at least as much and ranks higher. Titles with the same attributes are handled together.
     """
     best_first = [F.desc_nulls_last("merit"), "similar_movie_id"]
-    values = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in attributes)
-    titles = materialize(movies.selectExpr("movie_id", f"{merit} AS merit", f"array({values}) AS profile"))
+    # Each trait spells out its attribute and its length, so that no two sets of traits read the same.
+    traits = ", ".join(f"concat('{i}:', length({quoted(c)}), ':', {quoted(c)})" for i, c in enumerate(attributes))
+    titles = movies.selectExpr("movie_id", f"{merit} AS merit", f"array({traits}) AS traits")
+    titles = materialize(titles.selectExpr("*", "concat_ws('', traits) AS kind"))
 
     def shelved(df: DataFrame) -> DataFrame:
-        positions = range(len(attributes))
-        filled = " + ".join(f"IF(profile[{i}] IS NULL, 0, {1 << i})" for i in positions)
-        shelf = ", ".join(f"IF(subset & {1 << i} = 0, NULL, profile[{i}])" for i in positions)
-        return (
-            df.selectExpr("*", f"explode(sequence(1, {2 ** len(attributes) - 1})) AS subset")
-            .where(f"subset & ({filled}) = subset")
-            .selectExpr("*", f"to_json(array({shelf})) AS shelf")
-        )
+        chosen = ", ".join(f"IF(subset & {2**i} = 0, '', traits[{i}])" for i in range(len(attributes)))
+        subsets = spread(df, "kind").selectExpr("*", f"explode(sequence(1, {2 ** len(attributes) - 1})) AS subset")
+        return subsets.selectExpr("* EXCEPT (traits)", f"concat({chosen}) AS shelf").where("shelf IS NOT NULL")
 
-    offered = titles.selectExpr("profile", "merit", "movie_id AS similar_movie_id")
-    leaders = top_k(shelved(offered).select("shelf", "merit", "similar_movie_id"), k + 1, best_first, ["shelf"])
-    wanted = shelved(titles.select("profile").distinct()).selectExpr("to_json(profile) AS kind", "shelf", "subset")
+    best_of_kind = top_k(titles.withColumnRenamed("movie_id", "similar_movie_id"), k + 1, best_first, ["kind"])
+    leaders = top_k(shelved(best_of_kind), k + 1, best_first, ["shelf"]).select("shelf", "merit", "similar_movie_id")
     matches = (
-        lookup(wanted, leaders.drop("place"), "shelf")
+        lookup(shelved(best_of_kind.where("place = 1").select("kind", "traits")), leaders, "shelf")
         .groupBy("kind", "similar_movie_id", "merit")
         .agg(*named(shared_attributes="max(bit_count(subset))"))
     )
     most_alike = [F.desc("shared_attributes"), *best_first]
     shortlists = top_k(matches, k + 1, most_alike, ["kind"]).drop("place")
-    others = lookup(titles.selectExpr("movie_id", "to_json(profile) AS kind"), shortlists, "kind")
-    return top_k(others.where("movie_id != similar_movie_id"), k, most_alike, ["movie_id"]).selectExpr(
+    others = lookup(titles.select("movie_id", "kind"), shortlists, "kind").where("movie_id != similar_movie_id")
+    return top_k(others, k, most_alike, ["movie_id"]).selectExpr(
         "movie_id", "similar_movie_id", "place", "shared_attributes"
     )

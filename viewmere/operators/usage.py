@@ -1,7 +1,7 @@
 """Viewing over time: cohorts, active users, sittings and trends.
 
-Plays are reduced to one row per viewer or title and period before any window runs, so the largest window
-is bounded by the calendar, however much a single account watches.
+A window never sees all plays of a busy account or a popular title: these are first reduced to one row per
+period, so the calendar bounds its size.
 """
 
 from datetime import date, datetime
@@ -15,6 +15,7 @@ from viewmere.functions.times import month_start, time_slot
 from viewmere.operators.cleaning import drop_undated
 from viewmere.operators.joins import attach_attributes, attach_metrics, lookup
 from viewmere.operators.ordering import top_k
+from viewmere.workspace import stage
 
 ACTIVITY_WINDOWS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
 LONGEST_PLAY_MINUTES = 1440
@@ -65,27 +66,36 @@ def rolling_active_users(watches: DataFrame, first_day: date, last_day: date) ->
     return active.withColumn("stickiness", ratio("daily_users", "monthly_users"))
 
 
-def viewing_sittings(watches: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def _with_sitting_start(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add to each of a viewer's time spans, from ``started`` to ``ended``, the start of its sitting."""
+    in_order = "PARTITION BY user_id ORDER BY started"
+    busy_until = f"max(ended) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opens = f"IF(started <= {busy_until} + INTERVAL {gap_minutes} MINUTES, NULL, started)"
+    return spans.selectExpr("*", f"{opens} AS opens").selectExpr("*", f"max(opens) OVER ({in_order}) AS sitting_start")
+
+
+def viewing_sittings(watches: DataFrame, gap_minutes: int = 30, busy_from: int = 100_000) -> DataFrame:
     """Each viewer's runs of plays with no pause longer than ``gap_minutes``.
 
-    Plays that start within the same slot of that length always share a sitting, so sittings are found among
-    a viewer's slots, and the plays are then joined back to be counted.
+    An ordinary viewer's plays are sorted and counted in one task, after a single shuffle. Those of an account
+    with ``busy_from`` plays or more never meet in one place: plays that start in the same slot of the gap's
+    length always share a sitting, so its sittings are found among its slots and joined back to the plays.
     """
     minutes = f"CAST(ceil(least(greatest(coalesce(watch_duration, 0), 0), {LONGEST_PLAY_MINUTES})) AS INT)"
-    plays = drop_undated(watches).withColumn("slot", time_slot("watch_date", 60 * gap_minutes))
-    slots = plays.groupBy("user_id", "slot").agg(
-        *named(slot_start="min(watch_date)", slot_end=f"max(watch_date + make_dt_interval(0, 0, {minutes}))")
-    )
-    in_order = "PARTITION BY user_id ORDER BY slot"
-    busy_until = f"max(slot_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    continues = f"slot_start <= {busy_until} + INTERVAL {gap_minutes} MINUTES"
-    sittings = slots.selectExpr("*", f"IF({continues}, NULL, slot_start) AS opens").selectExpr(
-        "user_id", "slot", "slot_end", f"max(opens) OVER ({in_order}) AS sitting_start"
-    )
-    return (
-        lookup(plays, sittings, ["user_id", "slot"])
-        .groupBy("user_id", "sitting_start")
-        .agg(*named(sitting_end="max(slot_end)", plays="count(DISTINCT session_id)", titles="count(DISTINCT movie_id)"))
+    ended = f"watch_date + make_dt_interval(0, 0, {minutes}) AS ended"
+    plays = stage(drop_undated(watches).selectExpr("user_id", "session_id", "movie_id", "watch_date AS started", ended))
+    busy = stage(plays.groupBy("user_id").count().where(f"count >= {busy_from}"))
+
+    def sittings(marked: DataFrame, distinct: str) -> DataFrame:
+        sizes = {"plays": distinct.format("session_id"), "titles": distinct.format("movie_id")}
+        return marked.groupBy("user_id", "sitting_start").agg(*named(sitting_end="max(ended)", **sizes))
+
+    ordinary = _with_sitting_start(plays.join(busy, "user_id", "left_anti"), gap_minutes)
+    crowded = plays.join(busy, "user_id", "left_semi").withColumn("slot", time_slot("started", 60 * gap_minutes))
+    slots = crowded.groupBy("user_id", "slot").agg(*named(started="min(started)", ended="max(ended)"))
+    starts = _with_sitting_start(slots, gap_minutes).select("user_id", "slot", "sitting_start")
+    return sittings(ordinary, "CAST(size(collect_set({})) AS BIGINT)").unionByName(
+        sittings(lookup(crowded, starts, ["user_id", "slot"]), "count(DISTINCT {})")
     )
 
 

@@ -64,7 +64,7 @@ def weekly_trending_titles(spark: SparkSession, data_dir: str, as_of: datetime =
 def approx_title_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a small viewer sketch per title and month, and merge these into monthly, yearly and total reach."""
     monthly = sketches.monthly_reach_sketches(Dataset(spark, data_dir).watches())
-    return sketches.reach_by_period(write_table(monthly, f"{out_dir or new_folder(spark, 'reach')}/monthly_reach"))
+    return sketches.reach_by_period(write_table(monthly, new_folder(spark, "monthly-reach", out_dir)))
 
 
 def recommendation_algorithm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,4 +75,8 @@ def refresh_dashboard(lake: Lake) -> dict[str, DataFrame]:
             log.warning("Leaving out %s: no %s in %s", name, ", ".join(lacking), panel.layer)
         else:
             builders[name] = partial(panel.build, *(available[table] for table in panel.tables))
-    return for_each(spark, builders, lambda name: write_table(builders[name](), lake.path("dashboard", name)))
+
+    def refresh(name: str) -> DataFrame:
+        return write_table(builders[name](), lake.path("dashboard", name), "overwrite")
+
+    return for_each(spark, builders, refresh)

@@ -1,5 +1,6 @@
 """Loading and validating a table of delivered files: ``file_id``, ``source_name``, ``file_format``, ``body``."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,15 +22,16 @@ def files_in_format(files: DataFrame, file_format: str) -> DataFrame:
 class CsvDelivery:
     """Delivered CSV files, parsed once and then made into any number of bronze tables.
 
-    Records are numbered per source from ``first_id``, by file and then by position in the file.
+    Records are numbered per source from ``first_id``, by file and then by position in the file. ``keep``
+    holds the parsed files between their uses.
     """
 
-    def __init__(self, files: DataFrame, first_id: int = 0):
+    def __init__(self, files: DataFrame, first_id: int = 0, keep: Callable[[DataFrame], DataFrame] = stage):
         parsed = parse_csv_bodies(files_in_format(files, "csv"))
         counted = parsed.selectExpr("*", "CAST(size(records) AS BIGINT) AS record_count")
-        self.files = stage(deliveries.route_files(counted))
+        self.files = keep(deliveries.route_files(counted))
         self._loaded = self.files.where("status = 'loaded'")
-        self._first_ids = stage(deliveries.first_bronze_ids(self.files))
+        self._first_ids = keep(deliveries.first_bronze_ids(self.files))
         self._first_id = first_id
 
     def bronze(self, source: Source, lookups: conform.Lookups, as_of: datetime) -> DataFrame:

@@ -23,14 +23,14 @@ def _landed(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
 def csv_read_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every cell of the delivered CSV files, whatever their headers. Unreadable files are listed in storage."""
     parsed = materialize(parse_csv_bodies(_landed(spark, data_dir, "csv")))
-    report_unreadable(parsed, f"{out_dir or new_folder(spark, 'deliveries')}/unreadable_csv_files")
+    report_unreadable(parsed, new_folder(spark, "unreadable-csv-files", out_dir))
     return csv_cells(parsed)
 
 
 def json_read_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every value of the delivered JSON files, in either layout. Unreadable files are listed in storage."""
     parsed = materialize(parse_json_bodies(_landed(spark, data_dir, "json")))
-    report_unreadable(parsed, f"{out_dir or new_folder(spark, 'deliveries')}/unreadable_json_files")
+    report_unreadable(parsed, new_folder(spark, "unreadable-json-files", out_dir))
     return json_cells(parsed)
 
 

@@ -22,11 +22,10 @@ def lake_full_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Export the sources as CSV, build the whole lake from those files, and size each stored table."""
-    out_dir = out_dir or new_folder(spark, "lake")
-    data = Dataset(spark, data_dir)
-    exports = {name: f"{out_dir}/exports/{name}" for name in SOURCES}
+    data, export_dir = Dataset(spark, data_dir), new_folder(spark, "exports")
+    exports = {name: f"{export_dir}/{name}" for name in SOURCES}
     for_each(spark, exports, lambda name: write_csv(data.raw(name), exports[name]))
-    run = run_lake(spark, exports, out_dir, as_of)
+    run = run_lake(spark, exports, out_dir or new_folder(spark, "lake"), as_of)
     return inventory(run.lake).select("layer", "table_name", "row_count", "score_sum")
 
 

@@ -122,7 +122,7 @@ class LakeRun:
         outcomes = for_each(self.lake.spark, GOLD_TABLES, attempt)
         failures = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, Exception)}
         gold = {name: outcome for name, outcome in outcomes.items() if name not in failures}
-        write_json(gold_summary(self.lake.spark, gold, self.as_of), self.summary_path)
+        write_json(gold_summary(self.lake.spark, gold, self.as_of), self.summary_path, "overwrite")
         if failures:
             raise ExceptionGroup(f"KPI tables not produced: {', '.join(failures)}", list(failures.values()))
         return gold

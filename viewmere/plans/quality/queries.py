@@ -56,12 +56,12 @@ def _profiled(role: Callable[[Source], Sequence[str]]) -> dict[str, list[str]]:
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing cells of every source column, judged against the missing and completeness thresholds."""
+    """The missing cells of every source column, held against the missing and completeness thresholds."""
     return _each_table(spark, data_dir, lambda df, _: profiling.missing_values(df))
 
 
 def duplicate_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each source repeat an earlier one, judged against the duplicate threshold."""
+    """How many rows of each source repeat an earlier one, held against the duplicate threshold."""
     return _each_table(spark, data_dir, lambda df, _: profiling.duplicate_rows(df))
 
 
@@ -144,11 +144,11 @@ def _parents(raw: Mapping[str, DataFrame], log: str) -> dict[str, DataFrame]:
 
 def orphan_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every foreign key of the logs, and store the rows that point at an unknown user or title."""
-    raw, out_dir = Dataset(spark, data_dir).raw_tables(), out_dir or new_folder(spark, "orphans")
+    raw, folder = Dataset(spark, data_dir).raw_tables(), new_folder(spark, "orphans", out_dir)
 
     def check(name: str) -> DataFrame:
         parents = _parents(raw, name)
-        orphans = write_table(validation.find_orphans(raw[name], parents), f"{out_dir}/orphans/{name}")
+        orphans = write_table(validation.find_orphans(raw[name], parents), f"{folder}/{name}")
         return validation.orphan_summary(raw[name], orphans, list(parents))
 
     return labelled_union(for_each(spark, LOGS, check))

@@ -21,9 +21,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return nan_to_null(spark.read.parquet(path))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write or replace a Parquet table, and return it as stored."""
-    df.write.parquet(path, mode="overwrite")
+def write_table(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write a Parquet table, and return it as stored."""
+    df.write.parquet(path, mode)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -40,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
 def write_csv(df: DataFrame, path: str) -> None:
     """Export a table as header CSV files that :func:`read_csv` reads back without loss."""
     text = df.selectExpr(*(f"CAST({quoted(name)} AS STRING) AS {quoted(name)}" for name in df.columns))
-    text.write.csv(path, mode="overwrite", quoteAll=True, **_CSV_DIALECT)
+    text.write.csv(path, quoteAll=True, **_CSV_DIALECT)
 
 
 def infer_types(text: DataFrame) -> DataFrame:
@@ -79,9 +79,9 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Write or replace a table of JSON lines. Null fields are kept, so all lines have the same shape."""
-    df.write.json(path, mode="overwrite", ignoreNullFields=False)
+def write_json(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write a table of JSON lines. Null fields are kept, so all lines have the same shape."""
+    df.write.json(path, mode, ignoreNullFields=False)
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:

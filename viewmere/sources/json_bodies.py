@@ -11,7 +11,15 @@ from viewmere.functions.sql import literal, named
 
 _MARK = "s"
 _STRING = literal(r'"((?:[^"\\]++|\\.)*+"?)')
-_STRICT = "map('allowSingleQuotes', 'false')"
+
+
+def _document(layout: str) -> str:
+    """The column ``text`` as a value of this type, or null.
+
+    ``from_json`` ignores whatever follows the first document. Inside an array, that is an error.
+    """
+    wrapped = f"from_json('[' || text || ', null]', 'array<{layout}>', map('allowSingleQuotes', 'false'))"
+    return f"transform(array({wrapped}), items -> IF(size(items) = 2, items[0], NULL))[0]"
 
 
 def _unmarked(text: str) -> str:
@@ -35,14 +43,13 @@ def parse_json_bodies(files: DataFrame) -> DataFrame:
     The header lists every column name in order of first appearance, also if all its values are null.
     """
     text = rf"""regexp_replace(regexp_replace(body, r'\A\x{{FEFF}}?\s*', ''), {_STRING}, '"{_MARK}$1')"""
-    records = f"from_json(text, 'array<map<string, string>>', {_STRICT})"
-    columns = f"from_json(text, 'map<string, map<string, string>>', {_STRICT})"
+    columns = _entries(_document("map<string, map<string, string>>"))
+    records = _document("array<map<string, string>>")
     numbered = f"transform({records}, (fields, i) -> struct(CAST(i AS STRING) AS key, fields AS value))"
     bad_number = rf"NOT key RLIKE r'\A{_MARK}[0-9]+\z' OR try_cast({_unmarked('key')} AS BIGINT) IS NULL"
-    # from_json ignores whatever follows the first document; wrapped in an array, that is an error.
     problem = f"""CASE
-        WHEN NOT json_array_length('[' || text || ', 0]') <=> 2 THEN 'not one JSON document'
-        WHEN entries IS NULL OR exists(entries, entry -> entry.value IS NULL) THEN 'unknown layout'
+        WHEN entries IS NULL OR exists(entries, entry -> entry.value IS NULL)
+            THEN 'not one document of records or columns'
         WHEN by_column AND exists(entries, entry -> exists(map_keys(entry.value), key -> {bad_number}))
             THEN 'bad record number'
     END"""
@@ -52,8 +59,8 @@ def parse_json_bodies(files: DataFrame) -> DataFrame:
     return (
         files.selectExpr("* EXCEPT (body)", f"{text} AS text")
         .selectExpr("*", "startswith(text, '{') AS by_column")
-        .selectExpr("*", f"IF(by_column, {_entries(columns)}, {numbered}) AS entries")
-        .selectExpr("* EXCEPT (text)", f"{problem} AS problem")
+        .selectExpr("* EXCEPT (text)", f"IF(by_column, {columns}, {numbered}) AS entries")
+        .selectExpr("*", f"{problem} AS problem")
         .selectExpr("* EXCEPT (entries)", f"{header} AS header", f"{groups} AS groups")
     )
 

@@ -84,7 +84,7 @@ class Lake:
     def write(self, layer: str, table: str, df: DataFrame, run_id: str) -> DataFrame:
         """Replace a table and return it as stored, which also cuts the lineage behind it."""
         self._record(layer, table, TableStatus(run_id, WRITING))
-        stored = write_table(df, self.path(layer, table))
+        stored = write_table(df, self.path(layer, table), "overwrite")
         row_count = stored.count()
         self._record(layer, table, TableStatus(run_id, COMPLETE, row_count, stored.schema.jsonValue()))
         log.info("Wrote %d rows to %s/%s", row_count, layer, table)

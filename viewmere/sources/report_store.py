@@ -38,8 +38,9 @@ class ReportStore:
             return
         categories = profiled_categories(df, source)
         if categories is not None:
-            categories = write_table(categories, self.folder / f"distributions/{name}")
-        write_json(quality_report(df, source, as_of, thresholds, categories), self.folder / f"reports/{name}")
+            categories = write_table(categories, self.folder / f"distributions/{name}", "overwrite")
+        report = quality_report(df, source, as_of, thresholds, categories)
+        write_json(report, self.folder / f"reports/{name}", "overwrite")
 
     def read(self, stage: str = "raw") -> DataFrame:
         """All runs' reports of one stage, with their ``run_id``; no rows if none was ever saved."""

@@ -32,7 +32,8 @@ class BronzeIngest:
     def __call__(self, files: DataFrame, batch_id: int) -> None:
         if self.file_log.has(batch_id):
             return
-        delivery = CsvDelivery(files, first_id=batch_id * _IDS_PER_BATCH)
+        # Spark clears checkpoints as it goes; staged tables would pile up for as long as the stream runs.
+        delivery = CsvDelivery(files, first_id=batch_id * _IDS_PER_BATCH, keep=materialize)
 
         def load(name: str) -> None:
             self.tables[name].append(delivery.bronze(SOURCES[name], self.lookups, self.as_of), batch_id)
@@ -68,9 +69,9 @@ class SilverWatches:
             WHEN known_movie_id IS NULL THEN 'unknown_movie'
         END"""
         flagged = conform.derive_completed(checked, "runtime")
-        judged = materialize(flagged.selectExpr(*typed.columns, "completed", f"{reason} AS reason"))
-        self.silver.append(judged.where("reason IS NULL").drop("reason"), batch_id)
-        self.quarantine.append(judged.where("reason IS NOT NULL").drop("completed"), batch_id)
+        sorted_out = materialize(flagged.selectExpr(*typed.columns, "completed", f"{reason} AS reason"))
+        self.silver.append(sorted_out.where("reason IS NULL").drop("reason"), batch_id)
+        self.quarantine.append(sorted_out.where("reason IS NOT NULL").drop("completed"), batch_id)
 
     def outcomes(self) -> DataFrame:
         """The rows of both tables, each with its ``outcome``: ``silver`` or the reason for its quarantine."""

@@ -27,9 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for the output of a job that was given no folder of its own."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused path in ``parent``, or in the shared folder if a job was given no folder of its own."""
+    return f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def new_run_id(as_of: datetime) -> str:
@@ -47,10 +47,13 @@ def stage(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table.
 
     Later scans read only the columns they need, and Spark knows the table's true size: it broadcasts a
-    staged table only if that size is below its threshold, and shuffles it otherwise.
+    staged table only if that size is below its threshold, and shuffles it otherwise. The table is written
+    to a new folder, which goes when the application ends.
     """
     path = new_folder(df.sparkSession, "staged")
-    df.write.parquet(path)
+    df.write.parquet(path, mode="error")
+    made = getattr(df.sparkSession._jvm, "org.apache.hadoop.fs.Path")(path)
+    made.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).deleteOnExit(made)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
