@@ -170,6 +170,18 @@ class LandedFiles:
                 rows.append((file_id, source_name, *verdict))
         return rows
 
+    def delivery_header_drift(self) -> list[tuple]:
+        found: dict[tuple, list[int]] = {}
+        for file_id, source_name, content in self._files("csv") + self._files("json"):
+            if content and source_name in SOURCES:
+                names, source = _layer_names(source_name, content[0]), SOURCES[source_name]
+                drifts = {(name, "absent") for name in source.layer_names if name not in names}
+                drifts |= {(name, "undeclared") for name in names if name not in source.layer_types}
+                drifts |= {(name, "repeated") for name in names if names.count(name) > 1}
+                for drift in drifts:
+                    found.setdefault((source_name, *drift), []).append(file_id)
+        return [(*drift, len(ids), min(ids), max(ids)) for drift, ids in found.items()]
+
     def raw_validation_snapshot(self) -> list[tuple]:
         tables = [(source_name, *content) for _, source_name, content in self._files("csv") if content]
         for _, source_name, content in self._files("json"):

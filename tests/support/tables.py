@@ -31,7 +31,9 @@ def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows given as tuples, as dictionaries that leave out their nulls, or as the bare values of one column."""
     fields = [(name.strip("`"), _ARROW_TYPES[kind]) for name, kind in re.findall(r"(`[^`]+`|\w+) (\w+)", schema)]
     names = [name for name, _ in fields]
-    records = [row if isinstance(row, dict) else dict(zip(names, row if isinstance(row, tuple) else [row])) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(names, row if isinstance(row, tuple) else [row])) for row in rows
+    ]
     return pa.Table.from_pylist(records, pa.schema(fields))
 
 
@@ -44,7 +46,11 @@ def write_tables(folder: Path, rows: dict[str, list]) -> str:
 
 LANDED_FILES = [
     ("users", "csv", "user_id,age,country\nu1,30,usa\nnew1, +4e1 ,méxico \nnew1,12,NA\n,abc,\nnew2\n"),
-    ("users", "csv", '\N{ZERO WIDTH NO-BREAK SPACE}"user_id",join_date,subscription_start_date\r\n\r\nnew3,02/29/2024,x\r\n'),
+    (
+        "users",
+        "csv",
+        '\N{ZERO WIDTH NO-BREAK SPACE}"user_id",join_date,subscription_start_date\r\n\r\nnew3,02/29/2024,x\r\n',
+    ),
     ("users", "csv", "subscription_plan,user_id,subscription_type,note\nGold,u2,ignored,hello\n,new2,,\n"),
     ("users", "csv", "user_id,join_date\nnew4,2023-02-29\nnew5,2024-03-10T02:30:00\nnew6,2024-03-10 02:30\n"),
     ("users", "csv", "user_id,age\n"),
@@ -56,16 +62,36 @@ LANDED_FILES = [
     ("billing", "csv", "invoice,amount\n1,2\n"),
     ("movies", "csv", ""),
     ("movies", "csv", "\n\r\n"),
-    ("movies", "csv", 'movie_id,title,release_year,rating\nm77,"The ""One"",\r\nPart 2",1999.0,PG\nm78,5\\" Tall,19x9,\n'),
+    (
+        "movies",
+        "csv",
+        'movie_id,title,release_year,rating\nm77,"The ""One"",\r\nPart 2",1999.0,PG\nm78,5\\" Tall,19x9,\n',
+    ),
     ("watch_history", "csv", "user_id,movie_id,watch_date\nu1,m1,2025-01-01\nu1,nowhere,01/32/2025\n,,\n"),
-    ("watch_history", "csv", "user_id,movie_id,watch_date,watch_duration_minutes\nu1,m1,2025-01-01,1e3\nu1,m1,,12d\nu1,m2,,"),
-    ("watch_history", "csv", "completed,user_id,movie_id,watch_date\n1.0,u1,m1,\n0,u1,m1,\n2,u1,m1,\nTrue,u1,m1,\n,u1,m1,"),
-    ("reviews", "csv", 'user_id,movie_id,rating,review_date\nu1,m1,"4,5",2025-01-01 24:00:00\nu1,m1,"NULL",2025-01-01\n'),
+    (
+        "watch_history",
+        "csv",
+        "user_id,movie_id,watch_date,watch_duration_minutes\nu1,m1,2025-01-01,1e3\nu1,m1,,12d\nu1,m2,,",
+    ),
+    (
+        "watch_history",
+        "csv",
+        "completed,user_id,movie_id,watch_date\n1.0,u1,m1,\n0,u1,m1,\n2,u1,m1,\nTrue,u1,m1,\n,u1,m1,",
+    ),
+    (
+        "reviews",
+        "csv",
+        'user_id,movie_id,rating,review_date\nu1,m1,"4,5",2025-01-01 24:00:00\nu1,m1,"NULL",2025-01-01\n',
+    ),
     ("search_logs", "csv", "user_id,search_query,search_date\nu1,lone\rreturn,2025-01-01\n"),
     ("recommendation_logs", "csv", "user_id,movie_id,recommendation_date,was_clicked\nu1,m1,2025-01-01,True\n"),
     ("users", "json", '[{"user_id": "a", "age": 3, "age": "12", "gender": null, "tags": [1]}, {}, {"user_id": ""}]'),
     ("users", "json", '{"user_id": {"0": "NA", "7": null}, "subscription_plan": {"2": true}, "country": {}}'),
-    ("movies", "json", '{"title": {"0": "lost"}, "title": {"1": "caf\\u00e9 \\ud83c\\udfac"}, "duration": {"1": 1.5e2}}'),
+    (
+        "movies",
+        "json",
+        '{"title": {"0": "lost"}, "title": {"1": "caf\\u00e9 \\ud83c\\udfac"}, "duration": {"1": 1.5e2}}',
+    ),
     ("reviews", "json", "[]"),
     ("reviews", "json", '[{"rating": 4}'),
     ("search_logs", "json", '[{"user_id": "u1"}, 5]'),
@@ -102,8 +128,30 @@ _VALUES = {
     "watch_duration_minutes": [90.0, 89.9, 45.0, 30.0, 29.7, 0.5, 0.0, -1.0, nan, None] * 8 + [2000.0],
     "user_rating": [1.0, 3.0, 5.0, 6.0, nan, None, None],
     "sentiment": ["positive", "negative", "neutral", "Positive", None],
-    "review_text": ['Great, "really"\r\ngreat \\', "GREAT fun", "great FUN", "dull\nplot", "\\", "最高 \N{THUMBS UP SIGN}", "  ", "\t", "", None],
-    "search_query": ["drama", " Drama\t", "drama  movies", "drama movies tonight", "dr", "\N{CLAPPER BOARD}é", "?", " \n", "", None],
+    "review_text": [
+        'Great, "really"\r\ngreat \\',
+        "GREAT fun",
+        "great FUN",
+        "dull\nplot",
+        "\\",
+        "最高 \N{THUMBS UP SIGN}",
+        "  ",
+        "\t",
+        "",
+        None,
+    ],
+    "search_query": [
+        "drama",
+        " Drama\t",
+        "drama  movies",
+        "drama movies tonight",
+        "dr",
+        "\N{CLAPPER BOARD}é",
+        "?",
+        " \n",
+        "",
+        None,
+    ],
     "intent": ["title", "genre", "help", None],
 }
 _BY_TYPE = {
@@ -114,7 +162,14 @@ _BY_TYPE = {
     "date": [*_DAYS, None],
     "timestamp_ntz": _MOMENTS,
 }
-_SIZES = {"users": 60, "movies": 36, "watch_history": 700, "reviews": 120, "search_logs": 200, "recommendation_logs": 300}
+_SIZES = {
+    "users": 60,
+    "movies": 36,
+    "watch_history": 700,
+    "reviews": 120,
+    "search_logs": 200,
+    "recommendation_logs": 300,
+}
 
 
 def awkward_rows(seed: int = 1) -> dict[str, list]:
@@ -133,5 +188,7 @@ def awkward_rows(seed: int = 1) -> dict[str, list]:
             row.update({"line_no": line_no} if name in DIMENSIONS else {"load_date": dice.choice(_DAYS)})
         rows[name] = drawn
     received = datetime(2025, 12, 1)
-    files = [(3 * number - 5, *file[:2], received, file[2]) for number, file in enumerate(LANDED_FILES + LANDED_FILES[:1])]
+    files = [
+        (3 * number - 5, *file[:2], received, file[2]) for number, file in enumerate(LANDED_FILES + LANDED_FILES[:1])
+    ]
     return rows | {"landing_files": dice.sample(files, len(files))}

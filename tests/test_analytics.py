@@ -36,7 +36,9 @@ def test_co_watching_is_exact_with_accounts_that_watch_everything(frame, min_com
         (title, other, place, common, cosine)
         for title in titles
         for place, (_, other, common, cosine) in enumerate(
-            sorted((pair for pair in scored if pair[0] == title), key=lambda pair: (-round(pair[3], 9), pair[1]))[:10], 1
+            sorted(
+                (pair for pair in scored if pair[0] == title), key=lambda pair: (-round(pair[3], 9), pair[1])
+            )[:10], 1
         )
     ]
     watches = frame("user_id string, movie_id string", views + views[:50])
@@ -47,11 +49,16 @@ def test_co_watching_is_exact_with_accounts_that_watch_everything(frame, min_com
 def test_a_long_play_holds_a_sitting_open_and_thirty_minutes_is_no_break(frame, busy_from):
     starts = [(0, 600.0), (10, 1.0), (630, 0.2), (661, None), (691.5, 5.0)]
     rows = [("u", f"s{minute}", "m", NOON + timedelta(minutes=minute), length) for minute, length in starts]
-    plays = frame("user_id string, session_id string, movie_id string, watch_date timestamp_ntz, watch_duration double", rows)
+    plays = frame(
+        "user_id string, session_id string, movie_id string, watch_date timestamp_ntz, watch_duration double", rows
+    )
     expected = [(0, 661, 4), (691.5, 696.5, 1)]
     assert_rows(
         usage.viewing_sittings(plays, busy_from=busy_from),
-        [("u", NOON + timedelta(minutes=start), NOON + timedelta(minutes=end), count, 1) for start, end, count in expected],
+        [
+            ("u", NOON + timedelta(minutes=start), NOON + timedelta(minutes=end), count, 1)
+            for start, end, count in expected
+        ],
     )
 
 
@@ -62,8 +69,14 @@ def test_busy_and_ordinary_accounts_get_the_same_sittings(spark, awkward_dir):
 
 def test_a_recommendation_converts_on_its_own_day_and_the_six_after_whatever_the_weekday(frame):
     cases = [(f"{shown}+{wait}", shown, wait) for shown in range(7) for wait in range(-8, 16)]
-    shown = frame("user_id string, movie_id string, recommendation_date timestamp_ntz", [(user, "m", NOON + timedelta(day)) for user, day, _ in cases])
-    played = frame("user_id string, movie_id string, watch_date timestamp_ntz", [(user, "m", NOON + timedelta(day + wait, hours=-12)) for user, day, wait in cases])
+    shown = frame(
+        "user_id string, movie_id string, recommendation_date timestamp_ntz",
+        [(user, "m", NOON + timedelta(day)) for user, day, _ in cases],
+    )
+    played = frame(
+        "user_id string, movie_id string, watch_date timestamp_ntz",
+        [(user, "m", NOON + timedelta(day + wait, hours=-12)) for user, day, wait in cases],
+    )
     flagged = conversions.flag_followed_by_play(shown, played).select("user_id", "converted")
     assert_rows(flagged, [(user, 0 <= wait <= 6) for user, _, wait in cases])
 

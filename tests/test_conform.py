@@ -31,7 +31,9 @@ def test_coercion_nulls_bad_values_and_keeps_their_rows(frame):
 
 def test_clicks_are_stored_as_zero_or_one(frame):
     schema = "id int, user_id string, movie_id string, recommendation_date string, was_clicked string"
-    shown = frame(schema, [{"id": number, "was_clicked": text} for number, text in enumerate(["True", "false", "1", "?"])])
+    shown = frame(
+        schema, [{"id": number, "was_clicked": text} for number, text in enumerate(["True", "false", "1", "?"])]
+    )
     assert column(conform.to_layer_schema(shown, RECOMMENDATION_LOGS), "clicked") == [1, 0, 1, None]
 
 
@@ -41,13 +43,18 @@ def test_defaults_fill_absent_columns_and_never_null_cells(frame):
 
 
 def test_ages_from_13_to_100_are_plausible_and_countries_are_upper_case(frame):
-    users = frame("age double, country string", [(12.0, "usa "), (13.0, "Großbritannien"), (100.0, "méxico"), (101.0, None)])
+    users = frame(
+        "age double, country string", [(12.0, "usa "), (13.0, "Großbritannien"), (100.0, "méxico"), (101.0, None)]
+    )
     expected = [(None, "USA "), (13.0, "GROSSBRITANNIEN"), (100.0, "MÉXICO"), (None, None)]
     assert_rows(conform.standardize_users(users), expected)
 
 
 def test_bare_accounts_join_at_their_first_play(frame):
-    plays = frame("user_id string, watch_date timestamp_ntz", [("a", datetime(2024, 5, 1)), ("a", datetime(2024, 2, 1)), (None, NOW)])
+    plays = frame(
+        "user_id string, watch_date timestamp_ntz",
+        [("a", datetime(2024, 5, 1)), ("a", datetime(2024, 2, 1)), (None, NOW)],
+    )
     users = conform.enrich(frame("user_id string", ["a", "b", None]), USERS, Lookups(conform.first_watches(plays)), NOW)
     rest = ("basic", "unknown", None, "unspecified")
     assert_rows(users, [("a", datetime(2024, 2, 1), *rest), ("b", None, *rest), (None, None, *rest)])
@@ -59,7 +66,9 @@ def test_without_a_viewing_log_accounts_join_now(frame):
 
 @pytest.fixture
 def runtimes(frame):
-    movies = frame("line_no int, movie_id string, duration double", [(2, "m", 10.0), (1, "m", 100.0), (3, "untimed", None)])
+    movies = frame(
+        "line_no int, movie_id string, duration double", [(2, "m", 10.0), (1, "m", 100.0), (3, "untimed", None)]
+    )
     return Lookups(runtimes=conform.title_runtimes(movies))
 
 

@@ -16,7 +16,13 @@ SETTINGS = FeatureSettings(keys=("id",), categorical=("plan",))
 
 @pytest.fixture
 def accounts(frame):
-    rows = [(1, "b", 1.0, 4, True), (2, "a", 2.0, 4, False), (3, "B", 3.0, 8, None), (4, None, 10.0, None, True), (5, "b", nan, 8, False)]
+    rows = [
+        (1, "b", 1.0, 4, True),
+        (2, "a", 2.0, 4, False),
+        (3, "B", 3.0, 8, None),
+        (4, None, 10.0, None, True),
+        (5, "b", nan, 8, False),
+    ]
     return frame("id bigint, plan string, x double, y int, stayed boolean", rows)
 
 
@@ -38,7 +44,11 @@ def test_scalers(accounts, method, expected):
 
 @pytest.mark.parametrize(
     ("change", "message"),
-    [({"scaling": "log"}, "Unknown scaling"), ({"encoding": "hash"}, "Unknown encoding"), ({"encoding": "target"}, "needs a target")],
+    [
+        ({"scaling": "log"}, "Unknown scaling"),
+        ({"encoding": "hash"}, "Unknown encoding"),
+        ({"encoding": "target"}, "needs a target"),
+    ],
 )
 def test_bad_settings_are_errors(change, message):
     with pytest.raises(ValueError, match=message):
@@ -69,13 +79,18 @@ def test_label_codes_have_no_gaps_however_many_levels_there_are(spark):
 
 
 def test_keys_and_codes_are_neither_scaled_nor_multiplied(accounts):
-    result = features.apply_features(accounts, features.fit_features(accounts, replace(SETTINGS, encoding="label", scaling="minmax")))
+    result = features.apply_features(
+        accounts, features.fit_features(accounts, replace(SETTINGS, encoding="label", scaling="minmax"))
+    )
     assert result.columns == ["id", "x", "y", "stayed", "plan_code", "x_x_y"]
     assert column(result, "x_x_y") == pytest.approx([0, 0, 2 / 9, None, None])
 
 
 def test_temporal_features_take_part_in_the_products(frame):
-    users = frame("id bigint, plan string, join_date string, last_payment_date string", [(1, "a", "2024-01-01", "2023-12-31 22:00:00")])
+    users = frame(
+        "id bigint, plan string, join_date string, last_payment_date string",
+        [(1, "a", "2024-01-01", "2023-12-31 22:00:00")],
+    )
     now = datetime(2024, 1, 3)
     assert_rows(features.temporal_features(users, now).select(*features.TEMPORAL_FEATURES), [(-1, 2, 1, 0, 1)])
     assert "join_month_x_join_quarter" in features.engineer_features(users, SETTINGS, now).columns
@@ -83,7 +98,9 @@ def test_temporal_features_take_part_in_the_products(frame):
 
 @pytest.mark.parametrize(("method", "encoder"), [("standard", "one_hot"), ("minmax", "label"), ("robust", "target")])
 def test_stored_parameters_reproduce_the_stored_features_row_by_row(spark, accounts, tmp_path, method, encoder):
-    FeatureStore(spark, str(tmp_path)).build(accounts, replace(SETTINGS, scaling=method, encoding=encoder, target="stayed"), "first")
+    FeatureStore(spark, str(tmp_path)).build(
+        accounts, replace(SETTINGS, scaling=method, encoding=encoder, target="stayed"), "first"
+    )
     store = FeatureStore(spark, str(tmp_path))
     assert store.runs() == ["first"]
     again = features.apply_features(accounts.where("id = 1"), store.load_parameters("first")).drop("flags")

@@ -16,11 +16,25 @@ from viewmere.functions.sql import literal, named, quoted
 @pytest.fixture
 def evaluate(frame):
     """Gives an expression's result for each value of the column ``x``."""
-    return lambda expression, values, kind="string": dict(frame(f"x {kind}", list(values)).select("x", expression).collect())
+    return lambda expression, values, kind="string": dict(
+        frame(f"x {kind}", list(values)).select("x", expression).collect()
+    )
 
 
 def test_literals_come_back_unchanged(spark):
-    values = [None, True, -3, 0.1, 1e-300, -inf, "it's \\n ${x} `é`", date(2024, 2, 29), datetime(2024, 3, 10, 2, 30), ["a"], {"k": 1}]
+    values = [
+        None,
+        True,
+        -3,
+        0.1,
+        1e-300,
+        -inf,
+        "it's \\n ${x} `é`",
+        date(2024, 2, 29),
+        datetime(2024, 3, 10, 2, 30),
+        ["a"],
+        {"k": 1},
+    ]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
@@ -107,6 +121,8 @@ def test_words_in_any_script(evaluate):
 
 
 def test_fingerprints_tell_apart_rows_whose_nulls_or_boundaries_differ(frame):
-    rows = frame("a string, b string", [("x", None), (None, "x"), ("x", ""), ("", "x"), ("xy", "z"), ("x", "yz"), ("x", None)])
+    rows = frame(
+        "a string, b string", [("x", None), (None, "x"), ("x", ""), ("", "x"), ("xy", "z"), ("x", "yz"), ("x", None)]
+    )
     rows = rows.withColumn("nested", F.expr("map('a', a)"))
     assert rows.select(*row_fingerprint(rows.schema)).distinct().count() == 6

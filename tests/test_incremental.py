@@ -29,7 +29,9 @@ def test_a_batch_id_cannot_leave_the_table_folder(spark, frame, tmp_path):
         BatchTable(spark, str(tmp_path)).append(frame("n int", [1]), "../elsewhere")
 
 
-def test_a_batch_that_was_written_but_not_committed_is_invisible_and_can_be_retried(spark, frame, tmp_path, monkeypatch):
+def test_a_batch_that_was_written_but_not_committed_is_invisible_and_can_be_retried(
+    spark, frame, tmp_path, monkeypatch
+):
     table = BatchTable(spark, str(tmp_path))
     table.append(frame("n int", [1]), 0)
 
@@ -59,7 +61,9 @@ def test_a_distinct_table_recognises_late_and_undated_copies(spark, frame, tmp_p
     batches = [[early, early, undated], [], [late], [early, undated, late]]
     added = [table.add(frame("v string, t timestamp_ntz", rows), number).count() for number, rows in enumerate(batches)]
     assert added == [2, 0, 1, 0]
-    assert "2024-01" in plan_of(table.read_months(["2024-01"]), "formatted").partition("PartitionFilters")[2].splitlines()[0]
+    assert "2024-01" in plan_of(
+        table.read_months(["2024-01"]), "formatted"
+    ).partition("PartitionFilters")[2].splitlines()[0]
 
 
 def test_a_late_delivery_touches_only_its_own_months_and_days(spark, frame, tmp_path):
@@ -75,7 +79,10 @@ def test_a_late_delivery_touches_only_its_own_months_and_days(spark, frame, tmp_
     viewing.apply(late, "late")
 
     assert before <= after == parquet_files(tmp_path)
-    assert {path.parent.name for path in parquet_files(tmp_path / "watches") - before} == {"watch_month=2025-01", "watch_month=undated"}
+    assert {path.parent.name for path in parquet_files(tmp_path / "watches") - before} == {
+        "watch_month=2025-01",
+        "watch_month=undated",
+    }
     summary = viewing.summary.read().selectExpr("day(watch_day)", "watches", "viewers", "last_delivery")
     assert_rows(summary, [(5, 3, 2, "late"), (6, 1, 1, "first"), (7, 1, 1, "first")])
 

@@ -82,12 +82,19 @@ def silver(run):
 
 def test_bronze_keeps_every_row_in_file_order_with_its_lineage(run):
     users = run.lake.read("bronze", "users")
-    expected = [(number, user, "users", NOW, "unspecified") for number, user in enumerate(["u1", "u2", "u3", "u4", "u1", None])]
+    expected = [
+        (number, user, "users", NOW, "unspecified") for number, user in enumerate(["u1", "u2", "u3", "u4", "u1", None])
+    ]
     assert_rows(users.select("bronze_id", "user_id", "data_source", "ingestion_timestamp", "gender"), expected)
 
 
 def test_silver_keeps_first_rows_and_known_keys(silver):
-    expected = [("u1", "premium", "USA", 30.0), ("u2", "basic", "CANADA", None), ("u3", None, "USA", 100.0), ("u4", "standard", None, None)]
+    expected = [
+        ("u1", "premium", "USA", 30.0),
+        ("u2", "basic", "CANADA", None),
+        ("u3", None, "USA", 100.0),
+        ("u4", "standard", None, None),
+    ]
     assert_rows(silver["users"].select("user_id", "subscription_type", "country", "age"), expected)
     assert column(silver["watch_history"], "completed", "bronze_id") == [1, 0, 0, 1, 0, 1, 0]
 
@@ -104,12 +111,22 @@ def test_cleaning_silver_again_changes_nothing(spark, silver, tmp_path):
         (
             ENGAGEMENT,
             "total_watches total_duration avg_duration completed_watches",
-            [("u1", 3, 120.0, 60.0, 1, 0.710256), ("u2", 2, 90.0, 45.0, 1, 0.607692), ("u3", 2, 130.0, 65.0, 1, 0.7), ("u4", 0, 0.0, 0.0, 0, 0.0)],
+            [
+                ("u1", 3, 120.0, 60.0, 1, 0.710256),
+                ("u2", 2, 90.0, 45.0, 1, 0.607692),
+                ("u3", 2, 130.0, 65.0, 1, 0.7),
+                ("u4", 0, 0.0, 0.0, 0, 0.0),
+            ],
         ),
         (
             CONTENT,
             "total_watches avg_duration completion_rate total_reviews avg_rating",
-            [("m1", 3, 105.0, 2 / 3, 2, 4.5, 0.866667), ("m2", 3, 30.0, 1 / 3, 1, 3.0, 0.633333), ("m3", 1, 40.0, 0.0, 0, 0.0, 0.1), ("m4", 0, 0.0, 0.0, 0, 0.0, 0.0)],
+            [
+                ("m1", 3, 105.0, 2 / 3, 2, 4.5, 0.866667),
+                ("m2", 3, 30.0, 1 / 3, 1, 3.0, 0.633333),
+                ("m3", 1, 40.0, 0.0, 0, 0.0, 0.1),
+                ("m4", 0, 0.0, 0.0, 0, 0.0, 0.0),
+            ],
         ),
         (
             RECOMMENDATIONS,
@@ -119,7 +136,12 @@ def test_cleaning_silver_again_changes_nothing(spark, silver, tmp_path):
         (
             RETENTION,
             "days_to_first_watch days_between_watches total_watches watch_frequency is_active",
-            [("u1", 10, 60, 3, 1.5, True, 0.612398), ("u2", -1, 9, 2, 20 / 3, False, 0.345), ("u3", 46, 0, 1, 0.0, True, 0.155102), ("u4", 0, 0, 0, 0.0, False, 0.0)],
+            [
+                ("u1", 10, 60, 3, 1.5, True, 0.612398),
+                ("u2", -1, 9, 2, 20 / 3, False, 0.345),
+                ("u3", 46, 0, 1, 0.0, True, 0.155102),
+                ("u4", 0, 0, 0, 0.0, False, 0.0),
+            ],
         ),
     ],
     ids=list(GOLD_TABLES),
@@ -140,7 +162,9 @@ def test_the_summary_is_saved_and_a_score_of_exactly_seven_tenths_is_not_high(ru
 
 
 def test_every_source_is_profiled_before_and_after_conforming(run):
-    raw, bronze = ({row.table_name: row for row in run.lake.reports.read(stage).collect()} for stage in ("raw", "bronze"))
+    raw, bronze = (
+        {row.table_name: row for row in run.lake.reports.read(stage).collect()} for stage in ("raw", "bronze")
+    )
     assert set(raw) == set(bronze) == set(SOURCES)
     assert [reports["users"].missing_values.missing_counts["age"] for reports in (raw, bronze)] == [0, 2]
     assert raw["movies"].duplicates.total_duplicates == 1
@@ -156,7 +180,9 @@ def test_the_manifest_records_all_sixteen_tables(run):
 
 
 def test_plays_after_the_reporting_moment_are_clipped(silver):
-    scored = kpis.score_retention(kpis.user_spans(silver["users"], silver["watch_history"]), literal(datetime(2024, 2, 20)))
+    scored = kpis.score_retention(
+        kpis.user_spans(silver["users"], silver["watch_history"]), literal(datetime(2024, 2, 20))
+    )
     assert_rows(scored.where("user_id = 'u1'").select("raw_score", "retention_score"), [(1.8175, 1.0)])
 
 
@@ -166,7 +192,10 @@ def test_kpis_without_their_optional_inputs_leave_out_terms_and_keep_the_other_w
     assert_rows(engagement, [("u1", 3, 0.3), ("u2", 2, 0.2), ("u3", 2, 0.2), ("u4", 0, 0.0)])
     titles = silver["movies"].select("movie_id").where("movie_id < 'm3'")
     assert_rows(kpis.content_performance(titles, bare), [("m1", 3, 0.3), ("m2", 3, 0.3)])
-    assert_rows(kpis.recommendation_kpis(titles, silver["recommendation_logs"].drop("clicked")), [("m1", 4, 0.0), ("m2", 2, 0.0)])
+    assert_rows(
+        kpis.recommendation_kpis(titles, silver["recommendation_logs"].drop("clicked")),
+        [("m1", 4, 0.0), ("m2", 2, 0.0)],
+    )
 
 
 def test_the_dashboard_is_refreshed_from_storage(run):
@@ -204,7 +233,12 @@ def test_a_failing_kpi_table_is_recorded_and_does_not_hinder_the_others(spark, s
         attempt.build_gold(lambda table: table.build(without_recommendations, NOW))
     states = dict(attempt.lake.manifest().select("table_name", "state").collect())
     assert states == dict.fromkeys(GOLD_TABLES, "complete") | {RECOMMENDATIONS.name: "failed"}
-    assert set(read_json_line(attempt.summary_path)) == {"timestamp", "user_engagement", "content_performance", "retention"}
+    assert set(read_json_line(attempt.summary_path)) == {
+        "timestamp",
+        "user_engagement",
+        "content_performance",
+        "retention",
+    }
 
 
 def test_a_run_that_dies_in_the_middle_of_a_write_is_finished_by_a_restart(spark, awkward_dir, tmp_path, monkeypatch):

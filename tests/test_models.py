@@ -64,7 +64,10 @@ def test_a_users_own_label_does_not_move_their_churn_probability(spark, small_di
     data = Dataset(spark, small_dir)
     user = data.users.where("is_active").orderBy("user_id").first().user_id
     flipped = data.users.selectExpr("* EXCEPT (is_active)", f"is_active AND user_id != '{user}' AS is_active")
-    before, after = (churn.predict_churn(users, data.watches(), DEFAULT_AS_OF).where(f"user_id = '{user}'").first() for users in (data.users, flipped))
+    before, after = (
+        churn.predict_churn(users, data.watches(), DEFAULT_AS_OF).where(f"user_id = '{user}'").first()
+        for users in (data.users, flipped)
+    )
     assert (before.churned, after.churned) == (False, True)
     assert after.churn_probability == pytest.approx(before.churn_probability, abs=1e-6)
 
@@ -84,7 +87,10 @@ def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, sample_di
 
 def test_recommendations_are_unwatched_personal_and_hit_more_often_than_the_most_popular(spark, sample_dir):
     plays = table("clean_watches", sample_dir)
-    before, after = (set(zip(part.user_id, part.movie_id)) for part in (plays[plays.watch_date < HELD_OUT], plays[plays.watch_date >= HELD_OUT]))
+    before, after = (
+        set(zip(part.user_id, part.movie_id))
+        for part in (plays[plays.watch_date < HELD_OUT], plays[plays.watch_date >= HELD_OUT])
+    )
     popular = list(pd.Series([title for _, title in sorted(before)]).value_counts().index)
     viewers = {user for user, _ in before}
     baseline = {(user, title) for user in viewers for title in [t for t in popular if (user, t) not in before][:10]}
@@ -116,12 +122,16 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     start, rows = date(2025, 12, 4), queries.genre_viewing_forecast(spark, sample_dir).collect()
     assert len(rows) == 28 * len({genre for genre, day in daily if day < start})
     assert all(actual == daily[genre, day] for genre, day, actual, _ in rows)
-    repeated = sum(abs(actual - daily[genre, start + timedelta((day - start).days % 7 - 7)]) for genre, day, actual, _ in rows)
+    repeated = sum(
+        abs(actual - daily[genre, start + timedelta((day - start).days % 7 - 7)]) for genre, day, actual, _ in rows
+    )
     assert sum(abs(actual - predicted) for _, _, actual, predicted in rows) < 0.85 * repeated
 
 
 def test_the_forecast_cannot_see_the_days_it_forecasts(frame):
-    plays = frame("genre string, watch_date timestamp_ntz", [("g", datetime(2025, 1, 1))] * 3 + [("g", datetime(2025, 1, 2))] * 99)
+    plays = frame(
+        "genre string, watch_date timestamp_ntz", [("g", datetime(2025, 1, 1))] * 3 + [("g", datetime(2025, 1, 2))] * 99
+    )
     assert_rows(forecast.forecast_genres(plays, date(2025, 1, 2), days=1), [("g", date(2025, 1, 2), 99, 3.0)])
 
 
@@ -133,7 +143,10 @@ def test_new_titles_are_predicted_better_than_by_any_constant(spark, sample_dir)
     new_titles = movies.index[movies.between("2025-01-01", "2025-09-30")]
 
     predicted = queries.title_popularity_prediction(spark, sample_dir).toPandas()
-    assert_rows(predicted.iloc[:, :3].values, [(title, int(early.get(title, 0)), int(later.get(title, 0))) for title in new_titles])
+    assert_rows(
+        predicted.iloc[:, :3].values,
+        [(title, int(early.get(title, 0)), int(later.get(title, 0))) for title in new_titles],
+    )
     actual = np.log1p(predicted.later_watches)
     assert rmse(actual - np.log1p(predicted.predicted_watches)) < 0.95 * rmse(actual - actual.mean())
 
@@ -143,7 +156,9 @@ def test_held_out_sentiment_is_recognised_from_the_text_alone(spark, sample_dir)
     scored = text.score_sentiment(reviews, "review_date < DATE '2025-10-01'").toPandas()
     held_out = scored[(scored.review_date >= HELD_OUT) & scored.sentiment.notna()]
     assert (held_out.sentiment == held_out.predicted_sentiment).mean() > 0.85
-    assert held_out.groupby("sentiment").sentiment_score.mean()[["negative", "neutral", "positive"]].is_monotonic_increasing
+    assert held_out.groupby("sentiment").sentiment_score.mean()[
+        ["negative", "neutral", "positive"]
+    ].is_monotonic_increasing
     assert scored.groupby(scored.review_text.str.lower()).sentiment_score.nunique().max() == 1
 
 
@@ -156,7 +171,12 @@ def test_held_out_intents_are_recognised(spark, sample_dir):
 
 def test_the_end_of_a_long_review_counts(frame):
     # Reviews made up for this test.
-    rows = [("superb", "positive"), ("awful", "negative"), ("filler " * 5000 + "superb", None), ("filler " * 5000 + "awful", None)]
+    rows = [
+        ("superb", "positive"),
+        ("awful", "negative"),
+        ("filler " * 5000 + "superb", None),
+        ("filler " * 5000 + "awful", None),
+    ]
     scored = text.score_sentiment(frame("review_text string, sentiment string", rows)).collect()
     assert all(row.review_text.endswith("superb") == (row.predicted_sentiment == "positive") for row in scored)
 
@@ -168,7 +188,9 @@ def standardised(rows: pd.DataFrame) -> np.ndarray:
 def test_kmeans_converges_on_five_tight_segments(spark, sample_dir):
     users = queries.user_segments(spark, sample_dir).toPandas()
     plays = table("clean_watches", sample_dir).dropna(subset="watch_date")
-    habits = plays.assign(weekend=plays.watch_date.dt.weekday >= 5, evening=plays.watch_date.dt.hour >= 18).groupby("user_id")
+    habits = plays.assign(
+        weekend=plays.watch_date.dt.weekday >= 5, evening=plays.watch_date.dt.hour >= 18
+    ).groupby("user_id")
     expected = pd.concat([np.log(habits.size()), habits[["completed", "weekend", "evening"]].mean()], axis=1)
     assert_rows(users.iloc[:, :5].values, expected.reset_index().values)
 
@@ -183,8 +205,14 @@ def test_density_finds_a_ring_around_a_blob_and_leaves_strays_out(frame):
     dice = random.Random(8)
     ring = [(10 * np.cos(turn / 50), 10 * np.sin(turn / 50)) for turn in range(315)]
     blob = [(dice.uniform(-1, 1), dice.uniform(-1, 1)) for _ in range(100)]
-    rows = [(shape, *point) for shape, points in {"ring": ring, "blob": blob, "stray": [(20.0, 20.0), (-20.0, 15.0)]}.items() for point in points]
-    found = segments.density_segments(frame("shape string, x double, y double", rows), ["x", "y"], cell_width=0.2).toPandas()
+    rows = [
+        (shape, *point)
+        for shape, points in {"ring": ring, "blob": blob, "stray": [(20.0, 20.0), (-20.0, 15.0)]}.items()
+        for point in points
+    ]
+    found = segments.density_segments(
+        frame("shape string, x double, y double", rows), ["x", "y"], cell_width=0.2
+    ).toPandas()
     assert set(zip(found["shape"], found.segment)) == {("ring", 0), ("blob", 1), ("stray", -1)}
     cells = np.floor(standardised(found[["x", "y"]]) / 0.2)
     assert list(found.neighbours) == list((np.abs(cells[:, None] - cells).max(axis=2) <= 1).sum(axis=1))
@@ -192,17 +220,29 @@ def test_density_finds_a_ring_around_a_blob_and_leaves_strays_out(frame):
 
 def test_searches_that_share_no_word_are_related_through_the_people_who_ask_for_them(frame):
     # A search log made up for this test, in which each user keeps to one topic.
-    topics = [["cowboy", "saloon", "sheriff", "ranch"], ["rocket", "alien", "orbit", "laser"], ["refund", "invoice", "cancel", "billing"]]
+    topics = [
+        ["cowboy", "saloon", "sheriff", "ranch"],
+        ["rocket", "alien", "orbit", "laser"],
+        ["refund", "invoice", "cancel", "billing"],
+    ]
     dice = random.Random(9)
-    rows = [(f"u{user}", query, datetime(2025, 1, 1 + day)) for user in range(90) for day, query in enumerate(dice.sample(topics[user % 3], 3))]
-    suggested = related_searches.related_searches(frame("user_id string, search_query string, search_date timestamp_ntz", rows))
+    rows = [
+        (f"u{user}", query, datetime(2025, 1, 1 + day))
+        for user in range(90)
+        for day, query in enumerate(dice.sample(topics[user % 3], 3))
+    ]
+    suggested = related_searches.related_searches(
+        frame("user_id string, search_query string, search_date timestamp_ntz", rows)
+    )
     expected = [(a, b) for topic in topics for a, b in product(topic, topic) if a != b]
     assert_rows(suggested.select("query_text", "suggestion"), expected)
 
 
 def test_suggestions_equal_scoring_every_pair_of_queries(spark, small_dir):
     histories = related_searches.search_histories(Dataset(spark, small_dir).raw("search_logs"))
-    terms, related = related_searches.query_words(histories), related_searches.related_words(related_searches.word_contexts(histories))
+    terms, related = related_searches.query_words(histories), related_searches.related_words(
+        related_searches.word_contexts(histories)
+    )
     affinity = {(word, other): value for word, other, value in related.collect()}
     links: dict[str, dict[str, float]] = defaultdict(lambda: defaultdict(float))
     for asked, offered in product(terms.collect(), repeat=2):
@@ -210,5 +250,9 @@ def test_suggestions_equal_scoring_every_pair_of_queries(spark, small_dir):
         score = asked.salience * likeness * offered.salience * (offered.searchers / (offered.searchers + 1)) ** 0.5
         if score > 0 and asked.query_text != offered.query_text:
             links[asked.query_text][offered.query_text] = max(score, links[asked.query_text][offered.query_text])
-    expected = [(query, place, score) for query, scores in links.items() for place, score in enumerate(sorted(scores.values(), reverse=True)[:5], 1)]
+    expected = [
+        (query, place, score)
+        for query, scores in links.items()
+        for place, score in enumerate(sorted(scores.values(), reverse=True)[:5], 1)
+    ]
     assert_rows(related_searches.suggest_queries(terms, related).drop("suggestion"), expected)

@@ -31,7 +31,13 @@ def test_running_total_over_a_hot_group_and_a_null_group(frame):
     dice = random.Random(1)
     rows = [(dice.choice(["hot", "hot", "hot", "cold", None]), number, dice.randrange(4)) for number in range(500)]
     expected = [
-        (group, number, weight, sum(w for g, n, w in rows if g == group and n > number), sum(w for g, _, w in rows if g == group))
+        (
+            group,
+            number,
+            weight,
+            sum(w for g, n, w in rows if g == group and n > number),
+            sum(w for g, _, w in rows if g == group),
+        )
         for group, number, weight in rows
     ]
     assert_rows(ordering.running_total(frame("g string, n int, w int", rows), "w", [F.desc("n")], ["g"]), expected)
@@ -39,7 +45,9 @@ def test_running_total_over_a_hot_group_and_a_null_group(frame):
 
 def test_text_is_numbered_by_code_point(frame):
     labels = ["b", "B", "", " a", "é", "\N{REPLACEMENT CHARACTER}", "\N{CLAPPER BOARD}"]
-    assert column(ordering.number_in_order(frame("label string", labels), ["label"]), "label", "place") == sorted(labels)
+    assert column(
+        ordering.number_in_order(frame("label string", labels), ["label"]), "label", "place"
+    ) == sorted(labels)
 
 
 def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, settings, tmp_path):
@@ -51,13 +59,17 @@ def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, settings
 
 
 def test_quartiles_interpolate(frame):
-    assert_rows(exact_quantiles(frame("x double", [1.0, 2.0, 3.0, 10.0, None, nan]), "x", QUARTILES), [(1.75, 2.5, 4.75)])
+    assert_rows(
+        exact_quantiles(frame("x double", [1.0, 2.0, 3.0, 10.0, None, nan]), "x", QUARTILES), [(1.75, 2.5, 4.75)]
+    )
     assert_rows(exact_quantiles(frame("x double", [None]), "x", QUARTILES), [(None, None, None)])
 
 
 def test_grouped_quantiles_equal_numpy_where_one_value_is_hot(frame):
     dice = random.Random(2)
-    groups = {size: [dice.choice([5.0, dice.gauss(0, 9), dice.gauss(0, 9)]) for _ in range(size)] for size in (1, 2, 7, 900)}
+    groups = {
+        size: [dice.choice([5.0, dice.gauss(0, 9), dice.gauss(0, 9)]) for _ in range(size)] for size in (1, 2, 7, 900)
+    }
     points = {f"p{percent}": percent / 100 for percent in (0, 1, 33, 50, 99, 100)}
     rows = frame("g int, x double", [(size, value) for size, values in groups.items() for value in values])
     expected = [(size, *np.quantile(values, list(points.values())).tolist()) for size, values in groups.items()]
@@ -73,7 +85,9 @@ def test_lookup_splits_a_hot_key_even_against_a_freshly_grouped_dimension(spark,
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    facts = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS k", "xxhash64(id) AS payload")
+    facts = spark.range(60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id % 1000) AS k", "xxhash64(id) AS payload"
+    )
     dimension = ordering.keep_first(spark.range(2000).selectExpr("id % 900 AS k", "id AS line"), ["k"], "line")
     joined = joins.lookup(facts, dimension, "k", how)
     totals = joined.groupBy("k").max(*joined.columns)

@@ -30,11 +30,15 @@ def test_exactly_ten_percent_missing_is_not_flagged_and_exactly_five_is_complete
 
 
 def test_duplicates_ignore_lineage_and_treat_null_and_nan_alike(frame):
-    rows = frame("bronze_id bigint, a string, x double", [(0, "a", None), (1, "a", nan), (2, "a", None), (3, "A", None)])
+    rows = frame(
+        "bronze_id bigint, a string, x double", [(0, "a", None), (1, "a", nan), (2, "a", None), (3, "A", None)]
+    )
     assert_rows(profiling.duplicate_rows(rows), [(4, 2, 50.0, True)])
 
 
-@pytest.mark.parametrize(("values", "outliers"), [([10] * 10 + [1000], 1), ([10] * 9 + [1000], 0), ([7] * 5, 0), ([7], 0)])
+@pytest.mark.parametrize(
+    ("values", "outliers"), [([10] * 10 + [1000], 1), ([10] * 9 + [1000], 0), ([7] * 5, 0), ([7], 0)]
+)
 def test_outliers_use_the_sample_deviation(frame, values, outliers):
     rows = frame("x int", values)
     assert profiling.zscore_outliers(rows, ["x"]).first().outlier_count == outliers
@@ -64,7 +68,9 @@ def test_an_absent_field_is_reported_and_not_raised(frame):
 
 def test_gold_totals_that_differ_from_silver_fail_the_scorecard(spark, frame):
     check = validation.totals_check(frame("n bigint", [2, 1]), "n", spark.range(5))
-    assert_rows(validation.scorecard(check.selectExpr("'t' AS table_name", "*")), [("t", "totals", 2.0, 0.0, False, False)])
+    assert_rows(
+        validation.scorecard(check.selectExpr("'t' AS table_name", "*")), [("t", "totals", 2.0, 0.0, False, False)]
+    )
 
 
 def test_a_row_is_an_orphan_once_for_each_key_that_it_breaks(frame):
@@ -110,7 +116,9 @@ def test_estimated_cardinalities_are_within_five_percent(spark, data_dir):
     truth = {row[:2]: row[2:] for row in sql_rows("source_cells", data_dir, exact)}
     estimates = {row[:2]: row[2:] for row in queries.approx_column_cardinality(spark, data_dir).collect()}
     assert estimates.keys() == truth.keys()
-    assert all(estimates[key][0] == cells and is_near(estimates[key][1], distinct) for key, (cells, distinct) in truth.items())
+    assert all(
+        estimates[key][0] == cells and is_near(estimates[key][1], distinct) for key, (cells, distinct) in truth.items()
+    )
 
 
 def test_estimated_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
@@ -129,16 +137,22 @@ def assert_heavy_hitters(reported: list, truth: Counter, share: float) -> None:
     total = truth.total()
     assert {value for value, count in truth.items() if count >= share * total} <= {row[0] for row in reported}
     for value, estimate, counted in reported:
-        assert counted == total and truth[value] >= share / 2 * total and abs(estimate - truth[value]) <= share / 2 * total
+        assert (
+            counted == total and truth[value] >= share / 2 * total and abs(estimate - truth[value]) <= share / 2 * total
+        )
 
 
 def test_frequent_searches_are_all_found(spark, data_dir):
     texts = sql_rows("normalized_searches", data_dir, "SELECT query_text FROM result WHERE query_text IS NOT NULL")
-    assert_heavy_hitters(queries.approx_frequent_searches(spark, data_dir).collect(), Counter(row[0] for row in texts), 0.002)
+    assert_heavy_hitters(
+        queries.approx_frequent_searches(spark, data_dir).collect(), Counter(row[0] for row in texts), 0.002
+    )
 
 
 def test_frequent_values_are_found_among_far_more_rare_ones_than_the_sketch_can_hold(spark):
-    values = spark.range(200_000, numPartitions=7).selectExpr("CAST(IF(id % 2 = 0, id, -floor(log(1.3, id))) AS STRING) AS v")
+    values = spark.range(200_000, numPartitions=7).selectExpr(
+        "CAST(IF(id % 2 = 0, id, -floor(log(1.3, id))) AS STRING) AS v"
+    )
     truth = Counter(dict(values.groupBy("v").count().collect()))
     assert_heavy_hitters(sketches.frequent_values(values, "v", 0.01).collect(), truth, 0.01)
 
@@ -147,4 +161,6 @@ def test_reach_from_merged_sketches_is_within_five_percent(spark, data_dir):
     truth = {row[:2]: row[2:] for row in sql_rows("exact_title_reach", data_dir)}
     estimates = {row[:2]: row[2:] for row in approx_title_reach(spark, data_dir).collect()}
     assert estimates.keys() == truth.keys()
-    assert all(estimates[key][0] == plays and is_near(estimates[key][1], viewers) for key, (plays, viewers) in truth.items())
+    assert all(
+        estimates[key][0] == plays and is_near(estimates[key][1], viewers) for key, (plays, viewers) in truth.items()
+    )

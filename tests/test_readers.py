@@ -29,12 +29,17 @@ CSV_PIECES = ['"', '"', ",", ",", "\n", "\r\n", "\r", "a", "NA", " ", "\\", "é"
 
 
 @given(st.lists(st.lists(st.sampled_from(CSV_PIECES), max_size=16).map("".join), min_size=40, max_size=60))
-@hypothesis_settings(max_examples=15, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@hypothesis_settings(
+    max_examples=15, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 def test_any_text_is_read_as_a_character_by_character_reader_would(spark, texts):
     bodies = texts + ["a,b,c,d\n" + text for text in texts]
     parsed = parse_csv_bodies(spark.createDataFrame(tables.arrow_table(BODIES, list(enumerate(bodies)))))
     for row in parsed.collect():
-        got = None if row.problem else (row.header, [cells + [None] * (len(row.header) - len(cells)) for cells in row.records])
+        got = None if row.problem else (
+            row.header,
+            [cells + [None] * (len(row.header) - len(cells)) for cells in row.records],
+        )
         assert got == read_csv_text(bodies[row.file_id]), repr(bodies[row.file_id])
 
 
@@ -47,19 +52,49 @@ def test_a_huge_field_full_of_quotes_and_line_breaks_is_read_whole(frame):
 def test_both_json_layouts_give_the_same_cells(frame):
     records = [{"a": "12", "b": 1.5, "c": None}, {"a": "", "b": True, "c": {"nested": 1}}, {"a": 'q"\\\n'}]
     columns = {name: {str(i): item[name] for i, item in enumerate(records) if name in item} for name in "abc"}
-    cells = [(0, "a", "12", None, None), (0, "b", None, 1.5, None), (1, "a", "", None, None), (1, "b", None, None, True), (2, "a", 'q"\\\n', None, None)]
+    cells = [
+        (0, "a", "12", None, None),
+        (0, "b", None, 1.5, None),
+        (1, "a", "", None, None),
+        (1, "b", None, None, True),
+        (2, "a", 'q"\\\n', None, None),
+    ]
     parsed = parse_json_bodies(frame(BODIES, [(1, json.dumps(records, indent=1)), (2, json.dumps(columns))]))
     assert_rows(json_cells(parsed), [(file_id, *cell) for file_id in (1, 2) for cell in cells])
 
 
 def test_json_of_any_other_shape_is_unreadable(frame):
-    bodies = ["", "null", "7", '[{"a": 1}', '[{"a": 1}] x', '[{"a": 1}][]', "[null]", "[[]]", '{"a": 1}', '{"a": null}', "[{'a': 1}]"]
+    bodies = [
+        "",
+        "null",
+        "7",
+        '[{"a": 1}',
+        '[{"a": 1}] x',
+        '[{"a": 1}][]',
+        "[null]",
+        "[[]]",
+        '{"a": 1}',
+        '{"a": null}',
+        "[{'a': 1}]",
+    ]
     assert parse_json_bodies(frame(BODIES, list(enumerate(bodies)))).where("problem IS NULL").collect() == []
 
 
 def test_random_json_documents_are_read_as_python_reads_them(spark, tmp_path):
     dice = random.Random(5)
-    values = ["1", "-0.1", "1e-7", "12345678901234567890", "true", "null", "NaN", '"NA"', '"\\u00e9"', "[1]", '{"x": 1, "x": 2}']
+    values = [
+        "1",
+        "-0.1",
+        "1e-7",
+        "12345678901234567890",
+        "true",
+        "null",
+        "NaN",
+        '"NA"',
+        '"\\u00e9"',
+        "[1]",
+        '{"x": 1, "x": 2}',
+    ]
 
     def members(keys: list[str], value) -> str:
         return "{" + ", ".join(f'"{key}": {value()}' for key in dice.choices(keys, k=dice.randrange(4))) + "}"
@@ -85,9 +120,16 @@ def test_unreadable_files_are_reported_with_the_reason(spark, awkward_dir, tmp_p
 
 
 def test_bronze_loses_neither_undeclared_columns_nor_bad_text(frame):
-    landed = frame(tables.SCHEMAS["landing_files"], [(1, "users", "csv", None, "user_id,age,city,Note,note\nu1,old,Ely,a,b\n")])
+    landed = frame(
+        tables.SCHEMAS["landing_files"], [(1, "users", "csv", None, "user_id,age,city,Note,note\nu1,old,Ely,a,b\n")]
+    )
     row = CsvDelivery(landed).bronze(USERS, Lookups(), datetime(2026, 1, 1)).first()
-    assert (row.age, row.city, row.unparsed_values, row.extra_columns) == (None, "Ely", {"age": "old"}, {"Note": "a", "note": "b"})
+    assert (row.age, row.city, row.unparsed_values, row.extra_columns) == (
+        None,
+        "Ely",
+        {"age": "old"},
+        {"Note": "a", "note": "b"},
+    )
 
 
 def test_a_load_stores_and_profiles_what_it_reports(spark, awkward_dir, tmp_path):
@@ -119,7 +161,9 @@ def test_text_survives_a_csv_round_trip(spark, frame, tmp_path):
     rows = [(str(n), *("x".join(dice.choices(CSV_PIECES + ["#", "\t"], k=3)) for _ in range(2))) for n in range(500)]
     rows += [("null", None, None), ("quotes", '""', '"'), ("breaks", "\n\n", "\r")]
     files.write_csv(frame("id string, `a,b` string, c string", rows), str(tmp_path / "out"))
-    assert_rows(files.read_csv(spark, str(tmp_path / "out")), [(None, None, None) if row[0] == "null" else row for row in rows])
+    assert_rows(
+        files.read_csv(spark, str(tmp_path / "out")), [(None, None, None) if row[0] == "null" else row for row in rows]
+    )
 
 
 def test_undeclared_csv_columns_get_the_narrowest_type(spark, tmp_path):
@@ -150,5 +194,9 @@ def test_a_landing_folder_is_numbered_in_order_of_arrival(spark, tmp_path: Path)
         path.parent.mkdir(exist_ok=True)
         path.write_text(name)
         os.utime(path, (arrived, arrived))
-    expected = [(1, "users", "csv", "users/b.csv"), (2, "movies", "json", "movies/z.json"), (3, "users", "csv", "users/a.csv")]
+    expected = [
+        (1, "users", "csv", "users/b.csv"),
+        (2, "movies", "json", "movies/z.json"),
+        (3, "users", "csv", "users/a.csv"),
+    ]
     assert_rows(files.read_landing_folder(spark, str(tmp_path)).drop("received_at"), expected)

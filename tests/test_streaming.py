@@ -60,7 +60,9 @@ def test_nothing_is_lost_or_doubled(spark, awkward_dir, job):
 
 @pytest.mark.usefixtures("rough_ride")
 def test_each_file_is_loaded_once_with_unique_ids_and_rejected_ones_are_kept(spark, awkward_dir, tmp_path):
-    assert_rows(queries.stream_bronze_ingest(spark, awkward_dir, str(tmp_path)), LandedFiles(awkward_dir).stream_bronze_ingest())
+    assert_rows(
+        queries.stream_bronze_ingest(spark, awkward_dir, str(tmp_path)), LandedFiles(awkward_dir).stream_bronze_ingest()
+    )
     for name in SOURCES:
         ids = BatchTable(spark, f"{tmp_path}/bronze/{name}").read().select("bronze_id").collect()
         assert len(ids) == len(set(ids)) > 0
@@ -68,14 +70,20 @@ def test_each_file_is_loaded_once_with_unique_ids_and_rejected_ones_are_kept(spa
     assert all((file.rejected_body is None) == (file.status == "loaded") for file in logged)
 
 
+def test_a_backfill_started_again_on_its_own_folder_adds_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        stored = queries.stream_silver_watches(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(stored, "stream_silver_watches", awkward_dir)
+
+
 def test_a_job_left_running_picks_up_new_deliveries(spark, frame, tmp_path: Path):
     schema = runner.STREAM_SCHEMAS["watch_history"]
     inbox, job = runner.Inbox(spark, str(tmp_path / "inbox"), schema), DistinctWatches(spark, str(tmp_path))
-    inbox.deliver(frame(schema, [{"session_id": "a"}]))
+    inbox.deliver(frame(schema, [{"session_id": "a"}]), "monday")
     query = runner.start(inbox.stream(), job, str(tmp_path / "progress"), every="1 second")
     try:
         query.processAllAvailable()
-        inbox.deliver(frame(schema, [{"session_id": "a"}, {"session_id": "b"}]))
+        inbox.deliver(frame(schema, [{"session_id": "a"}, {"session_id": "b"}]), "tuesday")
         query.processAllAvailable()
     finally:
         query.stop()

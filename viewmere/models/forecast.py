@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from viewmere.functions.sql import literal, named
-from viewmere.operators.joins import attach_metrics, lookup
+from viewmere.operators.joins import attach_metrics
 from viewmere.workspace import materialize
 
 EARLY_DAYS, LAUNCH_DAYS = 14, 90
@@ -34,7 +34,9 @@ def forecast_genres(detail: DataFrame, first_day: date, days: int = 28, half_lif
         .agg(*named(since="min(day)"))
         .selectExpr("genre", f"explode(sequence(since, {start} + {days - 1})) AS day")
     )
-    series = materialize(calendar.join(plays, ["genre", "day"], "left").fillna(0).selectExpr("*", "weekday(day) AS weekday"))
+    series = materialize(
+        calendar.join(plays, ["genre", "day"], "left").fillna(0).selectExpr("*", "weekday(day) AS weekday")
+    )
     history = series.where(f"day < {start}")
 
     factors = (

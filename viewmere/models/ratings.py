@@ -30,7 +30,9 @@ def observed_ratings(reviews: DataFrame, watches: DataFrame) -> DataFrame:
 
 def _at_mean(pairs: DataFrame, movies: DataFrame, mean: float) -> DataFrame:
     described = movies.selectExpr("movie_id", "genre", "round(imdb_rating) AS critic_band")
-    return attach_attributes(pairs, described, "movie_id", described.columns).selectExpr("*", f"{literal(mean)} AS estimate")
+    return attach_attributes(pairs, described, "movie_id", described.columns).selectExpr(
+        "*", f"{literal(mean)} AS estimate"
+    )
 
 
 def _add_effect(pairs: DataFrame, effect: DataFrame) -> DataFrame:
@@ -67,4 +69,6 @@ class RatingModel:
         estimated = _at_mean(pairs, self.movies, self.mean)
         for effect in self.effects:
             estimated = _add_effect(estimated, effect)
-        return estimated.select(*pairs.columns, clamp("estimate", LOWEST_RATING, HIGHEST_RATING).alias("predicted_rating"))
+        return estimated.select(
+            *pairs.columns, clamp("estimate", LOWEST_RATING, HIGHEST_RATING).alias("predicted_rating")
+        )

@@ -30,7 +30,9 @@ def word_contexts(histories: DataFrame) -> DataFrame:
     text = (
         lookup(known, parts, "user_id")
         .withColumn("words", F.array_distinct(words("query_text")))
-        .selectExpr("user_id", "parts", "first_asked", "xxhash64(query_text) AS query", "posexplode(words) AS (position, word)")
+        .selectExpr(
+            "user_id", "parts", "first_asked", "xxhash64(query_text) AS query", "posexplode(words) AS (position, word)"
+        )
     )
     reading = "OVER (PARTITION BY user_id, pmod(query, parts) ORDER BY first_asked, query, position)"
     following = ", ".join(f"lead(word, {step}) {reading}" for step in range(1, CONTEXT_WORDS + 1))
@@ -53,8 +55,9 @@ def word_vectors(contexts: DataFrame) -> DataFrame:
     """
     totals = contexts.groupBy("word").agg(*named(uses="sum(together)"))
     counted = lookup(lookup(contexts, totals, "word"), totals.toDF("context", "context_uses"), "context")
+    information = "ln(together / uses * all_uses / context_uses)"
     weighted = attach_summary(counted, contexts.selectExpr("sum(together) AS all_uses")).selectExpr(
-        "word", "xxhash64(context) AS signs", "ln(together / uses * all_uses / context_uses) * log1p(together) AS weight"
+        "word", "xxhash64(context) AS signs", f"{information} * log1p(together) AS weight"
     )
     sums = ", ".join(f"sum(weight * (2 * bit_get(signs, {axis}) - 1))" for axis in range(DIMENSIONS))
     return (
@@ -75,7 +78,9 @@ def related_words(contexts: DataFrame) -> DataFrame:
     vectors = materialize(word_vectors(contexts))
     both = lookup(lookup(contexts, vectors, "word"), vectors.toDF("context", "context_vector"), "context")
     cosine = "aggregate(zip_with(vector, context_vector, (x, y) -> x * y), 0D, (total, x) -> total + x)"
-    return both.selectExpr("word", "context AS other", f"{cosine} * together / (together + {_TRUSTED_AFTER}) AS affinity")
+    return both.selectExpr(
+        "word", "context AS other", f"{cosine} * together / (together + {_TRUSTED_AFTER}) AS affinity"
+    )
 
 
 def query_words(histories: DataFrame) -> DataFrame:

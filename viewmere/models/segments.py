@@ -79,7 +79,9 @@ def density_segments(
 
     needed = cells.selectExpr(f"greatest({min_members}, {literal(min_share)} * sum(members)) AS needed")
     density = touching.groupBy("cell").agg(*named(neighbours="sum(near_members)"))
-    density = materialize(attach_summary(density, needed).selectExpr("cell", "neighbours", "neighbours >= needed AS is_core"))
+    density = materialize(
+        attach_summary(density, needed).selectExpr("cell", "neighbours", "neighbours >= needed AS is_core")
+    )
     cores = density.where("is_core").selectExpr("cell AS near", "neighbours AS near_neighbours")
     to_cores = touching.join(cores, "near").join(density, "cell")
 

@@ -87,6 +87,28 @@ def churn_factors(users: DataFrame, watches: DataFrame) -> DataFrame:
     return attach_summary(levels, overall).selectExpr("* EXCEPT (overall)", "try_divide(churn_rate, overall) AS lift")
 
 
+def subscription_survival(users: DataFrame, as_of: datetime) -> DataFrame:
+    """Per plan and month of tenure, the share of subscriptions that outlast it (Kaplan-Meier).
+
+    A cancelled subscription ends with its last payment. A running one has no end yet, and counts among those
+    ``at_risk`` only for the months that it has reached by ``as_of``. Months are 30 days long; those in which no
+    subscription ends or stands are left out.
+    """
+    now = literal(as_of)
+    until = f"IF(is_active OR last_payment_date > {now}, {now}, last_payment_date)"
+    by_plan = "PARTITION BY subscription_type ORDER BY tenure_month"
+    return (
+        users.withColumn("days", whole_days("join_date", until))
+        .where("is_active IS NOT NULL AND days >= 0")
+        .groupBy(*named(subscription_type="coalesce(subscription_type, 'unknown')", tenure_month="days div 30"))
+        .agg(*named(cancelled="count_if(NOT is_active)", still_running="count_if(is_active)"))
+        .selectExpr("*", f"sum(cancelled + still_running) OVER ({by_plan} DESC) AS at_risk")
+        .selectExpr(
+            "*", f"IF(cancelled = at_risk, 0D, exp(sum(ln(1 - cancelled / at_risk)) OVER ({by_plan}))) AS survival"
+        )
+    )
+
+
 def genre_preferences(detail: DataFrame) -> DataFrame:
     """Per age decade, gender and genre: the genre's share of that group's plays, and its lift over everyone."""
     cells = materialize(
@@ -156,7 +178,9 @@ def rfm_segments(users: DataFrame, watches: DataFrame, as_of: datetime) -> DataF
         .withColumn("recency_days", whole_days("last_watch", literal(as_of)))
         .selectExpr("user_id", "recency_days", "frequency", "monetary")
     )
-    merits = viewers.selectExpr("*", "CAST(-recency_days AS DOUBLE) AS r", "CAST(frequency AS DOUBLE) AS f", "monetary AS m")
+    merits = viewers.selectExpr(
+        "*", "CAST(-recency_days AS DOUBLE) AS r", "CAST(frequency AS DOUBLE) AS f", "monetary AS m"
+    )
     counts = stack_columns(merits, "rfm", "double").where("value IS NOT NULL").groupBy("column_name", "value").count()
     grades = materialize(
         running_total(counts, "count", ["value"], ["column_name"]).selectExpr(

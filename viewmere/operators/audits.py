@@ -40,7 +40,10 @@ def duplicate_resolution(df: DataFrame, key: str) -> DataFrame:
         lookup(rows, winners.where("rows > 1"), "record_id")
         .where("line > kept_line_no")
         .selectExpr(
-            "line AS dropped_line_no", "record_id", "kept_line_no", f"concat_ws(',', {differences}) AS differing_columns"
+            "line AS dropped_line_no",
+            "record_id",
+            "kept_line_no",
+            f"concat_ws(',', {differences}) AS differing_columns",
         )
         .selectExpr("*", "differing_columns = '' AS is_exact_copy")
     )

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from viewmere.functions.numbers import ratio
 from viewmere.functions.sql import named, record
-from viewmere.functions.text import normalized_query
 from viewmere.functions.times import seconds_between, time_slot
 from viewmere.operators.cleaning import drop_null_keys, drop_undated
 from viewmere.operators.joins import lookup
+from viewmere.operators.searches import with_query_text
 
 CONVERSION_DAYS = 7
 _DAY_SECONDS = 86_400
@@ -53,11 +53,39 @@ def compare_recommenders(recommendations: DataFrame, watches: DataFrame, days: i
     )
 
 
+def position_adjusted_clicks(recommendations: DataFrame) -> DataFrame:
+    """Each algorithm version's clicks over those that any recommendation would get in the same list positions.
+
+    A raw click-through rate favours whichever version was given the top of the list. ``click_lift`` does not,
+    and ``z_score`` tells how many standard errors it lies from no difference.
+    """
+    cells = (
+        drop_null_keys(recommendations, ["clicked", "position_in_list"])
+        .groupBy(*named(algorithm_version="coalesce(algorithm_version, 'unknown')"), "position_in_list")
+        .agg(*named(shown="count(*)", clicks="sum(clicked)"))
+    )
+    usual = cells.groupBy("position_in_list").agg(*named(usual_rate="sum(clicks) / sum(shown)"))
+    expected = "sum(shown * usual_rate)"
+    return (
+        lookup(cells, usual, "position_in_list")
+        .groupBy("algorithm_version")
+        .agg(
+            *named(
+                impressions="sum(shown)",
+                click_count="sum(clicks)",
+                expected_clicks=expected,
+                click_lift=f"try_divide(sum(clicks), {expected})",
+                z_score=f"try_divide(sum(clicks) - {expected}, sqrt(sum(shown * usual_rate * (1 - usual_rate))))",
+            )
+        )
+    )
+
+
 def search_conversion(searches: DataFrame, watches: DataFrame, minutes: int = 30) -> DataFrame:
     """Per normalised query: how often, and how soon, the searcher starts a play within ``minutes``."""
     reach = 60 * minutes
     asked = (
-        drop_null_keys(searches.withColumn("query_text", normalized_query("search_query")), ["query_text", "search_date"])
+        drop_undated(with_query_text(searches), "search_date")
         .groupBy("user_id", "query_text", *named(moment="search_date"))
         .agg(*named(repeats="count(*)"))
         .withColumn("slot", time_slot("moment", reach))

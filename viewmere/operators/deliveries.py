@@ -141,6 +141,26 @@ def load_outcomes(routed: DataFrame, loaded_records: DataFrame) -> DataFrame:
     return attach_metrics(files, bad_values, "file_id")
 
 
+def header_drift(files: DataFrame) -> DataFrame:
+    """Per source, each way in which readable files depart from its declared columns, and the files that do.
+
+    The ``drift`` of a column is ``absent``, ``undeclared`` or ``repeated``.
+    """
+    changes = {
+        "absent": f"array_except({_of_source(lambda source: source.layer_names)}, layer_header)",
+        "undeclared": f"array_except(layer_header, {_of_source(lambda source: source.layer_types)})",
+        "repeated": "array_distinct(filter(layer_header, (name, i) -> array_position(layer_header, name) <= i))",
+    }
+    by_kind = ", ".join(f"{literal(kind)}, {names}" for kind, names in changes.items())
+    return (
+        with_layer_header(files.where("problem IS NULL"))
+        .selectExpr("source_name", "file_id", f"explode(map({by_kind})) AS (drift, names)")
+        .selectExpr("*", "explode(names) AS column_name")
+        .groupBy("source_name", "column_name", "drift")
+        .agg(*named(file_count="count(*)", first_file_id="min(file_id)", last_file_id="max(file_id)"))
+    )
+
+
 def validate_fields(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per source and checked field: the files that lack it, and its missing cells in the files that have it."""
     field = f"explode({_of_source(lambda source: source.checked)}) AS field_name"

@@ -96,7 +96,9 @@ def temporal_features(users: DataFrame, as_of: datetime) -> DataFrame:
 
 def interactions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<a>_x_<b>``, the product of each two different columns, in the order given."""
-    products = (f"CAST({quoted(a)} AS DOUBLE) * {quoted(b)} AS {quoted(f'{a}_x_{b}')}" for a, b in combinations(columns, 2))
+    products = (
+        f"CAST({quoted(a)} AS DOUBLE) * {quoted(b)} AS {quoted(f'{a}_x_{b}')}" for a, b in combinations(columns, 2)
+    )
     return df.selectExpr("*", *products)
 
 

@@ -25,7 +25,7 @@ TOP_VALUES = 5
 _MASK_BITS = 31
 
 
-def rate_missing(counts: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
+def _rate_missing(counts: DataFrame, thresholds: QualityThresholds) -> DataFrame:
     """Hold each ``missing_count`` out of ``total_records`` against the missing and completeness thresholds."""
     return counts.select(
         "*",
@@ -43,7 +43,7 @@ def missing_values(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) ->
     counts = per_column(
         data, data.columns, lambda c: {"total_records": "count(*)", "missing_count": f"count(*) - count({c})"}
     )
-    return rate_missing(counts, thresholds)
+    return _rate_missing(counts, thresholds)
 
 
 def row_totals(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
@@ -75,6 +75,12 @@ def row_totals(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> Dat
     return totals.selectExpr("total_records", "missing_counts", f"{duplicates} AS duplicates")
 
 
+def missing_and_duplicates(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
+    """:func:`missing_values` with the table's :func:`row_totals` on every row, from a single scan."""
+    by_column = row_totals(df, thresholds).selectExpr("*", "explode(missing_counts) AS (column_name, missing_count)")
+    return _rate_missing(by_column, thresholds)
+
+
 def duplicate_rows(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
     """One row: how many rows repeat an earlier one in every data column, and whether that is too many."""
     return row_totals(df, thresholds).selectExpr("total_records", "duplicates.*")

@@ -93,14 +93,12 @@ def quality_report(
         for name in ("outliers", "value_distributions", "date_ranges")
     }
 
-    totals = profiling.row_totals(df, thresholds)
-    by_column = totals.selectExpr("*", "explode(missing_counts) AS (column_name, missing_count)")
     missing = record(
         missing_counts="first(missing_counts)",
         missing_percentages=_keyed_by_column("missing_percentage"),
         columns_above_threshold="sort_array(collect_list(IF(above_threshold, column_name, NULL)))",
     )
-    head = profiling.rate_missing(by_column, thresholds).selectExpr(
+    head = profiling.missing_and_duplicates(df, thresholds).selectExpr(
         f"{literal(source.name)} AS table_name",
         f"{literal(as_of)} AS timestamp",
         "first(total_records) AS total_records",

@@ -22,7 +22,9 @@ def _minmax(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _robust(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     quartiles = exact_quantiles(stack_columns(df, columns, "double"), "value", QUARTILES, ["column_name"])
     names = constant_rows(df.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(quartiles, "column_name", "left").selectExpr("column_name", "median AS center", "q3 - q1 AS scale")
+    return names.join(quartiles, "column_name", "left").selectExpr(
+        "column_name", "median AS center", "q3 - q1 AS scale"
+    )
 
 
 SCALING_METHODS = {"standard": _standard, "minmax": _minmax, "robust": _robust}
@@ -37,7 +39,9 @@ def fit_scaler(df: DataFrame, columns: Sequence[str], method: str = "standard")
     if method not in SCALING_METHODS:
         raise ValueError(f"Unknown scaling method {method!r}; choose from {', '.join(SCALING_METHODS)}")
     fitted = SCALING_METHODS[method](coerce_numerics(df, columns), columns)
-    return fitted.selectExpr("column_name", f"{literal(method)} AS method", "center", "IF(scale = 0, 1D, scale) AS scale")
+    return fitted.selectExpr(
+        "column_name", f"{literal(method)} AS method", "center", "IF(scale = 0, 1D, scale) AS scale"
+    )
 
 
 def apply_scaler(df: DataFrame, scaler: DataFrame) -> DataFrame:

@@ -21,18 +21,42 @@ ACTIVITY_WINDOWS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
 LONGEST_PLAY_MINUTES = 1440
 
 
+def _viewer_months(watches: DataFrame, as_of: datetime) -> DataFrame:
+    earlier = watches.where(f"watch_date < {literal(as_of)}")
+    return earlier.select("user_id", month_start("watch_date").alias("month")).distinct()
+
+
 def cohort_retention(watches: DataFrame, as_of: datetime) -> DataFrame:
     """For the viewers who started in each month, how many watched in each later month."""
-    months = watches.where(f"watch_date < {literal(as_of)}").select("user_id", month_start("watch_date").alias("month"))
     return (
-        months.distinct()
+        _viewer_months(watches, as_of)
         .selectExpr("month", "min(month) OVER (PARTITION BY user_id) AS cohort_month")
         .groupBy("cohort_month", *named(month_offset="CAST(months_between(month, cohort_month) AS INT)"))
         .agg(*named(active_users="count(*)"))
         .selectExpr("*", "max(active_users) OVER (PARTITION BY cohort_month) AS cohort_size")
-        .selectExpr(
-            "cohort_month", "month_offset", "cohort_size", "active_users", "active_users / cohort_size AS retention_rate"
-        )
+        .selectExpr("* EXCEPT (active_users)", "active_users", "active_users / cohort_size AS retention_rate")
+    )
+
+
+def audience_movement(watches: DataFrame, as_of: datetime) -> DataFrame:
+    """Each month's viewers as new, retained from the month before or back after a break, and those who lapsed.
+
+    The change in ``viewers`` from one month to the next is ``new + returning - lapsed``.
+    """
+    in_order = "OVER (PARTITION BY user_id ORDER BY month)"
+    arrival = "CASE WHEN earlier IS NULL THEN 'new' WHEN earlier = add_months(month, -1) THEN 'retained' END"
+    moves = (
+        record(month_start="month", move=f"coalesce({arrival}, 'returning')"),
+        record(month_start="add_months(month, 1)", move="IF(later = add_months(month, 1), NULL, 'lapsed')"),
+    )
+    counts = {f"{move}_viewers": f"count_if(move = '{move}')" for move in ("new", "retained", "returning", "lapsed")}
+    return (
+        _viewer_months(watches, as_of)
+        .selectExpr("month", f"lag(month) {in_order} AS earlier", f"lead(month) {in_order} AS later")
+        .selectExpr(f"inline(array({', '.join(moves)}))")
+        .where(f"month_start < {literal(as_of)}")
+        .groupBy("month_start")
+        .agg(*named(viewers="count_if(move != 'lapsed')", **counts))
     )
 
 
@@ -119,7 +143,6 @@ def trending_titles(watches: DataFrame, movies: DataFrame, as_of: datetime, k: i
 
 def daily_viewing(watches: DataFrame, **further: str) -> DataFrame:
     """Plays, distinct viewers and minutes per calendar day, with any ``further`` aggregates."""
-    totals = named(
-        watches="count(*)", viewers="count(DISTINCT user_id)", total_minutes="coalesce(sum(watch_duration), 0D)", **further
-    )
+    minutes = "coalesce(sum(watch_duration), 0D)"
+    totals = named(watches="count(*)", viewers="count(DISTINCT user_id)", total_minutes=minutes, **further)
     return drop_undated(watches).groupBy(*named(watch_day="to_date(watch_date)")).agg(*totals)

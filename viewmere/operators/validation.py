@@ -31,7 +31,9 @@ def business_rules(as_of: datetime) -> dict[str, list[Rule]]:
     youngest, oldest = config.PLAUSIBLE_AGES
     return {
         "users": [
-            Rule("plan", "subscription_type", f"array_contains({literal(config.KNOWN_PLANS)}, lower(subscription_type))"),
+            Rule(
+                "plan", "subscription_type", f"array_contains({literal(config.KNOWN_PLANS)}, lower(subscription_type))"
+            ),
             Rule("age", "age", f"age BETWEEN {youngest} AND {oldest}"),
             Rule("join_date", "join_date", f"join_date BETWEEN {literal(config.SERVICE_LAUNCH)} AND {literal(as_of)}"),
             Rule("spend", "monthly_spend", f"monthly_spend >= 0 AND monthly_spend < {config.ANOMALOUS_SPEND}"),
@@ -134,13 +136,12 @@ def _checks(df: DataFrame, **checks: tuple[str, float]) -> DataFrame:
 
 def threshold_checks(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
     """Scorecard rows on a table's emptiest column, its incomplete columns and its repeated rows."""
-    gaps = _checks(
-        profiling.missing_values(df, thresholds),
+    return _checks(
+        profiling.missing_and_duplicates(df, thresholds),
         missing=("max(missing_percentage)", thresholds.missing_percentage),
         completeness=("count_if(NOT is_complete)", 0),
+        duplicates=("max(duplicates.duplicate_percentage)", thresholds.duplicate_percentage),
     )
-    repeats = ("max(duplicate_percentage)", thresholds.duplicate_percentage)
-    return union_all([gaps, _checks(profiling.duplicate_rows(df), duplicates=repeats)])
 
 
 def foreign_key_check(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

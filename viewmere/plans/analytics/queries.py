@@ -17,6 +17,11 @@ def churn_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.churn_factors(data.users, data.watches(joined_later="users"))
 
 
+def subscription_survival(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """For each plan, the share of subscriptions that outlast each month of tenure."""
+    return audience.subscription_survival(Dataset(spark, data_dir).users, as_of)
+
+
 def genre_preference_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the taste in genres varies by age group and gender."""
     return audience.genre_preferences(Dataset(spark, data_dir).watch_detail())
@@ -43,6 +48,11 @@ def cohort_retention(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
     return usage.cohort_retention(Dataset(spark, data_dir).watches(), as_of)
 
 
+def monthly_audience_movement(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Where each month's audience came from, and how many viewers of the month before stayed away."""
+    return usage.audience_movement(Dataset(spark, data_dir).watches(), as_of)
+
+
 def rolling_active_users(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, first_day: date = date(2024, 1, 1)
 ) -> DataFrame:
@@ -73,6 +83,11 @@ def recommendation_algorithm_comparison(spark: SparkSession, data_dir: str) -> D
     return conversions.compare_recommenders(data.silver("recommendation_logs"), data.typed("watch_history"))
 
 
+def position_adjusted_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommender versions compared by clicks, once the advantage of a high place in the list is taken out."""
+    return conversions.position_adjusted_clicks(Dataset(spark, data_dir).silver("recommendation_logs"))
+
+
 def search_to_watch_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and how soon, each search query is followed by a play."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,9 @@
 -- uses: clean_searches
 WITH queries AS (
-    SELECT query_text, count(DISTINCT user_id) AS searchers FROM clean_searches WHERE query_text IS NOT NULL GROUP BY ALL
+    SELECT query_text, count(DISTINCT user_id) AS searchers
+    FROM clean_searches
+    WHERE query_text IS NOT NULL
+    GROUP BY ALL
 ),
 beginnings AS (
     SELECT DISTINCT substring(query_text, 1, size) AS typed, query_text, searchers

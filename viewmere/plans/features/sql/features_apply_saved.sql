@@ -1,7 +1,8 @@
 -- uses: clean_users, user_categories
 WITH fitted_levels AS (
     SELECT *, row_number() OVER (PARTITION BY position ORDER BY level) AS place
-    FROM (SELECT DISTINCT position, level FROM user_categories WHERE level IS NOT NULL AND join_date < DATE '2025-01-01')
+    FROM (SELECT DISTINCT position, level FROM user_categories WHERE join_date < DATE '2025-01-01')
+    WHERE level IS NOT NULL
 ),
 encoded AS (
     SELECT user_id,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmere.config import DEFAULT_AS_OF
 from viewmere.functions.sql import literal
-from viewmere.operators.deliveries import identify_sources
+from viewmere.operators.deliveries import header_drift, identify_sources
 from viewmere.plans.dataset import Dataset
 from viewmere.plans.ingest.deliveries import CsvDelivery, files_in_format, report_unreadable, snapshot_and_validate
 from viewmere.plans.lake.run import LakeRun
@@ -41,6 +41,14 @@ def identify_file_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("file_id", "source_name", "detected_source", "match_kind")
 
 
+def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the delivered files leave out, add or repeat, and since which file, to take up with senders."""
+    columns = ("file_id", "source_name", "header", "problem")
+    csv_files = parse_csv_bodies(_landed(spark, data_dir, "csv")).select(*columns)
+    json_files = parse_json_bodies(_landed(spark, data_dir, "json")).select(*columns)
+    return header_drift(materialize(csv_files.union(json_files)))
+
+
 def raw_validation_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

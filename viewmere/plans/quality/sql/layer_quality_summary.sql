@@ -9,7 +9,8 @@ WITH layer_rows(layer, table_name, content) AS (
     UNION ALL SELECT 'bronze', 'recommendation_logs', to_json(t) FROM raw_recommendations t
     UNION ALL SELECT 'silver', 'users', to_json(t) FROM clean_users t
     UNION ALL SELECT 'silver', 'movies', to_json(t) FROM clean_movies t
-    UNION ALL SELECT 'silver', 'watch_history', to_json(t) FROM (SELECT * EXCLUDE (genre, completed) FROM clean_watches) t
+    UNION ALL SELECT 'silver', 'watch_history', to_json(t)
+              FROM (SELECT * EXCLUDE (genre, completed) FROM clean_watches) t
     UNION ALL SELECT 'silver', 'reviews', to_json(t) FROM clean_reviews t
     UNION ALL SELECT 'silver', 'search_logs', to_json(t) FROM (SELECT * EXCLUDE (query_text) FROM clean_searches) t
     UNION ALL SELECT 'silver', 'recommendation_logs', to_json(t) FROM clean_recommendations t

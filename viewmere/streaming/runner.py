@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from viewmere.schemas import LOGS
+from viewmere.sources.batch_tables import BatchTable
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -25,11 +26,11 @@ class Inbox:
     def stream(self, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """The deliveries as a stream. A backlog is worked off in micro-batches of bounded size."""
         reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(self.path)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Land rows as new files."""
-        rows.write.parquet(self.path, mode="append")
+    def deliver(self, rows: DataFrame, name: str) -> None:
+        """Land rows in a subfolder, unless a delivery of this name has landed before."""
+        BatchTable(self.spark, self.path).append(rows, name)
 
 
 def start(stream: DataFrame, sink: Sink, progress_dir: str, every: str | None = None) -> StreamingQuery:
@@ -45,8 +46,11 @@ def start(stream: DataFrame, sink: Sink, progress_dir: str, every: str | None =
 def backfill(
     deliveries: Sequence[dict[Inbox, DataFrame]], stream: Callable[[], DataFrame], sink: Sink, progress_dir: str
 ) -> None:
-    """Land history one delivery at a time. After each, the job resumes, catches up and stops again."""
-    for delivery in deliveries:
+    """Land history one delivery at a time. After each, the job resumes, catches up and stops again.
+
+    A backfill that was interrupted can simply be started again.
+    """
+    for number, delivery in enumerate(deliveries):
         for inbox, rows in delivery.items():
-            inbox.deliver(rows)
+            inbox.deliver(rows, f"history-{number}")
         start(stream(), sink, progress_dir).awaitTermination()
