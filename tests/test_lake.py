@@ -17,7 +17,7 @@ from viewmere.plans.dashboard.refresh import PANELS, refresh_dashboard
 from viewmere.plans.dataset import Dataset
 from viewmere.plans.lake.gold import CONTENT, ENGAGEMENT, GOLD_TABLES, RECOMMENDATIONS, RETENTION
 from viewmere.plans.lake.queries import lake_full_run
-from viewmere.plans.lake.run import LakeRun, inventory, run_lake
+from viewmere.plans.lake.run import LakeRun, RunOptions, inventory, run_lake
 from viewmere.schemas import SOURCES
 from viewmere.sources import lake as lake_module
 from viewmere.sources.lake import Lake, UnfinishedTableError
@@ -245,11 +245,11 @@ def test_a_run_that_dies_in_the_middle_of_a_write_is_finished_by_a_restart(spark
     raw = Dataset(spark, awkward_dir).raw_tables()
     write_table = lake_module.write_table
 
-    def die_halfway(df, path, mode):
+    def die_halfway(df, path, *options):
         if path.endswith("silver/watch_history"):
-            write_table(df.limit(5), path, mode)
+            write_table(df.limit(5), path, *options)
             raise ConnectionError("the cluster went away")
-        return write_table(df, path, mode)
+        return write_table(df, path, *options)
 
     stopped = LakeRun.start(spark, str(tmp_path), datetime(2026, 1, 1))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -274,5 +274,19 @@ def test_awkward_rows_survive_the_trip_through_csv_but_for_null_tokens(spark, aw
     assert_matches_sql(lake_full_run(spark, awkward_dir), "lake_full_run", tables.write_tables(tmp_path, as_read))
 
 
+def test_logs_can_be_stored_by_month_and_a_later_run_leaves_no_old_month_behind(spark, tmp_path):
+    options, root = RunOptions(report_stages=(), monthly_folders=True), tmp_path / "lake"
+
+    def months() -> list[str]:
+        return sorted(path.name.partition("=")[2] for path in (root / "silver" / "watch_history").glob("event_month=*"))
+
+    run_lake(spark, export(tmp_path), str(root), NOW, options=options)
+    assert months() == ["2024-01", "2024-02", "2024-03", "undated"]
+    sources = export(tmp_path, watch_history="user_id,movie_id,watch_date\nu1,m1,2024-02-02\n")
+    later = run_lake(spark, sources, str(root), NOW, options=options)
+    assert months() == ["2024-02"]
+    assert column(later.lake.read("gold", ENGAGEMENT.name), "total_duration", "user_id") == [100, 0, 0, 0]
+
+
 def test_a_lake_and_its_dashboard_can_be_built_from_empty_sources(spark, empty_dir):
     assert_matches_sql(dashboard_refresh(spark, empty_dir), "dashboard_refresh", empty_dir)

@@ -218,6 +218,23 @@ def test_density_finds_a_ring_around_a_blob_and_leaves_strays_out(frame):
     assert list(found.neighbours) == list((np.abs(cells[:, None] - cells).max(axis=2) <= 1).sum(axis=1))
 
 
+def test_a_thin_bridge_merges_two_groups_only_if_valleys_are_ignored(frame):
+    dice = random.Random(10)
+    points = [(dice.gauss(centre, 1), dice.gauss(0, 1)) for centre in (-2.2, 2.2) for _ in range(2000)]
+    for valley_depth, groups in [(0.2, 2), (1.0, 1)]:
+        found = segments.density_segments(
+            frame("x double, y double", points), ["x", "y"], 0.2, valley_depth=valley_depth
+        )
+        centres = found.where("abs(abs(x) - 2.2) < 1 AND abs(y) < 1").selectExpr(
+            "x > 0", "segment"
+        ).distinct().collect()
+        assert len(centres) == 2 and len({segment for _, segment in centres}) == groups
+
+
+def test_identical_viewers_share_the_only_segment(frame):
+    assert_rows(segments.kmeans_segments(frame("x double", [1.0, 1.0]), ["x"]), [(1.0, 0), (1.0, 0)])
+
+
 def test_searches_that_share_no_word_are_related_through_the_people_who_ask_for_them(frame):
     # A search log made up for this test, in which each user keeps to one topic.
     topics = [

@@ -13,7 +13,7 @@ from viewmere.config import DEFAULT_AS_OF
 from viewmere.filesystem import Folder
 from viewmere.plans.dashboard.refresh import refresh_dashboard
 from viewmere.plans.ingest.deliveries import snapshot_and_validate
-from viewmere.plans.lake.run import STEPS, run_lake
+from viewmere.plans.lake.run import STEPS, RunOptions, run_lake
 from viewmere.schemas import SOURCES
 from viewmere.session import build_session
 from viewmere.sources.files import read_landing_folder, write_table
@@ -24,7 +24,8 @@ from viewmere.workspace import new_run_id
 def _lake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     exports = Folder(spark, args.exports)
     sources = {name: exports / (name if exports.has(name) else f"{name}.csv") for name in SOURCES}
-    run = run_lake(spark, sources, args.lake, args.as_of, args.resume, args.until, not args.single_line)
+    options = RunOptions(monthly_folders=args.monthly_folders)
+    run = run_lake(spark, sources, args.lake, args.as_of, args.resume, args.until, not args.single_line, options)
     return run.lake.manifest().drop("columns")
 
 
@@ -60,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--resume", metavar="RUN_ID", help="finish a run that stopped")
     lake.add_argument("--until", choices=STEPS, default=STEPS[-1], help="the last step to run")
     lake.add_argument("--single-line", action="store_true", help="no field has a line break, so files can be split")
+    lake.add_argument("--monthly-folders", action="store_true", help="store the logs in folders by event month")
     lake.set_defaults(run=_lake)
 
     dashboard = commands.add_parser("dashboard", parents=[common], help="refresh the chart tables of a lake")

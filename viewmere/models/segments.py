@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from viewmere.functions.sql import literal, named
 from viewmere.operators.cleaning import drop_undated
-from viewmere.operators.components import connected_components
+from viewmere.operators.components import forest_roots
 from viewmere.operators.joins import attach_summary, lookup
 from viewmere.operators.ordering import number_in_order
 from viewmere.operators.scaling import scale
-from viewmere.workspace import materialize
+from viewmere.workspace import materialize, stage
 
 HABITS = ("log_watches", "completion_rate", "weekend_share", "evening_share")
 NO_SEGMENT = -1
@@ -39,9 +39,13 @@ def _with_point(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def kmeans_segments(df: DataFrame, columns: Sequence[str] = HABITS, k: int = 5, seed: int = 7) -> DataFrame:
-    """Add ``segment``, from 0 to ``k - 1``, by k-means on the standardised columns."""
+    """Add ``segment``, from 0 to ``k - 1``, by k-means on the standardised columns.
+
+    There are never more segments than different rows.
+    """
     df = materialize(df)
-    if df.isEmpty():
+    k = len(df.select(*columns).distinct().take(k))
+    if k < 2:
         return df.selectExpr("*", "0 AS segment")
     points = _with_point(df, columns).withColumn("features", array_to_vector("point"))
     model = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
@@ -56,47 +60,66 @@ def _neighbours(cells: DataFrame, dimensions: int) -> DataFrame:
     return touched.join(cells.selectExpr("cell AS near", "members AS near_members"), "near")
 
 
+def _hills(slopes: DataFrame, valley_depth: float) -> DataFrame:
+    """Give each ``cell`` the ``top`` of its hill.
+
+    ``slopes`` pairs cells with the dense cells that they touch, as ``spot`` and ``near_spot``: their ``height``
+    and id. Every cell climbs to a peak. Then, until nothing changes, a peak joins the higher one beyond its
+    highest pass, unless the dip to that pass is both deep and larger than the noise of counting.
+    """
+    shallow = f"peak.height - height <= greatest({literal(valley_depth)} * peak.height, 2 * sqrt(peak.height))"
+    beyond = f"max(IF(near_peak > peak AND {shallow}, struct(height, near_peak), NULL)).near_peak"
+    peaks = forest_roots(slopes.groupBy("spot").agg(*named(uphill="max(near_spot)"))).toDF("spot", "peak")
+    while True:
+        merges = materialize(
+            slopes.where("is_core")
+            .join(peaks, "spot")
+            .join(peaks.toDF("near_spot", "near_peak"), "near_spot")
+            .selectExpr("peak", "near_peak", "least(spot.height, near_spot.height) AS height")
+            .groupBy("peak")
+            .agg(*named(joins=f"coalesce({beyond}, peak)"))
+        )
+        if merges.where("joins != peak").isEmpty():
+            return peaks.selectExpr("spot.cell", "peak.cell AS top")
+        merged = peaks.join(forest_roots(merges).toDF("peak", "top"), "peak")
+        peaks = materialize(merged.selectExpr("spot", "top AS peak"))
+
+
 def density_segments(
     df: DataFrame,
     columns: Sequence[str] = HABITS,
     cell_width: float = 0.35,
     min_share: float = 0.005,
     min_members: int = 4,
+    valley_depth: float = 0.2,
 ) -> DataFrame:
     """Add a ``segment`` of any shape, numbered from 0 by size, and each row's ``role`` and ``neighbours``.
 
-    This is DBSCAN on the standardised columns after snapping them to a grid of ``cell_width``. A row is ``core``
-    if its cell and the touching ones hold ``min_share`` of all rows and at least ``min_members``; touching core
-    cells form a segment. A row beside a core cell is its ``border``. All others are ``unusual``, in segment -1.
+    The standardised columns are snapped to a grid of ``cell_width``, and a row's neighbours are the rows in its
+    cell and the touching ones. It is ``core`` if they are ``min_share`` of all rows and at least ``min_members``,
+    ``border`` beside a core cell, and otherwise ``unusual``, in segment -1. Core cells that touch form a segment,
+    except across a valley where density falls by ``valley_depth`` of the lower peak; at 1 this is DBSCAN, in
+    which a thin bridge is enough to merge two groups.
+
     Only counts per cell are compared, never rows, so the clustering costs the same for any number of viewers.
     """
-    placed = _with_point(materialize(df), columns).selectExpr(
-        *df.columns, f"transform(point, x -> floor(x / {literal(cell_width)})) AS corner"
-    )
-    placed = placed.selectExpr("*", "xxhash64(corner) AS cell")
-    cells = materialize(placed.groupBy("cell", "corner").agg(*named(members="count(*)")))
+    corner = f"transform(point, x -> floor(x / {literal(cell_width)})) AS corner"
+    placed = _with_point(materialize(df), columns).selectExpr("*", corner).selectExpr("*", "xxhash64(corner) AS cell")
+    cells = stage(placed.groupBy("cell", "corner").agg(*named(members="count(*)")))
     touching = materialize(_neighbours(cells, len(columns)))
 
     needed = cells.selectExpr(f"greatest({min_members}, {literal(min_share)} * sum(members)) AS needed")
-    density = touching.groupBy("cell").agg(*named(neighbours="sum(near_members)"))
-    density = materialize(
-        attach_summary(density, needed).selectExpr("cell", "neighbours", "neighbours >= needed AS is_core")
-    )
-    cores = density.where("is_core").selectExpr("cell AS near", "neighbours AS near_neighbours")
-    to_cores = touching.join(cores, "near").join(density, "cell")
-
-    roots = connected_components(to_cores.where("is_core").select("cell", "near")).toDF("near", "root")
-    attached = materialize(
-        to_cores.join(roots, "near", "left")
-        .groupBy("cell")
-        .agg(*named(root="max_by(coalesce(root, near), struct(near_neighbours, near))"))
-    )
-    sizes = attached.join(cells, "cell").groupBy("root").agg(*named(size="sum(members)"))
-    numbered = lookup(attached, number_in_order(sizes, [F.desc("size"), "root"]), "root")
+    heights = attach_summary(touching.groupBy("cell").agg(*named(height="sum(near_members)")), needed)
+    density = stage(heights.selectExpr("cell", "struct(height, cell) AS spot", "height >= needed AS is_core"))
+    cores = density.where("is_core").selectExpr("cell AS near", "spot AS near_spot")
+    hills = _hills(materialize(touching.join(cores, "near").join(density, "cell")), valley_depth)
+
+    sizes = hills.join(cells, "cell").groupBy("top").agg(*named(size="sum(members)"))
+    numbered = hills.join(number_in_order(sizes, [F.desc("size"), "top"]), "top")
     labels = density.join(numbered, "cell", "left").selectExpr(
         "cell",
         f"CAST(coalesce(place - 1, {NO_SEGMENT}) AS INT) AS segment",
         "CASE WHEN is_core THEN 'core' WHEN place IS NOT NULL THEN 'border' ELSE 'unusual' END AS role",
-        "neighbours",
+        "spot.height AS neighbours",
     )
-    return lookup(placed, labels, "cell").select(*df.columns, "segment", "role", "neighbours")
+    return lookup(placed, stage(labels), "cell").select(*df.columns, "segment", "role", "neighbours")

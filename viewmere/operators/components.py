@@ -45,6 +45,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.selectExpr("high AS node", "low AS root")
 
 
+def forest_roots(parents: DataFrame) -> DataFrame:
+    """For a two-column table of nodes and their parents, in which a root is its own parent: ``node``, ``root``.
+
+    Each step points every node at its parent's parent, so a path of n nodes needs about log n steps.
+    """
+    pointers = materialize(parents.toDF("node", "root").selectExpr("*", "node != root AS moved"))
+    while not pointers.where("moved").isEmpty():
+        onward = lookup(pointers, pointers.selectExpr("node AS root", "root AS further"), "root")
+        pointers = materialize(onward.selectExpr("node", "further AS root", "further != root AS moved"))
+    return pointers.drop("moved")
+
+
 def account_clusters(users: DataFrame) -> DataFrame:
     """Group the accounts that share an email address, directly or through other accounts.
 

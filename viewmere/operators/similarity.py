@@ -104,8 +104,9 @@ def similar_by_attributes(
 
     best_of_kind = top_k(titles.withColumnRenamed("movie_id", "similar_movie_id"), k + 1, best_first, ["kind"])
     leaders = top_k(shelved(best_of_kind), k + 1, best_first, ["shelf"]).select("shelf", "merit", "similar_movie_id")
+    # Spark's size estimate does not see that shelving multiplies rows, so it must not pick a side to broadcast.
     matches = (
-        lookup(shelved(best_of_kind.where("place = 1").select("kind", "traits")), leaders, "shelf")
+        lookup(shelved(best_of_kind.where("place = 1").select("kind", "traits")), leaders.hint("merge"), "shelf")
         .groupBy("kind", "similar_movie_id", "merit")
         .agg(*named(shared_attributes="max(bit_count(subset))"))
     )

@@ -9,7 +9,7 @@ from viewmere.operators import charts
 from viewmere.plans.dashboard.refresh import refresh_dashboard
 from viewmere.plans.dataset import Dataset
 from viewmere.plans.lake.gold import CONTENT, ENGAGEMENT, RETENTION
-from viewmere.plans.lake.run import LakeRun
+from viewmere.plans.lake.run import LakeRun, RunOptions
 from viewmere.workspace import for_each
 
 
@@ -17,7 +17,7 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Build the lake, refresh every chart's table from it, and return the six headline metrics."""
-    run = LakeRun.start(spark, out_dir, as_of)
+    run = LakeRun.start(spark, out_dir, as_of, options=RunOptions(report_stages=("raw",)))
     run.build(Dataset(spark, data_dir).raw_tables())
     return refresh_dashboard(run.lake)["headline_metrics"]
 

@@ -10,7 +10,7 @@ from viewmere.operators import audits, cleaning, kpis
 from viewmere.operators.reshape import labelled_union
 from viewmere.plans.dataset import Dataset
 from viewmere.plans.lake import gold
-from viewmere.plans.lake.run import LakeRun, inventory, run_lake
+from viewmere.plans.lake.run import LakeRun, RunOptions, inventory, run_lake
 from viewmere.schemas import LOGS, SOURCES
 from viewmere.sources.files import write_csv
 from viewmere.workspace import for_each, new_folder
@@ -39,13 +39,13 @@ def lake_restart_after_stop(
     """Rehearse recovery: over an older run's lake, stop a run inside silver, restart it and count what is stored."""
     raw = Dataset(spark, data_dir).raw_tables()
     delivered = f"load_date < {literal(older_run_until)}"
-    older = LakeRun.start(spark, out_dir, as_of)
+    root, tables_only = out_dir or new_folder(spark, "lake"), RunOptions(report_stages=())
+    older = LakeRun.start(spark, root, as_of, options=tables_only)
     older.build({name: df.where(delivered) if name in LOGS else df for name, df in raw.items()})
 
-    root = older.lake.folder.path
-    stopped = LakeRun.start(spark, root, as_of)
+    stopped = LakeRun.start(spark, root, as_of, options=tables_only)
     stopped.build(raw, until="silver_dimensions")
-    restarted = LakeRun.start(spark, root, as_of, stopped.run_id)
+    restarted = LakeRun.start(spark, root, as_of, stopped.run_id, tables_only)
     restarted.build(raw)
     return inventory(restarted.lake).drop("score_sum")
 

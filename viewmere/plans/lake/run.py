@@ -7,13 +7,16 @@ from datetime import datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewmere.config import THRESHOLDS, QualityThresholds
 from viewmere.functions.sql import literal
 from viewmere.operators import conform
 from viewmere.operators.cleaning import clean_dimension, clean_log
 from viewmere.operators.reshape import union_all
 from viewmere.plans.lake.gold import GOLD_TABLES, KpiTable, gold_summary
 from viewmere.schemas import DIMENSIONS, LOGS, SOURCES
+from viewmere.sources.batch_tables import month_folder
 from viewmere.sources.files import read_csv, write_json
 from viewmere.sources.lake import LAYERS, Lake
 from viewmere.workspace import for_each, new_folder, new_run_id
@@ -25,6 +28,25 @@ STEPS = ("bronze", "silver_dimensions", "silver_logs", "gold")
 Tables = dict[str, DataFrame]
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """How a run profiles and stores its tables.
+
+    Attributes:
+        report_stages: When each source is profiled: ``raw`` before conforming, ``bronze`` after.
+        thresholds: The limits that the quality reports apply.
+        monthly_folders: Whether logs are stored by ``event_month``. That costs a shuffle, and lets readers of a
+            period skip the rest.
+    """
+
+    report_stages: tuple[str, ...] = ("raw", "bronze")
+    thresholds: QualityThresholds = THRESHOLDS
+    monthly_folders: bool = False
+
+
+DEFAULT_OPTIONS = RunOptions()
+
+
 @dataclass(frozen=True)
 class LakeRun:
     """Writes tables under one run id.
@@ -36,21 +58,33 @@ class LakeRun:
     lake: Lake
     as_of: datetime
     run_id: str
+    options: RunOptions = DEFAULT_OPTIONS
 
     @classmethod
-    def start(cls, spark: SparkSession, root: str | None, as_of: datetime, run_id: str | None = None) -> "LakeRun":
+    def start(
+        cls,
+        spark: SparkSession,
+        root: str | None,
+        as_of: datetime,
+        run_id: str | None = None,
+        options: RunOptions = DEFAULT_OPTIONS,
+    ) -> "LakeRun":
         """A new run, or with ``run_id`` an earlier one. Without ``root``, the lake is a new shared folder."""
-        return cls(Lake(spark, root or new_folder(spark, "lake")), as_of, run_id or new_run_id(as_of))
+        return cls(Lake(spark, root or new_folder(spark, "lake")), as_of, run_id or new_run_id(as_of), options)
 
     def produce(self, layer: str, table: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and store a table, unless this run has done so before. Returns the table as stored."""
         if self.lake.is_done(layer, table, self.run_id):
             return self.lake.read(layer, table)
+        if self.options.monthly_folders and table in LOGS:
+            dated = build().withColumn("event_month", F.expr(month_folder(LOGS[table].times[0])))
+            return self.lake.write(layer, table, dated.hint("rebalance", "event_month"), self.run_id, ["event_month"])
         return self.lake.write(layer, table, build(), self.run_id)
 
     def report(self, df: DataFrame, name: str, stage: str) -> None:
         """Save a quality report on a source's rows. What it finds never stops the run."""
-        self.lake.reports.save(df, SOURCES[name], self.as_of, self.run_id, stage)
+        if stage in self.options.report_stages:
+            self.lake.reports.save(df, SOURCES[name], self.as_of, self.run_id, stage, self.options.thresholds)
 
     def build_bronze(self, raw: Mapping[str, DataFrame]) -> Tables:
         """Number, type and enrich every source, with a quality report before and after.
@@ -153,6 +187,7 @@ def run_lake(
     run_id: str | None = None,
     until: str = STEPS[-1],
     multiline: bool = True,
+    options: RunOptions = DEFAULT_OPTIONS,
 ) -> LakeRun:
     """Build the lake in ``root`` from the CSV files or folders given by source name.
 
@@ -160,7 +195,7 @@ def run_lake(
     """
     if unknown := sorted(set(sources) - set(SOURCES)):
         raise ValueError(f"Unknown sources {', '.join(unknown)}; choose from {', '.join(SOURCES)}")
-    run = LakeRun.start(spark, root, as_of, run_id)
+    run = LakeRun.start(spark, root, as_of, run_id, options)
     log.info("Lake run %s writes to %s", run.run_id, root)
     run.build(for_each(spark, sources, lambda name: read_csv(spark, sources[name], multiline)), until)
     return run

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from viewmere.filesystem import Folder
 from viewmere.functions.fingerprints import FINGERPRINT, row_fingerprint
 from viewmere.functions.sql import named, quoted
+from viewmere.sources.files import write_table
 from viewmere.workspace import materialize
 
 BatchId = int | str
@@ -66,8 +67,7 @@ class BatchTable:
         if not commits:
             self.folder.write_text(_SCHEMA_FILE, rows.schema.json())
         folder = f"commit={len(commits):09d}-{batch_id}"
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder / folder, partitionBy=self.partition_by)
+        write_table(rows, self.folder / folder, "overwrite", self.partition_by)
         self.folder.write_text(f"{folder}/{_MARKER}", "")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

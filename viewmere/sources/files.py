@@ -1,5 +1,7 @@
 """Tables in Parquet, CSV and JSON files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return nan_to_null(spark.read.parquet(path))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
-    """Write a Parquet table, and return it as stored."""
-    df.write.parquet(path, mode)
+def write_table(df: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table, and return it as stored. Overwriting replaces all of its partitions."""
+    df.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

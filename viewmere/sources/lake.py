@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -81,10 +82,10 @@ class Lake:
         status = self.status(layer, table)
         return status is not None and (status.run_id, status.state) == (run_id, COMPLETE)
 
-    def write(self, layer: str, table: str, df: DataFrame, run_id: str) -> DataFrame:
+    def write(self, layer: str, table: str, df: DataFrame, run_id: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as stored, which also cuts the lineage behind it."""
         self._record(layer, table, TableStatus(run_id, WRITING))
-        stored = write_table(df, self.path(layer, table), "overwrite")
+        stored = write_table(df, self.path(layer, table), "overwrite", partition_by)
         row_count = stored.count()
         self._record(layer, table, TableStatus(run_id, COMPLETE, row_count, stored.schema.jsonValue()))
         log.info("Wrote %d rows to %s/%s", row_count, layer, table)
