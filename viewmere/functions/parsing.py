@@ -53,11 +53,8 @@ def parse_bit(text: str) -> Column:
 
 def parse_boolean(text: str) -> Column:
     """``true`` or ``false`` in any case, or a number equal to 1 or 0."""
-    word = f"lower(trim({text}))"
-    return F.expr(
-        f"CASE WHEN {word} = 'true' OR {_number(text)} = 1 THEN true "
-        f"WHEN {word} = 'false' OR {_number(text)} = 0 THEN false END"
-    )
+    as_number = f"CASE {_number(text)} WHEN 1 THEN true WHEN 0 THEN false END"
+    return F.expr(f"IF({_is(text, '(?i:true|false)')}, try_cast({text} AS BOOLEAN), {as_number})")
 
 
 def parse_time(text: str, fractional_seconds: bool = False) -> Column:

@@ -73,13 +73,18 @@ def number_in_file_order(df: DataFrame, name: str) -> DataFrame:
     The rows are staged with their position in their file split, which fixes the numbers against retries and
     parses text files only once. They are then shifted by the sizes of earlier splits and never sorted.
     """
-    split = "input_file_name() AS file, input_file_block_start() AS start, spark_partition_id() AS task"
-    rows = stage(df.selectExpr("*", f"struct({split}) AS _split", "monotonically_increasing_id() AS _position"))
+    located = df.selectExpr(
+        "*",
+        "struct(input_file_name() AS file, input_file_block_start() AS start) AS _place",
+        "spark_partition_id() AS _task",
+        "monotonically_increasing_id() AS _position",
+    )
+    rows = stage(located.selectExpr("*", "xxhash64(_place) AS _split"))
     shifts = (
-        rows.groupBy("_split")
+        rows.groupBy("_place", "_task", "_split")
         .agg(*named(size="count(*)", first="min(_position)"))
-        .selectExpr("_split", "sum(size) OVER (ORDER BY _split) - size - first AS _shift")
+        .selectExpr("_task", "_split", "sum(size) OVER (ORDER BY _place, _task) - size - first AS _shift")
     )
-    return rows.join(stage(shifts), "_split").selectExpr(
+    return rows.join(stage(shifts), ["_task", "_split"]).selectExpr(
         *map(quoted, df.columns), f"_position + _shift AS {quoted(name)}"
     )

@@ -19,7 +19,7 @@ from viewmere.schemas import DIMENSIONS, LOGS, SOURCES
 from viewmere.sources.batch_tables import month_folder
 from viewmere.sources.files import read_csv, write_json
 from viewmere.sources.lake import LAYERS, Lake
-from viewmere.workspace import for_each, new_folder, new_run_id
+from viewmere.workspace import for_each, new_folder, new_run_id, stage
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +81,10 @@ class LakeRun:
             return self.lake.write(layer, table, dated.hint("rebalance", "event_month"), self.run_id, ["event_month"])
         return self.lake.write(layer, table, build(), self.run_id)
 
-    def report(self, df: DataFrame, name: str, stage: str) -> None:
+    def report(self, df: DataFrame, name: str, report_stage: str) -> None:
         """Save a quality report on a source's rows. What it finds never stops the run."""
-        if stage in self.options.report_stages:
-            self.lake.reports.save(df, SOURCES[name], self.as_of, self.run_id, stage, self.options.thresholds)
+        if report_stage in self.options.report_stages:
+            self.lake.reports.save(df, SOURCES[name], self.as_of, self.run_id, report_stage, self.options.thresholds)
 
     def build_bronze(self, raw: Mapping[str, DataFrame]) -> Tables:
         """Number, type and enrich every source, with a quality report before and after.
@@ -103,13 +103,16 @@ class LakeRun:
         def typed(name: str) -> DataFrame:
             return conform.to_layer_schema(numbered(name), SOURCES[name], fractional_seconds=True)
 
-        def conformed(name: str) -> DataFrame:
-            lookups = conform.Lookups()
+        def lookups(name: str) -> conform.Lookups:
+            """Lookups are staged, so that a small one is known to be small and the source is not shuffled for it."""
             if name == "users" and "watch_history" in named and "join_date" not in named[name].columns:
-                lookups = conform.Lookups(first_watches=conform.first_watches(typed("watch_history")))
-            elif name == "watch_history" and "movies" in named:
-                lookups = conform.Lookups(runtimes=conform.title_runtimes(typed("movies")))
-            return conform.enrich(typed(name), SOURCES[name], lookups, self.as_of)
+                return conform.Lookups(first_watches=stage(conform.first_watches(typed("watch_history"))))
+            if name == "watch_history" and "movies" in named:
+                return conform.Lookups(runtimes=stage(conform.title_runtimes(typed("movies"))))
+            return conform.Lookups()
+
+        def conformed(name: str) -> DataFrame:
+            return conform.enrich(typed(name), SOURCES[name], lookups(name), self.as_of)
 
         def load(name: str) -> DataFrame:
             bronze = self.produce("bronze", name, lambda: conformed(name))

@@ -21,7 +21,7 @@ from viewmere.workspace import materialize
 
 BatchId = int | str
 
-_MARKER = "_COMMITTED"
+_MARKERS = "_commits"
 _SCHEMA_FILE = "_schema.json"
 _COMPACTION = "compaction."
 
@@ -46,7 +46,7 @@ class BatchTable:
 
     def _commits(self) -> dict[str, str]:
         """Each committed batch's folder by its id, in order of commit."""
-        folders = (name.partition("/")[0] for name in self.folder.glob(f"commit=*/{_MARKER}"))
+        folders = (name.partition("/")[2] for name in self.folder.glob(f"{_MARKERS}/commit=*"))
         return {folder.partition("-")[2]: folder for folder in folders}
 
     def batches(self) -> list[str]:
@@ -68,7 +68,7 @@ class BatchTable:
             self.folder.write_text(_SCHEMA_FILE, rows.schema.json())
         folder = f"commit={len(commits):09d}-{batch_id}"
         write_table(rows, self.folder / folder, "overwrite", self.partition_by)
-        self.folder.write_text(f"{folder}/{_MARKER}", "")
+        self.folder.write_text(f"{_MARKERS}/{folder}", "")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some commits, with a ``commit`` column that sorts in order of commit."""
@@ -96,11 +96,15 @@ class DistinctTable(BatchTable):
 
     def __init__(self, spark: SparkSession, path: str, time: str | None = None):
         super().__init__(spark, path, partition_by=["month"])
-        self.month = month_folder(time) if time else "'undated'"
+        self.time = time
+        self.month = month_folder(time or "NULL")
 
-    def read_months(self, months: Sequence[str]) -> DataFrame:
-        """The stored rows of some months. Other months' files are not opened."""
-        return self.read().where(F.col("month").isin(months))
+    def read_months(self, months: Sequence[str], without: BatchId | None = None) -> DataFrame:
+        """The stored rows of some months, optionally ``without`` one batch's. Other files are not opened."""
+        commits = self._commits()
+        left_out = commits.get(str(without), "").removeprefix("commit=")
+        rows = self._scan(list(commits.values()))
+        return rows.where(F.col("month").isin(months) & (F.col("commit") != left_out)).drop("commit")
 
     def add(self, rows: DataFrame, batch_id: BatchId, keep: Sequence[str] = ("*",)) -> DataFrame:
         """Store the ``keep`` columns of the rows not seen before, and return what this batch stored."""
@@ -109,7 +113,7 @@ class DistinctTable(BatchTable):
             if self.batches():
                 seen = self.read_months(distinct_periods(rows, self.month))
                 fresh = fresh.join(seen, list(FINGERPRINT), "left_anti")
-            self.append(fresh.hint("rebalance", "month"), batch_id)
+            self.append(fresh.hint("rebalance", "month") if self.time else fresh, batch_id)
         return self.read_batch(batch_id)
 
 
@@ -168,5 +172,5 @@ class KeyedTable(BatchTable):
         self.upsert(totals, batch_id, lambda rows: rows.groupBy(*self.keys).agg(*named(**merged)))
 
     def compact(self) -> None:
-        """Write the current rows as one commit. The Parquet files of earlier commits are not read again."""
+        """Write the current rows as one commit. The folders of earlier commits are not read again."""
         self.append(self.read().orderBy(*self.keys), f"{_COMPACTION}{len(self._commits())}")

@@ -20,10 +20,15 @@ def clicks_and_plays(recommendations: DataFrame, watches: DataFrame) -> DataFram
     return drop_null_keys(clicks.union(plays), _EVENT_COLUMNS)
 
 
+def _months_reached(events: DataFrame, first_day: str, last_day: str) -> list[str]:
+    reached = events.select("day").distinct().selectExpr(f"explode(sequence({first_day}, {last_day})) AS day")
+    return distinct_periods(reached, month_folder("day"))
+
+
 class ClickToWatch:
     """Stores every match of a click with a play in the week that follows, whichever of the two arrives first.
 
-    New clicks are joined to the stored plays of the months that they reach, and new plays to the stored clicks.
+    New clicks are joined to the stored plays of the months that they reach, and new plays to the older clicks.
     """
 
     def __init__(self, spark: SparkSession, root: str, days: int = CONVERSION_DAYS):
@@ -37,11 +42,9 @@ class ClickToWatch:
             return self.events[kind].add(rows, batch_id)
 
         new = for_each(self.spark, _ID_COLUMNS, store)
-        later_plays = self._stored_near("play", new["click"], f"day, day + {self.days - 1}")
-        earlier_clicks = self._stored_near("click", new["play"], f"day - {self.days - 1}, day")
-        found = match_clicks_to_plays(new["click"], later_plays, self.days)
-        self.matches.add(found.union(match_clicks_to_plays(earlier_clicks, new["play"], self.days)), batch_id)
-
-    def _stored_near(self, kind: str, events: DataFrame, first_and_last_day: str) -> DataFrame:
-        reached = events.select("day").distinct().selectExpr(f"explode(sequence({first_and_last_day})) AS day")
-        return self.events[kind].read_months(distinct_periods(reached, month_folder("day")))
+        ahead = _months_reached(new["click"], "day", f"day + {self.days - 1}")
+        behind = _months_reached(new["play"], f"day - {self.days - 1}", "day")
+        all_plays = self.events["play"].read_months(ahead)
+        older_clicks = self.events["click"].read_months(behind, without=batch_id)
+        found = match_clicks_to_plays(new["click"], all_plays, self.days)
+        self.matches.add(found.union(match_clicks_to_plays(older_clicks, new["play"], self.days)), batch_id)
