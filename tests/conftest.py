@@ -16,6 +16,8 @@ def spark() -> Iterator[SparkSession]:
     """A local session in a time zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.driver.memory": "8g",
+        # On tables this small, the optimising compiler costs far more time than it wins back.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

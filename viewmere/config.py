@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
-# No job reads the wall clock, so a rerun gives the same tables. This is "now" unless a caller says otherwise.
+# No result depends on the wall clock, so a rerun gives the same rows. This is "now" unless a caller says otherwise.
 DEFAULT_AS_OF = datetime(2026, 1, 1)
 
 # What the service accepts as a valid account.

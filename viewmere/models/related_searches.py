@@ -65,7 +65,7 @@ def word_vectors(contexts: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(*named(sums=f"array({sums})"))
         .selectExpr("*", "sqrt(aggregate(sums, 0D, (total, x) -> total + x * x)) AS length")
-        .selectExpr("word", "transform(sums, x -> try_divide(x, length)) AS vector")
+        .selectExpr("word", "transform(sums, x -> CAST(try_divide(x, length) AS FLOAT)) AS vector")
     )
 
 
@@ -76,10 +76,12 @@ def related_words(contexts: DataFrame) -> DataFrame:
     """
     contexts = materialize(contexts)
     vectors = materialize(word_vectors(contexts))
-    both = lookup(lookup(contexts, vectors, "word"), vectors.toDF("context", "context_vector"), "context")
+    one_way = lookup(contexts.where("word < context"), vectors, "word")
     cosine = "aggregate(zip_with(vector, context_vector, (x, y) -> x * y), 0D, (total, x) -> total + x)"
-    return both.selectExpr(
-        "word", "context AS other", f"{cosine} * together / (together + {_TRUSTED_AFTER}) AS affinity"
+    return (
+        lookup(one_way, vectors.toDF("context", "context_vector"), "context")
+        .selectExpr("word AS a", "context AS b", f"{cosine} * together / (together + {_TRUSTED_AFTER}) AS affinity")
+        .selectExpr("stack(2, a, b, b, a) AS (word, other)", "affinity")
     )
 
 

@@ -69,14 +69,11 @@ def co_watched_titles(watches: DataFrame, k: int = 10, min_common: int = 3, slic
     )
     for side in ("low", "high"):
         pairs = lookup(pairs, audiences.toDF(f"{side}_id", f"{side}_size", side), side)
-    scored = (
-        pairs.selectExpr(
-            "stack(2, low_id, high_id, high_id, low_id) AS (movie_id, similar_movie_id)",
-            "common_viewers",
-            "common_viewers / sqrt(CAST(low_size AS DOUBLE) * high_size) AS similarity",
-        )
-        .withColumn("compared", comparable("similarity"))
-    )
+    scored = pairs.selectExpr(
+        "stack(2, low_id, high_id, high_id, low_id) AS (movie_id, similar_movie_id)",
+        "common_viewers",
+        "common_viewers / sqrt(CAST(low_size AS DOUBLE) * high_size) AS similarity",
+    ).withColumn("compared", comparable("similarity"))
     return top_k(scored, k, [F.desc("compared"), "similar_movie_id"], ["movie_id"]).selectExpr(
         "movie_id", "similar_movie_id", "place", "common_viewers", "similarity"
     )

@@ -14,11 +14,11 @@ from viewmere.plans.lake.gold import KpiTable
 from viewmere.schemas import DIMENSIONS, SOURCES
 from viewmere.session import split_hot_keys
 from viewmere.sources.files import read_table
-from viewmere.workspace import for_each
+from viewmere.workspace import for_each, stage
 
 
 class Dataset:
-    """The tables ``<data_dir>/<source>.parquet``. Everything here is a plan: a job reads only what it uses."""
+    """The tables ``<data_dir>/<source>.parquet``. The layers are plans, so a job reads only what it uses."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF):
         split_hot_keys(spark)
@@ -65,6 +65,11 @@ class Dataset:
         """The silver movies."""
         return self._dimension("movies")
 
+    def staged_dimensions(self) -> dict[str, DataFrame]:
+        """What cleaning a log needs of the silver users and movies, computed once for a job with many batches."""
+        needed = {"users": ["user_id"], "movies": ["movie_id", "genre", "duration"]}
+        return for_each(self.spark, needed, lambda name: stage(self._dimension(name).select(*needed[name])))
+
     def silver(self, name: str, joined_later: str | None = None) -> DataFrame:
         """A cleaned table.
 
@@ -76,7 +81,13 @@ class Dataset:
         parents = set(SOURCES[name].foreign_keys.values()) - {joined_later}
         if name == "watch_history":
             parents.add("movies")
-        return clean_log(self.bronze(name), SOURCES[name], {parent: self._dimension(parent) for parent in parents})
+        tables = self._log_and_dimensions(name, parents)
+        return clean_log(tables.pop(name), SOURCES[name], tables)
+
+    def _log_and_dimensions(self, log: str, dimensions: Iterable[str]) -> dict[str, DataFrame]:
+        """A bronze log with silver dimensions. Their files are listed side by side."""
+        opened = {log: self.bronze} | dict.fromkeys(dimensions, self._dimension)
+        return for_each(self.spark, opened, lambda name: opened[name](name))
 
     def watches(self, joined_later: str | None = None) -> DataFrame:
         """The silver plays."""
@@ -84,7 +95,7 @@ class Dataset:
 
     def watch_detail(self) -> DataFrame:
         """The silver plays with the attributes of their viewer and title."""
-        return watch_detail(self.typed("watch_history"), self.users, self.movies)
+        return watch_detail(*self._log_and_dimensions("watch_history", ["users", "movies"]).values())
 
     def gold(self, table: KpiTable) -> DataFrame:
         """A KPI table, straight from the raw tables."""

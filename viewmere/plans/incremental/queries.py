@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from viewmere.config import DEFAULT_AS_OF
 from viewmere.functions.sql import literal
 from viewmere.operators.batches import batch_conditions
+from viewmere.operators.cleaning import clean_log
 from viewmere.operators.summaries import retention_history
 from viewmere.plans.dataset import Dataset
 from viewmere.plans.incremental.tables import CurrentSessions, DailyViewing, FirstSeenUsers, RunningContentKpis
 from viewmere.plans.ingest.queries import load_bronze_table
-from viewmere.schemas import USERS
+from viewmere.schemas import REVIEWS, USERS, WATCH_HISTORY
 from viewmere.workspace import new_folder
 
 
@@ -53,13 +54,14 @@ def content_kpis_incremental_upsert(
 ) -> DataFrame:
     """Keep the content KPIs current from deliveries of plays and reviews, reading each delivery once."""
     data = Dataset(spark, data_dir)
-    watches, reviews = data.watches(), data.silver("reviews")
+    dimensions = data.staged_dimensions()
+    watches, reviews = (clean_log(data.bronze(log.name), log, dimensions) for log in (WATCH_HISTORY, REVIEWS))
     content = RunningContentKpis(spark, out_dir or new_folder(spark, "content-totals"))
     _deliver(
         batch_conditions(data.raw("watch_history"), "load_date", batches),
         lambda condition, batch_id: content.apply(watches.where(condition), reviews.where(condition), batch_id),
     )
-    return content.kpis(data.movies).select(
+    return content.kpis(dimensions["movies"]).select(
         "movie_id",
         "total_watches",
         "avg_duration",

@@ -17,7 +17,7 @@ from viewmere.streaming.attribution import ClickToWatch, clicks_and_plays
 from viewmere.streaming.ingest import BronzeIngest, DistinctWatches, SilverWatches
 from viewmere.streaming.metrics import DeliveryMonitor, HourlyGenreActivity, UserEngagement
 from viewmere.streaming.runner import STREAM_SCHEMAS, Inbox, Sink, backfill
-from viewmere.workspace import for_each, new_folder, stage
+from viewmere.workspace import new_folder, stage
 
 DELIVERIES = 3
 
@@ -37,12 +37,6 @@ def _backfill(data: Dataset, root: str, job: Sink, name: str = "watch_history")
     backfill([{inbox: rows} for rows in _history(data, name)], inbox.stream, job, f"{root}/progress")
 
 
-def _dimensions(data: Dataset) -> dict[str, DataFrame]:
-    """What the jobs need of the silver users and movies, cleaned once instead of in every micro-batch."""
-    needed = {"users": ["user_id"], "movies": ["movie_id", "genre", "duration"]}
-    return for_each(data.spark, needed, lambda name: stage(data.silver(name).select(*needed[name])))
-
-
 def stream_bronze_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -57,7 +51,7 @@ def stream_bronze_ingest(
 def stream_silver_watches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean plays as they land: good ones go to silver, the others to quarantine."""
     data, root = Dataset(spark, data_dir), out_dir or new_folder(spark, "stream-silver")
-    job = SilverWatches(spark, root, **_dimensions(data))
+    job = SilverWatches(spark, root, **data.staged_dimensions())
     _backfill(data, root, job)
     return job.outcomes().select(*PLAY_COLUMNS, "completed", "outcome")
 
@@ -73,7 +67,7 @@ def stream_watch_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_user_engagement_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every user's engagement KPIs current from the stream of plays."""
     data, root = Dataset(spark, data_dir), out_dir or new_folder(spark, "stream-engagement")
-    job = UserEngagement(spark, root, **_dimensions(data))
+    job = UserEngagement(spark, root, **data.staged_dimensions())
     _backfill(data, root, job)
     return job.kpis()
 
@@ -81,7 +75,7 @@ def stream_user_engagement_upsert(spark: SparkSession, data_dir: str, out_dir: s
 def stream_hourly_genre_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep plays, minutes and completions per hour and genre for a live dashboard."""
     data, root = Dataset(spark, data_dir), out_dir or new_folder(spark, "stream-hourly")
-    job = HourlyGenreActivity(spark, root, **_dimensions(data))
+    job = HourlyGenreActivity(spark, root, **data.staged_dimensions())
     _backfill(data, root, job)
     return job.table.read()
 

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of any executor."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -33,8 +34,8 @@ def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> st
 
 
 def new_run_id(as_of: datetime) -> str:
-    """A run stamp that sorts by time and never collides with another run's."""
-    return f"{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    """A unique run stamp that sorts by ``as_of``, and then by when the run started."""
+    return f"{as_of:%Y%m%dT%H%M%S}-{time.time_ns():016x}{uuid.uuid4().hex[:6]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
