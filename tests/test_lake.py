@@ -226,6 +226,12 @@ def test_an_absent_required_column_stops_the_run_before_anything_is_written(spar
     assert not (tmp_path / "lake").exists()
 
 
+def test_without_line_numbers_the_first_stored_row_of_a_user_wins(spark, frame, tmp_path):
+    accounts = frame("user_id string, join_date date, country string", [("u", None, "first"), ("u", None, "again")])
+    accounts.write.parquet(str(tmp_path / "users.parquet"))
+    assert_rows(Dataset(spark, str(tmp_path)).users.select("user_id", "country"), [("u", "FIRST")])
+
+
 def test_a_failing_kpi_table_is_recorded_and_does_not_hinder_the_others(spark, silver, tmp_path):
     attempt = LakeRun.start(spark, str(tmp_path), NOW)
     without_recommendations = {name: df for name, df in silver.items() if name != "recommendation_logs"}

@@ -13,6 +13,8 @@ from viewmere.operators.reshape import stack_columns
 from viewmere.workspace import materialize
 
 RFM_GRADES = 5
+# The three graded measures, each turned so that more is better.
+_RFM_MERITS = {"r": "-recency_days", "f": "frequency", "m": "monetary"}
 
 
 def recent_activity(
@@ -178,16 +180,15 @@ def rfm_segments(users: DataFrame, watches: DataFrame, as_of: datetime) -> DataF
         .withColumn("recency_days", whole_days("last_watch", literal(as_of)))
         .selectExpr("user_id", "recency_days", "frequency", "monetary")
     )
-    merits = viewers.selectExpr(
-        "*", "CAST(-recency_days AS DOUBLE) AS r", "CAST(frequency AS DOUBLE) AS f", "monetary AS m"
-    )
-    counts = stack_columns(merits, "rfm", "double").where("value IS NOT NULL").groupBy("column_name", "value").count()
+    merits = viewers.selectExpr("*", *(f"CAST({value} AS DOUBLE) AS {name}" for name, value in _RFM_MERITS.items()))
+    cells = stack_columns(merits, list(_RFM_MERITS), "double")
+    counts = cells.where("value IS NOT NULL").groupBy("column_name", "value").count()
     grades = materialize(
         running_total(counts, "count", ["value"], ["column_name"]).selectExpr(
             "column_name", "value", f"CAST(1 + {RFM_GRADES} * weight_before div weight_total AS INT) AS grade"
         )
     )
-    for merit in "rfm":
+    for merit in _RFM_MERITS:
         scale = grades.where(f"column_name = '{merit}'").selectExpr(f"value AS {merit}", f"grade AS {merit}_score")
         merits = merits.join(scale, merit, "left")
     return merits.selectExpr(

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from viewmere.config import HIGH_SCORE
 from viewmere.functions.numbers import comparable
 from viewmere.functions.sql import literal, named
-from viewmere.operators.conform import derive_completed
 from viewmere.operators.distributions import box_stats, histogram, ranked_shares, value_shares
-from viewmere.operators.joins import attach_attributes
 from viewmere.operators.ordering import number_in_order, top_k
 from viewmere.operators.reshape import aggregate_rows, labelled_union, union_all
 from viewmere.workspace import materialize
@@ -52,16 +50,6 @@ def action_mix(watches: DataFrame) -> DataFrame:
     return value_shares(watches, "action").selectExpr("label AS action", "row_count AS watches", "percentage")
 
 
-def watch_detail(watches: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each play of a known user and title with the attributes of both, and with ``completed``.
-
-    The two inner joins check the keys as well, so the plays need not have been cleaned first.
-    """
-    titled = attach_attributes(watches, movies, "movie_id", ["title", "genre", "duration"], "inner")
-    viewer = ["subscription_type", "country", "age", "gender", "primary_device"]
-    return attach_attributes(derive_completed(titled, "duration"), users, "user_id", viewer, "inner")
-
-
 def viewing_totals(detail: DataFrame) -> DataFrame:
     """Plays summed per plan, genre and hour: all that the viewing charts need, from one pass over the log."""
     return detail.groupBy("subscription_type", "genre", *named(hour="hour(watch_date)")).agg(
@@ -104,7 +92,7 @@ def watches_by_hour(totals: DataFrame) -> DataFrame:
 
 
 def watch_patterns(detail: DataFrame) -> DataFrame:
-    """The viewing panel: its four charts over :func:`watch_detail`, told apart by ``chart``."""
+    """The viewing panel: its four charts over ``watch_detail``, told apart by ``chart``."""
     totals = materialize(viewing_totals(detail))
     charts = (duration_by_subscription, top_genres, top_genre_completion, watches_by_hour)
     return labelled_union({chart.__name__: chart(totals) for chart in charts}, "chart")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmere.functions.sql import literal, named, quoted
-from viewmere.operators.conform import apply_runtimes, arrival_order, nan_to_null, standardize_users
+from viewmere.operators.conform import apply_runtimes, arrival_order, derive_completed, nan_to_null, standardize_users
 from viewmere.operators.joins import attach_attributes, attach_summary, enforce_foreign_keys
 from viewmere.operators.ordering import keep_first
 from viewmere.operators.quantiles import MEDIAN, QUARTILES, exact_quantiles
@@ -47,6 +47,16 @@ def clean_log(df: DataFrame, source: Source, dimensions: Mapping[str, DataFrame]
     return enforce_foreign_keys(df, parents)
 
 
+def watch_detail(watches: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each play of a known user and title with the attributes of both, and with ``completed``.
+
+    The two inner joins check the keys as well, so the plays need not have been cleaned first.
+    """
+    titled = attach_attributes(watches, movies, "movie_id", ["title", "genre", "duration"], "inner")
+    viewer = ["subscription_type", "country", "age", "gender", "primary_device"]
+    return attach_attributes(derive_completed(titled, "duration"), users, "user_id", viewer, "inner")
+
+
 def first_activity(df: DataFrame, key: str, time: str, name: str) -> DataFrame:
     """Put each key's earliest ``time`` on all of its rows. A join can split a hot key; a window could not."""
     firsts = df.groupBy(key).agg(*named(**{name: f"min({quoted(time)})"}))

@@ -86,7 +86,7 @@ def retention_history(users: DataFrame, watches: DataFrame, dates: Sequence[date
     """The retention summary as it stood at the start of each date, from the plays delivered by then.
 
     The log is read once, whatever the number of dates: plays are reduced per user and per first date that
-    could see them, and only these spans are repeated for the later dates.
+    could see them, and each user's running span is repeated for the dates until it next changes.
     """
     dates = sorted(set(dates))
     first_seen = " ".join(
@@ -94,15 +94,21 @@ def retention_history(users: DataFrame, watches: DataFrame, dates: Sequence[date
         for position, day in enumerate(dates, start=1)
     )
     seen = watches.selectExpr("user_id", "watch_date", f"CASE {first_seen} END AS position")
-    spans = (
+    so_far = "OVER (PARTITION BY user_id ORDER BY position)"
+    changes = materialize(
         viewing_spans(seen.where("position IS NOT NULL"), ["user_id", "position"])
         .join(users, "user_id", "left_semi")
-        .selectExpr("*", f"explode(slice({literal(dates)}, position, {len(dates)})) AS as_of_date")
-        .groupBy("user_id", "as_of_date")
-        .agg(*named(first_watch="min(first_watch)", last_watch="max(last_watch)", total_watches="sum(total_watches)"))
+        .selectExpr(
+            f"min(first_watch) {so_far} AS first_watch",
+            f"max(last_watch) {so_far} AS last_watch",
+            f"sum(total_watches) {so_far} AS total_watches",
+            "position",
+            f"lead(position, 1, {len(dates) + 1}) {so_far} - position AS holds_for",
+        )
     )
+    spans = changes.selectExpr("*", f"explode(slice({literal(dates)}, position, holds_for)) AS as_of_date")
     totals = (
-        score_retention(materialize(spans.drop("user_id")), "as_of_date", by=["as_of_date"])
+        score_retention(spans, "as_of_date", by=["as_of_date"])
         .groupBy("as_of_date")
         .agg(
             *named(

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from viewmere.operators import charts, profiling, reports
+from viewmere.operators.cleaning import watch_detail
 from viewmere.operators.reshape import constant_rows, labelled_union
 from viewmere.plans.lake.gold import CONTENT, ENGAGEMENT, RETENTION
 from viewmere.sources.files import write_table
@@ -40,7 +41,7 @@ PANELS = {
     "user_demographics": Panel(charts.user_demographics, "bronze", ("users",)),
     "action_mix": Panel(charts.action_mix, "bronze", ("watch_history",), undeclared=("action",)),
     "watch_patterns": Panel(
-        lambda *silver: charts.watch_patterns(charts.watch_detail(*silver)),
+        lambda *silver: charts.watch_patterns(watch_detail(*silver)),
         "silver",
         ("watch_history", "users", "movies"),
     ),

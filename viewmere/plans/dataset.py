@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmere.config import DEFAULT_AS_OF
 from viewmere.operators import conform
-from viewmere.operators.charts import watch_detail
-from viewmere.operators.cleaning import clean_dimension, clean_log
+from viewmere.operators.cleaning import clean_dimension, clean_log, watch_detail
 from viewmere.plans.lake.gold import KpiTable
 from viewmere.schemas import DIMENSIONS, SOURCES
 from viewmere.session import split_hot_keys
@@ -36,8 +35,11 @@ class Dataset:
         return for_each(self.spark, names, self.raw)
 
     def typed(self, name: str) -> DataFrame:
-        """A raw table under layer names and types, with its values untouched."""
-        return conform.to_layer_schema(self.raw(name), SOURCES[name])
+        """A raw table under layer names and types. A dimension without line numbers is numbered in file order."""
+        raw = self.raw(name)
+        if name in DIMENSIONS and "line_no" not in raw.columns:
+            raw = conform.add_lineage(raw, name, self.as_of)
+        return conform.to_layer_schema(raw, SOURCES[name])
 
     def bronze(self, name: str) -> DataFrame:
         """All rows of a table, standardised. Plays get ``completed`` later, from the join that checks titles."""

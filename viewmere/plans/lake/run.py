@@ -4,22 +4,21 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmere.config import THRESHOLDS, QualityThresholds
 from viewmere.functions.sql import literal
-from viewmere.operators import conform
 from viewmere.operators.cleaning import clean_dimension, clean_log
 from viewmere.operators.reshape import union_all
+from viewmere.plans.lake.bronze import Exports
 from viewmere.plans.lake.gold import GOLD_TABLES, KpiTable, gold_summary
 from viewmere.schemas import DIMENSIONS, LOGS, SOURCES
 from viewmere.sources.batch_tables import month_folder
 from viewmere.sources.files import read_csv, write_json
 from viewmere.sources.lake import LAYERS, Lake
-from viewmere.workspace import for_each, new_folder, new_run_id, stage
+from viewmere.workspace import for_each, new_folder, new_run_id
 
 log = logging.getLogger(__name__)
 
@@ -81,45 +80,35 @@ class LakeRun:
             return self.lake.write(layer, table, dated.hint("rebalance", "event_month"), self.run_id, ["event_month"])
         return self.lake.write(layer, table, build(), self.run_id)
 
-    def report(self, df: DataFrame, name: str, report_stage: str) -> None:
+    def _owes_report(self, name: str, stage: str) -> bool:
+        return stage in self.options.report_stages and not self.lake.reports.has(name, self.run_id, stage)
+
+    def report(self, df: DataFrame, name: str, stage: str) -> None:
         """Save a quality report on a source's rows. What it finds never stops the run."""
-        if report_stage in self.options.report_stages:
-            self.lake.reports.save(df, SOURCES[name], self.as_of, self.run_id, report_stage, self.options.thresholds)
+        if self._owes_report(name, stage):
+            self.lake.reports.save(df, SOURCES[name], self.as_of, self.run_id, stage, self.options.thresholds)
 
     def build_bronze(self, raw: Mapping[str, DataFrame]) -> Tables:
         """Number, type and enrich every source, with a quality report before and after.
 
         Required columns are checked for all sources first, so a bad export replaces nothing.
         """
-        spark = self.lake.spark
-        named = {name: conform.apply_aliases(df, SOURCES[name]) for name, df in raw.items()}
-        for name, df in named.items():
-            conform.require_columns(df, SOURCES[name].required, name)
-
-        numbered = cache(lambda name: conform.add_lineage(named[name].drop("bronze_id"), name, self.as_of))
-        pending = [name for name in named if not self.lake.is_done("bronze", name, self.run_id)]
-        for_each(spark, pending, lambda name: self.report(numbered(name), name, "raw"))
-
-        def typed(name: str) -> DataFrame:
-            return conform.to_layer_schema(numbered(name), SOURCES[name], fractional_seconds=True)
-
-        def lookups(name: str) -> conform.Lookups:
-            """Lookups are staged, so that a small one is known to be small and the source is not shuffled for it."""
-            if name == "users" and "watch_history" in named and "join_date" not in named[name].columns:
-                return conform.Lookups(first_watches=stage(conform.first_watches(typed("watch_history"))))
-            if name == "watch_history" and "movies" in named:
-                return conform.Lookups(runtimes=stage(conform.title_runtimes(typed("movies"))))
-            return conform.Lookups()
-
-        def conformed(name: str) -> DataFrame:
-            return conform.enrich(typed(name), SOURCES[name], lookups(name), self.as_of)
-
-        def load(name: str) -> DataFrame:
-            bronze = self.produce("bronze", name, lambda: conformed(name))
-            self.report(bronze, name, "bronze")
-            return bronze
-
-        return for_each(spark, named, load)
+        spark, exports = self.lake.spark, Exports(raw, self.as_of)
+        unprofiled = [name for name in raw if self._owes_report(name, "raw")]
+        unloaded = [name for name in raw if not self.lake.is_done("bronze", name, self.run_id)]
+        for_each(spark, {*unprofiled, *unloaded}, exports.numbered)
+
+        def complete(step: tuple[str, str]) -> DataFrame:
+            name, stage = step
+            if stage == "raw":
+                df = exports.numbered(name)
+            else:
+                df = self.produce("bronze", name, lambda: exports.conformed(name))
+            self.report(df, name, stage)
+            return df
+
+        done = for_each(spark, [(name, "raw") for name in unprofiled] + [(name, "bronze") for name in raw], complete)
+        return {name: done[name, "bronze"] for name in raw}
 
     def build_silver_dimensions(self, bronze: Mapping[str, DataFrame]) -> Tables:
         """Keep the first row of every user and title."""

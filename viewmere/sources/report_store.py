@@ -12,6 +12,10 @@ from viewmere.schemas import Source
 from viewmere.sources.files import write_json, write_table
 
 
+def _folder_name(source_name: str, run_id: str, stage: str) -> str:
+    return f"run_id={run_id}/stage={stage}/source={source_name}"
+
+
 class ReportStore:
     """Nested JSON reports under ``reports/``.
 
@@ -23,6 +27,10 @@ class ReportStore:
         self.spark = spark
         self.folder = Folder(spark, root)
 
+    def has(self, source_name: str, run_id: str, stage: str) -> bool:
+        """Whether a run has saved this report completely."""
+        return self.folder.has(f"reports/{_folder_name(source_name, run_id, stage)}/_SUCCESS")
+
     def save(
         self,
         df: DataFrame,
@@ -32,10 +40,8 @@ class ReportStore:
         stage: str = "raw",
         thresholds: QualityThresholds = THRESHOLDS,
     ) -> None:
-        """Profile a table and save its report, unless this run has already done so."""
-        name = f"run_id={run_id}/stage={stage}/source={source.name}"
-        if self.folder.has(f"reports/{name}/_SUCCESS"):
-            return
+        """Profile a table and save its report, in place of any unfinished attempt of the same run."""
+        name = _folder_name(source.name, run_id, stage)
         categories = profiled_categories(df, source)
         if categories is not None:
             categories = write_table(categories, self.folder / f"distributions/{name}", "overwrite")

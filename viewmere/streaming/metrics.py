@@ -6,8 +6,7 @@ from viewmere.config import THRESHOLDS, QualityThresholds
 from viewmere.functions.sql import literal, named, record
 from viewmere.functions.times import hour_start
 from viewmere.operators import kpis
-from viewmere.operators.charts import watch_detail
-from viewmere.operators.cleaning import clean_log, drop_undated
+from viewmere.operators.cleaning import clean_log, drop_undated, watch_detail
 from viewmere.operators.conform import nan_to_null, to_layer_schema
 from viewmere.operators.joins import attach_metrics
 from viewmere.schemas import WATCH_HISTORY
