@@ -55,6 +55,14 @@ def test_upserts_write_only_changed_rows_and_survive_compaction(spark, frame, tm
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+def test_small_batches_do_not_cause_a_large_table_to_be_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=1)
+    for batch_id, size in enumerate([50_000, 1, 1]):
+        table.upsert(spark.range(size).selectExpr("id", f"{batch_id} AS version"), batch_id)
+    assert len(list(tmp_path.glob("commit=*"))) == 3
+    assert_rows(table.read().groupBy("version").count(), [(0, 49_999), (2, 1)])
+
+
 def test_a_distinct_table_recognises_late_and_undated_copies(spark, frame, tmp_path):
     table = DistinctTable(spark, str(tmp_path), time="t")
     early, late, undated = ("a", datetime(2024, 1, 1)), ("a", datetime(2025, 1, 1)), (None, None)

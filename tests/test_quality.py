@@ -133,6 +133,15 @@ def test_estimated_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
         assert bisect.bisect_right(values, estimate) >= (point / 100 - 0.001) * count - 1
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_sketches_merged_from_many_tasks_keep_their_bounds(spark):
+    values = spark.range(1_000_000, numPartitions=20).selectExpr("id", "id % 50000 AS repeating")
+    distinct = dict(sketches.approx_cardinality(values).drop("non_null_count").collect())
+    assert is_near(distinct["id"], 1_000_000) and is_near(distinct["repeating"], 50_000)
+    for row in sketches.approx_quantiles(values, ["id"], queries.PERCENT_POINTS).collect():
+        assert row.estimate == pytest.approx(row.percent_point * 10_000, abs=1000)
+
+
 def assert_heavy_hitters(reported: list, truth: Counter, share: float) -> None:
     total = truth.total()
     assert {value for value, count in truth.items() if count >= share * total} <= {row[0] for row in reported}
@@ -142,6 +151,7 @@ def assert_heavy_hitters(reported: list, truth: Counter, share: float) -> None:
         )
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_frequent_searches_are_all_found(spark, data_dir):
     texts = sql_rows("normalized_searches", data_dir, "SELECT query_text FROM result WHERE query_text IS NOT NULL")
     assert_heavy_hitters(

@@ -25,6 +25,10 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self / pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or in all files of a folder."""
+        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self / name))

@@ -1,11 +1,15 @@
-"""Estimates from summaries of fixed size, for tables on which exact answers would cost a full shuffle."""
+"""Estimates from summaries of fixed size, for tables on which exact answers would cost a full shuffle.
+
+Every task makes a sketch. A large table has so many tasks that their sketches would swamp a single one, so they
+are merged in groups first.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from viewmere.functions.sql import literal, named
+from viewmere.functions.sql import literal, named, quoted, record
 from viewmere.functions.times import month_start
 from viewmere.operators.cleaning import drop_undated
 from viewmere.operators.conform import coerce_numerics, data_columns
@@ -13,6 +17,9 @@ from viewmere.operators.reshape import per_column
 
 # HyperLogLog with 2^14 registers: about 16 kB at most, and a standard error of 0.8%.
 _REGISTER_BITS = 14
+# KLL quantile sketches of this size are exact on as many values, and beyond that off by about 0.02% in rank.
+_QUANTILE_SKETCH_SIZE = 2**14
+_MERGE_GROUPS = 1024
 
 
 def _distinct_sketch(column: str) -> str:
@@ -20,44 +27,59 @@ def _distinct_sketch(column: str) -> str:
     return f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_REGISTER_BITS})"
 
 
+def _partial_sketches(df: DataFrame, columns: Sequence[str], sketch: Callable[[str], str]) -> DataFrame:
+    """One row per group of tasks, in which each column holds its number of ``cells`` and their ``sketch``."""
+    summaries = {name: record(cells=f"count({quoted(name)})", sketch=sketch(quoted(name))) for name in columns}
+    return df.groupBy(*named(_group=f"spark_partition_id() % {_MERGE_GROUPS}")).agg(*named(**summaries))
+
+
 def approx_cardinality(df: DataFrame) -> DataFrame:
     """Per data column: its exact number of values and an estimate of how many are distinct."""
     data = data_columns(df)
     return per_column(
-        data,
+        _partial_sketches(data, data.columns, _distinct_sketch),
         data.columns,
-        lambda c: {"non_null_count": f"count({c})", "approx_distinct": f"hll_sketch_estimate({_distinct_sketch(c)})"},
+        lambda c: {
+            "non_null_count": f"coalesce(sum({c}.cells), 0)",
+            "approx_distinct": f"hll_sketch_estimate(hll_union_agg({c}.sketch))",
+        },
     )
 
 
-def approx_quantiles(
-    df: DataFrame, columns: Sequence[str], percent_points: Sequence[int], rank_error: float = 1e-4
-) -> DataFrame:
-    """Per column and percent point: a value whose rank is off by at most ``rank_error`` of all values."""
-    points = literal([point / 100 for point in percent_points])
-    accuracy = math.ceil(1 / rank_error)
-    summaries = per_column(
-        coerce_numerics(df, columns),
+def approx_quantiles(df: DataFrame, columns: Sequence[str], percent_points: Sequence[int]) -> DataFrame:
+    """Per column and percent point: its exact number of values, and a value of nearly that rank."""
+    size, points = _QUANTILE_SKETCH_SIZE, literal([point / 100 for point in percent_points])
+    merged = per_column(
+        _partial_sketches(coerce_numerics(df, columns), columns, lambda c: f"kll_sketch_agg_double({c}, {size})"),
         columns,
-        lambda c: {"value_count": f"count({c})", "estimates": f"percentile_approx({c}, {points}, {accuracy})"},
+        lambda c: {
+            "value_count": f"coalesce(sum({c}.cells), 0)",
+            "sketch": f"kll_merge_agg_double({c}.sketch, {size})",
+        },
     )
-    return summaries.selectExpr("*", f"posexplode({literal(percent_points)}) AS (position, percent_point)").selectExpr(
-        "column_name", "percent_point", "value_count", "estimates[position] AS estimate"
+    return (
+        merged.selectExpr("*", f"IF(value_count = 0, NULL, kll_sketch_get_quantile_double(sketch, {points})) AS at")
+        .selectExpr("*", f"posexplode({literal(percent_points)}) AS (position, percent_point)")
+        .selectExpr("column_name", "percent_point", "value_count", "at[position] AS estimate")
     )
 
 
 def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """The heavy hitters of a column: ``value``, its ``approx_count`` and the exact ``total`` of values.
 
-    Every value that makes up ``min_share`` of the total is reported, and none below half of that. Each task
-    keeps a Misra-Gries summary whose counts are off by less than a quarter of ``min_share``.
+    Every value that makes up ``min_share`` of the total is reported, and none below half of that. The sketch is
+    a Misra-Gries summary whose counts are off by less than a quarter of ``min_share``.
     """
     reported, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    summary = df.where(f"{column} IS NOT NULL").selectExpr(
-        f"approx_top_k({column}, {reported}, {tracked}) AS hitters", "count(*) AS total"
+    partial = _partial_sketches(df, [column], lambda c: f"approx_top_k_accumulate({c}, {tracked})")
+    # Without a grouping key, approx_top_k_combine fails in any task that has no rows.
+    return (
+        partial.selectExpr(f"{quoted(column)}.*")
+        .groupBy(*named(column_name=literal(column)))
+        .agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})", total="sum(cells)"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (value, approx_count)", "total")
+        .where(f"value IS NOT NULL AND approx_count >= {literal(0.75 * min_share)} * total")
     )
-    hitters = summary.selectExpr("inline(hitters) AS (value, approx_count)", "total")
-    return hitters.where(f"approx_count >= {literal(0.75 * min_share)} * total")
 
 
 def monthly_reach_sketches(watches: DataFrame) -> DataFrame:

@@ -120,8 +120,9 @@ class DistinctTable(BatchTable):
 class KeyedTable(BatchTable):
     """A table with one current row per non-null key.
 
-    A batch writes only the rows that it inserts or changes, and a key's newest row is its current one. After
-    every ``compact_after`` batches the current rows are written together, and reading starts from there.
+    A batch writes only the rows that it inserts or changes, and a key's newest row is its current one. Once
+    ``compact_after`` batches have piled up that together weigh a quarter of what lies beneath them, the current
+    rows are written together, and reading starts from there. So rewriting costs a fixed multiple of what arrives.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
@@ -163,7 +164,8 @@ class KeyedTable(BatchTable):
             rows = materialize(rows)
             rows = merge(rows.unionByName(self._current_rows_of(rows)))
         self.append(rows.sortWithinPartitions(*self.keys), batch_id)
-        if len(self._live_folders()) > self.compact_after:
+        base, *later = self._live_folders()
+        if len(later) >= self.compact_after and 4 * sum(map(self.folder.size, later)) >= self.folder.size(base):
             self.compact()
 
     def accumulate(self, totals: DataFrame, batch_id: BatchId, **other: str) -> None:
