@@ -55,6 +55,14 @@ def test_upserts_write_only_changed_rows_and_survive_compaction(spark, frame, tm
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+def test_looking_up_keys_pushes_their_range_down_to_the_files(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    table.upsert(frame("k string, n bigint", [(key, 1) for key in "abcde"]), 0)
+    found = table.current_rows_of(frame("k string", ["b", "d"]))
+    assert "GreaterThanOrEqual(k,b), LessThanOrEqual(k,d)" in plan_of(found, "formatted")
+    assert_rows(found, [("b", 1), ("d", 1)])
+
+
 def test_small_batches_do_not_cause_a_large_table_to_be_rewritten(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=1)
     for batch_id, size in enumerate([50_000, 1, 1]):

@@ -36,7 +36,7 @@ def check_job(spark: SparkSession, name: str, data_dir: str) -> None:
 def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run a few at a time, because on small tables a job mostly waits for the scheduler."""
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["data"]): pool.submit(check_job, spark, case["name"], request.getfixturevalue(case["data"]))
         for case in selected

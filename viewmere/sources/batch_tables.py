@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from viewmere.filesystem import Folder
 from viewmere.functions.fingerprints import FINGERPRINT, row_fingerprint
-from viewmere.functions.sql import named, quoted
+from viewmere.functions.sql import literal, named, quoted
 from viewmere.sources.files import write_table
 from viewmere.workspace import materialize
 
@@ -146,10 +146,15 @@ class KeyedTable(BatchTable):
         live = self._live_folders()
         return self._newest(self._scan(live)) if len(live) > 1 else self._scan(live).drop("commit")
 
-    def _current_rows_of(self, rows: DataFrame) -> DataFrame:
-        """Files are sorted by key, so the range of the batch's keys lets Parquet skip what lies outside it."""
-        lowest, highest = (rows.selectExpr(f"{end}({self.keys[0]})").scalar() for end in ("min", "max"))
-        in_range = self._scan(self._live_folders()).where(F.col(self.keys[0]).between(lowest, highest))
+    def current_rows_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the keys of ``rows``.
+
+        Files are sorted by key, so the range of these keys lets Parquet skip the pages outside it. The bounds
+        are fetched first, because Spark pushes only constants down to the scan.
+        """
+        key = quoted(self.keys[0])
+        lowest, highest = map(literal, rows.selectExpr(f"min({key})", f"max({key})").first())
+        in_range = self._scan(self._live_folders()).where(f"{key} >= {lowest} AND {key} <= {highest}")
         return self._newest(in_range.join(rows, self.keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: BatchId, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
@@ -162,7 +167,7 @@ class KeyedTable(BatchTable):
             return
         if merge is not None and self.batches():
             rows = materialize(rows)
-            rows = merge(rows.unionByName(self._current_rows_of(rows)))
+            rows = merge(rows.unionByName(self.current_rows_of(rows)))
         self.append(rows.sortWithinPartitions(*self.keys), batch_id)
         base, *later = self._live_folders()
         if len(later) >= self.compact_after and 4 * sum(map(self.folder.size, later)) >= self.folder.size(base):
