@@ -86,6 +86,12 @@ def test_keys_and_codes_are_neither_scaled_nor_multiplied(accounts):
     assert column(result, "x_x_y") == pytest.approx([0, 0, 2 / 9, None, None])
 
 
+@pytest.mark.parametrize(("categorical", "numeric", "added"), [(("plan",), (), "flags"), ((), ("x", "y"), "x_x_y")])
+def test_features_may_be_of_one_kind_only(accounts, categorical, numeric, added):
+    fitted = features.fit_features(accounts, replace(SETTINGS, categorical=categorical, numeric=numeric))
+    assert features.apply_features(accounts, fitted).where("id = 1").first()[added] is not None
+
+
 def test_temporal_features_take_part_in_the_products(frame):
     users = frame(
         "id bigint, plan string, join_date string, last_payment_date string",

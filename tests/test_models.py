@@ -231,6 +231,14 @@ def test_a_thin_bridge_merges_two_groups_only_if_valleys_are_ignored(frame):
         assert len(centres) == 2 and len({segment for _, segment in centres}) == groups
 
 
+def test_most_real_viewers_belong_to_a_dense_segment_and_the_unusual_ones_lie_further_out(spark, sample_dir):
+    users = queries.user_density_segments(spark, sample_dir).toPandas()
+    assert sorted(users.user_id) == sorted(set(table("clean_watches", sample_dir).dropna(subset="watch_date").user_id))
+    unusual = (users.role == "unusual").to_numpy()
+    distance = np.linalg.norm(standardised(users[list(segments.HABITS)]), axis=1)
+    assert 0 < unusual.mean() < 0.2 and distance[unusual].mean() > distance[~unusual].mean()
+
+
 def test_identical_viewers_share_the_only_segment(frame):
     assert_rows(segments.kmeans_segments(frame("x double", [1.0, 1.0]), ["x"]), [(1.0, 0), (1.0, 0)])
 
@@ -255,6 +263,15 @@ def test_searches_that_share_no_word_are_related_through_the_people_who_ask_for_
     assert_rows(suggested.select("query_text", "suggestion"), expected)
 
 
+def test_suggestions_keep_the_intent_of_their_query_although_they_never_saw_it(spark, sample_dir):
+    labelled = table("normalized_searches", sample_dir).dropna(subset=["query_text", "intent"])
+    intents = labelled.groupby("query_text").intent.agg(lambda labels: labels.mode()[0])
+    suggested = queries.related_search_suggestions(spark, sample_dir).toPandas()
+    both = suggested[["query_text", "suggestion"]].apply(lambda texts: texts.map(intents)).dropna()
+    by_chance = (both.query_text.value_counts(normalize=True) * both.suggestion.value_counts(normalize=True)).sum()
+    assert (both.query_text == both.suggestion).mean() > by_chance + 0.25
+
+
 def test_suggestions_equal_scoring_every_pair_of_queries(spark, small_dir):
     histories = related_searches.search_histories(Dataset(spark, small_dir).raw("search_logs"))
     terms, related = related_searches.query_words(histories), related_searches.related_words(

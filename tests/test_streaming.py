@@ -1,5 +1,6 @@
 """Streaming jobs with rows in any order, and a crash between writing a micro-batch and saving progress."""
 
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from viewmere.schemas import SOURCES
 from viewmere.sources.batch_tables import BatchTable
 from viewmere.streaming import queries, runner
 from viewmere.streaming.ingest import DistinctWatches
+from viewmere.streaming.metrics import DeliveryMonitor
 
 
 @pytest.fixture
@@ -76,6 +78,16 @@ def test_a_backfill_started_again_on_its_own_folder_adds_nothing(spark, awkward_
     assert_matches_sql(stored, "stream_silver_watches", awkward_dir)
 
 
+def test_an_alert_is_raised_when_a_later_batch_repeats_part_of_a_delivery(spark, frame, tmp_path):
+    play = {"user_id": "u", "movie_id": "m", "watch_date": datetime(2025, 1, 1), "watch_duration_minutes": 5.0}
+    plays = [play | {"session_id": f"s{number}", "load_date": date(2025, 1, 2)} for number in range(19)]
+    alerts = []
+    monitor = DeliveryMonitor(spark, str(tmp_path), alert=alerts.extend)
+    for batch_id, rows in enumerate([plays, plays[:1], plays[:1]]):
+        monitor(frame(runner.STREAM_SCHEMAS["watch_history"], rows), batch_id)
+    assert [(alert.total_records, alert.total_duplicates, alert.missing_alert) for alert in alerts] == [(21, 2, False)]
+
+
 def test_a_job_left_running_picks_up_new_deliveries(spark, frame, tmp_path: Path):
     schema = runner.STREAM_SCHEMAS["watch_history"]
     inbox, job = runner.Inbox(spark, str(tmp_path / "inbox"), schema), DistinctWatches(spark, str(tmp_path))

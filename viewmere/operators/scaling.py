@@ -38,6 +38,8 @@ def fit_scaler(df: DataFrame, columns: Sequence[str], method: str = "standard")
     """
     if method not in SCALING_METHODS:
         raise ValueError(f"Unknown scaling method {method!r}; choose from {', '.join(SCALING_METHODS)}")
+    if not columns:
+        return constant_rows(df.sparkSession, [], "column_name string, method string, center double, scale double")
     fitted = SCALING_METHODS[method](coerce_numerics(df, columns), columns)
     return fitted.selectExpr(
         "column_name", f"{literal(method)} AS method", "center", "IF(scale = 0, 1D, scale) AS scale"

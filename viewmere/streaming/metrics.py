@@ -1,6 +1,9 @@
 """Streaming jobs that keep running totals of the plays."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from viewmere.config import THRESHOLDS, QualityThresholds
 from viewmere.functions.sql import literal, named, record
@@ -12,6 +15,8 @@ from viewmere.operators.joins import attach_metrics
 from viewmere.schemas import WATCH_HISTORY
 from viewmere.sources.batch_tables import DistinctTable, KeyedTable
 
+log = logging.getLogger(__name__)
+
 
 class UserEngagement:
     """Adds each micro-batch to the stored totals of the users who watched in it."""
@@ -45,16 +50,29 @@ class HourlyGenreActivity:
         self.table.accumulate(hours.agg(*totals), batch_id)
 
 
+def log_alerts(deliveries: list[Row]) -> None:
+    """Write one warning about the deliveries that have passed a threshold."""
+    latest = max(delivery.load_date for delivery in deliveries)
+    log.warning("%d deliveries of plays breach a quality threshold, most recently that of %s", len(deliveries), latest)
+
+
 class DeliveryMonitor:
     """Keeps each daily delivery's missing values and repeats, with alerts where they pass their thresholds.
 
     A delivery may span micro-batches, so the fingerprints of its rows are stored to recognise later copies.
+    ``alert`` gets the rows, one per day, of the deliveries that a micro-batch touched and that are in breach.
     """
 
     WATCHED_COLUMNS = ("user_id", "movie_id", "watch_date", "watch_duration_minutes")
 
-    def __init__(self, spark: SparkSession, root: str, thresholds: QualityThresholds = THRESHOLDS):
-        self.thresholds = thresholds
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        thresholds: QualityThresholds = THRESHOLDS,
+        alert: Callable[[list[Row]], None] = log_alerts,
+    ):
+        self.thresholds, self.alert = thresholds, alert
         self.seen = DistinctTable(spark, f"{root}/seen_rows", time="load_date")
         self.table = KeyedTable(spark, f"{root}/delivery_quality", ["load_date"])
 
@@ -68,6 +86,8 @@ class DeliveryMonitor:
             "load_date",
         )
         self.table.upsert(self._assess(counts), batch_id, self._assess)
+        if breaches := self.table.read_batch(batch_id).where("missing_alert OR duplicate_alert").collect():
+            self.alert(breaches)
 
     def _assess(self, counts: DataFrame) -> DataFrame:
         """Add up each delivery's counts, and hold the sums against the thresholds."""
