@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from viewmere.catalog import sql_definition
-from viewmere.schemas import SOURCES
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -23,10 +22,10 @@ SPARK_TYPES = {
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view of every source table."""
+    """An in-memory DuckDB with a view of every table in the folder."""
     connection = duckdb.connect()
-    for name in (*SOURCES, "landing_files"):
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 

@@ -15,6 +15,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def create_until_exit(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        path = self._hadoop_path(self.path)
+        if self._files.exists(path):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(path)
+        self._files.deleteOnExit(path)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this relative name exists."""
         return self._files.exists(self._hadoop_path(self / name))
@@ -29,6 +37,11 @@ class Folder:
         """The bytes in a file or in all files of a folder."""
         return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name within the folder."""
+        if not self._files.rename(self._hadoop_path(self / name), self._hadoop_path(self / new_name)):
+            raise OSError(f"Cannot rename {self / name} to {new_name}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self / name))

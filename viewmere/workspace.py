@@ -10,10 +10,16 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewmere.filesystem import Folder
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
+# The most that a measured table may hold, written out as JSON, to be sent to every executor.
+BROADCAST_BYTES = 64 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -44,6 +50,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new, empty folder in the shared one, which goes when the application ends."""
+    folder = Folder(spark, new_folder(spark, label))
+    folder.create_until_exit()
+    return folder
+
+
+def _store(df: DataFrame, folder: Folder) -> DataFrame:
+    df.write.parquet(folder / "rows", mode="error")
+    return df.sparkSession.read.schema(df.schema).parquet(folder / "rows")
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table.
 
@@ -51,11 +69,22 @@ def stage(df: DataFrame) -> DataFrame:
     staged table only if that size is below its threshold, and shuffles it otherwise. The table is written
     to a new folder, which goes when the application ends.
     """
-    path = new_folder(df.sparkSession, "staged")
-    df.write.parquet(path, mode="error")
-    made = getattr(df.sparkSession._jvm, "org.apache.hadoop.fs.Path")(path)
-    made.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).deleteOnExit(made)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_folder(df.sparkSession, "staged"))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Stage the light side of a join whose other side is costly to shuffle, and broadcast it if it is small.
+
+    Both its files and its decoded rows must measure at most ``max_bytes``. A larger table is joined by a
+    shuffle, and so is any table in a session that has broadcasts switched off.
+    """
+    folder = scratch_folder(df.sparkSession, "staged")
+    stored = _store(df, folder)
+    switched_off = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if switched_off or folder.size("rows") > max_bytes:
+        return stored
+    decoded_bytes = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(stored) if decoded_bytes <= max_bytes else stored
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
