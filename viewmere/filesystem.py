@@ -1,5 +1,7 @@
 """Markers and small status files on whatever file system Spark itself can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -15,13 +17,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def create_until_exit(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], object]:
+        """Make this folder, which must be new. It lasts until the application ends or the result is called."""
         path = self._hadoop_path(self.path)
         if self._files.exists(path):
             raise FileExistsError(self.path)
         self._files.mkdirs(path)
         self._files.deleteOnExit(path)
+        return lambda: self._files.delete(path, True)
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this relative name exists."""
@@ -33,7 +36,7 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self / pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         """The bytes in a file or in all files of a folder."""
         return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
 

@@ -50,16 +50,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new, empty folder in the shared one, which goes when the application ends."""
-    folder = Folder(spark, new_folder(spark, label))
-    folder.create_until_exit()
-    return folder
+class Scratch:
+    """A new folder of its own in the shared one. It goes when it is released, or else when the application ends."""
 
+    def __init__(self, spark: SparkSession, label: str = "staged"):
+        self.folder = Folder(spark, new_folder(spark, label))
+        self.release = self.folder.create_temporary()
 
-def _store(df: DataFrame, folder: Folder) -> DataFrame:
-    df.write.parquet(folder / "rows", mode="error")
-    return df.sparkSession.read.schema(df.schema).parquet(folder / "rows")
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` here as Parquet, and return it as stored."""
+        path = self.folder / uuid.uuid4().hex
+        df.write.parquet(path, mode="error")
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def stage(df: DataFrame) -> DataFrame:
     staged table only if that size is below its threshold, and shuffles it otherwise. The table is written
     to a new folder, which goes when the application ends.
     """
-    return _store(df, scratch_folder(df.sparkSession, "staged"))
+    return Scratch(df.sparkSession).stage(df)
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -78,10 +80,10 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
     Both its files and its decoded rows must measure at most ``max_bytes``. A larger table is joined by a
     shuffle, and so is any table in a session that has broadcasts switched off.
     """
-    folder = scratch_folder(df.sparkSession, "staged")
-    stored = _store(df, folder)
+    scratch = Scratch(df.sparkSession)
+    stored = scratch.stage(df)
     switched_off = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if switched_off or folder.size("rows") > max_bytes:
+    if switched_off or scratch.folder.size() > max_bytes:
         return stored
     decoded_bytes = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return F.broadcast(stored) if decoded_bytes <= max_bytes else stored
