@@ -18,7 +18,7 @@ from viewmere.llm.token_counts import token_counts
 from viewmere.llm.toxicity import SeverityModel, fit_severity_model, severity
 from viewmere.llm.url_filter import rule_table, url_verdicts
 from viewmere.llm.warc import index_warc, write_warc
-from viewmere.workspace import new_folder, scratch_folder
+from viewmere.workspace import Scratch, new_folder
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
@@ -106,7 +106,7 @@ def archived_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write all pages as WARC archives, read these back, and report each page's record as it was found."""
-    run = new_folder(spark, "crawl", out_dir) if out_dir else scratch_folder(spark, "crawl").path
+    run = new_folder(spark, "crawl", out_dir) if out_dir else Scratch(spark, "crawl").folder.path
     write_warc(load_table(spark, data_dir, "pages"), f"{run}/archives", as_of)
     return index_warc(spark, f"{run}/archives", f"{run}/quarantine").drop("url", "file", "offset", "length")
 
