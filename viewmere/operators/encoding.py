@@ -1,6 +1,5 @@
 """Encoding of categorical features. The fitted levels stay a table, so there is no limit on their number."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,9 +11,6 @@ from viewmere.operators.ordering import number_in_order
 from viewmere.operators.reshape import stack_columns
 from viewmere.workspace import stage
 
-# The most flags that are worth a column each. Beyond it they are better kept as one array.
-MAX_FLAG_COLUMNS = 1000
-
 
 def fit_levels(df: DataFrame, columns: Sequence[str], target: str | None = None) -> DataFrame:
     """One row per ``column_name`` and non-null ``level``, with its ``code`` and the mean of ``target``.
@@ -70,25 +66,3 @@ def one_hot(df: DataFrame, levels: DataFrame, columns: Sequence[str]) -> DataFra
         f"concat_ws('|', {', '.join(names)}) AS hot_flags",
         f"{' + '.join(unseen)} AS unseen_levels",
     )
-
-
-def spread_flags(
-    encoded: DataFrame, levels: DataFrame, columns: Sequence[str], max_columns: int = MAX_FLAG_COLUMNS
-) -> DataFrame:
-    """Turn the ``flags`` of :func:`one_hot` into named columns, unless they are more than ``max_columns``.
-
-    Spark's column names ignore case, so a name that is taken gets a running number: ``gender_male~2``.
-    """
-    flagged = levels.where(f"code > 0 AND array_contains({literal(columns)}, column_name)").take(max_columns + 1)
-    if len(flagged) > max_columns:
-        return encoded
-    taken = Counter(name.lower() for name in encoded.columns)
-    spread = []
-    for position, row in enumerate(sorted(flagged, key=lambda row: (columns.index(row.column_name), row.code))):
-        name = f"{row.column_name}_{row.level}"
-        while taken[name.lower()]:
-            taken[name.lower()] += 1
-            name = f"{name}~{taken[name.lower()]}"
-        taken[name.lower()] += 1
-        spread.append(F.expr(f"flags[{position}]").alias(name))
-    return encoded.select("*", *spread).drop("flags")

@@ -72,14 +72,12 @@ def feature_store_build(
     as_of: datetime = DEFAULT_AS_OF,
     settings: FeatureSettings = USER_FEATURES,
 ) -> DataFrame:
-    """Store the users' model features with their fitted parameters. Returns all but the single 0/1 flags."""
+    """Store the users' model features with their fitted parameters. Returns all but the array of 0/1 flags."""
     users = features.temporal_features(Dataset(spark, data_dir).users, as_of)
     store = FeatureStore(spark, out_dir or new_folder(spark, "features"))
     stored = store.build(materialize(users.select(*settings.inputs(users))), settings, new_run_id(as_of))
-    flags = tuple(f"{name}_" for name in settings.categorical) if settings.encoding == "one_hot" else ()
     leading = [name for name in (*settings.keys, "hot_flags") if name in stored.columns]
-    rest = (name for name in stored.drop(*leading, "unseen_levels").columns if not name.startswith(flags))
-    return stored.selectExpr(*leading, *rest)
+    return stored.select(*leading, *stored.drop(*leading, "flags", "unseen_levels").columns)
 
 
 def features_apply_saved(

@@ -6,7 +6,6 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmere.filesystem import Folder
-from viewmere.operators.encoding import spread_flags
 from viewmere.operators.features import FeatureSettings, FittedFeatures, apply_features, fit_features
 from viewmere.sources.files import write_table
 
@@ -38,12 +37,13 @@ class FeatureStore:
         )
 
     def build(self, df: DataFrame, settings: FeatureSettings, run_id: str) -> DataFrame:
-        """Fit on ``df``, then store the parameters and the features. Returns the features as stored."""
+        """Fit on ``df``, then store the parameters and the features. Returns the features as stored.
+
+        One-hot flags are the array ``flags`` however many there are. The stored levels name its places: the
+        categorical columns in the order of the settings, each with its codes from 1.
+        """
         fitted = self.save_parameters(fit_features(df, settings), run_id)
-        features = apply_features(df, fitted)
-        if "flags" in features.columns:
-            features = spread_flags(features, fitted.levels, settings.categorical)
-        return write_table(features, self.folder / f"{run_id}/features")
+        return write_table(apply_features(df, fitted), self.folder / f"{run_id}/features")
 
     def read_features(self, run_id: str) -> DataFrame:
         """The features that a run stored."""
