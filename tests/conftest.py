@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import tables
+from viewmere.operators.reshape import union_all
 from viewmere.session import build_session
 
 
@@ -33,6 +35,13 @@ def frame(spark: SparkSession) -> Callable[[str, list], DataFrame]:
     return lambda schema, rows: spark.createDataFrame(tables.arrow_table(schema, rows), schema)
 
 
+@pytest.fixture
+def uneven_rows(spark: SparkSession) -> DataFrame:
+    """Numbered rows in partitions of such different sizes that merging their partial means leaves a rounding error."""
+    cuts = [0, 10_253, 17_045, 17_048, 17_777, 19_001]
+    return union_all(spark.range(start, end, numPartitions=1).repartition(2) for start, end in pairwise(cuts))
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""

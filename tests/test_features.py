@@ -6,9 +6,11 @@ from math import nan
 
 import pytest
 
-from tests.support.compare import assert_rows, column
+from tests.support import tables
+from tests.support.compare import assert_matches_sql, assert_rows, column
 from viewmere.operators import encoding, features, scaling
 from viewmere.operators.features import FeatureSettings
+from viewmere.plans.features.queries import feature_store_build
 from viewmere.sources.feature_store import FeatureStore
 
 SETTINGS = FeatureSettings(keys=("id",), categorical=("plan",))
@@ -62,14 +64,21 @@ def test_encoders(accounts):
     assert column(encoding.one_hot(accounts, levels, ["plan"]), "flags") == [[0, 1], [1, 0], [0, 0], [0, 0], [0, 1]]
 
 
-def test_flags_become_columns_only_while_they_are_few_and_never_share_a_name(frame):
-    rows = frame("c string", ["", "X", "x", "x~2", "a.b `c`"])
-    levels = encoding.fit_levels(rows, ["c"])
-    encoded = encoding.one_hot(rows, levels, ["c"]).select("flags")
-    spread = encoding.spread_flags(encoded, levels, ["c"])
-    assert spread.columns == ["c_X", "c_a.b `c`", "c_x~2", "c_x~2~2"]
-    assert_rows(spread, [row.flags for row in encoded.collect()])
-    assert encoding.spread_flags(encoded, levels, ["c"], max_columns=3).columns == ["flags"]
+@pytest.mark.parametrize("countries", [10, 2000])
+def test_features_have_one_layout_however_many_levels_there_are(spark, tmp_path, countries):
+    users = [{"line_no": n, "user_id": f"u{n}", "country": f"C{n:04}"} for n in range(countries)]
+    data_dir = tables.write_tables(tmp_path, {"users": users})
+    assert_matches_sql(feature_store_build(spark, data_dir, f"{tmp_path}/store"), "feature_store_build", data_dir)
+    store = FeatureStore(spark, f"{tmp_path}/store")
+    stored = store.read_features(*store.runs())
+    assert len(stored.columns) == 40
+    assert stored.where("user_id = 'u3'").first().flags == [int(code == 3) for code in range(1, countries)]
+
+
+@pytest.mark.parametrize("value", [42.7, 15.99])
+def test_a_constant_column_scales_to_zero_over_uneven_partitions(uneven_rows, value):
+    scaled = scaling.scale(uneven_rows.selectExpr(f"{value}D + id * 0 AS x"), ["x"])
+    assert scaled.distinct().collect() == [(0.0,)]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -109,5 +118,5 @@ def test_stored_parameters_reproduce_the_stored_features_row_by_row(spark, accou
     )
     store = FeatureStore(spark, str(tmp_path))
     assert store.runs() == ["first"]
-    again = features.apply_features(accounts.where("id = 1"), store.load_parameters("first")).drop("flags")
+    again = features.apply_features(accounts.where("id = 1"), store.load_parameters("first"))
     assert_rows(again, store.read_features("first").where("id = 1").select(*again.columns).collect())

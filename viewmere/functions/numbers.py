@@ -17,6 +17,24 @@ def percentage(part: str, whole: str) -> Column:
     return ratio(f"100D * ({part})", whole)
 
 
+def is_constant(value: str) -> str:
+    """The SQL aggregate for whether all non-null values are equal.
+
+    Moments cannot tell: merging the partial means of a value such as 42.7 leaves a deviation of about 1e-15.
+    """
+    return f"min({value}) = max({value})"
+
+
+def mean_of(value: str) -> str:
+    """The SQL aggregate for the mean, which for a constant column is exactly its value."""
+    return f"IF({is_constant(value)}, min({value}), avg({value}))"
+
+
+def deviation_of(value: str, function: str = "stddev_samp") -> str:
+    """The SQL aggregate for a standard deviation, which for a constant column is exactly 0 if it has one."""
+    return f"IF({is_constant(value)} AND {function}({value}) IS NOT NULL, 0D, {function}({value}))"
+
+
 def clamp(value: str, low: float, high: float) -> Column:
     """``value`` held within its bounds. A null stays null, which ``least`` and ``greatest`` would lose."""
     low, high = literal(low), literal(high)

@@ -6,13 +6,13 @@ Each profile covers all of its columns in one scan, or two where it needs a mean
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from viewmere.config import THRESHOLDS, QualityThresholds
 from viewmere.functions.fingerprints import row_fingerprint
-from viewmere.functions.numbers import percentage
+from viewmere.functions.numbers import deviation_of, is_constant, mean_of, percentage
 from viewmere.functions.sql import literal, named, quoted, record
 from viewmere.operators.conform import coerce_dates, coerce_numerics, data_columns, nan_to_null
 from viewmere.operators.joins import attach_summary, lookup
@@ -46,10 +46,11 @@ def missing_values(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) ->
     return _rate_missing(counts, thresholds)
 
 
-def row_totals(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
+def row_totals(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS, tallied: Sequence[Column] = ()) -> DataFrame:
     """One row from one scan: ``total_records``, the ``missing_counts`` by column, and the ``duplicates``.
 
-    Of each row, only a fingerprint and one bit per null cell are shuffled.
+    ``tallies`` counts the rows that meet each of the ``tallied`` conditions. Of each row, only a fingerprint, one
+    bit per null cell and those conditions are shuffled.
     """
     data = data_columns(df)
     masks: dict[str, list[str]] = {}
@@ -58,13 +59,17 @@ def row_totals(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> Dat
         mask, bit = f"nulls_{position // _MASK_BITS}", position % _MASK_BITS
         masks.setdefault(mask, []).append(f"IF({quoted(name)} IS NULL, {2**bit}, 0)")
         missing.append(f"{literal(name)}, coalesce(sum(copies * bit_get({mask}, {bit})), 0)")
+    nulls = named(**{mask: " | ".join(bits) for mask, bits in masks.items()})
+    conditions = [condition.alias(f"meets_{number}") for number, condition in enumerate(tallied)]
+    tallies = [f"coalesce(sum(IF(meets_{number}, copies, 0)), 0)" for number in range(len(tallied))]
     totals = (
-        data.groupBy(*row_fingerprint(data.schema), *named(**{mask: " | ".join(bits) for mask, bits in masks.items()}))
+        data.groupBy(*row_fingerprint(data.schema), *nulls, *conditions)
         .agg(*named(copies="count(*)"))
         .selectExpr(
             "coalesce(sum(copies), 0) AS total_records",
             f"map({', '.join(missing)}) AS missing_counts",
             "coalesce(sum(copies - 1), 0) AS repeats",
+            f"array({', '.join(tallies)}) AS tallies",
         )
     )
     duplicates = record(
@@ -72,7 +77,7 @@ def row_totals(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> Dat
         duplicate_percentage="100D * repeats / greatest(total_records, 1)",
         above_threshold=f"100 * repeats > {thresholds.duplicate_percentage} * total_records",
     )
-    return totals.selectExpr("total_records", "missing_counts", f"{duplicates} AS duplicates")
+    return totals.selectExpr("total_records", "missing_counts", f"{duplicates} AS duplicates", "tallies")
 
 
 def missing_and_duplicates(df: DataFrame, thresholds: QualityThresholds = THRESHOLDS) -> DataFrame:
@@ -108,7 +113,7 @@ def layer_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _with_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbers = coerce_numerics(df, columns)
-    moments = {name: record(mean=f"avg({quoted(name)})", spread=f"stddev_samp({quoted(name)})") for name in columns}
+    moments = {name: record(mean=mean_of(quoted(name)), spread=deviation_of(quoted(name))) for name in columns}
     return attach_summary(numbers, numbers.selectExpr(f"{record(**moments)} AS _moments"))
 
 
@@ -216,12 +221,15 @@ def correlations(df: DataFrame, columns: Sequence[str], thresholds: QualityThres
     pairs = []
     for first, second in combinations(sorted(columns), 2):
         both = f"{quoted(first)}, {quoted(second)}"
+        complete = f"{quoted(first)} IS NOT NULL AND {quoted(second)} IS NOT NULL"
+        constant = " OR ".join(is_constant(f"IF({complete}, {quoted(name)}, NULL)") for name in (first, second))
+        pearson = f"try_divide(regr_sxy({both}), sqrt(regr_sxx({both}) * regr_syy({both})))"
         pairs.append(
             {
                 "column_a": literal(first),
                 "column_b": literal(second),
                 "pair_count": f"regr_count({both})",
-                "correlation": f"try_divide(regr_sxy({both}), sqrt(regr_sxx({both}) * regr_syy({both})))",
+                "correlation": f"IF({constant}, NULL, {pearson})",
             }
         )
     measured = nan_to_null(aggregate_rows(coerce_numerics(df, columns), pairs))

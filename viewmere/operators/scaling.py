@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmere.functions.numbers import deviation_of, mean_of
 from viewmere.functions.sql import literal, quoted
 from viewmere.operators.conform import coerce_numerics
 from viewmere.operators.quantiles import QUARTILES, exact_quantiles
@@ -12,7 +13,7 @@ from viewmere.operators.reshape import constant_rows, per_column, stack_columns
 
 
 def _standard(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return per_column(df, columns, lambda c: {"center": f"avg({c})", "scale": f"stddev_pop({c})"})
+    return per_column(df, columns, lambda c: {"center": mean_of(c), "scale": deviation_of(c, "stddev_pop")})
 
 
 def _minmax(df: DataFrame, columns: Sequence[str]) -> DataFrame:
