@@ -56,6 +56,18 @@ def test_a_constant_column_has_no_correlation(frame):
     assert_rows(profiling.correlations(rows, ["c", "b", "a"]), expected)
 
 
+@pytest.mark.parametrize("value", [42.7, 15.99])
+def test_a_constant_column_stays_constant_over_uneven_partitions(uneven_rows, value):
+    rows = uneven_rows.selectExpr(
+        f"IF(id = 0, NULL, {value}D) AS age", "IF(id = 0, 5D, 99.9D) AS partly", "double(id) AS rising"
+    )
+    assert profiling.zscore_outliers(rows, ["age"]).collect() == [("age", value, 0.0, 0, 0.0)]
+    assert profiling.outlier_rows(rows, ["age"], []).count() == 0
+    assert reports.quality_report(rows, USERS, NOW).first().outliers == {"age": (value, 0.0, 0, 0.0)}
+    correlations = profiling.correlations(rows, rows.columns).where("column_a = 'age'")
+    assert correlations.select("correlation", "is_high").collect() == [(None, False)] * 2
+
+
 def test_more_than_fifty_levels_are_too_many(spark):
     levels = spark.range(51).selectExpr("id AS many", "least(id, 49) AS enough")
     assert_rows(profiling.cardinality(levels, levels.columns), [("many", 51, True), ("enough", 50, False)])

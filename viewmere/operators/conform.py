@@ -8,8 +8,9 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from viewmere.config import COMPLETION_RATIO, PLAUSIBLE_AGES
 from viewmere.functions.parsing import parse_as, parse_bit
@@ -17,6 +18,7 @@ from viewmere.functions.sql import literal, named, quoted
 from viewmere.operators.joins import lookup
 from viewmere.operators.ordering import keep_first, number_in_file_order
 from viewmere.schemas import BOOKKEEPING_TYPES, USERS, WATCH_HISTORY, Source
+from viewmere.workspace import Scratch
 
 ABSENT_COLUMNS = "absent_columns"
 
@@ -64,16 +66,17 @@ def data_columns(df: DataFrame) -> DataFrame:
     return nan_to_null(df.selectExpr(*(quoted(name) for name in df.columns if name not in BOOKKEEPING_TYPES)))
 
 
+def as_type(df: DataFrame, name: str, kind: str, fractional_seconds: bool = False) -> Column:
+    """A column as the type ``kind``: text is parsed, anything else is cast, and bad values become null."""
+    if df.schema[name].dataType == StringType():
+        return parse_as(quoted(name), kind, fractional_seconds)
+    return F.expr(f"try_cast({quoted(name)} AS {kind})")
+
+
 def coerce_types(df: DataFrame, types: Mapping[str, str], fractional_seconds: bool = False) -> DataFrame:
-    """Give columns their declared types: text is parsed, anything else is cast, bad values become null."""
-    changes = {}
-    for name, kind in df.dtypes:
-        wanted = types.get(name, kind)
-        if wanted != kind and kind == "string":
-            changes[name] = parse_as(quoted(name), wanted, fractional_seconds)
-        elif wanted != kind:
-            changes[name] = F.expr(f"try_cast({quoted(name)} AS {wanted})")
-    return nan_to_null(df).withColumns(changes)
+    """Give columns their declared types, by :func:`as_type`."""
+    changed = [name for name, kind in df.dtypes if types.get(name, kind) != kind]
+    return nan_to_null(df).withColumns({name: as_type(df, name, types[name], fractional_seconds) for name in changed})
 
 
 def coerce_dates(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -106,10 +109,10 @@ def arrival_order(df: DataFrame) -> str:
     return "line_no" if "line_no" in df.columns else "bronze_id"
 
 
-def add_lineage(df: DataFrame, source_name: str, as_of: datetime) -> DataFrame:
+def add_lineage(df: DataFrame, source_name: str, as_of: datetime, scratch: Scratch | None = None) -> DataFrame:
     """Add ``data_source``, ``ingestion_timestamp`` and, unless rows are numbered already, ``bronze_id``."""
     if "bronze_id" not in df.columns:
-        df = number_in_file_order(df, "bronze_id")
+        df = number_in_file_order(df, "bronze_id", scratch)
     return df.withColumns({"data_source": F.lit(source_name), "ingestion_timestamp": F.expr(literal(as_of))})
 
 
@@ -141,7 +144,7 @@ def _fill_absent(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
         if name not in df.columns:
             filled[name] = F.expr(value)
         elif ABSENT_COLUMNS in df.columns:
-            filled[name] = F.expr(f"IF(array_contains({ABSENT_COLUMNS}, {literal(name)}), {value}, {name})")
+            filled[name] = F.expr(f"IF(array_contains({ABSENT_COLUMNS}, {literal(name)}), {value}, {quoted(name)})")
     return df.withColumns(filled)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmere.functions.sql import named, quoted
-from viewmere.workspace import materialize, stage
+from viewmere.workspace import Scratch, materialize
 
 Ordering = Sequence[Column | str]
 
@@ -67,24 +67,51 @@ def number_in_order(df: DataFrame, order_by: Ordering, by: Sequence[str] = (), n
     return numbered.selectExpr(*map(quoted, df.columns), f"weight_before + 1 AS {name}")
 
 
-def number_in_file_order(df: DataFrame, name: str) -> DataFrame:
+def nearest_value(
+    df: DataFrame, value: str, key: str, order_by: Sequence[str], name: str, later: bool = False
+) -> DataFrame:
+    """Add ``name``: the ``value`` of the nearest earlier (or ``later``) row of the same ``key`` that has one.
+
+    The order starts with a time. Each day is searched on its own, and what it lacks comes from a table with one row
+    per day, so a busy key is never in one window.
+    """
+    direction, edge = ("DESC", "min_by") if later else ("ASC", "max_by")
+
+    def carried(values: str, groups: str, order: Sequence[str]) -> str:
+        ordering = ", ".join(f"{column} {direction}" for column in order)
+        before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"last({values}, true) OVER (PARTITION BY {groups} ORDER BY {ordering} {before})"
+
+    dated = df.selectExpr("*", f"{value} AS _value", f"to_date({order_by[0]}) AS _day")
+    last_of_day = f"{edge}(_value, struct({', '.join(order_by)})) FILTER (WHERE _value IS NOT NULL)"
+    days = dated.groupBy(key, "_day").agg(*named(_last=last_of_day))
+    days = days.selectExpr(key, "_day", f"{carried('_last', key, ['_day'])} AS _from_other_day")
+    within_day = carried("_value", f"{key}, _day", order_by)
+    return dated.join(days, [key, "_day"]).selectExpr(
+        *map(quoted, df.columns), f"coalesce({within_day}, _from_other_day) AS {name}"
+    )
+
+
+def number_in_file_order(df: DataFrame, name: str, scratch: Scratch | None = None) -> DataFrame:
     """Number freshly read rows from 0 without gaps: by file name, then by position in the file.
 
     The rows are staged with their position in their file split, which fixes the numbers against retries and
     parses text files only once. They are then shifted by the sizes of earlier splits and never sorted.
+    Pass a ``scratch`` to be able to release the staged rows.
     """
+    scratch = scratch or Scratch(df.sparkSession)
     located = df.selectExpr(
         "*",
         "struct(input_file_name() AS file, input_file_block_start() AS start) AS _place",
         "spark_partition_id() AS _task",
         "monotonically_increasing_id() AS _position",
     )
-    rows = stage(located.selectExpr("*", "xxhash64(_place) AS _split"))
+    rows = scratch.stage(located.selectExpr("*", "xxhash64(_place) AS _split"))
     shifts = (
         rows.groupBy("_place", "_task", "_split")
         .agg(*named(size="count(*)", first="min(_position)"))
         .selectExpr("_task", "_split", "sum(size) OVER (ORDER BY _place, _task) - size - first AS _shift")
     )
-    return rows.join(stage(shifts), ["_task", "_split"]).selectExpr(
+    return rows.join(scratch.stage(shifts), ["_task", "_split"]).selectExpr(
         *map(quoted, df.columns), f"_position + _shift AS {quoted(name)}"
     )

@@ -1,5 +1,6 @@
 """The nested quality report of one table, and the flat tables that are read from such reports."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -7,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmere.config import THRESHOLDS, QualityThresholds
+from viewmere.functions.numbers import deviation_of, mean_of
 from viewmere.functions.sql import literal, named, record
 from viewmere.operators import profiling
-from viewmere.operators.joins import attach_summary
+from viewmere.operators.conform import as_type, nan_to_null
 from viewmere.operators.ordering import top_k
 from viewmere.schemas import Source
 
@@ -37,35 +39,59 @@ REPORT_SCHEMA = "table_name string, timestamp timestamp_ntz, total_records bigin
 )
 
 
-def _keyed_by_column(value: str) -> str:
-    """An aggregate that folds a profile, which has one row per column, into a map."""
-    return f"map_from_entries(sort_array(collect_list(struct(column_name, {value}))))"
+def value_profile(df: DataFrame, source: Source) -> DataFrame:
+    """One scan of a source's numbers, times and categories: a row per ``kind``, ``column_name`` and ``category``.
 
+    Each has its ``row_count``. That of a number has its moments, and that of a time its range and distinct values.
+    """
+    slots = {"category": "string", "number": "double", "moment": "timestamp_ntz"}
+    declared = dict(zip(slots, (source.categories, source.numbers, source.times)))
 
-def _section(profile: DataFrame) -> Column:
-    fields = ", ".join(name for name in profile.columns if name != "column_name")
-    return profile.selectExpr(_keyed_by_column(f"struct({fields})")).scalar()
-
+    def cell(kind: str, name: str) -> Column:
+        values = {slot: F.lit(None).cast(to) for slot, to in slots.items()} | {kind: as_type(df, name, slots[kind])}
+        return F.struct(F.lit(kind), F.lit(name), *(value.alias(slot) for slot, value in values.items()))
 
-def _distributions(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    totals = profiling.summarize_stacked(counts, columns, unique_values="count(category)", all_rows="sum(row_count)")
-    tops = profiling.top_values(counts).selectExpr(
-        "sort_array(collect_list(struct(column_name, place, category, row_count))) AS tops"
-    )
-    with_share = record(
-        place="v.place", category="v.category", row_count="v.row_count", percentage="100D * v.row_count / all_rows"
-    )
-    return attach_summary(totals, tops).selectExpr(
-        "column_name",
-        "unique_values",
-        f"transform(filter(tops, v -> v.column_name = column_name), v -> {with_share}) AS top_values",
+    cells = [cell(kind, name) for kind in slots for name in source.find(declared[kind], df.columns)]
+    cell_type = "kind: string, column_name: string, " + ", ".join(f"{slot}: {to}" for slot, to in slots.items())
+    return (
+        nan_to_null(df)
+        .select(F.inline(F.array(*cells).cast(f"array<struct<{cell_type}>>")))
+        .groupBy("kind", "column_name", "category", "moment")
+        .agg(*named(cells="count(*)", mean=mean_of("number"), spread=deviation_of("number")))
+        .groupBy("kind", "column_name", "category")
+        .agg(
+            *named(
+                row_count="sum(cells)",
+                mean_value="max(mean)",
+                stddev_value="max(spread)",
+                min_date="string(to_date(min(moment)))",
+                max_date="string(to_date(max(moment)))",
+                invalid_dates="sum(IF(moment IS NULL, cells, 0))",
+                unique_dates="count(moment)",
+            )
+        )
     )
 
 
-def profiled_categories(df: DataFrame, source: Source) -> DataFrame | None:
-    """The ``category_counts`` of the source's categorical columns, or None if the table has none."""
-    columns = source.find(source.categories, df.columns)
-    return profiling.category_counts(df, columns) if columns else None
+def profiled_categories(profile: DataFrame) -> DataFrame:
+    """The complete ``category_counts`` in a :func:`value_profile`."""
+    return profile.where("kind = 'category'").select("column_name", "category", "row_count")
+
+
+def _share(count: object) -> str:
+    return f"100D * {count} / greatest(total_records, 1)"
+
+
+def _distributions(counts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """Each column's entry in the report. Only its number of values, in place 0, and its top values are collected."""
+    sizes = counts.groupBy("column_name").agg(*named(row_count="count(category)", place="0"))
+    rows = profiling.top_values(counts).unionByName(sizes, allowMissingColumns=True).collect() if columns else []
+    entries = {}
+    for name in columns:
+        ranked = sorted((row for row in rows if row.column_name == name), key=lambda row: row.place)
+        tops = [f"({row.place}, {literal(row.category)}, {row.row_count}L, {_share(row.row_count)})" for row in ranked]
+        entries[name] = f"({ranked[0].row_count if ranked else 0}L, array({', '.join(tops[1:])}))"
+    return entries
 
 
 def quality_report(
@@ -73,40 +99,50 @@ def quality_report(
     source: Source,
     as_of: datetime,
     thresholds: QualityThresholds = THRESHOLDS,
-    categories: DataFrame | None = None,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """One nested row on a table's missing values, duplicates, outliers, distributions and date ranges.
 
-    The table may be raw text or typed, under file names or layer names. Pass ``categories`` if
-    :func:`profiled_categories` has been computed already.
+    The table may be raw text or typed, under file names or layer names. It is scanned twice: for its
+    :func:`value_profile`, unless that is given as ``profile``, and then for everything that counts rows.
     """
-    profiles = {}
-    if numbers := source.find(source.numbers, df.columns):
-        profiles["outliers"] = profiling.zscore_outliers(df, numbers, thresholds)
-    if categorical := source.find(source.categories, df.columns):
-        counts = profiled_categories(df, source) if categories is None else categories
-        profiles["value_distributions"] = _distributions(counts, categorical)
-    if times := source.find(source.times, df.columns):
-        profiles["date_ranges"] = profiling.date_ranges(df, times)
-    sections = {
-        name: _section(profiles[name]) if name in profiles else F.expr(f"CAST(map() AS {_SECTION_TYPES[name]})")
-        for name in ("outliers", "value_distributions", "date_ranges")
-    }
-
+    profile = value_profile(df, source) if profile is None else profile
+    numbers, times = (source.find(declared, df.columns) for declared in (source.numbers, source.times))
+    measured = defaultdict(dict, {row[:2]: row.asDict() for row in profile.where("kind != 'category'").collect()})
+
+    entries = {"outliers": {}, "date_ranges": {}}
+    is_outlier = []
+    for position, name in enumerate(numbers):
+        mean, spread = (literal(measured["number", name].get(field)) for field in ("mean_value", "stddev_value"))
+        distance = F.abs(F.try_divide(as_type(df, name, "double") - F.expr(mean), F.expr(spread)))
+        is_outlier.append(F.nanvl(distance, F.lit(0.0)) > thresholds.outlier_deviations)
+        entries["outliers"][name] = f"({mean}, {spread}, tallies[{position}], {_share(f'tallies[{position}]')})"
+    for name in times:
+        first, last = (literal(measured["moment", name].get(field)) for field in ("min_date", "max_date"))
+        invalid, unique = (measured["moment", name].get(field, 0) for field in ("invalid_dates", "unique_dates"))
+        entries["date_ranges"][name] = f"({first}, {last}, {invalid}L, {unique}L, {unique > 0})"
+    categorical = source.find(source.categories, df.columns)
+    entries["value_distributions"] = _distributions(profiled_categories(profile), categorical)
+
+    def section(name: str) -> str:
+        maps = [f"map({literal(column)}, {entry})" for column, entry in entries[name].items()] or ["map()"]
+        return f"map_concat({', '.join(f'CAST({single} AS {_SECTION_TYPES[name]})' for single in maps)}) AS {name}"
+
+    too_many = f"100 * cells > {thresholds.missing_percentage} * total_records"
     missing = record(
-        missing_counts="first(missing_counts)",
-        missing_percentages=_keyed_by_column("missing_percentage"),
-        columns_above_threshold="sort_array(collect_list(IF(above_threshold, column_name, NULL)))",
+        missing_counts="missing_counts",
+        missing_percentages=f"transform_values(missing_counts, (name, cells) -> {_share('cells')})",
+        columns_above_threshold=f"sort_array(map_keys(map_filter(missing_counts, (name, cells) -> {too_many})))",
     )
-    head = profiling.missing_and_duplicates(df, thresholds).selectExpr(
+    return profiling.row_totals(df, thresholds, is_outlier).selectExpr(
         f"{literal(source.name)} AS table_name",
         f"{literal(as_of)} AS timestamp",
-        "first(total_records) AS total_records",
-        "CAST(count(*) AS INT) AS total_columns",
+        "total_records",
+        "size(missing_counts) AS total_columns",
         f"{missing} AS missing_values",
-        "first(duplicates) AS duplicates",
+        "duplicates",
+        *map(section, ("outliers", "value_distributions", "date_ranges")),
     )
-    return head.withColumns(sections)
 
 
 def report_overview(reports: DataFrame) -> DataFrame:
@@ -129,6 +165,18 @@ def report_overview(reports: DataFrame) -> DataFrame:
     )
 
 
+def report_columns(reports: DataFrame) -> DataFrame:
+    """One row per report and column, with its missing cells and, for a number, its outliers."""
+    return reports.selectExpr("*", "explode(missing_values.missing_counts) AS (column_name, missing_count)").selectExpr(
+        "table_name",
+        "column_name",
+        "total_records AS row_count",
+        "missing_count",
+        "array_contains(missing_values.columns_above_threshold, column_name) AS above_threshold",
+        "outliers[column_name].outlier_count AS outlier_count",
+    )
+
+
 def report_metrics(reports: DataFrame, *keep: str) -> DataFrame:
     """One row per report, column and metric, for charts that follow quality over time."""
     metrics = {"missing_percentage": "missing_values.missing_percentages"} | {

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmere.config import THRESHOLDS, QualityThresholds
 from viewmere.filesystem import Folder
-from viewmere.operators.reports import REPORT_SCHEMA, profiled_categories, quality_report
+from viewmere.operators.reports import REPORT_SCHEMA, profiled_categories, quality_report, value_profile
 from viewmere.operators.reshape import constant_rows
 from viewmere.schemas import Source
 from viewmere.sources.files import write_json, write_table
+from viewmere.workspace import materialize
 
 
 def _folder_name(source_name: str, run_id: str, stage: str) -> str:
@@ -42,12 +43,23 @@ class ReportStore:
     ) -> None:
         """Profile a table and save its report, in place of any unfinished attempt of the same run."""
         name = _folder_name(source.name, run_id, stage)
-        categories = profiled_categories(df, source)
-        if categories is not None:
-            categories = write_table(categories, self.folder / f"distributions/{name}", "overwrite")
-        report = quality_report(df, source, as_of, thresholds, categories)
+        profile = value_profile(df, source)
+        if source.find(source.categories, df.columns):
+            profile = materialize(profile)
+            write_table(profiled_categories(profile), self.folder / f"distributions/{name}", "overwrite")
+        report = quality_report(df, source, as_of, thresholds, profile)
         write_json(report, self.folder / f"reports/{name}", "overwrite")
 
+    def save_violations(self, violations: DataFrame, run_id: str) -> None:
+        """Save how often a run's sources break their declared rules."""
+        write_table(violations, self.folder / f"violations/run_id={run_id}", "overwrite")
+
+    def violations(self, run_id: str) -> DataFrame:
+        """The rule violations that a run saved, by ``table_name`` and ``column_name``."""
+        if not self.folder.has(f"violations/run_id={run_id}"):
+            return constant_rows(self.spark, [], "table_name string, column_name string, violations bigint")
+        return self.spark.read.parquet(self.folder / f"violations/run_id={run_id}")
+
     def read(self, stage: str = "raw") -> DataFrame:
         """All runs' reports of one stage, with their ``run_id``; no rows if none was ever saved."""
         schema = f"{REPORT_SCHEMA}, run_id string, stage string"
