@@ -31,10 +31,12 @@ def _entries(members: str, key: str = _unmarked("member.key")) -> str:
 
 
 def _last_wins(entries: str) -> str:
-    """Key-value entries without those whose key comes again later."""
-    keys, size = f"{entries}.key", f"size({entries})"
-    unique = f"filter({entries}, (entry, i) -> NOT array_contains(slice({keys}, i + 2, {size}), entry.key))"
-    return f"IF(size(array_distinct({keys})) = {size}, {entries}, {unique})"
+    """Key-value entries without those whose key comes again later, which one sort of the keys reveals."""
+    by_key = f"sort_array(transform({entries}, (entry, i) -> struct(entry.key AS key, i AS place)))"
+    lasts = "filter(sorted, (entry, i) -> entry.key IS DISTINCT FROM get(sorted, i + 1).key).place"
+    places = f"sort_array(transform(array({by_key}), sorted -> {lasts})[0])"
+    unique = f"transform({places}, place -> {entries}[place])"
+    return f"IF(size(array_distinct({entries}.key)) = size({entries}), {entries}, {unique})"
 
 
 def parse_json_bodies(files: DataFrame) -> DataFrame:
@@ -65,8 +67,8 @@ def parse_json_bodies(files: DataFrame) -> DataFrame:
     )
 
 
-def _values(parsed: DataFrame) -> DataFrame:
-    """One row per value, in the column for its type. A record without any keeps a row with no column name."""
+def json_values(parsed: DataFrame) -> DataFrame:
+    """One row per value, in the column for its type and as the text ``cell``. An empty record has no column name."""
     name = _unmarked("member.key")
     key = f"IF(by_column, CAST(CAST({name} AS BIGINT) AS STRING), {name})"
     return (
@@ -83,20 +85,19 @@ def _values(parsed: DataFrame) -> DataFrame:
             "value",
         )
         .where("record_no IS NOT NULL")
+        .selectExpr("* EXCEPT (value)", "IF(number_value IS NULL AND flag_value IS NULL, text_value, value) AS cell")
     )
 
 
 def json_cells(parsed: DataFrame) -> DataFrame:
     """One row per string, number or boolean of :func:`parse_json_bodies`, in the column for its type."""
-    cells = _values(parsed).drop("value")
-    return cells.where("text_value IS NOT NULL OR number_value IS NOT NULL OR flag_value IS NOT NULL")
+    return json_values(parsed).where("cell IS NOT NULL").drop("cell")
 
 
 def json_records(parsed: DataFrame) -> DataFrame:
     """One row per record, shaped like ``csv_records``: the file's columns, ``record_no`` and text ``cells``."""
-    cell = "IF(number_value IS NULL AND flag_value IS NULL, text_value, value)"
-    fields = f"map_from_entries(collect_list(IF(column_name IS NULL, NULL, struct(column_name, {cell}))))"
-    records = _values(parsed).groupBy("file_id", "record_no").agg(*named(fields=fields))
+    fields = "map_from_entries(collect_list(IF(column_name IS NULL, NULL, struct(column_name, cell))))"
+    records = json_values(parsed).groupBy("file_id", "record_no").agg(*named(fields=fields))
     return records.join(parsed.drop("groups", "by_column"), "file_id").selectExpr(
         "* EXCEPT (fields)", "transform(header, name -> fields[name]) AS cells"
     )
