@@ -5,10 +5,15 @@ import re
 import pytest
 
 from tests.support.compare import plan_of
+from tests.support.event_log import EventLog
+from viewmere.config import DEFAULT_AS_OF
 from viewmere.operators import kpis, profiling
 from viewmere.plans.analytics.queries import cohort_retention
 from viewmere.plans.dataset import Dataset
 from viewmere.plans.features.queries import user_activity_features
+from viewmere.schemas import USERS
+from viewmere.sources.batch_tables import TotalsTable
+from viewmere.sources.report_store import ReportStore
 
 
 def scans(plan: str, table: str) -> list[tuple[str, set[str]]]:
@@ -43,3 +48,18 @@ def test_finding_repeated_rows_scans_once_and_shuffles_no_text(spark, small_dir)
     assert len(scans(plan_of(totals, "formatted"), "reviews")) == 1
     [keys] = re.findall(r"Exchange hashpartitioning\((.*)\)", plan_of(totals))
     assert "review_text" not in keys and keys.count("#") == 3
+
+
+def test_a_quality_report_scans_its_table_twice(spark, sample_dir, tmp_path):
+    users = Dataset(spark, sample_dir).raw("users")
+    with EventLog(spark, tmp_path) as log:
+        ReportStore(spark, f"{tmp_path}/reports").save(users, USERS, DEFAULT_AS_OF, "first")
+    assert 2 <= log.rows_read() / users.count() < 2.5
+
+
+def test_adding_to_stored_totals_reads_only_the_batch(spark, tmp_path):
+    totals = TotalsTable(spark, f"{tmp_path}/totals", ["id"])
+    totals.upsert(spark.range(50_000).selectExpr("id", "1L AS plays"), 0)
+    with EventLog(spark, tmp_path) as log:
+        totals.upsert(spark.range(0, 50_000, 5000).selectExpr("id", "1L AS plays"), 1)
+    assert log.rows_read() <= 10 and totals.read().where("plays = 2").count() == 10

@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.delivered import LandedFiles
+from tests.support.event_log import EventLog
 from viewmere.schemas import SOURCES
 from viewmere.sources.batch_tables import BatchTable
 from viewmere.streaming import queries, runner
+from viewmere.streaming.attribution import ClickToWatch
 from viewmere.streaming.ingest import DistinctWatches
 from viewmere.streaming.metrics import DeliveryMonitor
 
@@ -88,6 +90,19 @@ def test_an_alert_is_raised_when_a_later_batch_repeats_part_of_a_delivery(spark,
     assert [(alert.total_records, alert.total_duplicates, alert.missing_alert) for alert in alerts] == [(21, 2, False)]
 
 
+def test_a_pair_sent_again_under_another_month_is_one_match_and_reads_no_other_month(spark, frame, tmp_path):
+    def events(day: date, plays: int):
+        rows = [("click", "r", "u", "m", day)] + [("play", f"s{number}", "u", "m", day) for number in range(plays)]
+        return frame("kind string, event_id string, user_id string, movie_id string, day date", rows)
+
+    job = ClickToWatch(spark, f"{tmp_path}/job")
+    job(events(date(2025, 1, 5), 1000), 0)
+    with EventLog(spark, tmp_path) as log:
+        job(events(date(2025, 6, 5), 1), 1)
+    assert log.rows_read() < 50
+    assert_rows(job.distinct_matches(), [("r", f"s{number}", "u", "m", 0) for number in range(1000)])
+
+
 def test_a_job_left_running_picks_up_new_deliveries(spark, frame, tmp_path: Path):
     schema = runner.STREAM_SCHEMAS["watch_history"]
     inbox, job = runner.Inbox(spark, str(tmp_path / "inbox"), schema), DistinctWatches(spark, str(tmp_path))

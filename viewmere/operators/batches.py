@@ -1,5 +1,6 @@
 """Cutting history into consecutive batches, to feed it to a job that takes one delivery at a time."""
 
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -18,3 +19,9 @@ def batch_conditions(df: DataFrame, column: str, count: int) -> list[str]:
     cuts = [literal(low + (high - low) * step // count) for step in range(1, count)]
     inner = [f"{column} > {start} AND {column} <= {end}" for start, end in pairwise(cuts)]
     return [f"{column} <= {cuts[0]}", *inner, f"{column} > {cuts[-1]}"]
+
+
+def deliver_with_retry(conditions: Sequence[str], apply: Callable[[str, int], None]) -> None:
+    """Apply each batch under its number, and then the first once more, as a scheduler does when it retries."""
+    for batch_id in [*range(len(conditions)), 0]:
+        apply(conditions[batch_id], batch_id)

@@ -13,7 +13,7 @@ from viewmere.functions.times import seconds_between, time_slot
 from viewmere.operators.cleaning import drop_null_keys, drop_undated
 from viewmere.operators.joins import lookup
 from viewmere.operators.searches import with_query_text
-from viewmere.workspace import materialize
+from viewmere.workspace import materialize, spread
 
 CONVERSION_DAYS = 7
 _DAY_SECONDS = 86_400
@@ -117,14 +117,33 @@ def search_conversion(searches: DataFrame, watches: DataFrame, minutes: int = 30
     )
 
 
-def match_clicks_to_plays(clicks: DataFrame, plays: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
+def match_clicks_to_plays(
+    clicks: DataFrame, plays: DataFrame, days: int = CONVERSION_DAYS, tile_size: int = 256
+) -> DataFrame:
     """Each click with the plays of the same user and title within ``days``; both sides need a ``day``.
 
-    A click is repeated for each day that it covers, so the join is on equal keys and finds only real matches.
+    A click is repeated for each day that it covers, so the join is on equal keys and finds only real matches. A key
+    with many of both has far more matches than rows, which adaptive execution cannot foresee. Its clicks and plays
+    are therefore dealt into tiles of about ``tile_size`` a side, and the tiles are spread over the cluster.
     """
+    key = ["user_id", "movie_id", "day"]
+    tile = [*key, "click_part", "play_part"]
     covered = clicks.selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_after").selectExpr(
         "recommendation_id", "user_id", "movie_id", "days_after", "day + days_after AS day"
     )
-    return lookup(covered, plays, ["user_id", "movie_id", "day"]).selectExpr(
-        "recommendation_id", "session_id", "user_id", "movie_id", "days_after"
+    sides = covered.selectExpr(*key, "true AS is_click").union(plays.selectExpr(*key, "false"))
+    parts = named(
+        click_parts=f"ceil(count_if(is_click) / {tile_size})", play_parts=f"ceil(count_if(NOT is_click) / {tile_size})"
     )
+    grids = materialize(sides.groupBy(*key).agg(*parts).where("click_parts > 0 AND play_parts > 0"))
+
+    def tiled(events: DataFrame, event_id: str, own: str, other: str) -> DataFrame:
+        dealt = lookup(events, grids, key).selectExpr(
+            "* EXCEPT (click_parts, play_parts)",
+            f"pmod(xxhash64({event_id}), {own}_parts) AS {own}_part",
+            f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
+        )
+        return spread(dealt, *tile)
+
+    clicked, played = tiled(covered, "recommendation_id", "click", "play"), tiled(plays, "session_id", "play", "click")
+    return clicked.join(played, tile).select("recommendation_id", "session_id", *key, "days_after")

@@ -3,14 +3,13 @@
 Each backfill sends one delivery twice, as a scheduler does when it retries, and returns the table as stored.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmere.config import DEFAULT_AS_OF
 from viewmere.functions.sql import literal
-from viewmere.operators.batches import batch_conditions
+from viewmere.operators.batches import batch_conditions, deliver_with_retry
 from viewmere.operators.cleaning import clean_log
 from viewmere.operators.summaries import retention_history
 from viewmere.plans.dataset import Dataset
@@ -20,18 +19,13 @@ from viewmere.schemas import REVIEWS, USERS, WATCH_HISTORY
 from viewmere.workspace import new_folder
 
 
-def _deliver(conditions: Sequence[str], apply: Callable[[str, int], None]) -> None:
-    for batch_id in [*range(len(conditions)), 0]:
-        apply(conditions[batch_id], batch_id)
-
-
 def silver_users_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Merge the delivered account files into the silver users, keeping the first row ever seen per user."""
     data, out_dir = Dataset(spark, data_dir), out_dir or new_folder(spark, "merged-users")
     users = FirstSeenUsers(spark, f"{out_dir}/merged_users")
     users.start_from(data.users)
     delivered = load_bronze_table(data, "users", out_dir)
-    _deliver(
+    deliver_with_retry(
         batch_conditions(delivered, "file_id", batches),
         lambda condition, batch_id: users.merge(delivered.where(condition), batch_id),
     )
@@ -42,7 +36,7 @@ def watch_session_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     """Upsert the viewing log into one current row per session, so that re-sent plays count once."""
     watches = Dataset(spark, data_dir).typed("watch_history")
     sessions = CurrentSessions(spark, out_dir or new_folder(spark, "sessions"))
-    _deliver(
+    deliver_with_retry(
         batch_conditions(watches, "load_date", batches),
         lambda condition, batch_id: sessions.apply(watches.where(condition), batch_id),
     )
@@ -57,7 +51,7 @@ def content_kpis_incremental_upsert(
     dimensions = data.staged_dimensions()
     watches, reviews = (clean_log(data.bronze(log.name), log, dimensions) for log in (WATCH_HISTORY, REVIEWS))
     content = RunningContentKpis(spark, out_dir or new_folder(spark, "content-totals"))
-    _deliver(
+    deliver_with_retry(
         batch_conditions(data.raw("watch_history"), "load_date", batches),
         lambda condition, batch_id: content.apply(watches.where(condition), reviews.where(condition), batch_id),
     )

@@ -1,7 +1,6 @@
 """Stored tables that are kept current by deliveries. Applying a delivery again has no effect."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewmere.functions.sql import literal, named
 from viewmere.operators import kpis
@@ -9,7 +8,7 @@ from viewmere.operators.cleaning import drop_null_keys
 from viewmere.operators.ordering import keep_first
 from viewmere.operators.usage import daily_viewing
 from viewmere.schemas import USERS
-from viewmere.sources.batch_tables import BatchId, BatchTable, KeyedTable, distinct_periods, month_folder
+from viewmere.sources.batch_tables import BatchId, BatchTable, KeyedTable, MonthlyTable, TotalsTable, distinct_periods
 
 
 class FirstSeenUsers:
@@ -26,7 +25,7 @@ class FirstSeenUsers:
         """Insert the users that are new, as bronze has them. Of the stored table, only the ids are read."""
         rows = drop_null_keys(bronze_users, ["user_id"]).select(*USERS.layer_types, "file_id", "bronze_id")
         newcomers = keep_first(rows, ["user_id"], "bronze_id").drop("bronze_id")
-        if self.table.batches():
+        if self.table.is_started():
             newcomers = newcomers.join(self.table.read(), "user_id", "left_anti")
         self.table.append(newcomers, batch_id)
 
@@ -65,7 +64,7 @@ class RunningContentKpis:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.totals = KeyedTable(spark, path, ["movie_id"])
+        self.totals = TotalsTable(spark, path, ["movie_id"], last_load_date="max(last_load_date)")
 
     def apply(self, watches: DataFrame, reviews: DataFrame, batch_id: BatchId) -> None:
         """Add a delivery of silver plays and reviews. Earlier deliveries are not read again."""
@@ -74,7 +73,7 @@ class RunningContentKpis:
         totals = watched.join(reviewed, "movie_id", "full").selectExpr(
             "* EXCEPT (last_watched, last_reviewed)", "greatest(last_watched, last_reviewed) AS last_load_date"
         )
-        self.totals.accumulate(totals, batch_id, last_load_date="max(last_load_date)")
+        self.totals.upsert(totals, batch_id)
 
     def kpis(self, movies: DataFrame) -> DataFrame:
         """The content KPIs of all ``movies``, with the date of each title's latest delivery."""
@@ -87,7 +86,7 @@ class DailyViewing:
     """Plays in folders by the month in which they happened, with a summary per day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.watches = BatchTable(spark, f"{path}/watches", partition_by=["watch_month"])
+        self.watches = MonthlyTable(spark, f"{path}/watches", time="watch_date")
         self.summary = KeyedTable(spark, f"{path}/daily_summary", ["watch_day"])
 
     def apply(self, watches: DataFrame, batch_id: BatchId) -> None:
@@ -99,10 +98,8 @@ class DailyViewing:
         if self.summary.has(batch_id):
             return
         delivery = literal(str(batch_id))
-        rows = watches.selectExpr("*", f"{delivery} AS delivery", f"{month_folder('watch_date')} AS watch_month")
-        self.watches.append(rows.hint("rebalance", "watch_month"), batch_id)
+        self.watches.append(watches.selectExpr("*", f"{delivery} AS delivery"), batch_id)
 
-        months = distinct_periods(self.watches.read_batch(batch_id), "watch_month")
-        touched = self.watches.read().where(F.col("watch_month").isin(months))
+        touched = self.watches.read_months(distinct_periods(self.watches.read_batch(batch_id), "month"))
         summary = daily_viewing(touched, added_watches=f"count_if(delivery = {delivery})").where("added_watches > 0")
         self.summary.upsert(summary.selectExpr("*", f"{delivery} AS last_delivery"), batch_id)

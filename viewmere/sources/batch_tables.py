@@ -3,14 +3,18 @@
 Every batch is written to a folder of its own and then marked as committed. Readers see committed folders
 only, so a write that is cut off leaves no trace, and a batch whose name is known is not applied again. No
 batch rewrites or removes another's files. A table takes one writer at a time.
+
+Taking a batch costs the same however many came before it: small pointer files lead from a batch's name, from a
+month and from the table's head to the commits concerned, and only reading a whole history lists it.
 """
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmere.filesystem import Folder
@@ -21,8 +25,8 @@ from viewmere.workspace import materialize
 
 BatchId = int | str
 
-_MARKERS = "_commits"
 _SCHEMA_FILE = "_schema.json"
+_HEAD_FILE = "_head.json"
 _COMPACTION = "compaction."
 
 
@@ -36,43 +40,92 @@ def distinct_periods(rows: DataFrame, period: str) -> list:
     return [row[0] for row in rows.selectExpr(period).distinct().collect()]
 
 
+def _marker(folder: str) -> str:
+    """The file whose existence commits the folder ``commit=<number>-<batch id>``."""
+    return f"_commits/{folder.partition('-')[0]}/{folder}"
+
+
+def _batch_of(folder: str) -> str:
+    return folder.partition("-")[2]
+
+
+class _Head(NamedTuple):
+    """The number of commits and, in a table that compacts, the bytes in each folder since it last did."""
+
+    commits: int
+    live: Mapping[str, int]
+
+
 class BatchTable:
     """An append-only table."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.partition_by = list(partition_by)
 
-    def _commits(self) -> dict[str, str]:
-        """Each committed batch's folder by its id, in order of commit."""
-        folders = (name.partition("/")[2] for name in self.folder.glob(f"{_MARKERS}/commit=*"))
-        return {folder.partition("-")[2]: folder for folder in folders}
+    def _pointer(self, name: str) -> object:
+        """What a pointer file says, or None if it is absent or torn. The markers always have the last word."""
+        if not self.folder.has(name):
+            return None
+        try:
+            return json.loads(self.folder.read_text(name))
+        except json.JSONDecodeError:
+            return None
+
+    def _names(self, pattern: str) -> list[str]:
+        return [path.rpartition("/")[2] for path in self.folder.glob(pattern)]
+
+    def _after(self, head: _Head, folder: str) -> _Head:
+        return _Head(head.commits + 1, {})
+
+    def _head(self) -> _Head:
+        """The stored head, moved past any commit whose writer stopped before storing it."""
+        try:
+            head = _Head(*self._pointer(_HEAD_FILE) or (0, {}))
+        except Py4JJavaError:
+            head = _Head(0, {})
+        while marked := self._names(f"_commits/commit={head.commits:09d}/commit=*"):
+            head = self._after(head, *marked)
+        return head
+
+    def _folder_of(self, batch_id: BatchId) -> str | None:
+        if not re.fullmatch(r"[\w.-]+", str(batch_id), re.ASCII):
+            raise ValueError(f"A batch id may hold letters, digits, '_', '.' and '-' only, not {batch_id!r}")
+        folder = self._pointer(f"_batches/batch={batch_id}")
+        return folder if folder and self.folder.has(_marker(folder)) else None
+
+    def is_started(self) -> bool:
+        """Whether any batch has been applied."""
+        return self._head().commits > 0
 
     def batches(self) -> list[str]:
-        """The ids of the batches that have been applied, in order."""
-        return [batch for batch in self._commits() if not batch.startswith(_COMPACTION)]
+        """The ids of all batches that have been applied, in order."""
+        ids = map(_batch_of, self._names("_commits/*/commit=*"))
+        return [batch for batch in ids if not batch.startswith(_COMPACTION)]
 
     def has(self, batch_id: BatchId) -> bool:
         """Whether this batch has been applied."""
-        return str(batch_id) in self._commits()
+        return self._folder_of(batch_id) is not None
+
+    def _write(self, rows: DataFrame, folder: str) -> StructType:
+        return write_table(rows, self.folder / folder, "overwrite").schema
 
     def append(self, rows: DataFrame, batch_id: BatchId) -> None:
         """Add a batch, unless it has been applied before."""
-        if not re.fullmatch(r"[\w.-]+", str(batch_id), re.ASCII):
-            raise ValueError(f"A batch id may hold letters, digits, '_', '.' and '-' only, not {batch_id!r}")
-        commits = self._commits()
-        if str(batch_id) in commits:
+        if self.has(batch_id):
             return
-        if not commits:
-            self.folder.write_text(_SCHEMA_FILE, rows.schema.json())
-        folder = f"commit={len(commits):09d}-{batch_id}"
-        write_table(rows, self.folder / folder, "overwrite", self.partition_by)
-        self.folder.write_text(f"{_MARKERS}/{folder}", "")
+        head = self._head()
+        folder = f"commit={head.commits:09d}-{batch_id}"
+        schema = self._write(rows, folder)
+        if not head.commits:
+            self.folder.write_text(_SCHEMA_FILE, schema.json())
+        self.folder.write_text(f"_batches/batch={batch_id}", json.dumps(folder))
+        self.folder.write_text(_marker(folder), "")
+        self.folder.write_text(_HEAD_FILE, json.dumps(self._after(head, folder)))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some commits, with a ``commit`` column that sorts in order of commit."""
-        if not folders:
+        """The rows in some folders, with a ``commit`` column that sorts in order of commit."""
+        if not folders and not self.is_started():
             raise FileNotFoundError(f"No batch has been committed to {self.folder.path}")
         schema = StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE))).add("commit", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
@@ -80,40 +133,54 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._scan(list(self._commits().values())).drop("commit")
+        return self._scan(self._names("_commits/*/commit=*")).drop("commit")
 
     def read_batch(self, batch_id: BatchId) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([self._commits()[str(batch_id)]]).drop("commit")
+        if not (folder := self._folder_of(batch_id)):
+            raise KeyError(f"Batch {batch_id} has not been committed to {self.folder.path}")
+        return self._scan([folder]).drop("commit")
 
 
-class DistinctTable(BatchTable):
-    """An append-only table that never takes the same row twice, however much later the copy comes.
+class MonthlyTable(BatchTable):
+    """An append-only table that keeps its rows in folders by the ``month`` of the column ``time``."""
 
-    The table is its own memory: a batch is checked against the stored fingerprints of the months that it
-    touches by the column ``time``, or against all of them if the rows have no time.
-    """
+    def __init__(self, spark: SparkSession, path: str, time: str):
+        super().__init__(spark, path)
+        self.month = month_folder(time)
 
-    def __init__(self, spark: SparkSession, path: str, time: str | None = None):
-        super().__init__(spark, path, partition_by=["month"])
-        self.time = time
-        self.month = month_folder(time or "NULL")
+    def _write(self, rows: DataFrame, folder: str) -> StructType:
+        dated = rows.select("*", *named(month=self.month)).hint("rebalance", "month")
+        schema = write_table(dated, self.folder / folder, "overwrite", ["month"]).schema
+        for month in self._names(f"{folder}/month=*"):
+            self.folder.write_text(f"_months/{month}/{folder}", "")
+        return schema
 
     def read_months(self, months: Sequence[str], without: BatchId | None = None) -> DataFrame:
-        """The stored rows of some months, optionally ``without`` one batch's. Other files are not opened."""
-        commits = self._commits()
-        left_out = commits.get(str(without), "").removeprefix("commit=")
-        rows = self._scan(list(commits.values()))
-        return rows.where(F.col("month").isin(months) & (F.col("commit") != left_out)).drop("commit")
+        """The stored rows of some months, optionally ``without`` one batch's. Other folders are not even listed."""
+        folders = [
+            f"{folder}/month={month}"
+            for month in months
+            for folder in self._names(f"_months/month={month}/commit=*")
+            if (without is None or _batch_of(folder) != str(without)) and self.folder.has(_marker(folder))
+        ]
+        return self._scan(folders).drop("commit")
+
+
+class DistinctTable(MonthlyTable):
+    """A monthly table that never takes the same row twice, however much later the copy comes.
+
+    The table is its own memory: a batch is checked against the stored fingerprints of the months that it touches.
+    """
 
     def add(self, rows: DataFrame, batch_id: BatchId, keep: Sequence[str] = ("*",)) -> DataFrame:
-        """Store the ``keep`` columns of the rows not seen before, and return what this batch stored."""
+        """Store the ``keep`` columns, the time among them, of the rows not seen before. Returns what was stored."""
         if not self.has(batch_id):
-            fresh = rows.select(*keep, *row_fingerprint(rows.schema), *named(month=self.month)).distinct()
-            if self.batches():
+            fresh = rows.select(*keep, *row_fingerprint(rows.schema)).distinct()
+            if self.is_started():
                 seen = self.read_months(distinct_periods(rows, self.month))
                 fresh = fresh.join(seen, list(FINGERPRINT), "left_anti")
-            self.append(fresh.hint("rebalance", "month") if self.time else fresh, batch_id)
+            self.append(fresh, batch_id)
         return self.read_batch(batch_id)
 
 
@@ -130,32 +197,33 @@ class KeyedTable(BatchTable):
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def _live_folders(self) -> list[str]:
-        live: list[str] = []
-        for batch, folder in self._commits().items():
-            live = [folder] if batch.startswith(_COMPACTION) else [*live, folder]
-        return live
+    def _after(self, head: _Head, folder: str) -> _Head:
+        beneath = {} if _batch_of(folder).startswith(_COMPACTION) else head.live
+        return _Head(head.commits + 1, {**beneath, folder: self.folder.size(folder)})
+
+    def _current_value(self, name: str) -> str:
+        return f"max_by({quoted(name)}, commit)"
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _current(self, versions: DataFrame) -> DataFrame:
         columns = versions.drop("commit").columns
-        newest = {name: f"max_by({quoted(name)}, commit)" for name in columns if name not in self.keys}
-        return versions.groupBy(*self.keys).agg(*named(**newest)).selectExpr(*map(quoted, columns))
+        values = {name: self._current_value(name) for name in columns if name not in self.keys}
+        return versions.groupBy(*self.keys).agg(*named(**values)).selectExpr(*map(quoted, columns))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._live_folders()
-        return self._newest(self._scan(live)) if len(live) > 1 else self._scan(live).drop("commit")
+        live = list(self._head().live)
+        return self._current(self._scan(live)) if len(live) > 1 else self._scan(live).drop("commit")
 
     def current_rows_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the keys of ``rows``.
+        """The stored rows that have the keys of ``rows``, which may leave out all key columns but the first.
 
         Files are sorted by key, so the range of these keys lets Parquet skip the pages outside it. The bounds
         are fetched first, because Spark pushes only constants down to the scan.
         """
         key = quoted(self.keys[0])
         lowest, highest = map(literal, rows.selectExpr(f"min({key})", f"max({key})").first())
-        in_range = self._scan(self._live_folders()).where(f"{key} >= {lowest} AND {key} <= {highest}")
-        return self._newest(in_range.join(rows, self.keys, "left_semi"))
+        in_range = self._scan(list(self._head().live)).where(f"{key} >= {lowest} AND {key} <= {highest}")
+        return self._current(in_range.join(rows, [name for name in self.keys if name in rows.columns], "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: BatchId, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Insert or update ``rows``, which have one row per key, unless the batch has been applied before.
@@ -165,19 +233,29 @@ class KeyedTable(BatchTable):
         """
         if self.has(batch_id):
             return
-        if merge is not None and self.batches():
+        if merge is not None and self.is_started():
             rows = materialize(rows)
             rows = merge(rows.unionByName(self.current_rows_of(rows)))
         self.append(rows.sortWithinPartitions(*self.keys), batch_id)
-        base, *later = self._live_folders()
-        if len(later) >= self.compact_after and 4 * sum(map(self.folder.size, later)) >= self.folder.size(base):
+        base, *later = self._head().live.values()
+        if len(later) >= self.compact_after and 4 * sum(later) >= base:
             self.compact()
 
-    def accumulate(self, totals: DataFrame, batch_id: BatchId, **other: str) -> None:
-        """Add a batch's totals to the stored ones. ``other`` gives the aggregate of columns that are no sums."""
-        merged = {name: other.get(name, f"sum({quoted(name)})") for name in totals.columns if name not in self.keys}
-        self.upsert(totals, batch_id, lambda rows: rows.groupBy(*self.keys).agg(*named(**merged)))
-
     def compact(self) -> None:
         """Write the current rows as one commit. The folders of earlier commits are not read again."""
-        self.append(self.read().orderBy(*self.keys), f"{_COMPACTION}{len(self._commits())}")
+        self.append(self.read().orderBy(*self.keys), f"{_COMPACTION}{self._head().commits}")
+
+
+class TotalsTable(KeyedTable):
+    """A keyed table of running totals, to which an upsert adds its rows.
+
+    A batch stores only its own totals and reads nothing. They are summed when the table is read or compacted.
+    ``combined`` gives the aggregate of any column that is no sum, such as a maximum.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16, **combined: str):
+        super().__init__(spark, path, keys, compact_after)
+        self.combined = combined
+
+    def _current_value(self, name: str) -> str:
+        return self.combined.get(name, f"sum({quoted(name)})")

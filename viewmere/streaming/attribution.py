@@ -1,10 +1,13 @@
 """The streaming job that matches clicked recommendations with the plays that follow them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmere.functions.sql import literal
 from viewmere.operators.cleaning import drop_null_keys
 from viewmere.operators.conversions import CONVERSION_DAYS, match_clicks_to_plays
-from viewmere.sources.batch_tables import DistinctTable, distinct_periods, month_folder
+from viewmere.sources.batch_tables import DistinctTable, MonthlyTable, distinct_periods
 from viewmere.workspace import for_each
 
 _ID_COLUMNS = {"click": "recommendation_id", "play": "session_id"}
@@ -20,21 +23,25 @@ def clicks_and_plays(recommendations: DataFrame, watches: DataFrame) -> DataFram
     return drop_null_keys(clicks.union(plays), _EVENT_COLUMNS)
 
 
-def _months_reached(events: DataFrame, first_day: str, last_day: str) -> list[str]:
-    reached = events.select("day").distinct().selectExpr(f"explode(sequence({first_day}, {last_day})) AS day")
-    return distinct_periods(reached, month_folder("day"))
+def _days_reached(events: DataFrame, first_day: str, last_day: str) -> list[date]:
+    return distinct_periods(events.select("day").distinct(), f"explode(sequence({first_day}, {last_day}))")
 
 
 class ClickToWatch:
     """Stores every match of a click with a play in the week that follows, whichever of the two arrives first.
 
-    New clicks are joined to the stored plays of the months that they reach, and new plays to the older clicks.
+    New clicks are joined to the stored plays of the days that they reach, and new plays to the older clicks. Each
+    event is stored once and each pair meets once, so a batch never has to look at earlier matches.
     """
 
     def __init__(self, spark: SparkSession, root: str, days: int = CONVERSION_DAYS):
         self.spark, self.days = spark, days
         self.events = {kind: DistinctTable(spark, f"{root}/{kind}s", time="day") for kind in _ID_COLUMNS}
-        self.matches = DistinctTable(spark, f"{root}/matches")
+        self.matches = MonthlyTable(spark, f"{root}/matches", time="day")
+
+    def _stored(self, kind: str, days: list[date], without: int | None = None) -> DataFrame:
+        in_months = self.events[kind].read_months(sorted({day.isoformat()[:7] for day in days}), without)
+        return in_months.where(f"day IN ({', '.join(map(literal, days or [None]))})")
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         def store(kind: str) -> DataFrame:
@@ -42,9 +49,11 @@ class ClickToWatch:
             return self.events[kind].add(rows, batch_id)
 
         new = for_each(self.spark, _ID_COLUMNS, store)
-        ahead = _months_reached(new["click"], "day", f"day + {self.days - 1}")
-        behind = _months_reached(new["play"], f"day - {self.days - 1}", "day")
-        all_plays = self.events["play"].read_months(ahead)
-        older_clicks = self.events["click"].read_months(behind, without=batch_id)
+        all_plays = self._stored("play", _days_reached(new["click"], "day", f"day + {self.days - 1}"))
+        older_clicks = self._stored("click", _days_reached(new["play"], f"day - {self.days - 1}", "day"), batch_id)
         found = match_clicks_to_plays(new["click"], all_plays, self.days)
-        self.matches.add(found.union(match_clicks_to_plays(older_clicks, new["play"], self.days)), batch_id)
+        self.matches.append(found.union(match_clicks_to_plays(older_clicks, new["play"], self.days)), batch_id)
+
+    def distinct_matches(self) -> DataFrame:
+        """The matches without their day. A click and a play that were both sent again under other dates count once."""
+        return self.matches.read().drop("day", "month").distinct()

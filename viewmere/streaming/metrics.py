@@ -13,21 +13,21 @@ from viewmere.operators.cleaning import clean_log, drop_undated, watch_detail
 from viewmere.operators.conform import nan_to_null, to_layer_schema
 from viewmere.operators.joins import attach_metrics
 from viewmere.schemas import WATCH_HISTORY
-from viewmere.sources.batch_tables import DistinctTable, KeyedTable
+from viewmere.sources.batch_tables import DistinctTable, KeyedTable, TotalsTable
 
 log = logging.getLogger(__name__)
 
 
 class UserEngagement:
-    """Adds each micro-batch to the stored totals of the users who watched in it."""
+    """Adds each micro-batch to the stored totals of those who watched in it. Unknown users are left out on reading."""
 
     def __init__(self, spark: SparkSession, root: str, users: DataFrame, movies: DataFrame):
         self.users, self.movies = users, movies
-        self.totals = KeyedTable(spark, f"{root}/user_totals", ["user_id"])
+        self.totals = TotalsTable(spark, f"{root}/user_totals", ["user_id"])
 
     def __call__(self, watches: DataFrame, batch_id: int) -> None:
         plays = clean_log(to_layer_schema(watches, WATCH_HISTORY), WATCH_HISTORY, {"movies": self.movies})
-        self.totals.accumulate(kpis.watch_totals(plays, "user_id").join(self.users, "user_id", "left_semi"), batch_id)
+        self.totals.upsert(kpis.watch_totals(plays, "user_id"), batch_id)
 
     def kpis(self) -> DataFrame:
         """Every user's engagement KPIs, scored against the maxima as they stand now."""
@@ -39,7 +39,7 @@ class HourlyGenreActivity:
 
     def __init__(self, spark: SparkSession, root: str, users: DataFrame, movies: DataFrame):
         self.users, self.movies = users, movies
-        self.table = KeyedTable(spark, f"{root}/hourly_genre_activity", ["hour_start", "genre"])
+        self.table = TotalsTable(spark, f"{root}/hourly_genre_activity", ["hour_start", "genre"])
 
     def __call__(self, watches: DataFrame, batch_id: int) -> None:
         plays = watch_detail(drop_undated(to_layer_schema(watches, WATCH_HISTORY)), self.users, self.movies)
@@ -47,7 +47,7 @@ class HourlyGenreActivity:
         totals = named(
             watches="count(*)", total_minutes="coalesce(sum(watch_duration), 0D)", completed_watches="sum(completed)"
         )
-        self.table.accumulate(hours.agg(*totals), batch_id)
+        self.table.upsert(hours.agg(*totals), batch_id)
 
 
 def log_alerts(deliveries: list[Row]) -> None:

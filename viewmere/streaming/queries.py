@@ -104,4 +104,4 @@ def stream_click_to_watch(spark: SparkSession, data_dir: str, out_dir: str | Non
     history = zip(_history(data, "recommendation_logs"), _history(data, "watch_history"))
     deliveries = [{shown: recommendations, played: watches} for recommendations, watches in history]
     backfill(deliveries, lambda: clicks_and_plays(shown.stream(), played.stream()), job, f"{root}/progress")
-    return job.matches.read().select("recommendation_id", "session_id", "user_id", "movie_id", "days_after")
+    return job.distinct_matches()
