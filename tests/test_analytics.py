@@ -2,13 +2,14 @@
 
 import math
 import random
-from datetime import datetime, timedelta
+from collections import Counter
+from datetime import date, datetime, timedelta
 from itertools import permutations
 
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_rows
-from viewmere.operators import components, conversions, similarity, usage
+from viewmere.operators import audience, components, conversions, similarity, usage
 from viewmere.plans.analytics import queries
 from viewmere.plans.dataset import Dataset
 
@@ -23,15 +24,17 @@ def test_components_of_a_long_chain_a_ring_and_a_star(frame):
     assert_rows(components.connected_components(frame("a int, b int", edges)), expected)
 
 
-@pytest.mark.parametrize(("min_common", "slice_size"), [(1, 256), (3, 4), (5, 7)])
-def test_co_watching_is_exact_with_accounts_that_watch_everything(frame, min_common, slice_size):
+@pytest.mark.parametrize(
+    ("min_common", "slice_size", "shared", "breadth"), [(1, 256, 4, 28), (3, 4, 6, 23), (5, 7, 4, 28), (3, 256, 10, 30)]
+)
+def test_co_watching_is_exact_with_accounts_that_watch_everything(frame, min_common, slice_size, shared, breadth):
     dice = random.Random(7)
     titles = [f"m{number:02}" for number in range(30)]
     views = [(f"u{user}", title) for user in range(60) for title in dice.sample(titles, dice.choice([1, 2, 5, 9]))]
-    views += [(f"shared{account}", title) for account in range(4) for title in titles[account:]]
-    audience = {title: {user for user, watched in views if watched == title} for title in titles}
-    overlaps = [(a, b, len(audience[a] & audience[b])) for a, b in permutations(titles, 2)]
-    scored = [(a, b, n, n / math.sqrt(len(audience[a]) * len(audience[b]))) for a, b, n in overlaps if n >= min_common]
+    views += [(f"shared{account}", title) for account in range(shared) for title in dice.sample(titles, breadth)]
+    viewers = {title: {user for user, watched in views if watched == title} for title in titles}
+    overlaps = [(a, b, len(viewers[a] & viewers[b])) for a, b in permutations(titles, 2)]
+    scored = [(a, b, n, n / math.sqrt(len(viewers[a]) * len(viewers[b]))) for a, b, n in overlaps if n >= min_common]
     expected = [
         (title, other, place, common, cosine)
         for title in titles
@@ -45,6 +48,53 @@ def test_co_watching_is_exact_with_accounts_that_watch_everything(frame, min_com
     assert_rows(similarity.co_watched_titles(watches, min_common=min_common, slice_size=slice_size), expected)
 
 
+def test_pair_rows_follow_the_catalogue_when_ten_accounts_watch_all_of_it(spark):
+    def pair_rows(titles: int) -> int:
+        watches = spark.range(10 * titles).selectExpr("string(id % 10) AS user_id", "string(id DIV 10) AS movie_id")
+        return similarity._candidate_pairs(watches, 10, 3, 256).count()
+
+    assert (pair_rows(1000), pair_rows(2000)) == (11 * 999, 11 * 1999)
+
+
+def test_the_matches_of_a_hot_user_title_and_day_are_spread_over_tasks(spark):
+    events = spark.range(200).selectExpr("id", "'u' AS user_id", "'m' AS movie_id", "DATE '2025-01-01' AS day")
+    clicks, plays = (events.withColumnRenamed("id", name) for name in ("recommendation_id", "session_id"))
+    matches = conversions.match_clicks_to_plays(clicks, plays, tile_size=20)
+    rows = matches.selectExpr("recommendation_id", "session_id", "spark_partition_id() AS task").collect()
+    assert len(rows) == len({row[:2] for row in rows}) == 200 * 200
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
+def test_survival_counts_a_running_subscription_only_for_the_months_it_has_reached(frame):
+    def account(days: int, is_active: bool) -> tuple:
+        return "Basic", NOON - timedelta(days if is_active else 400), NOON - timedelta(400 - days), is_active
+
+    rows = [account(29, False), account(30, True), account(45, False), account(60, False), account(200, True)]
+    schema = "subscription_type string, join_date timestamp_ntz, last_payment_date timestamp_ntz, is_active boolean"
+    expected = [(0, 1, 0, 5, 4 / 5), (1, 1, 1, 4, 3 / 5), (2, 1, 0, 2, 3 / 10), (6, 0, 1, 1, 3 / 10)]
+    assert_rows(audience.subscription_survival(frame(schema, rows), NOON).drop("subscription_type"), expected)
+
+
+def test_a_viewer_is_new_once_and_returns_only_after_lapsing(frame):
+    months = {"steady": [1, 1, 2, 3], "back": [1, 3], "late": [3, 4, 5]}
+    plays = [(user, datetime(2025, month, 9)) for user in months for month in months[user]]
+    movement = usage.audience_movement(frame("user_id string, watch_date timestamp_ntz", plays), datetime(2025, 5, 1))
+    expected = [(1, 2, 2, 0, 0, 0), (2, 1, 0, 1, 0, 1), (3, 3, 1, 1, 1, 0), (4, 1, 0, 1, 0, 2)]
+    assert_rows(movement, [(date(2025, month, 1), *counts) for month, *counts in expected])
+
+
+def test_a_version_that_only_had_better_places_gets_no_lift(frame):
+    cells = [("top", 1, 8, 4), ("low", 2, 8, 1), ("both", 1, 8, 4), ("both", 2, 8, 3)]
+    rows = [(version, place, int(n < clicks)) for version, place, shown, clicks in cells for n in range(shown)]
+    shown = frame("algorithm_version string, position_in_list int, clicked int", [*rows, ("top", 1, None)])
+    expected = [
+        ("top", 8, 4, 4.0, 1.0, 0.0),
+        ("low", 8, 1, 2.0, 0.5, -1 / math.sqrt(1.5)),
+        ("both", 16, 7, 6.0, 7 / 6, 1 / math.sqrt(3.5)),
+    ]
+    assert_rows(conversions.position_adjusted_clicks(shown), expected)
+
+
 @pytest.mark.parametrize("busy_from", [1, 100])
 def test_a_long_play_holds_a_sitting_open_and_thirty_minutes_is_no_break(frame, busy_from):
     starts = [(0, 600.0), (10, 1.0), (630, 0.2), (661, None), (691.5, 5.0)]

@@ -10,7 +10,7 @@ from viewmere.operators.joins import attach_metrics, attach_summary, lookup
 from viewmere.operators.ordering import running_total
 from viewmere.operators.quantiles import MEDIAN, exact_quantiles
 from viewmere.operators.reshape import stack_columns
-from viewmere.workspace import materialize
+from viewmere.workspace import materialize, stage
 
 RFM_GRADES = 5
 # The three graded measures, each turned so that more is better.
@@ -183,7 +183,7 @@ def rfm_segments(users: DataFrame, watches: DataFrame, as_of: datetime) -> DataF
     merits = viewers.selectExpr("*", *(f"CAST({value} AS DOUBLE) AS {name}" for name, value in _RFM_MERITS.items()))
     cells = stack_columns(merits, list(_RFM_MERITS), "double")
     counts = cells.where("value IS NOT NULL").groupBy("column_name", "value").count()
-    grades = materialize(
+    grades = stage(
         running_total(counts, "count", ["value"], ["column_name"]).selectExpr(
             "column_name", "value", f"CAST(1 + {RFM_GRADES} * weight_before div weight_total AS INT) AS grade"
         )

@@ -1,18 +1,18 @@
 """Each title's most similar titles, by audience or by catalogue attributes. Both results are exact."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmere.config import SCORE_DECIMALS
 from viewmere.functions.numbers import comparable
-from viewmere.functions.sql import named, quoted
+from viewmere.functions.sql import literal, named, quoted
 from viewmere.operators.joins import lookup
 from viewmere.operators.ordering import top_k
-from viewmere.workspace import materialize, spread
+from viewmere.workspace import materialize, spread, stage
 
-# The bits of a title's code that are left for marking the accounts that watched it.
-_MAX_SET_ASIDE = 8
 CATALOGUE_ATTRIBUTES = ("content_type", "genre", "genre_secondary", "content_rating", "language", "country_of_origin")
 
 
@@ -41,42 +41,84 @@ def _shared_viewers(views: DataFrame) -> DataFrame:
     )
 
 
-def co_watched_titles(watches: DataFrame, k: int = 10, min_common: int = 3, slice_size: int = 256) -> DataFrame:
-    """For each title, the ``k`` titles with the most similar audience by cosine. Every viewer counts.
+def _contenders(offers: DataFrame, count: int, margin: float) -> DataFrame:
+    """Per ``signature``, the offers that can be among the best ``count`` if strengths within ``margin`` may tie."""
+    offers = top_k(offers, count, ["similar_movie_id"], ["signature", "strength"]).drop("place")
+    best = top_k(offers, count, [F.desc("strength")], ["signature"])
+    bars = best.groupBy("signature").agg(*named(bar="min(strength)"))
+    return lookup(offers, bars, "signature").where(f"strength >= bar - {literal(margin)}").drop("bar")
+
 
-    The cost is that of a sparse matrix product, and it is dominated by the accounts that watch nearly
-    everything. The ``min_common - 1`` broadest accounts cannot qualify a pair by themselves, so they are kept
-    out of the product and added back from a bit in each title's code. Other long histories are cut into slices of
-    about ``slice_size`` titles, so that no history has to fit in one task.
+def _broad_pairs(audiences: DataFrame, k: int, min_common: int, slice_size: int, margin: float) -> DataFrame:
+    """Each title with the few that could rank for it on the broad accounts alone, and how many of those they share.
+
+    Titles with the same broad accounts have one ``signature``. Only signatures are paired, and of a signature's
+    titles only those with the smallest audiences can be anyone's best.
     """
+    titles = audiences.where(f"size(broad) >= {min_common}")
+    signatures = materialize(titles.groupBy("broad").agg(*named(signature="min(code)")))
+    titles = materialize(lookup(titles, signatures, "broad").drop("broad"))
+    views = signatures.selectExpr("explode(broad) AS user_id", "signature AS code")
+    slices = views.groupBy("user_id").agg(*named(slices=f"ceil(count(*) / {slice_size})"))
+    overlaps = (
+        _shared_viewers(lookup(views, slices, "user_id"))
+        .where(f"counted >= {min_common}")
+        .selectExpr("stack(2, low, high, high, low) AS (asking, signature)", "counted")
+        .union(signatures.selectExpr("signature", "signature", "size(broad)"))
+    )
+    smallest = titles.selectExpr(
+        "signature", "movie_id AS similar_movie_id", "size AS other", "1 / sqrt(size) AS strength"
+    )
+    offers = lookup(overlaps, _contenders(smallest, k + 1, margin), "signature").selectExpr(
+        "asking AS signature", "similar_movie_id", "other", "counted", "counted * strength AS strength"
+    )
+    pairs = lookup(titles, _contenders(offers, k + 1, margin), "signature").where("movie_id != similar_movie_id")
+    return pairs.selectExpr("movie_id", "similar_movie_id", "counted", "double(size) * other AS sizes")
+
+
+def _candidate_pairs(watches: DataFrame, k: int, min_common: int, slice_size: int) -> DataFrame:
+    """The pairs of titles that can rank, both ways, with their common viewers and the product of their ``sizes``."""
     views = materialize(watches.select("user_id", "movie_id").distinct())
-    breadth = views.groupBy("user_id").agg(*named(titles="count(*)"))
-    set_aside = min(min_common - 1, _MAX_SET_ASIDE)
-    broadest = top_k(breadth, set_aside, [F.desc("titles"), "user_id"])
-    bits = broadest.selectExpr("user_id", "shiftleft(1L, place - 1) AS bit")
-    marked = lookup(views, materialize(breadth.join(bits, "user_id", "left")), "user_id")
-    audiences = materialize(
+    widest = math.sqrt(views.count())
+    marked = lookup(views, stage(views.groupBy("user_id").agg(*named(titles="count(*)"))), "user_id")
+    broad = f"sort_array(collect_list(IF(titles > {widest}, user_id, NULL)))"
+    # A code's remainder tells how many broad accounts could help its title, so most pairs go before any join.
+    base = min_common + 1
+    audiences = stage(
         marked.groupBy("movie_id")
-        .agg(*named(size="count(*)", bits="coalesce(bit_or(bit), 0L)"))
+        .agg(*named(size="count(*)", broad=broad))
         .where(f"size >= {min_common}")
-        .selectExpr("movie_id", "size", f"shiftleft(monotonically_increasing_id(), {set_aside}) | bits AS code")
-    )
-    ordinary = lookup(marked.where("bit IS NULL AND titles > 1"), audiences, "movie_id")
-    pairs = (
-        _shared_viewers(ordinary.selectExpr("user_id", "code", f"ceil(titles / {slice_size}) AS slices"))
-        .selectExpr("*", f"counted + bit_count(low & high & {2**set_aside - 1}) AS common_viewers")
-        .where(f"common_viewers >= {min_common}")
+        .selectExpr("*", f"monotonically_increasing_id() * {base} + least(size(broad), {min_common}) AS code")
     )
+    ordinary = lookup(marked.where(f"titles > 1 AND titles <= {widest}"), audiences, "movie_id")
+    pairs = _shared_viewers(ordinary.selectExpr("user_id", "code", f"ceil(titles / {slice_size}) AS slices"))
+    pairs = pairs.where(f"counted + least(low % {base}, high % {base}) >= {min_common}")
     for side in ("low", "high"):
-        pairs = lookup(pairs, audiences.toDF(f"{side}_id", f"{side}_size", side), side)
-    scored = pairs.selectExpr(
+        pairs = lookup(pairs, audiences.toDF(f"{side}_id", f"{side}_size", f"{side}_broad", side), side)
+    pairs = pairs.selectExpr(
         "stack(2, low_id, high_id, high_id, low_id) AS (movie_id, similar_movie_id)",
-        "common_viewers",
-        "common_viewers / sqrt(CAST(low_size AS DOUBLE) * high_size) AS similarity",
-    ).withColumn("compared", comparable("similarity"))
-    return top_k(scored, k, [F.desc("compared"), "similar_movie_id"], ["movie_id"]).selectExpr(
-        "movie_id", "similar_movie_id", "place", "common_viewers", "similarity"
-    )
+        "counted + size(array_intersect(low_broad, high_broad)) AS common_viewers",
+        "double(low_size) * high_size AS sizes",
+    ).where(f"common_viewers >= {min_common}")
+    if audiences.where(f"size(broad) >= {min_common}").isEmpty():
+        return pairs
+    further = _broad_pairs(audiences, k, min_common, slice_size, 2 * widest / 10**SCORE_DECIMALS)
+    either = pairs.union(further).groupBy("movie_id", "similar_movie_id", "sizes")
+    return either.agg(*named(common_viewers="max(common_viewers)"))
+
+
+def co_watched_titles(watches: DataFrame, k: int = 10, min_common: int = 3, slice_size: int = 256) -> DataFrame:
+    """For each title, the ``k`` titles with the most similar audience by cosine. Every viewer counts.
+
+    The cost is that of a sparse matrix product, and it would be dominated by the *broad* accounts, each of whose
+    pairs of titles outnumber all views. They make no pairs of titles: a title carries the list of its broad accounts,
+    of which there are fewer than the square root of all views. Other long histories are cut into slices of about
+    ``slice_size`` titles, so that no history has to fit in one task.
+    """
+    pairs = _candidate_pairs(watches, k, min_common, slice_size)
+    scored = pairs.selectExpr("*", "common_viewers / sqrt(sizes) AS similarity")
+    ranked = top_k(scored, k, [comparable("similarity").desc(), "similar_movie_id"], ["movie_id"])
+    return ranked.select("movie_id", "similar_movie_id", "place", "common_viewers", "similarity")
 
 
 def similar_by_attributes(
