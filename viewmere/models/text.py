@@ -1,11 +1,12 @@
 """Classifiers for review sentiment and search intent. Both read the whole text and nothing else."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,7 @@ from viewmere.workspace import materialize
 
 SENTIMENTS = ("neutral", "negative", "positive")
 INTENTS = ("title", "genre", "person", "help")
-VOCABULARY_SIZE = 2**18
+TERM_SLOTS = 2**18
 
 # Neighbouring words catch negation ("never dull"); the marks at both ends tell how a text opens and closes.
 _WORD_PAIRS = "zip_with(concat(array('^'), words), concat(words, array('$')), (a, b) -> a || ' ' || b)"
@@ -33,13 +34,14 @@ def _with_terms(df: DataFrame, text: str, *further: str) -> DataFrame:
 class TermClassifier:
     """Multinomial naive Bayes over an array of ``terms``.
 
-    Training only counts, so it takes two passes however large the log is, and the model is bounded by
-    :data:`VOCABULARY_SIZE`. Terms that were never seen say nothing; a text made only of those gets the commonest
-    class.
+    Training only counts, so it takes one pass however large the log is. There is no vocabulary to cut: every term is
+    hashed to one of :data:`TERM_SLOTS`, which bounds the model. MLlib smooths over all slots, also those that no term
+    fills, and that would favour the largest class. ``refunds`` gives each class back, per term, what this costs it.
     """
 
     classes: Sequence[str]
     model: PipelineModel | None
+    refunds: Sequence[float] = ()
 
     @classmethod
     def fit(cls, training: DataFrame, label: str, classes: Sequence[str]) -> "TermClassifier":
@@ -48,16 +50,23 @@ class TermClassifier:
         seen = sorted(row[0] for row in examples.select(label).distinct().collect())
         if len(seen) < 2:
             return cls(seen or classes[:1], None)
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
+        counter = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS)
         numbered = examples.selectExpr("terms", f"array_position({literal(seen)}, {label}) - 1 AS label")
-        return cls(seen, Pipeline(stages=[counter, NaiveBayes()]).fit(numbered))
+        sizes = (f"count_if(label = {number})" for number in range(len(seen)))
+        occurrences = numbered.selectExpr("label", "explode(terms) AS term")
+        filled, *totals = occurrences.selectExpr(f"least(approx_count_distinct(term), {TERM_SLOTS})", *sizes).first()
+        refunds = [math.log((total + TERM_SLOTS) / (total + filled)) for total in totals]
+        return cls(seen, Pipeline(stages=[counter, NaiveBayes()]).fit(numbered), refunds)
 
     def classify(self, df: DataFrame) -> DataFrame:
         """Add the ``predicted`` class, and ``chances``: a map from each learned class to its probability."""
         if self.model is None:
             scored = df.selectExpr("*", "array(1D) AS shares")
         else:
-            scored = self.model.transform(df).withColumn("shares", vector_to_array("probability"))
+            evidence = f"zip_with(raw, {literal(self.refunds)}, (score, refund) -> score + size(terms) * refund)"
+            shares = "transform(evidence, own -> 1 / aggregate(evidence, 0D, (odds, other) -> odds + exp(other - own)))"
+            scored = self.model.transform(df).withColumn("raw", vector_to_array("rawPrediction"))
+            scored = scored.selectExpr("*", f"{evidence} AS evidence").selectExpr("*", f"{shares} AS shares")
         classes = literal(self.classes)
         return scored.selectExpr(
             *df.columns,
