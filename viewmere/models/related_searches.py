@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from viewmere.functions.sql import named
 from viewmere.functions.text import words
 from viewmere.operators.joins import attach_summary, lookup
-from viewmere.operators.ordering import top_k
+from viewmere.operators.ordering import number_in_order, top_k
 from viewmere.operators.searches import with_query_text
 from viewmere.workspace import materialize
 
 CONTEXT_WORDS = 5
 DIMENSIONS = 64
-# A longer history, such as a shared account's, is read as several of about this many queries.
-_HISTORY_LENGTH = 1000
+# What one person alone has typed may be private or a slip, so it takes at least two to offer it to others.
+MIN_SEARCHERS = 2
 # The likeness of two words is half trusted once they have been seen together this often.
 _TRUSTED_AFTER = 5
 
@@ -23,21 +23,22 @@ def search_histories(searches: DataFrame) -> DataFrame:
     return with_query_text(searches).groupBy("user_id", "query_text").agg(*named(first_asked="min(search_date)"))
 
 
-def word_contexts(histories: DataFrame) -> DataFrame:
-    """How often each ``word`` stands ``together`` with each ``context`` word, reading a history as one text."""
-    known = histories.where("user_id IS NOT NULL")
-    parts = known.groupBy("user_id").agg(*named(parts=f"ceil(count(*) / {_HISTORY_LENGTH})"))
-    text = (
-        lookup(known, parts, "user_id")
-        .withColumn("words", F.array_distinct(words("query_text")))
-        .selectExpr(
-            "user_id", "parts", "first_asked", "xxhash64(query_text) AS query", "posexplode(words) AS (position, word)"
-        )
+def word_contexts(histories: DataFrame, block_words: int = 4096) -> DataFrame:
+    """How often each ``word`` stands ``together`` with each ``context`` word, reading a history as one text.
+
+    The words are numbered and cut into overlapping blocks, so that no task holds a shared account's whole history.
+    """
+    known = histories.where("user_id IS NOT NULL").withColumn("words", F.array_distinct(words("query_text")))
+    text = known.selectExpr(
+        "user_id", "first_asked", "xxhash64(query_text) AS query", "posexplode(words) AS (position, word)"
     )
-    reading = "OVER (PARTITION BY user_id, pmod(query, parts) ORDER BY first_asked, query, position)"
+    own, reached_from = f"place DIV {block_words}", f"greatest(place - {CONTEXT_WORDS}, 0) DIV {block_words}"
+    reading = "OVER (PARTITION BY user_id, block ORDER BY place)"
     following = ", ".join(f"lead(word, {step}) {reading}" for step in range(1, CONTEXT_WORDS + 1))
     return (
-        text.selectExpr("word AS earlier", f"array({following}) AS following")
+        number_in_order(text, ["first_asked", "query", "position"], ["user_id"])
+        .selectExpr("user_id", "place", "word", f"explode(sequence({reached_from}, {own})) AS block")
+        .selectExpr(f"IF(block = {own}, word, NULL) AS earlier", f"array({following}) AS following")
         .selectExpr("earlier", "explode(following) AS later")
         .where("earlier != later")
         .selectExpr("stack(2, earlier, later, later, earlier) AS (word, context)")
@@ -90,7 +91,7 @@ def query_words(histories: DataFrame) -> DataFrame:
 
     Salience is the word's part of the query's unit TF-IDF vector, so "best" counts less than "western".
     """
-    queries = histories.groupBy("query_text").agg(*named(searchers="count(*)"))
+    queries = histories.groupBy("query_text").agg(*named(searchers="count(user_id)"))
     used = queries.withColumn("word", F.explode(F.array_distinct(words("query_text"))))
     rarity = attach_summary(used.groupBy("word").count(), queries.selectExpr("count(*) AS all_queries"))
     weighted = lookup(used, rarity.selectExpr("word", "log1p(all_queries / count) AS rarity"), "word")
@@ -98,7 +99,7 @@ def query_words(histories: DataFrame) -> DataFrame:
     return weighted.selectExpr("query_text", "searchers", "word", f"rarity / {length} AS salience")
 
 
-def suggest_queries(terms: DataFrame, related: DataFrame, k: int = 5, min_searchers: int = 1) -> DataFrame:
+def suggest_queries(terms: DataFrame, related: DataFrame, k: int = 5, min_searchers: int = MIN_SEARCHERS) -> DataFrame:
     """For each query of :func:`query_words`, the ``k`` others with the strongest link to it.
 
     A link runs from a word of the query, over its affinity to a word of the suggestion (1 for the same word),
@@ -122,7 +123,12 @@ def suggest_queries(terms: DataFrame, related: DataFrame, k: int = 5, min_search
     return best(links, "query_text", "salience * score", k).select("query_text", "place", "suggestion", "score")
 
 
-def related_searches(searches: DataFrame, k: int = 5) -> DataFrame:
-    """Learn word meanings from a search log, and suggest ``k`` related queries for each of its queries."""
+def related_searches(searches: DataFrame, k: int = 5, min_searchers: int = MIN_SEARCHERS) -> DataFrame:
+    """Learn word meanings from a search log, and suggest ``k`` related queries for each of its queries.
+
+    Every query is learned from and gets suggestions, but only those of ``min_searchers`` known users are offered.
+    """
+    if min_searchers < MIN_SEARCHERS:
+        raise ValueError(f"A suggestion needs at least {MIN_SEARCHERS} searchers")
     histories = materialize(search_histories(searches))
-    return suggest_queries(query_words(histories), related_words(word_contexts(histories)), k)
+    return suggest_queries(query_words(histories), related_words(word_contexts(histories)), k, min_searchers)
