@@ -31,6 +31,23 @@ def viewing_habits(watches: DataFrame) -> DataFrame:
     )
 
 
+def _steadied(habits: DataFrame, prior_plays: float) -> DataFrame:
+    """Add each ``steady_<habit>``, as if the viewer also had ``prior_plays`` average plays, and their ``evidence``.
+
+    After one play a share can only be 0 or 1, and all such viewers would pile up on a few points that mean nothing.
+    """
+    volume, *shares = HABITS
+    prior = literal(float(prior_plays))
+    usual = attach_summary(habits, habits.selectExpr(*(f"avg({name}) AS usual_{name}" for name in shares)))
+    own = f"exp({volume}) / (exp({volume}) + {prior})"
+    return usual.selectExpr(
+        *habits.columns,
+        f"ln(exp({volume}) + {prior}) AS steady_{volume}",
+        *(f"usual_{name} + {own} * ({name} - usual_{name}) AS steady_{name}" for name in shares),
+        f"pow({own}, 2) AS evidence",
+    )
+
+
 def _with_point(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``point``: the columns in standard deviations from their means."""
     axes = [f"_axis_{position}" for position in range(len(columns))]
@@ -57,7 +74,7 @@ def _neighbours(cells: DataFrame, dimensions: int) -> DataFrame:
     shifted = ", ".join(f"corner[{axis}] + step div {3**axis} % 3 - 1" for axis in range(dimensions))
     around = cells.selectExpr("*", f"explode(sequence(0, {3**dimensions - 1})) AS step")
     touched = around.selectExpr("cell", f"xxhash64(array({shifted})) AS near")
-    return touched.join(cells.selectExpr("cell AS near", "members AS near_members"), "near")
+    return touched.join(cells.selectExpr("cell AS near", "members AS near_members", "mass AS near_mass"), "near")
 
 
 def _hills(slopes: DataFrame, valley_depth: float) -> DataFrame:
@@ -92,6 +109,7 @@ def density_segments(
     min_share: float = 0.005,
     min_members: int = 4,
     valley_depth: float = 0.2,
+    weight: str = "1",
 ) -> DataFrame:
     """Add a ``segment`` of any shape, numbered from 0 by size, and each row's ``role`` and ``neighbours``.
 
@@ -99,18 +117,23 @@ def density_segments(
     cell and the touching ones. It is ``core`` if they are ``min_share`` of all rows and at least ``min_members``,
     ``border`` beside a core cell, and otherwise ``unusual``, in segment -1. Core cells that touch form a segment,
     except across a valley where density falls by ``valley_depth`` of the lower peak; at 1 this is DBSCAN, in
-    which a thin bridge is enough to merge two groups.
+    which a thin bridge is enough to merge two groups. Rows add to the density by their ``weight``, and a core needs
+    its share of that as well.
 
     Only counts per cell are compared, never rows, so the clustering costs the same for any number of viewers.
     """
     corner = f"transform(point, x -> floor(x / {literal(cell_width)})) AS corner"
     placed = _with_point(materialize(df), columns).selectExpr("*", corner).selectExpr("*", "xxhash64(corner) AS cell")
-    cells = stage(placed.groupBy("cell", "corner").agg(*named(members="count(*)")))
+    cells = stage(placed.groupBy("cell", "corner").agg(*named(members="count(*)", mass=f"sum({weight})")))
     touching = materialize(_neighbours(cells, len(columns)))
 
-    needed = cells.selectExpr(f"greatest({min_members}, {literal(min_share)} * sum(members)) AS needed")
-    heights = attach_summary(touching.groupBy("cell").agg(*named(height="sum(near_members)")), needed)
-    density = stage(heights.selectExpr("cell", "struct(height, cell) AS spot", "height >= needed AS is_core"))
+    needed = f"greatest({min_members}, {literal(min_share)} * sum(members))"
+    heights = attach_summary(
+        touching.groupBy("cell").agg(*named(neighbours="sum(near_members)", mass="sum(near_mass)")),
+        cells.select(*named(needed=needed, mean_weight="sum(mass) / sum(members)")),
+    ).selectExpr("*", "round(mass / mean_weight, 6) AS height")
+    spots = named(spot="struct(height, cell)", is_core="least(height, neighbours) >= needed")
+    density = stage(heights.select("cell", "neighbours", *spots))
     cores = density.where("is_core").selectExpr("cell AS near", "spot AS near_spot")
     hills = _hills(materialize(touching.join(cores, "near").join(density, "cell")), valley_depth)
 
@@ -120,6 +143,13 @@ def density_segments(
         "cell",
         f"CAST(coalesce(place - 1, {NO_SEGMENT}) AS INT) AS segment",
         "CASE WHEN is_core THEN 'core' WHEN place IS NOT NULL THEN 'border' ELSE 'unusual' END AS role",
-        "spot.height AS neighbours",
+        "neighbours",
     )
     return lookup(placed, stage(labels), "cell").select(*df.columns, "segment", "role", "neighbours")
+
+
+def habit_density_segments(habits: DataFrame, prior_plays: float = 5) -> DataFrame:
+    """:func:`density_segments` of :func:`viewing_habits`, in which few plays count for little and make no segment."""
+    steady = [f"steady_{name}" for name in HABITS]
+    viewers = _steadied(materialize(habits), prior_plays)
+    return density_segments(viewers, steady, cell_width=0.4, weight="evidence").drop(*steady, "evidence")
