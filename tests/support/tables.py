@@ -25,6 +25,15 @@ SCHEMAS = STREAM_SCHEMAS | {
     name: "line_no bigint, " + ", ".join(f"{column} {kind}" for column, kind in source.columns.items())
     for name, source in DIMENSIONS.items()
 }
+SCHEMAS["subscription_events"] = (
+    "entry_no bigint, user_id string, event_type string, event_at timestamp_ntz, plan string, load_date date"
+)
+SHOP_SCHEMAS = {
+    "customer": "c_name string, c_custkey int, c_acctbal double",
+    "orders": "o_orderkey string, o_custkey int, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz",
+    "events": "event_id string, ts timestamp_ntz, value double, props string",
+}
+SCHEMAS |= SHOP_SCHEMAS
 
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
@@ -153,6 +162,12 @@ _VALUES = {
         None,
     ],
     "intent": ["title", "genre", "help", None],
+    "event_type": ["start", "start", "change", "cancel", "cancel", "payment_failed", "Cancel", None],
+    "plan": ["Basic", "Basic", "Premium", "basic", "unknown", None],
+    "c_acctbal": [0.0, -0.01, 5.0, 90.0, nan, None],
+    "o_custkey": [1, 2, 3, None],
+    "o_orderstatus": ["O", "F", "f", "NA", None],
+    "o_orderdate": [datetime(1995, 12, 31, 23, 59, 59), datetime(1996, 1, 1), None],
 }
 _BY_TYPE = {
     "string": ["a", "a", "b", "", None],
@@ -169,7 +184,8 @@ _SIZES = {
     "reviews": 120,
     "search_logs": 200,
     "recommendation_logs": 300,
-}
+    "subscription_events": 400,
+} | dict.fromkeys(SHOP_SCHEMAS, 50)
 
 
 def awkward_rows(seed: int = 1) -> dict[str, list]:
@@ -186,6 +202,7 @@ def awkward_rows(seed: int = 1) -> dict[str, list]:
         drawn += [dict(row) for row in dice.choices(drawn, k=size // 8)]
         for row, line_no in zip(drawn, dice.sample(range(10 * size), len(drawn))):
             row.update({"line_no": line_no} if name in DIMENSIONS else {"load_date": dice.choice(_DAYS)})
+            row.update({"entry_no": line_no} if "entry_no" in columns else {})
         rows[name] = drawn
     received = datetime(2025, 12, 1)
     files = [

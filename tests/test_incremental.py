@@ -1,6 +1,7 @@
 """Batch tables and incremental jobs: replays, torn writes, compaction and where batches are cut."""
 
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,9 @@ from tests.support.compare import assert_matches_sql, assert_rows, plan_of
 from viewmere.filesystem import Folder
 from viewmere.plans.incremental import queries
 from viewmere.plans.incremental.tables import DailyViewing
-from viewmere.sources.batch_tables import BatchTable, DistinctTable, KeyedTable
+from viewmere.plans.subscriptions.history import SubscriptionHistory
+from viewmere.plans.subscriptions.queries import subscription_history_build
+from viewmere.sources.batch_tables import BatchTable, DistinctTable, KeyedTable, MonthlyTable, TotalsTable
 
 
 def parquet_files(folder: Path) -> set[Path]:
@@ -46,15 +49,51 @@ def test_a_batch_that_was_written_but_not_committed_is_invisible_and_can_be_retr
     assert_rows(table.read(), [(1,), (2,)])
 
 
-def test_upserts_write_only_changed_rows_and_survive_compaction(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], compact_after=2)
+@pytest.mark.parametrize(
+    ("kind", "merge", "written"),
+    [(KeyedTable, lambda rows: rows.groupBy("k").sum().toDF("k", "n"), 2), (TotalsTable, None, 1)],
+)
+def test_upserts_write_only_changed_rows_and_survive_compaction(spark, frame, tmp_path, kind, merge, written):
+    table = kind(spark, str(tmp_path), ["k"], compact_after=2)
     for batch_id, keys in [(9, "abc"), (3, "a"), (5, "ad"), (9, "abc"), (1, "b"), (3, "a")]:
-        table.accumulate(frame("k string, n bigint", [(key, 1) for key in keys]), batch_id)
+        table.upsert(frame("k string, n bigint", [(key, 1) for key in keys]), batch_id, merge)
     assert_rows(table.read(), [("a", 3), ("b", 2), ("c", 1), ("d", 1)])
-    assert_rows(table.read_batch(1), [("b", 2)])
+    assert_rows(table.read_batch(1), [("b", written)])
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+@pytest.mark.parametrize("fatal", ["_months", "_batches", "_commits", "_head"])
+def test_a_writer_may_die_at_any_of_its_small_files(spark, frame, tmp_path, monkeypatch, fatal):
+    table, write_text = MonthlyTable(spark, str(tmp_path), "t"), Folder.write_text
+
+    def add(number: int) -> None:
+        table.append(frame("n int, t timestamp_ntz", [(number, datetime(2025, 1, 1))]), number)
+
+    def tear(folder, name, text):
+        if not name.startswith(fatal):
+            return write_text(folder, name, text)
+        if text:
+            write_text(folder, name, text[:-1])
+        raise ConnectionError("the cluster went away")
+
+    add(0)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "write_text", tear)
+        add(1)
+    add(2)
+    assert table.read_months(["2025-01"]).count() == table.read().count() == 2 + (fatal == "_head")
+    add(1)
+    assert_rows(table.read_months(["2025-01"]).select("n"), [(0,), (1,), (2,)])
+
+
+def test_taking_a_batch_lists_no_earlier_commit(spark, tmp_path, monkeypatch):
+    table, glob, listed = TotalsTable(spark, str(tmp_path), ["id"]), Folder.glob, []
+    monkeypatch.setattr(Folder, "glob", lambda *given: listed.extend(glob(*given)) or glob(*given))
+    for batch_id in range(4):
+        table.upsert(spark.range(1).selectExpr("id", "1L AS n"), batch_id)
+    assert listed == []
+
+
 def test_looking_up_keys_pushes_their_range_down_to_the_files(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"])
     table.upsert(frame("k string, n bigint", [(key, 1) for key in "abcde"]), 0)
@@ -77,9 +116,8 @@ def test_a_distinct_table_recognises_late_and_undated_copies(spark, frame, tmp_p
     batches = [[early, early, undated], [], [late], [early, undated, late]]
     added = [table.add(frame("v string, t timestamp_ntz", rows), number).count() for number, rows in enumerate(batches)]
     assert added == [2, 0, 1, 0]
-    assert "2024-01" in plan_of(
-        table.read_months(["2024-01"]), "formatted"
-    ).partition("PartitionFilters")[2].splitlines()[0]
+    assert [Path(name).parent.name for name in table.read_months(["2024-01"]).inputFiles()] == ["month=2024-01"]
+    assert table.read_months(["2030-01"]).collect() == []
 
 
 def test_a_late_delivery_touches_only_its_own_months_and_days(spark, frame, tmp_path):
@@ -96,14 +134,30 @@ def test_a_late_delivery_touches_only_its_own_months_and_days(spark, frame, tmp_
 
     assert before <= after == parquet_files(tmp_path)
     assert {path.parent.name for path in parquet_files(tmp_path / "watches") - before} == {
-        "watch_month=2025-01",
-        "watch_month=undated",
+        "month=2025-01",
+        "month=undated",
     }
     summary = viewing.summary.read().selectExpr("day(watch_day)", "watches", "viewers", "last_delivery")
     assert_rows(summary, [(5, 3, 2, "late"), (6, 1, 1, "first"), (7, 1, 1, "first")])
 
 
-@pytest.mark.parametrize("job", [queries.watch_session_upsert, queries.content_kpis_incremental_upsert])
+def test_late_billing_events_split_shorten_and_join_stored_periods(spark, frame, tmp_path):
+    history, entries = SubscriptionHistory(spark, str(tmp_path)), count()
+
+    def periods_after(*events: tuple[int, str | None]):
+        rows = [("u", datetime(2025, 1, day), next(entries), plan) for day, plan in events]
+        history.apply(frame("user_id string, event_at timestamp_ntz, entry_no bigint, plan string", rows), rows[0][2])
+        return history.periods().selectExpr("day(valid_from)", "day(valid_to)", "subscription_type", "end_reason")
+
+    assert_rows(periods_after((1, "A"), (20, "A")), [(1, None, "A", None)])
+    split = [(1, 5, "A", "change"), (5, 10, "B", "cancel"), (20, None, "A", None)]
+    assert_rows(periods_after((10, None), (5, "B")), split)
+    assert_rows(periods_after((10, "A"), (5, "A")), [(1, None, "A", None)])
+
+
+@pytest.mark.parametrize(
+    "job", [queries.watch_session_upsert, queries.content_kpis_incremental_upsert, subscription_history_build]
+)
 @pytest.mark.parametrize("batches", [1, 5])
 def test_where_batches_are_cut_does_not_matter(spark, awkward_dir, job, batches):
     assert_matches_sql(job(spark, awkward_dir, batches=batches), job.__name__, awkward_dir)

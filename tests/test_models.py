@@ -1,7 +1,7 @@
 """The models: accuracy on held-out data, no leaks from it, and valid output on awkward and empty tables."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import product
 
@@ -22,6 +22,10 @@ def table(name: str, data_dir: str) -> pd.DataFrame:
     return connect(data_dir).sql(sql_definition(name)).df()
 
 
+def area_under_roc(scores: pd.Series, truth: pd.Series) -> float:
+    return (scores.rank()[truth].mean() - (truth.sum() + 1) / 2) / (~truth).sum()
+
+
 def rmse(errors: pd.Series) -> float:
     return float(np.sqrt((errors**2).mean()))
 
@@ -31,6 +35,7 @@ def rmse(errors: pd.Series) -> float:
     ("job", "valid"),
     [
         (queries.churn_prediction, "churn_probability BETWEEN 0 AND 1"),
+        (queries.churn_early_warning, "cancel_probability BETWEEN 0 AND 1"),
         (queries.rating_prediction, "predicted_rating BETWEEN 1 AND 5"),
         (queries.personal_recommendations, "score BETWEEN 0 AND 1"),
         (queries.genre_viewing_forecast, "forecast_watches BETWEEN 0 AND 1e6"),
@@ -55,8 +60,7 @@ def test_churn_is_ranked_well_and_calibrated(spark, sample_dir):
     assert sorted(scored.user_id) == sorted(table("clean_users", sample_dir).user_id)
     labelled = scored.dropna()
     left = labelled.churned.astype(bool)
-    area_under_roc = (labelled.churn_probability.rank()[left].mean() - (left.sum() + 1) / 2) / (~left).sum()
-    assert area_under_roc > 0.78
+    assert area_under_roc(labelled.churn_probability, left) > 0.78
     assert labelled.churn_probability.mean() == pytest.approx(left.mean(), abs=0.02)
 
 
@@ -72,6 +76,30 @@ def test_a_users_own_label_does_not_move_their_churn_probability(spark, small_di
     assert after.churn_probability == pytest.approx(before.churn_probability, abs=1e-6)
 
 
+@pytest.mark.parametrize(("data", "least_area"), [("sample_dir", 0.67), ("large_dir", 0.74)])
+def test_cancellations_are_foreseen_and_calibrated(spark, request, data, least_area):
+    data_dir = request.getfixturevalue(data)
+    scored = queries.churn_early_warning(spark, data_dir).toPandas()
+    periods = table("subscription_history_build", data_dir)
+    in_time = periods.valid_to.between(HELD_OUT, HELD_OUT + timedelta(90), inclusive="left")
+    leavers = set(periods.user_id[in_time & (periods.end_reason == "cancel")])
+    current = periods[(periods.valid_from < HELD_OUT) & ~(periods.valid_to < HELD_OUT)]
+    expected = [(user, plan, user in leavers) for user, plan in zip(current.user_id, current.subscription_type)]
+    assert_rows(scored.iloc[:, :3].values, expected)
+    assert area_under_roc(scored.cancel_probability, scored.cancelled) > least_area
+    assert scored.cancel_probability.mean() == pytest.approx(scored.cancelled.mean(), abs=0.04)
+
+
+def test_nothing_after_the_cut_off_moves_a_warning(spark, small_dir, tmp_path):
+    data = Dataset(spark, small_dir)
+    data.raw("users").drop("is_active", "last_payment_date", "monthly_spend").write.parquet(f"{tmp_path}/users.parquet")
+    data.raw("movies").write.parquet(f"{tmp_path}/movies.parquet")
+    for name, time in [("watch_history", "watch_date"), ("subscription_events", "event_at")]:
+        data.raw(name).where(f"{time} < DATE '2025-10-01'").write.parquet(f"{tmp_path}/{name}.parquet")
+    known, blind = (queries.churn_early_warning(spark, str(path)).drop("cancelled") for path in (small_dir, tmp_path))
+    assert_rows(blind, known.collect(), 1e-6)
+
+
 def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, sample_dir):
     reviews = table("clean_reviews", sample_dir).rename(columns={"review_date": "at"})
     plays = table("clean_watches", sample_dir).rename(columns={"watch_date": "at", "user_rating": "rating"})
@@ -239,6 +267,14 @@ def test_most_real_viewers_belong_to_a_dense_segment_and_the_unusual_ones_lie_fu
     assert 0 < unusual.mean() < 0.2 and distance[unusual].mean() > distance[~unusual].mean()
 
 
+def test_no_density_segment_rests_on_tiny_play_counts(spark, large_dir):
+    users = queries.user_density_segments(spark, large_dir).toPandas()
+    found = users[users.segment >= 0].groupby("segment")
+    for _, members in found:
+        assert len(members.drop_duplicates(list(segments.HABITS))) > 100 and members.log_watches.median() > np.log(5)
+    assert found.evening_share.mean().max() - found.evening_share.mean().min() > 0.3
+
+
 def test_identical_viewers_share_the_only_segment(frame):
     assert_rows(segments.kmeans_segments(frame("x double", [1.0, 1.0]), ["x"]), [(1.0, 0), (1.0, 0)])
 
@@ -263,6 +299,15 @@ def test_searches_that_share_no_word_are_related_through_the_people_who_ask_for_
     assert_rows(suggested.select("query_text", "suggestion"), expected)
 
 
+def test_a_long_history_has_the_contexts_of_a_plain_reading(frame):
+    asked = [("u", f"a{n} b{n % 7}", datetime(2025, 1, 1) + timedelta(minutes=n)) for n in range(5000)]
+    words = " ".join(query for _, query, _ in asked).split()
+    near = [(a, b) for step in range(1, 6) for a, b in zip(words, words[step:]) if a != b]
+    histories = frame("user_id string, query_text string, first_asked timestamp_ntz", asked)
+    expected = Counter(near + [(b, a) for a, b in near])
+    assert_rows(related_searches.word_contexts(histories, 300), [(*pair, n) for pair, n in expected.items()])
+
+
 def test_suggestions_keep_the_intent_of_their_query_although_they_never_saw_it(spark, sample_dir):
     labelled = table("normalized_searches", sample_dir).dropna(subset=["query_text", "intent"])
     intents = labelled.groupby("query_text").intent.agg(lambda labels: labels.mode()[0])
@@ -270,6 +315,8 @@ def test_suggestions_keep_the_intent_of_their_query_although_they_never_saw_it(s
     both = suggested[["query_text", "suggestion"]].apply(lambda texts: texts.map(intents)).dropna()
     by_chance = (both.query_text.value_counts(normalize=True) * both.suggestion.value_counts(normalize=True)).sum()
     assert (both.query_text == both.suggestion).mean() > by_chance + 0.25
+    searchers = table("normalized_searches", sample_dir).groupby("query_text").user_id.nunique()
+    assert suggested.suggestion.map(searchers).min() == 2 and (suggested.query_text.map(searchers) == 1).any()
 
 
 def test_suggestions_equal_scoring_every_pair_of_queries(spark, small_dir):
@@ -282,7 +329,7 @@ def test_suggestions_equal_scoring_every_pair_of_queries(spark, small_dir):
     for asked, offered in product(terms.collect(), repeat=2):
         likeness = 1.0 if asked.word == offered.word else affinity.get((asked.word, offered.word), 0.0)
         score = asked.salience * likeness * offered.salience * (offered.searchers / (offered.searchers + 1)) ** 0.5
-        if score > 0 and asked.query_text != offered.query_text:
+        if score > 0 and offered.searchers > 1 and asked.query_text != offered.query_text:
             links[asked.query_text][offered.query_text] = max(score, links[asked.query_text][offered.query_text])
     expected = [
         (query, place, score)

@@ -14,6 +14,7 @@ _JOB_PACKAGES = (
     "plans.lake",
     "plans.ingest",
     "plans.incremental",
+    "plans.subscriptions",
     "plans.quality",
     "plans.dashboard",
     "plans.features",

@@ -1,5 +1,6 @@
 """Each user's probability of having cancelled, from viewing, plan and demographics."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -29,6 +30,26 @@ _CATEGORIES = ("subscription_type", "gender")
 _CATEGORY_SLOTS = 64
 
 
+def assemble_features(
+    df: DataFrame, keep: Sequence[str], numbers: Mapping[str, str], categories: Sequence[str]
+) -> DataFrame:
+    """The ``keep`` columns and a ``features`` vector of SQL ``numbers``, with null as 0, and hashed ``categories``."""
+    levels = {f"{name}_level": f"lower(trim({name}))" for name in categories}
+    values = {name: f"coalesce(CAST({value} AS DOUBLE), 0D)" for name, value in numbers.items()}
+    hasher = FeatureHasher(inputCols=list(levels), outputCol="levels", numFeatures=_CATEGORY_SLOTS)
+    assembler = VectorAssembler(inputCols=[*numbers, "levels"], outputCol="features")
+    return assembler.transform(hasher.transform(df.select(*keep, *named(**values, **levels)))).select(*keep, "features")
+
+
+def with_probability(scored: DataFrame, training: DataFrame, name: str) -> DataFrame:
+    """Add the chance of ``label`` 1 by logistic regression, or its smoothed share if ``training`` lacks an outcome."""
+    left, stayed = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    if not (left and stayed):
+        return scored.selectExpr("*", f"{literal((left + 1) / (left + stayed + 2))} AS {name}")
+    model = LogisticRegression(regParam=0.005, tol=1e-4).fit(training)
+    return model.transform(scored).select(*scored.columns, vector_to_array("probability")[1].alias(name))
+
+
 def churn_features(users: DataFrame, watches: DataFrame, as_of: datetime) -> DataFrame:
     """``user_id``, the label ``churned`` and a ``features`` vector. What is unknown counts as 0."""
     age_in_days = f"datediff({literal(as_of.date())}, to_date(watch_date))"
@@ -41,15 +62,8 @@ def churn_features(users: DataFrame, watches: DataFrame, as_of: datetime) -> Dat
             completion_rate="avg(completed)",
         )
     )
-    inputs = users.join(viewing, "user_id", "left").selectExpr(
-        "user_id",
-        "NOT is_active AS churned",
-        *(f"coalesce(CAST({value} AS DOUBLE), 0D) AS {name}" for name, value in _NUMBERS.items()),
-        *(f"lower(trim({name})) AS {name}" for name in _CATEGORIES),
-    )
-    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="levels", numFeatures=_CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*_NUMBERS, "levels"], outputCol="features")
-    return assembler.transform(hasher.transform(inputs)).select("user_id", "churned", "features")
+    inputs = users.join(viewing, "user_id", "left").selectExpr("*", "NOT is_active AS churned")
+    return assemble_features(inputs, ["user_id", "churned"], _NUMBERS, _CATEGORIES)
 
 
 def predict_churn(users: DataFrame, watches: DataFrame, as_of: datetime, folds: int = 3) -> DataFrame:
@@ -62,13 +76,7 @@ def predict_churn(users: DataFrame, watches: DataFrame, as_of: datetime, folds:
     labelled = rows.where("churned IS NOT NULL").selectExpr("fold", "CAST(churned AS DOUBLE) AS label", "features")
 
     def score(fold: int) -> DataFrame:
-        training, scored = labelled.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
-        left, stayed = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        if not (left and stayed):
-            base_rate = (left + 1) / (left + stayed + 2)
-            return scored.selectExpr("user_id", "churned", f"{literal(base_rate)} AS churn_probability")
-        model = LogisticRegression(regParam=0.005, tol=1e-4).fit(training)
-        probability = vector_to_array("probability")[1].alias("churn_probability")
-        return model.transform(scored).select("user_id", "churned", probability)
+        scored = with_probability(rows.where(f"fold = {fold}"), labelled.where(f"fold != {fold}"), "churn_probability")
+        return scored.select("user_id", "churned", "churn_probability")
 
     return union_all(for_each(users.sparkSession, range(folds), score).values())

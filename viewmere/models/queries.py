@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmere.config import DEFAULT_AS_OF
 from viewmere.functions.sql import literal, named
-from viewmere.models import churn, forecast, ratings, recommender, related_searches, segments, text
+from viewmere.models import churn, early_warning, forecast, ratings, recommender, related_searches, segments, text
 from viewmere.operators.searches import with_query_text
 from viewmere.plans.dataset import Dataset
 from viewmere.workspace import materialize
@@ -21,6 +21,16 @@ def churn_prediction(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
     return churn.predict_churn(data.users, data.watches(joined_later="users"), as_of)
 
 
+def churn_early_warning(
+    spark: SparkSession, data_dir: str, cut_off: date = HOLD_OUT_FROM, horizon_days: int = 90
+) -> DataFrame:
+    """Each subscriber's probability of cancelling within 90 days of the cut-off, learned from earlier cancellations."""
+    data = Dataset(spark, data_dir)
+    failures = data.raw("subscription_events").where("event_type = 'payment_failed'")
+    records = early_warning.Records(data.users, data.subscription_periods(), data.watches("users"), failures)
+    return early_warning.predict_cancellations(records, cut_off, horizon_days)
+
+
 def rating_prediction(spark: SparkSession, data_dir: str, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
     """Predicted beside actual ratings, for the titles that users first rated after training ended."""
     data = Dataset(spark, data_dir)
@@ -88,9 +98,11 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_density_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of any shape among the viewers' habits, with the unusual viewers who belong to none marked."""
-    return segments.density_segments(_habits(spark, data_dir))
+    return segments.habit_density_segments(_habits(spark, data_dir))
 
 
-def related_search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_search_suggestions(
+    spark: SparkSession, data_dir: str, min_searchers: int = related_searches.MIN_SEARCHERS
+) -> DataFrame:
     """Up to five related queries for every query, from word meanings learned on users' search histories."""
-    return related_searches.related_searches(Dataset(spark, data_dir).raw("search_logs"))
+    return related_searches.related_searches(Dataset(spark, data_dir).raw("search_logs"), min_searchers=min_searchers)

@@ -7,9 +7,9 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmere.config import DEFAULT_AS_OF
-from viewmere.operators import conform
+from viewmere.operators import conform, subscriptions
 from viewmere.operators.cleaning import clean_dimension, clean_log, watch_detail
-from viewmere.plans.lake.gold import KpiTable
+from viewmere.plans.lake.gold import GOLD_TABLES, KpiTable
 from viewmere.schemas import DIMENSIONS, SOURCES
 from viewmere.session import split_hot_keys
 from viewmere.sources.files import read_table
@@ -99,6 +99,23 @@ class Dataset:
         """The silver plays with the attributes of their viewer and title."""
         return watch_detail(*self._log_and_dimensions("watch_history", ["users", "movies"]).values())
 
+    def subscription_periods(self) -> DataFrame:
+        """Which plan each user held when, from the whole billing ledger."""
+        states = subscriptions.plan_states(self.raw("subscription_events"), self.raw("users"), self.as_of)
+        return stage(subscriptions.periods_of(subscriptions.timeline(states)))
+
+    def kpi_inputs(self) -> dict[str, DataFrame]:
+        """The silver tables behind all KPI tables. What several of these read is cleaned once and staged."""
+        needed = {
+            "users": ["user_id", "country", "age", "subscription_type", "join_date"],
+            "movies": ["movie_id", "title", "genre", "release_year", "duration"],
+        }
+        silver = for_each(self.spark, needed, lambda name: stage(self._dimension(name).select(*needed[name])))
+        logs = {log for table in GOLD_TABLES.values() for log in table.logs}
+        silver |= for_each(self.spark, logs, lambda name: clean_log(self.bronze(name), SOURCES[name], silver))
+        plays = silver["watch_history"].select("user_id", "movie_id", "watch_date", "watch_duration", "completed")
+        return silver | {"watch_history": stage(plays)}
+
     def gold(self, table: KpiTable) -> DataFrame:
         """A KPI table, straight from the raw tables."""
         return table.build({name: self.silver(name, table.dimension) for name in table.reads}, self.as_of)
