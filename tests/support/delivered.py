@@ -98,6 +98,19 @@ def time(cell: str | None) -> datetime | None:
         return None
 
 
+def _typed_csv_cell(cell: str | None) -> object:
+    if number(cell) is None:
+        return {"true": True, "false": False}.get((cell or "").lower(), cell)
+    return int(cell) if set(cell).isdisjoint(".eE") and -(2**63) <= int(cell) < 2**63 else float(cell)
+
+
+def _typed_json_value(value: object) -> object:
+    if value is None or isinstance(value, bool) or number(str(value)) is None:
+        return value
+    typed = _typed_csv_cell(str(value))
+    return int(typed) if typed % 1 == 0 and abs(typed) < 2**63 else typed
+
+
 def _layer_names(source_name: str, header: list[str]) -> list[str]:
     return [SOURCES[source_name].aliases.get(name, name) for name in header]
 
@@ -158,6 +171,26 @@ class LandedFiles:
             for name, value in record.items()
         ]
 
+    def files_read_inferred_types(self) -> list[tuple]:
+        columns = [
+            (file_id, name, [_typed_csv_cell(cells[content[0].index(name)]) for cells in content[1]])
+            for file_id, _, content in self._files("csv")
+            for name in set(content[0] if content else ())
+        ]
+        columns += [
+            (file_id, name, [_typed_json_value(record.get(name)) for record in content[1].values()])
+            for file_id, _, content in self._files("json")
+            for name in (content[0] if content else ())
+        ]
+        rows = []
+        for file_id, name, cells in columns:
+            values = [cell for cell in cells if cell is not None]
+            kinds, nulls = set(map(type, values)), len(cells) - len(values)
+            kind = "boolean" if kinds == {bool} else "string" if kinds & {str, bool} else "double"
+            total = math.fsum(values) if values and kind != "string" else None
+            rows.append((file_id, name, "bigint" if kinds == {int} and not nulls else kind, len(cells), nulls, total))
+        return rows
+
     def identify_file_source(self) -> list[tuple]:
         rows = []
         for file_id, source_name, content in self._files("csv"):

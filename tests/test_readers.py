@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -110,9 +111,28 @@ def test_random_json_documents_are_read_as_python_reads_them(spark, tmp_path):
     landed = [(number, "users", "json", datetime(2025, 12, 1), document()) for number in range(400)]
     data_dir = tables.write_tables(tmp_path, {"landing_files": landed})
     assert_rows(queries.json_read_cells(spark, data_dir), LandedFiles(data_dir).json_read_cells())
+    assert_rows(queries.files_read_inferred_types(spark, data_dir), LandedFiles(data_dir).files_read_inferred_types())
     assert_rows(queries.raw_validation_snapshot(spark, data_dir), LandedFiles(data_dir).raw_validation_snapshot())
 
 
+def test_one_repeated_key_does_not_make_a_large_document_quadratic(frame):
+    def seconds(extra: str, total: int) -> float:
+        body = '{"n": {' + ", ".join(f'"{number}": 1' for number in range(100_000)) + extra + "}}"
+        cells, started = json_cells(parse_json_bodies(frame("file_id bigint, body string", [(1, body)]))), time.time()
+        assert cells.selectExpr("count(*)", "sum(number_value)").first() == (100_000, total)
+        return time.time() - started
+
+    without_repeat = seconds("", 100_000)
+    assert seconds(', "7": 8', 100_007) < 5 * without_repeat + 5
+
+
+def test_a_delivered_year_with_a_fraction_is_a_valid_number(frame):
+    landed = [(1, "movies", "csv", None, "movie_id,title,release_year\nm,Half,1999.5\n")]
+    delivery = CsvDelivery(frame(tables.SCHEMAS["landing_files"], landed))
+    row = delivery.bronze(MOVIES, Lookups(), datetime(2026, 1, 1)).first()
+    assert (row.release_year, row.unparsed_values) == (1999.5, {})
+
+
 def test_unreadable_files_are_reported_with_the_reason(spark, awkward_dir, tmp_path):
     queries.csv_read_cells(spark, awkward_dir, str(tmp_path))
     reported = spark.read.json(str(tmp_path / "unreadable-csv-files-*")).groupBy("problem").count()
@@ -167,10 +187,10 @@ def test_text_survives_a_csv_round_trip(spark, frame, tmp_path):
 
 
 def test_undeclared_csv_columns_get_the_narrowest_type(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("whole,number,flag,text,blank\r\n1,1.5,True,7,\r\nNA,2,false,x,n/a\r\n")
-    typed = files.infer_types(files.read_csv(spark, str(tmp_path / "t.csv")))
-    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "boolean", "string", "string"]
-    assert_rows(typed, [(1, 1.5, True, "7", None), (None, 2.0, False, "x", None)])
+    (tmp_path / "t.csv").write_text("whole,gappy,number,flag,text,blank\r\n0,1,1.5,True,7,\r\n+1,NA,2,false,x,n/a\r\n")
+    typed = files.read_untyped(spark, str(tmp_path / "t.csv"))
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "double", "boolean", "string", "double"]
+    assert_rows(typed, [(0, 1.0, 1.5, True, "7", None), (1, None, 2.0, False, "x", None)])
 
 
 def test_files_with_different_headers_are_refused_and_not_misaligned(spark, tmp_path):
@@ -185,7 +205,7 @@ def test_files_with_different_headers_are_refused_and_not_misaligned(spark, tmp_
 )
 def test_json_files_in_either_layout(spark, tmp_path, document):
     (tmp_path / "t.json").write_text(json.dumps(document, indent=2))
-    assert_rows(files.read_json(spark, str(tmp_path / "t.json")), [("007", 1.5), ("8", None)])
+    assert_rows(files.read_json(spark, str(tmp_path / "t.json")), [(7, 1.5), (8, None)])
 
 
 def test_a_landing_folder_is_numbered_in_order_of_arrival(spark, tmp_path: Path):

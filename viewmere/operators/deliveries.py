@@ -6,6 +6,7 @@ all files, so the number of Spark jobs does not depend on how many files or head
 """
 
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,7 +112,12 @@ def text_table(records: DataFrame, source: Source, *keep: str) -> DataFrame:
 
 
 def typed_table(text: DataFrame, source: Source) -> DataFrame:
-    """Parse a :func:`text_table`. Bad values become null, and their text is kept in ``unparsed_values``."""
+    """Parse a :func:`text_table`. Bad values become null, and their text is kept in ``unparsed_values``.
+
+    Any valid number is accepted in a number column, so these are doubles even where a full export has whole ones.
+    """
+    numbers = dict.fromkeys(source.find(source.numbers, source.columns), "double")
+    source = replace(source, columns={**source.columns, **numbers})
     parsed = [name for name, kind in source.layer_types.items() if kind != "string"]
     typed = to_layer_schema(text.selectExpr("*", f"struct({', '.join(parsed)}) AS _text"), source)
     lost = ", ".join(f"{literal(name)}, IF({name} IS NULL, _text.{name}, NULL)" for name in parsed)

@@ -12,8 +12,9 @@ from viewmere.plans.ingest.deliveries import CsvDelivery, files_in_format, repor
 from viewmere.plans.lake.run import LakeRun
 from viewmere.schemas import SOURCES
 from viewmere.sources.csv_bodies import csv_cells, parse_csv_bodies
+from viewmere.sources.inference import csv_column_types, json_column_types
 from viewmere.sources.json_bodies import json_cells, parse_json_bodies
-from viewmere.workspace import for_each, materialize, new_folder, new_run_id
+from viewmere.workspace import for_each, materialize, new_folder, new_run_id, stage
 
 
 def _landed(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
@@ -34,6 +35,15 @@ def json_read_cells(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return json_cells(parsed)
 
 
+def files_read_inferred_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The type that all values fit, for each column of each delivered file. Unreadable files are listed in storage."""
+    parsers = {"csv": parse_csv_bodies, "json": parse_json_bodies}
+    parsed = for_each(spark, parsers, lambda kind: stage(parsers[kind](_landed(spark, data_dir, kind))))
+    both = parsed["csv"].unionByName(parsed["json"], allowMissingColumns=True)
+    report_unreadable(both, new_folder(spark, "unreadable-files", out_dir))
+    return csv_column_types(parsed["csv"]).union(json_column_types(parsed["json"]))
+
+
 def identify_file_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source that each readable CSV file belongs to by its header, so that unlabelled ones can be routed."""
     headers = materialize(parse_csv_bodies(_landed(spark, data_dir, "csv")).drop("records"))

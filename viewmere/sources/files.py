@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewmere.functions.parsing import parse_as, unless_null_token
 from viewmere.functions.sql import literal, named, quoted
 from viewmere.operators.conform import coerce_types, nan_to_null
 from viewmere.operators.ordering import number_in_order
-from viewmere.sources.json_bodies import json_cells, json_records, parse_json_bodies
+from viewmere.operators.reshape import stack_columns
+from viewmere.sources.inference import json_column_types, text_column_types
+from viewmere.sources.json_bodies import json_records, parse_json_bodies
 from viewmere.workspace import materialize
 
 # A quote inside a field is doubled and a backslash is ordinary text, as in RFC 4180.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 MAX_COLUMNS = 10_000
-_GUESSED_TYPES = ("bigint", "double", "boolean")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -46,39 +46,42 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def infer_types(text: DataFrame) -> DataFrame:
-    """Type the text columns of an undeclared table: whole numbers, numbers or booleans if all values are."""
+    """Give the text columns of an undeclared CSV table the types that all their values fit; see ``inference``."""
     columns = [name for name, kind in text.dtypes if kind == "string"]
-    trials = [(name, kind) for name in columns for kind in _GUESSED_TYPES]
-    fits = [F.count(parse_as(quoted(name), kind)) == F.nullifzero(F.count(quoted(name))) for name, kind in trials]
-    types: dict[str, str] = {}
-    for (name, kind), fit in zip(trials, text.agg(F.count("*"), *fits).first()[1:]):
-        if fit:
-            types.setdefault(name, kind)
-    return coerce_types(text, types)
+    found = text_column_types(stack_columns(text, columns, "string").withColumnRenamed("value", "cell"))
+    types = dict(found.select("column_name", "inferred_type").collect())
+    return coerce_types(text, dict.fromkeys(columns, "double") | types)
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:
     """JSON documents that are each an array of records or ``{column: {row: value}}``, as one table.
 
-    A column is a number or a boolean if all its values are, and text otherwise. Nested values read as null.
+    Each column has the type that all its values fit; see ``inference``. Nested values read as null.
     """
     bodies = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file_id", "value AS body")
     documents = materialize(parse_json_bodies(bodies))
     if broken := documents.where("problem IS NOT NULL").select("file_id", "problem").first():
         raise ValueError(f"Cannot read {broken.file_id}: {broken.problem}")
 
-    kind = "CASE count(*) WHEN count(number_value) THEN 'double' WHEN count(flag_value) THEN 'boolean' END"
-    kinds = json_cells(documents).groupBy("column_name").agg(*named(kind=kind))
+    types = json_column_types(documents, table="'all'").select("column_name", "inferred_type")
     names = documents.selectExpr("posexplode(header) AS (position, column_name)").groupBy("column_name")
-    columns = names.agg(*named(position="min(position)")).join(kinds, "column_name", "left")
+    columns = names.agg(*named(position="min(position)")).join(types, "column_name")
     columns = columns.orderBy("position", "column_name").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"{path} has more than {MAX_COLUMNS} columns; read it as cells instead")
 
     fields = json_records(documents).selectExpr("map_from_arrays(header, cells) AS fields")
-    return fields.selectExpr(
-        *(f"CAST(fields[{literal(name)}] AS {kind or 'string'}) AS {quoted(name)}" for name, _, kind in columns)
-    )
+    return fields.select(*(parse_as(f"fields[{literal(name)}]", kind).alias(name) for name, _, kind in columns))
+
+
+def read_untyped(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """A CSV or JSON file, or a folder of them, with inferred column types. The format defaults to the path's suffix."""
+    match file_format or path.rpartition(".")[2].lower():
+        case "csv":
+            return infer_types(read_csv(spark, path))
+        case "json":
+            return read_json(spark, path)
+    raise ValueError(f"Say whether {path} is csv or json")
 
 
 def write_json(df: DataFrame, path: str, mode: str = "error") -> None:
