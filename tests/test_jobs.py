@@ -1,31 +1,31 @@
 """Every job with a fixed result, against its SQL definition or the plain reader of delivered files."""
 
+import re
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.compare import assert_matches_sql, assert_rows, plan_of
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.delivered import LandedFiles
+from tests.support.event_log import EventLog
 from viewmere.catalog import jobs, sql_files
 
 EXACT_JOBS = [name for name in jobs() if name in sql_files() or hasattr(LandedFiles, name)]
 # These build whole lakes. The tests of the lake run them on awkward and empty tables.
-WHOLE_LAKE_JOBS = ("lake_full_run", "lake_restart_after_stop", "dashboard_refresh")
+WHOLE_LAKE_JOBS = ("lake_full_run", "lake_run_absent_sources", "lake_restart_after_stop", "dashboard_refresh")
 CASES = [
     (name, data)
     for data in ("sample_dir", "awkward_dir", "empty_dir")
     for name in EXACT_JOBS
     if data == "sample_dir" or name not in WHOLE_LAKE_JOBS
 ]
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|Python|InPandas|InArrow"
 
 
 def check_job(spark: SparkSession, name: str, data_dir: str) -> None:
     result = jobs()[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
     if name in sql_files():
         assert_matches_sql(result, name, data_dir)
     else:
@@ -33,9 +33,15 @@ def check_job(spark: SparkSession, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
+def event_log(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[EventLog]:
+    with EventLog(spark, tmp_path_factory.mktemp("events")) as log:
+        yield log
+
+
+@pytest.fixture(scope="module")
+def checks(request: pytest.FixtureRequest, spark: SparkSession, event_log: EventLog) -> Iterator[dict[tuple, Future]]:
     """The selected cases, run a few at a time, because on small tables a job mostly waits for the scheduler."""
-    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if {"checks", "data"} <= {*item.fixturenames}]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["data"]): pool.submit(check_job, spark, case["name"], request.getfixturevalue(case["data"]))
@@ -47,3 +53,9 @@ def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict
 @pytest.mark.parametrize(("name", "data"), CASES)
 def test_job_returns_exactly_the_expected_rows(checks, name, data):
     checks[name, data].result()
+
+
+def test_no_step_that_any_job_ran_pairs_all_rows_or_leaves_the_jvm(checks, event_log):
+    wait(checks.values())
+    steps = event_log.steps()
+    assert steps["HashAggregate"] and not [step for step in steps if re.search(UNSCALABLE_STEPS, step)]

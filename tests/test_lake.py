@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import tables
 from tests.support.compare import assert_matches_sql, assert_rows, column
+from viewmere.filesystem import Folder
 from viewmere.functions.parsing import NULL_TOKENS
 from viewmere.functions.sql import literal
 from viewmere.operators import kpis
@@ -16,11 +17,12 @@ from viewmere.plans.dashboard.queries import dashboard_refresh
 from viewmere.plans.dashboard.refresh import PANELS, refresh_dashboard
 from viewmere.plans.dataset import Dataset
 from viewmere.plans.lake.gold import CONTENT, ENGAGEMENT, GOLD_TABLES, RECOMMENDATIONS, RETENTION
-from viewmere.plans.lake.queries import lake_full_run
+from viewmere.plans.lake.queries import lake_full_run, lake_run_absent_sources
 from viewmere.plans.lake.run import LakeRun, RunOptions, inventory, run_lake
 from viewmere.schemas import SOURCES
 from viewmere.sources import lake as lake_module
 from viewmere.sources.lake import Lake, UnfinishedTableError
+from viewmere.workspace import shared_folder
 
 NOW = datetime(2024, 3, 31, 12)
 
@@ -172,7 +174,7 @@ def test_every_source_is_profiled_before_and_after_conforming(run):
 
 
 def test_the_manifest_records_all_sixteen_tables(run):
-    manifest = {(row.layer, row.table_name): row for row in run.lake.manifest().collect()}
+    manifest = {(row.layer, row.table_name): row for row in run.lake.manifest().where("layer != 'dashboard'").collect()}
     assert len(manifest) == 16
     assert {(row.run_id, row.state) for row in manifest.values()} == {(run.run_id, "complete")}
     assert manifest["silver", "watch_history"].row_count == 7
@@ -218,6 +220,22 @@ def test_the_dashboard_skips_unreadable_tables_and_absent_layers(spark, run, tmp
     assert set(charts) & set(PANELS) == {"top_content", "rating_vs_completion"}
     assert_rows(charts["unreadable_tables"].drop("reason"), [("gold", ENGAGEMENT.name)])
 
+    lake.record_skip("gold", CONTENT.name, "later", ["movies"])
+    refresh_dashboard(lake)
+    with pytest.raises(UnfinishedTableError, match=CONTENT.name):
+        lake.read("dashboard", "top_content")
+
+
+def test_a_run_without_recommendations_skips_their_table_and_leaves_no_staged_copy(spark, tmp_path):
+    sources = {name: path for name, path in export(tmp_path).items() if name != "recommendation_logs"}
+    shared = Folder(spark, shared_folder(spark))
+    staged_before = shared.glob("staged-*")
+    partial = run_lake(spark, sources, f"{tmp_path}/lake", NOW, options=RunOptions(report_stages=()))
+    skipped = partial.lake.manifest().where("state != 'complete'").select("table_name", "state")
+    assert_rows(skipped, [(name, "skipped") for name in ["recommendation_logs"] * 2 + [RECOMMENDATIONS.name]])
+    assert RECOMMENDATIONS.section not in read_json_line(partial.summary_path)
+    assert shared.glob("staged-*") == staged_before
+
 
 def test_an_absent_required_column_stops_the_run_before_anything_is_written(spark, tmp_path):
     sources = export(tmp_path, reviews="user_id,movie_id\nu1,m1\n")
@@ -234,9 +252,9 @@ def test_without_line_numbers_the_first_stored_row_of_a_user_wins(spark, frame,
 
 def test_a_failing_kpi_table_is_recorded_and_does_not_hinder_the_others(spark, silver, tmp_path):
     attempt = LakeRun.start(spark, str(tmp_path), NOW)
-    without_recommendations = {name: df for name, df in silver.items() if name != "recommendation_logs"}
+    untitled = silver["recommendation_logs"].drop("movie_id")
     with pytest.raises(ExceptionGroup, match=RECOMMENDATIONS.name):
-        attempt.build_gold(lambda table: table.build(without_recommendations, NOW))
+        attempt.build_gold(silver | {"recommendation_logs": untitled})
     states = dict(attempt.lake.manifest().select("table_name", "state").collect())
     assert states == dict.fromkeys(GOLD_TABLES, "complete") | {RECOMMENDATIONS.name: "failed"}
     assert set(read_json_line(attempt.summary_path)) == {
@@ -268,16 +286,17 @@ def test_a_run_that_dies_in_the_middle_of_a_write_is_finished_by_a_restart(spark
     finished_files = sorted((tmp_path / "bronze").rglob("*.parquet"))
     LakeRun.start(spark, str(tmp_path), stopped.as_of, stopped.run_id).build(raw)
     assert sorted((tmp_path / "bronze").rglob("*.parquet")) == finished_files
-    assert_matches_sql(inventory(stopped.lake).drop("score_sum"), "lake_restart_after_stop", awkward_dir)
+    assert_matches_sql(inventory(stopped.lake).drop("produced", "score_sum"), "lake_restart_after_stop", awkward_dir)
 
 
-def test_awkward_rows_survive_the_trip_through_csv_but_for_null_tokens(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("job", [lake_full_run, lake_run_absent_sources])
+def test_awkward_rows_survive_the_trip_through_csv_but_for_null_tokens(spark, awkward_dir, tmp_path, job):
     as_read = {
         name: [{key: None if value in NULL_TOKENS else value for key, value in row.items()} for row in rows]
         for name, rows in tables.awkward_rows().items()
         if name in SOURCES
     }
-    assert_matches_sql(lake_full_run(spark, awkward_dir), "lake_full_run", tables.write_tables(tmp_path, as_read))
+    assert_matches_sql(job(spark, awkward_dir), job.__name__, tables.write_tables(tmp_path, as_read))
 
 
 def test_logs_can_be_stored_by_month_and_a_later_run_leaves_no_old_month_behind(spark, tmp_path):

@@ -1,11 +1,13 @@
 """The command line, and where intermediate results are kept."""
 
+import json
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of
 from tests.test_lake import export
 from viewmere import workspace
 from viewmere.catalog import jobs
@@ -39,6 +41,37 @@ def test_a_lake_run_can_stop_and_be_resumed_from_the_command_line(spark, tmp_pat
     assert lake.manifest().where("state = 'complete'").count() == 16
 
 
+def test_a_lake_takes_a_source_that_only_a_settings_file_describes(spark, tmp_path):
+    schema = {"required": ["id"], "defaults": {"tier": "low", "note": "-"}, "numbers": ["a b"], "times": ["paid"]}
+    settings = {"sources": {"bills": schema | {"bounds": {"a b": [None, 9]}}}, "thresholds": {"missing_percentage": 60}}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    (tmp_path / "bills.csv").write_text("id,a b,paid,note,extra\n1,10,2025-01-01,,x\n2,ten,never,,y\n")
+    command = ["lake", str(tmp_path), f"{tmp_path}/lake", "--settings", f"{tmp_path}/settings.json"]
+    main(command)
+    lake = Lake(spark, f"{tmp_path}/lake")
+    expected = [(10.0, datetime(2025, 1, 1), None, "low", "x"), (None, None, None, "low", "y")]
+    assert_rows(lake.read("bronze", "bills").select("a b", "paid", "note", "tier", "extra"), expected)
+    assert lake.reports.read("bronze").first().missing_values.columns_above_threshold == ["note"]
+    assert lake.reports.violations(lake.status("bronze", "bills").run_id).first().violations == 1
+
+    (tmp_path / "bills.csv").write_text("paid\n2025-01-01\n")
+    with pytest.raises(ValueError, match="bills lacks required columns: id"):
+        main(command)
+
+
+@pytest.mark.parametrize(("name", "text"), [("t.csv", "n,ok\n1,TRUE\n"), ("t.json", '[{"n": 1.0, "ok": true}]')])
+def test_a_file_without_a_schema_is_read_from_the_command_line(spark, tmp_path, name, text):
+    (tmp_path / name).write_text(text)
+    main(["read", str(tmp_path / name), "--result", f"{tmp_path}/typed"])
+    assert spark.read.parquet(f"{tmp_path}/typed").dtypes == [("n", "bigint"), ("ok", "boolean")]
+
+
+@pytest.mark.parametrize(("max_bytes", "hinted"), [(10**7, True), (10**5, False), (10, False)])
+def test_a_table_is_broadcast_only_if_its_files_and_its_decoded_rows_are_small(spark, max_bytes, hinted):
+    repetitive = spark.range(1000, numPartitions=1).selectExpr("repeat('x', 1000) AS text")
+    assert ("ResolvedHint" in plan_of(workspace.broadcast_if_small(repetitive, max_bytes), "extended")) == hinted
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, settings, tmp_path):
     workspace.shared_folder(spark)
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})

@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,21 +18,25 @@ from viewmere.plans.ingest.deliveries import snapshot_and_validate
 from viewmere.plans.lake.run import STEPS, RunOptions, run_lake
 from viewmere.schemas import SOURCES
 from viewmere.session import build_session
-from viewmere.sources.files import read_landing_folder, write_table
+from viewmere.sources.files import read_landing_folder, read_untyped, write_table
 from viewmere.sources.lake import Lake
 from viewmere.workspace import new_run_id
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     exports = Folder(spark, args.exports)
-    sources = {name: exports / (name if exports.has(name) else f"{name}.csv") for name in SOURCES}
-    options = RunOptions(monthly_folders=args.monthly_folders)
+    settings = json.loads(args.settings.read_text(encoding="utf-8")) if args.settings else {}
+    options = RunOptions.from_settings(settings, monthly_folders=args.monthly_folders)
+    places = ((name, place) for name in {**SOURCES, **options.declared} for place in (f"{name}.csv", name))
+    sources = {name: exports / place for name, place in places if exports.has(place)}
+    if not sources:
+        raise FileNotFoundError(f"{args.exports} holds none of the sources")
     run = run_lake(spark, sources, args.lake, args.as_of, args.resume, args.until, not args.single_line, options)
     return run.lake.manifest().drop("columns")
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    tables = refresh_dashboard(Lake(spark, args.lake))
+    tables = refresh_dashboard(Lake(spark, args.lake), args.as_of)
     return tables.get("headline_metrics", tables["unreadable_tables"])
 
 
@@ -38,6 +44,11 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return snapshot_and_validate(read_landing_folder(spark, args.landing), args.out, new_run_id(args.as_of))
 
 
+def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    table = read_untyped(spark, args.path, args.format)
+    return write_table(table, args.result) if args.result else table
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = jobs()[args.name]
     offered = {"out_dir": args.out, "as_of": args.as_of}
@@ -56,8 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the ready-made jobs")
 
     lake = commands.add_parser("lake", parents=[common], help="build bronze, silver and gold from CSV exports")
-    lake.add_argument("exports", help="a folder with <source>.csv or <source>/ for each of the six sources")
+    lake.add_argument("exports", help="a folder with <source>.csv or <source>/ for each delivered source")
     lake.add_argument("lake", help="the lake's folder")
+    lake.add_argument("--settings", type=Path, help="a JSON file with your own sources, their rules, and thresholds")
     lake.add_argument("--resume", metavar="RUN_ID", help="finish a run that stopped")
     lake.add_argument("--until", choices=STEPS, default=STEPS[-1], help="the last step to run")
     lake.add_argument("--single-line", action="store_true", help="no field has a line break, so files can be split")
@@ -73,6 +85,12 @@ def _parser() -> argparse.ArgumentParser:
     validate.add_argument("out", help="the folder for snapshots")
     validate.set_defaults(run=_validate)
 
+    read = commands.add_parser("read", parents=[common], help="read CSV or JSON without a schema, inferring its types")
+    read.add_argument("path", help="a file, or a folder of files with the same columns")
+    read.add_argument("--format", choices=("csv", "json"), help="needed unless the path ends in it")
+    read.add_argument("--result", help="a new folder for the typed table, as Parquet")
+    read.set_defaults(run=_read)
+
     job = commands.add_parser("job", parents=[common], help="run one ready-made job")
     job.add_argument("name", choices=list(jobs()), metavar="name", help="a name from 'viewmere list'")
     job.add_argument("data", help="a folder with <source>.parquet for each source")

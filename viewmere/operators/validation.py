@@ -12,9 +12,10 @@ from viewmere.config import THRESHOLDS, QualityThresholds
 from viewmere.functions.numbers import percentage
 from viewmere.functions.sql import literal, named, quoted
 from viewmere.operators import profiling
-from viewmere.operators.conform import nan_to_null
+from viewmere.operators.conform import nan_to_null, require_columns
 from viewmere.operators.joins import attach_metrics, lookup
 from viewmere.operators.reshape import aggregate_rows, per_column, union_all
+from viewmere.schemas import Source
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,29 @@ def check_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return counts.withColumn("violation_percentage", percentage("violations", "all_rows")).drop("all_rows")
 
 
+def declared_violations(source: Source, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column for which a source declares a bound, a value list or a reference: the non-null cells that break any.
+
+    A reference to a source that is not among the ``tables`` is not checked.
+    """
+    columns = list({**source.bounds, **source.allowed, **source.references})
+    df = require_columns(tables[source.name], columns, source.name).selectExpr(*map(quoted, columns))
+    conditions = {name: ["true"] for name in columns}
+    for name, limits in source.bounds.items():
+        given = [(sign, limit) for sign, limit in zip((">=", "<="), limits, strict=True) if limit is not None]
+        conditions[name] += [f"{quoted(name)} {sign} {literal(limit)}" for sign, limit in given]
+    for name, values in source.allowed.items():
+        conditions[name].append(f"{quoted(name)} IN ({', '.join(map(literal, values))})")
+    for number, (name, target) in enumerate(source.references.items()):
+        parent, _, key = target.partition(".")
+        if parent in tables:
+            known = tables[parent].selectExpr(f"{quoted(key)} AS {quoted(name)}", f"true AS _known_{number}")
+            df = lookup(df, known.distinct(), name, "left")
+            conditions[name].append(f"_known_{number} IS NOT NULL")
+    checked = check_rules(df, [Rule(name, name, " AND ".join(parts)) for name, parts in conditions.items()])
+    return checked.withColumnRenamed("rule_name", "column_name")
+
+
 def validate_required(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per expected field: whether the table lacks it and, if it has it, how many cells are missing."""
     counts = aggregate_rows(

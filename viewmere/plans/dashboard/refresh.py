@@ -1,21 +1,19 @@
 """Refreshing the stored table behind every chart from a stored lake."""
 
-import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from viewmere.config import DEFAULT_AS_OF
 from viewmere.operators import charts, profiling, reports
 from viewmere.operators.cleaning import watch_detail
 from viewmere.operators.reshape import constant_rows, labelled_union
 from viewmere.plans.lake.gold import CONTENT, ENGAGEMENT, RETENTION
-from viewmere.sources.files import write_table
 from viewmere.sources.lake import LAYERS, Lake
-from viewmere.workspace import for_each
-
-log = logging.getLogger(__name__)
+from viewmere.workspace import for_each, new_run_id
 
 
 @dataclass(frozen=True)
@@ -54,12 +52,13 @@ PANELS = {
 }
 
 
-def refresh_dashboard(lake: Lake) -> dict[str, DataFrame]:
+def refresh_dashboard(lake: Lake, as_of: datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Write each chart's table to ``<lake>/dashboard/``, and return these tables by name.
 
-    A chart whose input is absent or unreadable is left out. ``unreadable_tables`` lists such inputs.
+    A chart whose input is absent or unreadable is recorded as skipped, so that its older table no longer passes for
+    current. ``unreadable_tables`` lists such inputs.
     """
-    spark = lake.spark
+    spark, run_id = lake.spark, new_run_id(as_of)
     layers = for_each(spark, LAYERS, lake.load_layer)
     skipped = [(name, *problem) for name, layer in layers.items() for problem in layer.unreadable.items()]
     builders: dict[str, Callable[[], DataFrame]] = {
@@ -70,14 +69,16 @@ def refresh_dashboard(lake: Lake) -> dict[str, DataFrame]:
         builders["layer_quality"] = lambda: labelled_union(
             {name: profiling.layer_quality(tables) for name, tables in profiled.items()}, "layer"
         )
+    else:
+        lake.record_skip("dashboard", "layer_quality", run_id, ["bronze or silver table"])
     for name, panel in PANELS.items():
         available = layers[panel.layer].tables
         if lacking := panel.lacking(available):
-            log.warning("Leaving out %s: no %s in %s", name, ", ".join(lacking), panel.layer)
+            lake.record_skip("dashboard", name, run_id, lacking)
         else:
             builders[name] = partial(panel.build, *(available[table] for table in panel.tables))
 
     def refresh(name: str) -> DataFrame:
-        return write_table(builders[name](), lake.path("dashboard", name), "overwrite")
+        return lake.write("dashboard", name, builders[name](), run_id)
 
     return for_each(spark, builders, refresh)

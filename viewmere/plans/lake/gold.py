@@ -42,6 +42,11 @@ class KpiTable:
         """All silver tables behind it."""
         return (self.dimension, *self.logs)
 
+    @property
+    def needs(self) -> tuple[str, str]:
+        """The silver tables without which it cannot be built."""
+        return (self.dimension, self.logs[0])
+
     @property
     def key(self) -> str:
         """The column that identifies its rows."""

@@ -1,5 +1,6 @@
 """Jobs that build one table, one layer or the whole lake from a folder of source tables."""
 
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,28 +8,88 @@ from pyspark.sql import DataFrame, SparkSession
 from viewmere.config import DEFAULT_AS_OF
 from viewmere.functions.sql import literal
 from viewmere.operators import audits, cleaning, kpis
+from viewmere.operators.reports import report_columns
 from viewmere.operators.reshape import labelled_union
 from viewmere.plans.dataset import Dataset
 from viewmere.plans.lake import gold
 from viewmere.plans.lake.run import LakeRun, RunOptions, inventory, run_lake
 from viewmere.schemas import LOGS, SOURCES
 from viewmere.sources.files import write_csv
-from viewmere.workspace import for_each, new_folder
+from viewmere.workspace import for_each, materialize, new_folder
 
 PLAY_COLUMNS = ("session_id", "user_id", "movie_id", "watch_date", "watch_duration")
+PARTIAL_DELIVERIES = {"viewing_only": ("users", "movies", "watch_history"), "no_accounts": ("movies", *LOGS)}
+
+# A shop's tables as lake sources, in the form that ``viewmere lake --settings`` reads from JSON.
+SHOP_SETTINGS = {
+    "thresholds": {"missing_percentage": 1, "outlier_deviations": 1.5},
+    "sources": {
+        "customer": {
+            "required": ["c_custkey"],
+            "defaults": {"c_tier": "standard"},
+            "numbers": ["c_acctbal"],
+            "bounds": {"c_acctbal": [0, None]},
+        },
+        "orders": {
+            "required": ["o_orderkey"],
+            "numbers": ["o_totalprice"],
+            "times": ["o_orderdate"],
+            "bounds": {"o_orderdate": ["1996-01-01", None]},
+            "allowed": {"o_orderstatus": ["O", "F"]},
+            "references": {"o_custkey": "customer.c_custkey"},
+        },
+        "events": {},
+    },
+}
+
+
+def _export(data: Dataset, names: Iterable[str]) -> dict[str, str]:
+    """Write some tables as CSV, all rows and columns unchanged, and return their folders."""
+    export_dir = new_folder(data.spark, "exports")
+    exports = {name: f"{export_dir}/{name}" for name in names}
+    for_each(data.spark, exports, lambda name: write_csv(data.raw(name), exports[name]))
+    return exports
 
 
 def lake_full_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Export the sources as CSV, build the whole lake from those files, and size each stored table."""
-    data, export_dir = Dataset(spark, data_dir), new_folder(spark, "exports")
-    exports = {name: f"{export_dir}/{name}" for name in SOURCES}
-    for_each(spark, exports, lambda name: write_csv(data.raw(name), exports[name]))
-    run = run_lake(spark, exports, out_dir or new_folder(spark, "lake"), as_of)
+    run = run_lake(spark, _export(Dataset(spark, data_dir), SOURCES), out_dir or new_folder(spark, "lake"), as_of)
     return inventory(run.lake).select("layer", "table_name", "row_count", "score_sum")
 
 
+def lake_run_absent_sources(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    deliveries: Mapping[str, Sequence[str]] = PARTIAL_DELIVERIES,
+) -> DataFrame:
+    """Run one lake twice on only some of its sources, and list after each run which tables it could produce."""
+    exports, root = _export(Dataset(spark, data_dir), SOURCES), out_dir or new_folder(spark, "lake")
+    measured = {}
+    for run_name, names in deliveries.items():
+        run = run_lake(spark, {name: exports[name] for name in names}, root, as_of)
+        measured[run_name] = materialize(inventory(run.lake).drop("distinct_ids", "event_total"))
+    return labelled_union(measured, "run_name")
+
+
+def lake_declared_sources(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    settings: Mapping[str, Mapping] = SHOP_SETTINGS,
+) -> DataFrame:
+    """Load sources that only the settings describe, and report each column's gaps, outliers and rule violations."""
+    exports, options = _export(Dataset(spark, data_dir), settings["sources"]), RunOptions.from_settings(settings)
+    run = run_lake(spark, exports, out_dir or new_folder(spark, "lake"), as_of, options=options)
+    columns = report_columns(run.lake.reports.read("bronze").where(f"run_id = {literal(run.run_id)}"))
+    checked = columns.join(run.lake.reports.violations(run.run_id), ["table_name", "column_name"], "left")
+    return checked.select(*columns.columns, "violations").withColumnRenamed("table_name", "source_name")
+
+
 def lake_restart_after_stop(
     spark: SparkSession,
     data_dir: str,
@@ -39,15 +100,15 @@ def lake_restart_after_stop(
     """Rehearse recovery: over an older run's lake, stop a run inside silver, restart it and count what is stored."""
     raw = Dataset(spark, data_dir).raw_tables()
     delivered = f"load_date < {literal(older_run_until)}"
-    root, tables_only = out_dir or new_folder(spark, "lake"), RunOptions(report_stages=())
-    older = LakeRun.start(spark, root, as_of, options=tables_only)
+    root = out_dir or new_folder(spark, "lake")
+    older = LakeRun.start(spark, root, as_of)
     older.build({name: df.where(delivered) if name in LOGS else df for name, df in raw.items()})
 
-    stopped = LakeRun.start(spark, root, as_of, options=tables_only)
+    stopped = LakeRun.start(spark, root, as_of)
     stopped.build(raw, until="silver_dimensions")
-    restarted = LakeRun.start(spark, root, as_of, stopped.run_id, tables_only)
+    restarted = LakeRun.start(spark, root, as_of, stopped.run_id)
     restarted.build(raw)
-    return inventory(restarted.lake).drop("score_sum")
+    return inventory(restarted.lake).drop("produced", "score_sum")
 
 
 def silver_layer_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,9 +184,8 @@ def gold_layer_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store the four KPI tables and their summary, and return that summary as one row."""
-    tables = LakeRun.start(spark, out_dir, as_of).build_gold(Dataset(spark, data_dir, as_of).gold)
-    sections = (f"{table.section}.*" for table in gold.GOLD_TABLES.values())
-    return gold.gold_summary(spark, tables, as_of).selectExpr(*sections)
+    summary = LakeRun.start(spark, out_dir, as_of).build_gold(Dataset(spark, data_dir, as_of).kpi_inputs())
+    return summary.selectExpr(*(f"{table.section}.*" for table in gold.GOLD_TABLES.values()))
 
 
 def gold_table_status(
@@ -133,7 +193,7 @@ def gold_table_status(
 ) -> DataFrame:
     """Store the four KPI tables, and return what the lake recorded about each: state, rows and columns."""
     run = LakeRun.start(spark, out_dir, as_of)
-    run.build_gold(Dataset(spark, data_dir, as_of).gold)
+    run.build_gold(Dataset(spark, data_dir, as_of).kpi_inputs())
     recorded = run.lake.manifest().where("layer = 'gold'")
     return recorded.selectExpr("table_name", "state", "row_count", "size(columns) AS column_count")
 

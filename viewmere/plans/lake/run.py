@@ -1,9 +1,11 @@
 """One run of the lake: raw tables to bronze, quality reports, silver and gold."""
 
 import logging
+import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +13,24 @@ from pyspark.sql import functions as F
 from viewmere.config import THRESHOLDS, QualityThresholds
 from viewmere.functions.sql import literal
 from viewmere.operators.cleaning import clean_dimension, clean_log
-from viewmere.operators.reshape import union_all
+from viewmere.operators.reshape import constant_rows, labelled_union, union_all
+from viewmere.operators.validation import declared_violations
 from viewmere.plans.lake.bronze import Exports
-from viewmere.plans.lake.gold import GOLD_TABLES, KpiTable, gold_summary
-from viewmere.schemas import DIMENSIONS, LOGS, SOURCES
+from viewmere.plans.lake.gold import GOLD_TABLES, gold_summary
+from viewmere.schemas import DIMENSIONS, LOGS, SOURCES, Source
 from viewmere.sources.batch_tables import month_folder
 from viewmere.sources.files import read_csv, write_json
-from viewmere.sources.lake import LAYERS, Lake
-from viewmere.workspace import for_each, new_folder, new_run_id
+from viewmere.sources.lake import COMPLETE, Lake
+from viewmere.workspace import Scratch, for_each, new_folder, new_run_id
 
 log = logging.getLogger(__name__)
 
 STEPS = ("bronze", "silver_dimensions", "silver_logs", "gold")
+STANDARD_TABLES = (*product(("bronze", "silver"), SOURCES), *product(("gold",), GOLD_TABLES))
+_INVENTORY_SCHEMA = (
+    "layer string, table_name string, produced boolean, row_count bigint, distinct_ids bigint, event_total bigint, "
+    "score_sum double"
+)
 
 Tables = dict[str, DataFrame]
 
@@ -36,11 +44,23 @@ class RunOptions:
         thresholds: The limits that the quality reports apply.
         monthly_folders: Whether logs are stored by ``event_month``. That costs a shuffle, and lets readers of a
             period skip the rest.
+        declared: The caller's own sources. One that is named like a built-in source takes its place.
     """
 
     report_stages: tuple[str, ...] = ("raw", "bronze")
     thresholds: QualityThresholds = THRESHOLDS
     monthly_folders: bool = False
+    declared: Mapping[str, Source] = field(default_factory=dict)
+
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Mapping], **options: object) -> "RunOptions":
+        """Options from plain data, such as a JSON file: ``thresholds``, and ``sources`` for ``Source.declare``."""
+        declared = {name: Source.declare(name, **schema) for name, schema in settings.get("sources", {}).items()}
+        return cls(thresholds=QualityThresholds(**settings.get("thresholds", {})), declared=declared, **options)
+
+    def schema(self, name: str) -> Source:
+        """What is expected of a source: nothing, if it is neither declared nor built in."""
+        return self.declared.get(name) or SOURCES.get(name) or Source(name)
 
 
 DEFAULT_OPTIONS = RunOptions()
@@ -86,14 +106,27 @@ class LakeRun:
     def report(self, df: DataFrame, name: str, stage: str) -> None:
         """Save a quality report on a source's rows. What it finds never stops the run."""
         if self._owes_report(name, stage):
-            self.lake.reports.save(df, SOURCES[name], self.as_of, self.run_id, stage, self.options.thresholds)
+            schema, thresholds = self.options.schema(name), self.options.thresholds
+            self.lake.reports.save(df, schema, self.as_of, self.run_id, stage, thresholds)
 
     def build_bronze(self, raw: Mapping[str, DataFrame]) -> Tables:
         """Number, type and enrich every source, with a quality report before and after.
 
-        Required columns are checked for all sources first, so a bad export replaces nothing.
+        Required columns are checked for all sources first, so a bad export replaces nothing. Breaches of declared
+        rules are counted beside the reports.
         """
-        spark, exports = self.lake.spark, Exports(raw, self.as_of)
+        schemas, scratch = {name: self.options.schema(name) for name in raw}, Scratch(self.lake.spark)
+        try:
+            bronze = self._load(Exports(raw, schemas, self.as_of, scratch))
+        finally:
+            scratch.release()
+        if ruled := [source for source in schemas.values() if source.bounds or source.allowed or source.references]:
+            violations = labelled_union({source.name: declared_violations(source, bronze) for source in ruled})
+            self.lake.reports.save_violations(violations, self.run_id)
+        return bronze
+
+    def _load(self, exports: Exports) -> Tables:
+        spark, raw = self.lake.spark, exports.schemas
         unprofiled = [name for name in raw if self._owes_report(name, "raw")]
         unloaded = [name for name in raw if not self.lake.is_done("bronze", name, self.run_id)]
         for_each(spark, {*unprofiled, *unloaded}, exports.numbered)
@@ -114,15 +147,20 @@ class LakeRun:
         """Keep the first row of every user and title."""
 
         def clean(name: str) -> DataFrame:
-            return self.produce("silver", name, lambda: clean_dimension(bronze[name], SOURCES[name]))
+            return self.produce("silver", name, lambda: clean_dimension(bronze[name], self.options.schema(name)))
 
         return for_each(self.lake.spark, [name for name in DIMENSIONS if name in bronze], clean)
 
     def build_silver_logs(self, bronze: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]) -> Tables:
-        """Keep the log rows of the users and titles in the silver ``dimensions``."""
+        """Keep the log rows of the users and titles in the silver ``dimensions``.
+
+        A log is checked against all of its parents or, if one of them is absent, against none.
+        """
 
         def clean(name: str) -> DataFrame:
-            return self.produce("silver", name, lambda: clean_log(bronze[name], SOURCES[name], dimensions))
+            schema = self.options.schema(name)
+            parents = dimensions if dimensions.keys() >= set(schema.foreign_keys.values()) else {}
+            return self.produce("silver", name, lambda: clean_log(bronze[name], schema, parents))
 
         return for_each(self.lake.spark, [name for name in LOGS if name in bronze], clean)
 
@@ -131,27 +169,32 @@ class LakeRun:
         dimensions = self.build_silver_dimensions(bronze)
         return dimensions | self.build_silver_logs(bronze, dimensions)
 
-    def build_gold(self, build: Callable[[KpiTable], DataFrame]) -> Tables:
-        """Store the KPI tables that ``build`` makes, and their summary.
+    def build_gold(self, silver: Mapping[str, DataFrame]) -> DataFrame:
+        """Store the KPI tables and their summary, and return that summary as stored.
 
-        Every table is attempted. Failures are recorded, left out of the summary and raised together at the end.
+        A table that lacks an input is recorded as skipped, and every other one is attempted. Failures are recorded,
+        left out of the summary and raised together at the end.
         """
+        lacking = {name: sorted(table.needs - silver.keys()) for name, table in GOLD_TABLES.items()}
+        for name in filter(lacking.get, lacking):
+            self.lake.record_skip("gold", name, self.run_id, lacking[name])
 
         def attempt(name: str) -> DataFrame | Exception:
             try:
-                return self.produce("gold", name, lambda: build(GOLD_TABLES[name]))
+                return self.produce("gold", name, lambda: GOLD_TABLES[name].build(silver, self.as_of))
             except Exception as error:
                 log.exception("Could not produce %s", name)
                 self.lake.record_failure("gold", name, self.run_id, error)
                 return error
 
-        outcomes = for_each(self.lake.spark, GOLD_TABLES, attempt)
+        outcomes = for_each(self.lake.spark, [name for name in GOLD_TABLES if not lacking[name]], attempt)
         failures = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, Exception)}
         gold = {name: outcome for name, outcome in outcomes.items() if name not in failures}
-        write_json(gold_summary(self.lake.spark, gold, self.as_of), self.summary_path, "overwrite")
+        summary = gold_summary(self.lake.spark, gold, self.as_of)
+        write_json(summary, self.summary_path, "overwrite")
         if failures:
             raise ExceptionGroup(f"KPI tables not produced: {', '.join(failures)}", list(failures.values()))
-        return gold
+        return self.lake.spark.read.json(self.summary_path, summary.schema)
 
     @property
     def summary_path(self) -> str:
@@ -162,13 +205,16 @@ class LakeRun:
         """Run the :data:`STEPS` in order, up to and including ``until``."""
         steps = STEPS[: STEPS.index(until) + 1]
         bronze = self.build_bronze(raw)
+        for layer, name in STANDARD_TABLES:
+            if name in SOURCES and name not in raw:
+                self.lake.record_skip(layer, name, self.run_id, ["export"])
         silver: Tables = {}
         if "silver_dimensions" in steps:
             silver |= self.build_silver_dimensions(bronze)
         if "silver_logs" in steps:
             silver |= self.build_silver_logs(bronze, silver)
         if "gold" in steps:
-            self.build_gold(lambda table: table.build(silver, self.as_of))
+            self.build_gold(silver)
 
 
 def run_lake(
@@ -183,10 +229,12 @@ def run_lake(
 ) -> LakeRun:
     """Build the lake in ``root`` from the CSV files or folders given by source name.
 
-    Pass the ``run_id`` of a run that stopped to finish it. See ``read_csv`` for ``multiline``.
+    Any of the six sources may be absent; what depends on it is then recorded as skipped. Sources of other names go as
+    far as bronze and its reports, under the schemas in ``options``. Pass the ``run_id`` of a run that stopped to finish
+    it. See ``read_csv`` for ``multiline``.
     """
-    if unknown := sorted(set(sources) - set(SOURCES)):
-        raise ValueError(f"Unknown sources {', '.join(unknown)}; choose from {', '.join(SOURCES)}")
+    if unfit := [name for name in sources if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name, re.ASCII)]:
+        raise ValueError(f"A source's name becomes a folder's, which these cannot: {', '.join(unfit)}")
     run = LakeRun.start(spark, root, as_of, run_id, options)
     log.info("Lake run %s writes to %s", run.run_id, root)
     run.build(for_each(spark, sources, lambda name: read_csv(spark, sources[name], multiline)), until)
@@ -194,19 +242,22 @@ def run_lake(
 
 
 def inventory(lake: Lake) -> DataFrame:
-    """Per stored table: its rows and distinct ids and, in gold, its summed event count and score."""
+    """Per standard table: whether it is ``produced``, its rows and distinct ids and, in gold, its events and score."""
 
     def measure(layer: str, name: str) -> DataFrame:
+        if not (status := lake.status(layer, name)) or status.state != COMPLETE:
+            return constant_rows(lake.spark, [(layer, name, False, None, None, None, None)], _INVENTORY_SCHEMA)
         key, events, score = "bronze_id", "NULL", "NULL"
         if table := GOLD_TABLES.get(name):
             key, events, score = table.key, f"coalesce(sum({table.event_count}), 0)", f"coalesce(sum({table.score}), 0)"
         return lake.read(layer, name).selectExpr(
             f"{literal(layer)} AS layer",
             f"{literal(name)} AS table_name",
+            "true AS produced",
             "count(*) AS row_count",
             f"count(DISTINCT {key}) AS distinct_ids",
             f"CAST({events} AS BIGINT) AS event_total",
             f"CAST({score} AS DOUBLE) AS score_sum",
         )
 
-    return union_all(measure(layer, name) for layer in LAYERS for name in lake.tables(layer))
+    return union_all(measure(layer, name) for layer, name in STANDARD_TABLES)

@@ -4,8 +4,8 @@ A column has a *file name*, under which it is exported, and a *layer name*, unde
 The two are equal unless the source has an alias for the column.
 """
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 # Columns that tell how a row arrived. Two rows that differ only in these are the same record.
 BOOKKEEPING_TYPES = {
@@ -16,6 +16,7 @@ BOOKKEEPING_TYPES = {
     "data_source": "string",
     "ingestion_timestamp": "timestamp_ntz",
 }
+_DEFAULT_TYPES = {bool: "boolean", int: "bigint", float: "double"}
 
 
 @dataclass(frozen=True)
@@ -36,21 +37,38 @@ class Source:
         categories: Columns profiled for their value distribution.
         flags: Columns that the lake keeps as 0 or 1.
         foreign_keys: Parent table by key column; empty for a dimension.
+        bounds: The least and greatest valid value of a column, either of which may be None.
+        allowed: The only valid values of a column.
+        references: The ``source.column`` that must hold each value of a column. Breaches are counted, not dropped.
     """
 
     name: str
-    columns: Mapping[str, str]
-    record_id: str
-    required: tuple[str, ...]
-    defaults: Mapping[str, object]
-    checked: tuple[str, ...]
-    signature: tuple[str, ...]
+    columns: Mapping[str, str] = field(default_factory=dict)
+    record_id: str = "bronze_id"
+    required: tuple[str, ...] = ()
+    defaults: Mapping[str, object] = field(default_factory=dict)
+    checked: tuple[str, ...] = ()
+    signature: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
     numbers: tuple[str, ...] = ()
     times: tuple[str, ...] = ()
     categories: tuple[str, ...] = ()
     flags: tuple[str, ...] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
+    bounds: Mapping[str, Sequence[object]] = field(default_factory=dict)
+    allowed: Mapping[str, Sequence[object]] = field(default_factory=dict)
+    references: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def declare(cls, name: str, **settings: object) -> "Source":
+        """A caller's own source, from any of the attributes above. With none, its files are loaded as they are.
+
+        Numbers are doubles, times are timestamps, and any other optional column has the type of its default.
+        """
+        source = cls(name, **settings)
+        columns = {column: _DEFAULT_TYPES.get(type(value), "string") for column, value in source.defaults.items()}
+        columns |= dict.fromkeys(source.numbers, "double") | dict.fromkeys(source.times, "timestamp_ntz")
+        return replace(source, columns=columns | dict(source.columns))
 
     @property
     def layer_names(self) -> list[str]:

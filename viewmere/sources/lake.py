@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -20,11 +20,11 @@ from viewmere.workspace import for_each
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
-WRITING, COMPLETE, FAILED = "writing", "complete", "failed"
+WRITING, COMPLETE, FAILED, SKIPPED = "writing", "complete", "failed", "skipped"
 
 
 class UnfinishedTableError(RuntimeError):
-    """A table is being written, or its last write never ended."""
+    """A table is being written, or the last run did not complete it."""
 
 
 @dataclass(frozen=True)
@@ -95,6 +95,12 @@ class Lake:
         """Note that a table could not be produced, so that nobody takes an older one for this run's."""
         self._record(layer, table, TableStatus(run_id, FAILED, error=f"{type(error).__name__}: {error}"))
 
+    def record_skip(self, layer: str, table: str, run_id: str, lacking: Iterable[str]) -> None:
+        """Note that a run left a table out for want of input. An older one stays on storage, but no longer counts."""
+        reason = f"no {', '.join(lacking)}"
+        log.warning("Leaving out %s/%s: %s", layer, table, reason)
+        self._record(layer, table, TableStatus(run_id, SKIPPED, error=reason))
+
     def read(self, layer: str, table: str) -> DataFrame:
         """A finished table. One without a status record was put there by another tool and is read as it is."""
         status = self.status(layer, table)
