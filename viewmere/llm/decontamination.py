@@ -80,8 +80,9 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Data
         "transform(passage, (word, i) -> word = words[i - least(shift, 0)]) AS same",
     )
     is_leak = "i + width <= size(same) AND size(array_remove(slice(same, i + 1, width), true)) <= allowed"
-    windows = compared.selectExpr("*", f"filter(sequence(0, size(same)), i -> {is_leak}) AS starts")
-    leaks = windows.where("size(starts) > 0").selectExpr(
+    # A filter would be pushed below the comparison, which would then be repeated for every window.
+    starts = f"filter(array(filter(sequence(0, size(same)), i -> {is_leak})), found -> size(found) > 0)"
+    leaks = compared.selectExpr("*", f"explode({starts}) AS starts").selectExpr(
         "*", "slice(same, starts[0] + 1, array_max(starts) - starts[0] + width) AS overlap"
     )
     return leaks.selectExpr(
