@@ -48,5 +48,6 @@ def test_repeated_and_missing_ids_and_clashing_columns(frame):
     assert_rows(kept.select("doc_id", "text", "kept"), [(1, "a", "extra"), (3, "b", "extra"), (4, None, "extra")])
 
 
-def test_no_documents(documents):
-    assert exact_duplicates(documents([])).count() == 0
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_no_documents_or_no_text(documents, texts):
+    assert by_id(exact_duplicates(documents(texts))) == expected_groups(texts)

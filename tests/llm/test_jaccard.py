@@ -60,5 +60,6 @@ def test_ties_long_texts_repeated_ids_and_clashing_columns(frame):
     assert kept.columns == docs.columns and sorted(by_id(kept)) == [-5, 1, 3, 7, 8]
 
 
-def test_no_documents(documents):
-    assert jaccard_components(documents([])).count() == 0
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_no_documents_or_no_text(documents, texts):
+    assert by_id(jaccard_components(documents(texts))) == plain_jaccard(dict(enumerate(texts)))

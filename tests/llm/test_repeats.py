@@ -66,5 +66,6 @@ def test_the_exact_length_long_texts_repeated_ids_and_clashing_columns(frame):
     assert found[2][1:] == ([(1, 401)], b"<>") and found[3][1] == [] and len(found[1][1]) == 3
 
 
-def test_no_documents(documents):
-    assert remove_repeats(documents([])).collect() == []
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_no_documents_or_no_text(documents, texts):
+    assert by_id(remove_repeats(documents(texts))) == plain_removal(dict(enumerate(texts)), 400)

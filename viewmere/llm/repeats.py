@@ -90,13 +90,17 @@ def _merged(ranges: DataFrame, *keys: str) -> DataFrame:
     return joined.groupBy(*keys, "start").agg(*named(end="max(end)"))
 
 
-def _shared_pieces(bodies: DataFrame, min_bytes: int) -> DataFrame:
-    """The stretches of text whose anchors recur, each with its home. No byte comes to one home twice."""
+def _shared_pieces(bodies: DataFrame, min_bytes: int, max_windows: int) -> DataFrame:
+    """The stretches of text whose anchors recur, each with its home. No window comes to one home twice."""
     schema = "doc_id long, start long, end long, anchor long, places long"
     runs = stage(bodies.mapInArrow(partial(_scan_anchors, min_bytes), schema))
     home = f"min(xxhash64(doc_id, start DIV {_BLOCK_BYTES}))"
     homes = runs.groupBy("anchor").agg(*named(places="sum(places)", home=home)).where("places > 1").drop("places")
-    ranges = _merged(lookup(runs, homes, "anchor"), "doc_id", "home")
+    ranges = (
+        _merged(lookup(runs, homes, "anchor"), "doc_id", "home")
+        .selectExpr("*", f"explode(sequence(start, end - {min_bytes}, {max_windows})) AS cut")
+        .selectExpr("doc_id", "home", "cut AS start", f"least(cut + {max_windows + min_bytes - 1}, end) AS end")
+    )
     pieces = bodies.join(broadcast_if_small(ranges), "doc_id").selectExpr(
         *ranges.columns, "substring(body, CAST(start + 1 AS INT), CAST(end - start AS INT)) AS piece"
     )
@@ -136,7 +140,7 @@ def _search_shard(min_bytes: int, shard: pa.Table) -> pa.Table:
 
 
 def _repeated_spans(bodies: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    pieces = stage(_shared_pieces(bodies, min_bytes))
+    pieces = stage(_shared_pieces(bodies, min_bytes, min(shard_bytes, 2 * _BLOCK_BYTES)))
     kinds = pieces.groupBy("home", "digest").agg(*named(copies="count(*)", first="min(struct(doc_id, start, end))"))
     kinds = stage(kinds.selectExpr("home", "digest", "copies", "first.*"))
     copied = lookup(pieces, kinds.where("copies > 1").select("home", "digest"), ["home", "digest"], "left_semi")
@@ -175,9 +179,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = _SH
         "doc_id", "body", "coalesce(spans, array()) AS spans"
     )
     gaps = (
-        "zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(body)),"
-        " (since, until) -> CAST(substring(body, since + 1, until - since) AS STRING))"
-    )
-    return marked.selectExpr(
-        "doc_id", "bigint(length(body)) AS n_bytes", "spans", f"CAST(concat_ws('', {gaps}) AS BINARY) AS kept"
+        "zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(whole)),"
+        " (since, until) -> CAST(substring(whole, since + 1, until - since) AS STRING))"
     )
+    # As a lambda's variable, the body is taken out of its row once and not for every gap.
+    kept = f"CAST(transform(array(body), whole -> concat_ws('', {gaps}))[0] AS BINARY)"
+    return marked.selectExpr("doc_id", "bigint(length(body)) AS n_bytes", "spans", f"{kept} AS kept")
