@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from viewmere.functions.sql import literal, named
 from viewmere.operators.joins import attach_attributes, attach_summary, lookup
 from viewmere.operators.ordering import number_in_order, top_k
-from viewmere.workspace import materialize, stage
+from viewmere.workspace import materialize, spread, stage
 
 # A title stands on the shelf of its genre, and on the one that holds the whole catalogue.
 _CATALOGUE = "'catalogue'"
 _GENRE_SHELF = "concat('genre:', genre)"
+# A viewer's reach along a shelf is laid out in stretches of this length, so that a shared account's is spread out.
+_STRETCH = 256
 
 
 def recommend_titles(watches: DataFrame, movies: DataFrame, k: int = 10, open_mindedness: float = 4.0) -> DataFrame:
@@ -39,11 +41,14 @@ def recommend_titles(watches: DataFrame, movies: DataFrame, k: int = 10, open_mi
         "viewers / all_viewers AS catalogue_share",
     )
 
-    reach = (
+    stretches = (
         shelved.groupBy("user_id", "shelf")
         .agg(*named(watched="count(*)"))
         .selectExpr("*", "max(watched) OVER (PARTITION BY user_id) AS watched_in_all")
-        .selectExpr("*", f"explode(sequence(1L, watched + {k})) AS position")
+        .selectExpr("*", f"explode(sequence(1L, watched + {k}, {_STRETCH})) AS start")
+    )
+    reach = spread(stretches, "user_id", "start").selectExpr(
+        "*", f"explode(sequence(start, least(start + {_STRETCH - 1}, watched + {k}))) AS position"
     )
     prior = literal(float(open_mindedness))
     chance = f"(watched * genre_share + {prior} * catalogue_share) / (watched_in_all + {prior})"
