@@ -28,7 +28,10 @@ runs(run_name, left_out) AS (
 )
 SELECT run_name, layer, table_name,
        NOT list_contains(left_out, table_name) AS produced,
-       if(produced, if(run_name = 'no_accounts' AND layer = 'silver', rows_in, row_count), NULL) AS row_count,
+       CASE WHEN NOT produced THEN NULL
+            WHEN run_name = 'no_accounts' AND layer = 'silver' AND table_name != 'movies' THEN rows_in
+            ELSE row_count
+       END AS row_count,
        if(produced, coalesce(total, score_sum), NULL) AS score_sum
 FROM (SELECT * FROM runs, lake_inventory)
 LEFT JOIN silver_layer_build USING (table_name)
