@@ -28,6 +28,9 @@ SCHEMAS = STREAM_SCHEMAS | {
 SCHEMAS["subscription_events"] = (
     "entry_no bigint, user_id string, event_type string, event_at timestamp_ntz, plan string, load_date date"
 )
+SCHEMAS["search_trails"] = (
+    "entry_no bigint, sitting_no int, user_id string, search_query string, search_date timestamp_ntz"
+)
 SHOP_SCHEMAS = {
     "customer": "c_name string, c_custkey int, c_acctbal double",
     "orders": "o_orderkey string, o_custkey int, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz",
@@ -185,6 +188,7 @@ _SIZES = {
     "search_logs": 200,
     "recommendation_logs": 300,
     "subscription_events": 400,
+    "search_trails": 400,
 } | dict.fromkeys(SHOP_SCHEMAS, 50)
 
 

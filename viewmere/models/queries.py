@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewmere.config import DEFAULT_AS_OF
 from viewmere.functions.sql import literal, named
 from viewmere.models import churn, early_warning, forecast, ratings, recommender, related_searches, segments, text
-from viewmere.operators.searches import with_query_text
+from viewmere.operators.searches import MIN_SEARCHERS, with_query_text
 from viewmere.plans.dataset import Dataset
 from viewmere.workspace import materialize
 
@@ -101,8 +101,6 @@ def user_density_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.habit_density_segments(_habits(spark, data_dir))
 
 
-def related_search_suggestions(
-    spark: SparkSession, data_dir: str, min_searchers: int = related_searches.MIN_SEARCHERS
-) -> DataFrame:
+def related_search_suggestions(spark: SparkSession, data_dir: str, min_searchers: int = MIN_SEARCHERS) -> DataFrame:
     """Up to five related queries for every query, from word meanings learned on users' search histories."""
     return related_searches.related_searches(Dataset(spark, data_dir).raw("search_logs"), min_searchers=min_searchers)

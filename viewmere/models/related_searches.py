@@ -7,13 +7,11 @@ from viewmere.functions.sql import named
 from viewmere.functions.text import words
 from viewmere.operators.joins import attach_summary, lookup
 from viewmere.operators.ordering import number_in_order, top_k
-from viewmere.operators.searches import with_query_text
+from viewmere.operators.searches import MIN_SEARCHERS, with_query_text
 from viewmere.workspace import materialize
 
 CONTEXT_WORDS = 5
 DIMENSIONS = 64
-# What one person alone has typed may be private or a slip, so it takes at least two to offer it to others.
-MIN_SEARCHERS = 2
 # The likeness of two words is half trusted once they have been seen together this often.
 _TRUSTED_AFTER = 5
 

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from viewmere.functions.sql import named
 from viewmere.functions.text import normalized_query
-from viewmere.operators.ordering import top_k
+from viewmere.operators.cleaning import drop_null_keys
+from viewmere.operators.ordering import nearest_value, top_k
+
+# What one person alone has typed may be private or a slip, so it takes at least two to offer it to others.
+MIN_SEARCHERS = 2
 
 
 def with_query_text(searches: DataFrame) -> DataFrame:
@@ -21,3 +25,16 @@ def autocomplete(searches: DataFrame, k: int = 5, longest_typed: int = 10) -> Da
     ).selectExpr("left(query_text, typed_length) AS typed", "query_text", "searchers")
     ranked = top_k(beginnings, k, [F.desc("searchers"), "query_text"], ["typed"])
     return ranked.selectExpr("typed", "query_text", "place", "searchers")
+
+
+def reformulations(trails: DataFrame, k: int = 5, min_searchers: int = MIN_SEARCHERS) -> DataFrame:
+    """For each query, the ``k`` others that most people typed right after it in the same sitting at the search box.
+
+    A query that was logged twice counts once, and those without a sitting or a time have no place in any order.
+    """
+    dated = drop_null_keys(with_query_text(trails), ["sitting_no", "search_date"])
+    typed = dated.groupBy("sitting_no", "user_id", "search_date", "query_text").agg(*named(entry_no="min(entry_no)"))
+    steps = nearest_value(typed, "query_text", "sitting_no", ["search_date", "entry_no"], "next_query", later=True)
+    moves = steps.where("query_text != next_query").groupBy("query_text", "next_query")
+    common = moves.agg(*named(searchers="count(DISTINCT user_id)")).where(f"searchers >= {min_searchers}")
+    return top_k(common, k, [F.desc("searchers"), "next_query"], ["query_text"])

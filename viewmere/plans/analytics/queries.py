@@ -99,6 +99,11 @@ def search_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.autocomplete(Dataset(spark, data_dir).silver("search_logs"))
 
 
+def search_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each query, the five that most people type next: its corrections, rewordings and follow-ups."""
+    return searches.reformulations(Dataset(spark, data_dir).raw("search_trails"))
+
+
 def co_watched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each title, the ten titles whose audiences overlap most with its own."""
     return similarity.co_watched_titles(Dataset(spark, data_dir).watches())
