@@ -30,24 +30,27 @@ def test_the_supplied_documents(spark, sample_dir, sample_texts):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "sharding", "tile_load"), [(0.75, Sharding(2000, 3), 4000), (0.5, Sharding(), 1 << 18)]
+    ("threshold", "count_links", "sharding"),
+    [(0.75, True, Sharding(2000, 3)), (0.5, True, Sharding()), (0.75, False, Sharding())],
 )
 def test_links_and_components_are_exact_however_the_work_is_cut(
-    documents, as_on_a_cluster, threshold, sharding, tile_load
+    documents, as_on_a_cluster, threshold, count_links, sharding
 ):
     texts = tangled_texts()
-    found = jaccard_components(documents(texts), threshold, sharding=sharding, tile_load=tile_load)
-    assert by_id(found) == plain_jaccard(dict(enumerate(texts)), Fraction(threshold))
+    found = jaccard_components(documents(texts), threshold, 5, count_links, sharding, tile_load=4000)
+    expected = plain_jaccard(dict(enumerate(texts)), Fraction(threshold))
+    assert by_id(found) == {doc_id: row if count_links else row[:2] for doc_id, row in expected.items()}
 
 
-def test_a_hot_group_of_close_copies_needs_no_comparison_of_pairs(documents, monkeypatch):
+@pytest.mark.parametrize(("edits", "count_links", "expected"), [(1, True, (196, 0, 1500)), (5, False, (196, 0))])
+def test_a_hot_group_of_near_copies_needs_no_comparison_of_pairs(documents, monkeypatch, edits, count_links, expected):
     tiled = []
     cut_tiles = jaccard._tiles
     monkeypatch.setattr(jaccard, "_tiles", lambda *given: tiled.append(cut_tiles(*given)) or tiled[0])
-    base = prose(4, 200)
-    texts = [" ".join(base)] + [edited(base, [copy % 200], f"u{copy}_") for copy in range(1500)]
-    found = jaccard_components(documents(texts), sharding=Sharding(postings=4000), tile_load=4000)
-    assert set(by_id(found).values()) == {(196, 0, 1500)}
+    base, draw = prose(4, 200), random.Random(4)
+    texts = [" ".join(base)] + [edited(base, draw.sample(range(200), edits), f"u{copy}_") for copy in range(1500)]
+    found = jaccard_components(documents(texts), count_links=count_links, sharding=Sharding(4000), tile_load=4000)
+    assert set(by_id(found).values()) == {expected}
     assert tiled[0].count() == 0
 
 

@@ -54,6 +54,7 @@ def _profiles(sizes: DataFrame, passages: DataFrame, threshold: Fraction) -> Dat
         "unhex(sha2(to_json(struct(size, entries.passage)), 256)) AS set_key",
         "size",
         "shared",
+        "entries[0].holders AS fewest_holders",
         "xxhash64(size, prefix.passage, prefix.reach) AS prefix_group",
         "array_min(prefix.leader) AS family",
         "entries.passage AS passages",
@@ -62,21 +63,23 @@ def _profiles(sizes: DataFrame, passages: DataFrame, threshold: Fraction) -> Dat
     )
 
 
-def _distinct_sets(profiles: DataFrame, threshold: Fraction, tile_load: int) -> DataFrame:
+def _distinct_sets(profiles: DataFrame, threshold: Fraction, count_links: bool, tile_load: int) -> DataFrame:
     """One row for the ``copies`` documents that have the same size and passages, and so the same links to all others.
 
-    In a family too large for one tile, the sets within half the allowed distance of a central one are its ``core``.
-    Jaccard distance is a metric, so they all link with one another, and a hot group of close copies costs linear work.
+    In a family too large for one tile, the sets near its most typical one are its ``core``. They need not be compared
+    with one another, so a hot group of copies costs linear work. To be connected, it is enough that they link with that
+    centre. If links are counted they must lie within half the distance: Jaccard distance is a metric, so all then link.
     """
     sets = profiles.groupBy(*profiles.drop("doc_id").columns).agg(*named(set_id="min(doc_id)", copies="count(*)"))
     sets = stage(sets.selectExpr("*", f"size(passages) + {_SET_LOAD} AS load"))
-    centre = "max_by(struct(shared, passages), struct(shared / size, copies, set_id))"
+    centre = "max_by(struct(size, shared, passages), struct(shared / size, fewest_holders * size, set_id))"
     crowded = sets.groupBy("family").agg(*named(load="sum(load)", centre=centre)).where(f"load > {tile_load}")
     centred = lookup(sets, crowded.drop("load"), "family", "left").selectExpr(
         "*", "array_except(passages, centre.passages) AS apart"
     )
     overlap = "aggregate(apart, shared, (rest, one) -> rest - weights[CAST(array_position(passages, one) AS INT) - 1])"
-    close = _similar("overlap", "size", "centre.shared", (1 + threshold) / 2)
+    centre_size, nearness = ("centre.shared", (1 + threshold) / 2) if count_links else ("centre.size", threshold)
+    close = _similar("overlap", "size", centre_size, nearness)
     return centred.selectExpr("*", f"{overlap} AS overlap").selectExpr(*sets.columns, f"({close}) IS TRUE AS core")
 
 
@@ -202,6 +205,7 @@ def jaccard_components(
     docs: DataFrame,
     threshold: float = 0.75,
     width: int = 5,
+    count_links: bool = True,
     sharding: Sharding = Sharding(),
     tile_load: int = _TILE_LOAD,
 ) -> DataFrame:
@@ -211,28 +215,28 @@ def jaccard_components(
     text is one run. Two documents link if their Jaccard similarity is at least ``threshold``, compared in whole
     numbers, so a tie links. Null, empty and blank texts link with nothing, and long ones are read whole. Rows without
     an id are left out, rows that share one count once, other columns are ignored, and no rows give no rows. The last
-    two parameters bound the memory of a task and never change the result.
+    two parameters bound the memory of a task and never change the result. Without ``count_links`` the components are
+    the same, and large groups of loose copies cost less.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     sizes, passages = shared_passages(bodies_of(docs), width, sharding)
     profiles = stage(_profiles(sizes, passages, least))
-    sets = stage(_distinct_sets(profiles, least, tile_load))
+    sets = stage(_distinct_sets(profiles, least, count_links, tile_load))
     links = stage(_links(sets, least, tile_load))
 
     roots = connected_components(links.select("set_id", "towards")).withColumnRenamed("node", "set_id")
     linked = links.groupBy("set_id").agg(*named(n_links="sum(n_links)")).join(roots, "set_id", "left")
     linked = linked.join(sets.select("set_id", "set_key"), "set_id")
     members = lookup(profiles.select("doc_id", "set_key"), linked, "set_key")
+    counted = ["coalesce(n_links, 0) AS n_links"] if count_links else []
     return sizes.join(members, "doc_id", "left").selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "coalesce(root, set_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        "doc_id", "size AS n_shingles", "coalesce(root, set_id, doc_id) AS component_id", *counted
     )
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """The first document of each component of :func:`jaccard_components`, with all its columns."""
-    return without(docs, jaccard_components(docs, threshold, width).where("doc_id != component_id"))
+    components = jaccard_components(docs, threshold, width, count_links=False)
+    return without(docs, components.where("doc_id != component_id"))
