@@ -18,7 +18,8 @@ def spark() -> Iterator[SparkSession]:
     """A local session in a time zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # No plan here runs long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -8,7 +8,6 @@ import pytest
 
 from tests.support import tables
 from tests.support.compare import assert_matches_sql, assert_rows, column
-from viewmere.filesystem import Folder
 from viewmere.functions.parsing import NULL_TOKENS
 from viewmere.functions.sql import literal
 from viewmere.operators import kpis
@@ -226,15 +225,15 @@ def test_the_dashboard_skips_unreadable_tables_and_absent_layers(spark, run, tmp
         lake.read("dashboard", "top_content")
 
 
-def test_a_run_without_recommendations_skips_their_table_and_leaves_no_staged_copy(spark, tmp_path):
+def test_a_run_without_recommendations_skips_their_table_and_leaves_no_staged_copy(spark, settings, tmp_path):
     sources = {name: path for name, path in export(tmp_path).items() if name != "recommendation_logs"}
-    shared = Folder(spark, shared_folder(spark))
-    staged_before = shared.glob("staged-*")
+    shared_folder(spark)
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": f"{tmp_path}/work"})
     partial = run_lake(spark, sources, f"{tmp_path}/lake", NOW, options=RunOptions(report_stages=()))
     skipped = partial.lake.manifest().where("state != 'complete'").select("table_name", "state")
     assert_rows(skipped, [(name, "skipped") for name in ["recommendation_logs"] * 2 + [RECOMMENDATIONS.name]])
     assert RECOMMENDATIONS.section not in read_json_line(partial.summary_path)
-    assert shared.glob("staged-*") == staged_before
+    assert list((tmp_path / "work").iterdir()) == []
 
 
 def test_an_absent_required_column_stops_the_run_before_anything_is_written(spark, tmp_path):
