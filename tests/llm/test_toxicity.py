@@ -14,10 +14,11 @@ GRADES = "doc_id bigint, grade int"
 RUDE_WORDS = ([], ["grumbo"], ["snarlik"], ["vilemog"])
 
 
-def test_held_out_supplied_documents(spark, large_dir):
-    docs, labels = (load_table(spark, large_dir, name) for name in ("documents", "labels"))
-    model = fit_severity_model(docs, labels.where("doc_id % 3 > 0").selectExpr("doc_id", "toxic AS grade"))
-    judged = by_id(severity(docs.where("doc_id % 3 = 0"), model), "toxic")
+def test_the_job_on_supplied_documents_whose_labels_are_held_out(spark, large_dir, tmp_path):
+    load_table(spark, large_dir, "documents").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    load_table(spark, large_dir, "labels").where("doc_id % 3 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+    judged = by_id(toxicity_severity(spark, str(tmp_path)).where("doc_id % 3 = 0"), "toxic", "grade")
+    assert set(judged.values()) == {(False, 0), (True, 1), (True, 2)}
     truth = {doc_id: toxic for doc_id, toxic in read_column(large_dir, "labels", "toxic").items() if doc_id in judged}
     clean, toxic = ([judged[doc_id][0] for doc_id in truth if truth[doc_id] == label] for label in (0, 1))
     assert sum(toxic) / len(toxic) > 0.9 and sum(clean) / len(clean) < 0.01
@@ -37,6 +38,14 @@ def test_four_grades_share_their_weights_and_are_told_apart(documents, frame):
         assert row.grade == row.doc_id % 4 == round(row.expected_severity) and row.toxic == (row.grade > 0)
 
 
+def test_yes_or_no_labels_can_be_split_into_milder_and_worse(documents, frame):
+    insults = [(0, 0, 1, 9)[number % 4] for number in range(200)]
+    docs = documents([" ".join(prose(seed, 30 - n) + ["grumbo"] * n) for seed, n in enumerate(insults)])
+    labels = frame(GRADES, [(number, min(n, 1)) for number, n in enumerate(insults)])
+    judged = by_id(severity(docs, fit_severity_model(docs, labels, split_top_grade=True)), "grade")
+    assert {(n, *judged[number]) for number, n in enumerate(insults)} == {(0, 0), (1, 1), (9, 2)}
+
+
 def test_without_a_signal_the_expected_severity_is_the_mean_grade(documents, frame):
     grades = random.Random(1).choices([0, 1, 3], [6, 3, 1], k=500)
     docs = documents(["the same words"] * 500)

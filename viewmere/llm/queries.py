@@ -91,10 +91,9 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    """The model of the labelled documents, in three grades: not toxic, toxic, and toxic as well as of poor quality."""
-    grade = "CASE toxic WHEN 0 THEN 0 WHEN 1 THEN IF(quality = 0, 2, 1) END AS grade"
-    grades = load_table(spark, data_dir, "labels").selectExpr("doc_id", grade)
-    return fit_severity_model(load_table(spark, data_dir, "documents"), grades)
+    """The model of the labelled documents, in three grades: not toxic, and the milder and worse half of the toxic."""
+    grades = load_table(spark, data_dir, "labels").selectExpr("doc_id", "int(toxic) AS grade")
+    return fit_severity_model(load_table(spark, data_dir, "documents"), grades, split_top_grade=True)
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:

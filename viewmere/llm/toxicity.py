@@ -122,7 +122,12 @@ def _fit(
 
 
 def fit_severity_model(
-    docs: DataFrame, grades: DataFrame, max_rows: int = 30_000, max_terms: int = 1024, penalty: float = 0.25
+    docs: DataFrame,
+    grades: DataFrame,
+    max_rows: int = 30_000,
+    max_terms: int = 1024,
+    penalty: float = 0.25,
+    split_top_grade: bool = False,
 ) -> SeverityModel:
     """Fit a model to ``grades`` (``doc_id``, and ``grade`` from 0 for harmless upwards).
 
@@ -130,6 +135,9 @@ def fit_severity_model(
     telling terms. Only that sparse matrix is collected. Null and negative grades are ignored, and of several for one
     document the highest counts. Without labels, or with one grade only, the model gives every text that grade (0 if
     none).
+
+    Labels that only say yes or no carry no severity. With ``split_top_grade``, the half of the highest grade that a
+    first fit finds worse becomes a grade of its own, and the model is fitted again.
     """
     bodies = bodies_of(docs)
     grades = grades.where("grade >= 0").groupBy("doc_id").agg(*named(grade="int(max(grade))"))
@@ -148,7 +156,12 @@ def fit_severity_model(
         return SeverityModel({}, (-math.inf,) * int(seen.sum()) or (math.inf,))
     features = matrix["features"].combine_chunks()
     rows = np.arange(len(ranks)).repeat(np.diff(features.offsets))
-    weights, cuts = _fit(rows, features.keys.to_numpy(), features.items.to_numpy(), ranks, len(terms), penalty)
+    columns, values = features.keys.to_numpy(), features.items.to_numpy()
+    weights, cuts = _fit(rows, columns, values, ranks, len(terms), penalty)
+    scores, in_top = np.bincount(rows, values * weights[columns], len(ranks)), ranks == len(cuts)
+    if split_top_grade and (worse := in_top & (scores > np.median(scores[in_top]))).any():
+        seen = np.append(seen, seen[-1] + 1)
+        weights, cuts = _fit(rows, columns, values, ranks + worse, len(terms), penalty)
     thresholds = np.append(-np.inf, cuts).repeat(np.diff(seen, prepend=0))
     kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight >= _LEAST_WEIGHT}
     return SeverityModel(kept, tuple(thresholds.tolist()))
