@@ -98,7 +98,7 @@ class Lake:
     def record_skip(self, layer: str, table: str, run_id: str, lacking: Iterable[str]) -> None:
         """Note that a run left a table out for want of input. An older one stays on storage, but no longer counts."""
         reason = f"no {', '.join(lacking)}"
-        log.warning("Leaving out %s/%s: %s", layer, table, reason)
+        log.info("Leaving out %s/%s: %s", layer, table, reason)
         self._record(layer, table, TableStatus(run_id, SKIPPED, error=reason))
 
     def read(self, layer: str, table: str) -> DataFrame:
