@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,39 +111,38 @@ class LakeRun:
             self.lake.reports.save(df, schema, self.as_of, self.run_id, stage, thresholds)
 
     def build_bronze(self, raw: Mapping[str, DataFrame]) -> Tables:
-        """Number, type and enrich every source, with a quality report before and after.
+        """Number, type and enrich every source, and save a quality report on it as it came.
 
-        Required columns are checked for all sources first, so a bad export replaces nothing. Breaches of declared
-        rules are counted beside the reports.
+        Required columns are checked for all sources first, so a bad export replaces nothing. The files are parsed
+        once, into a staged copy that goes as soon as both uses are over.
         """
-        schemas, scratch = {name: self.options.schema(name) for name in raw}, Scratch(self.lake.spark)
-        try:
-            bronze = self._load(Exports(raw, schemas, self.as_of, scratch))
-        finally:
-            scratch.release()
-        if ruled := [source for source in schemas.values() if source.bounds or source.allowed or source.references]:
-            violations = labelled_union({source.name: declared_violations(source, bronze) for source in ruled})
-            self.lake.reports.save_violations(violations, self.run_id)
-        return bronze
-
-    def _load(self, exports: Exports) -> Tables:
-        spark, raw = self.lake.spark, exports.schemas
+        spark = self.lake.spark
         unprofiled = [name for name in raw if self._owes_report(name, "raw")]
         unloaded = [name for name in raw if not self.lake.is_done("bronze", name, self.run_id)]
-        for_each(spark, {*unprofiled, *unloaded}, exports.numbered)
 
-        def complete(step: tuple[str, str]) -> DataFrame:
+        def complete(step: tuple[str, str]) -> DataFrame | None:
             name, stage = step
             if stage == "raw":
-                df = exports.numbered(name)
-            else:
-                df = self.produce("bronze", name, lambda: exports.conformed(name))
-            self.report(df, name, stage)
-            return df
+                return self.report(exports.numbered(name), name, stage)
+            return self.produce(stage, name, lambda: exports.conformed(name))
 
-        done = for_each(spark, [(name, "raw") for name in unprofiled] + [(name, "bronze") for name in raw], complete)
+        scratch = Scratch(spark)
+        try:
+            exports = Exports(raw, {name: self.options.schema(name) for name in raw}, self.as_of, scratch)
+            for_each(spark, {*unprofiled, *unloaded}, exports.numbered)
+            done = for_each(spark, [*product(raw, ["bronze"]), *product(unprofiled, ["raw"])], complete)
+        finally:
+            scratch.release()
         return {name: done[name, "bronze"] for name in raw}
 
+    def profile_bronze(self, bronze: Mapping[str, DataFrame]) -> None:
+        """Save a quality report on every bronze table, and count the breaches of any declared rules."""
+        for_each(self.lake.spark, bronze, lambda name: self.report(bronze[name], name, "bronze"))
+        schemas = map(self.options.schema, bronze)
+        if ruled := [source for source in schemas if source.bounds or source.allowed or source.references]:
+            violations = labelled_union({source.name: declared_violations(source, bronze) for source in ruled})
+            self.lake.reports.save_violations(violations, self.run_id)
+
     def build_silver_dimensions(self, bronze: Mapping[str, DataFrame]) -> Tables:
         """Keep the first row of every user and title."""
 
@@ -201,14 +201,8 @@ class LakeRun:
         """Where this run's gold summary is saved as JSON."""
         return self.lake.folder / f"gold_summaries/run_id={self.run_id}"
 
-    def build(self, raw: Mapping[str, DataFrame], until: str = STEPS[-1]) -> None:
-        """Run the :data:`STEPS` in order, up to and including ``until``."""
-        steps = STEPS[: STEPS.index(until) + 1]
-        bronze = self.build_bronze(raw)
-        for layer, name in STANDARD_TABLES:
-            if name in SOURCES and name not in raw:
-                self.lake.record_skip(layer, name, self.run_id, ["export"])
-        silver: Tables = {}
+    def _refine(self, bronze: Mapping[str, DataFrame], until: str) -> None:
+        steps, silver = STEPS[: STEPS.index(until) + 1], {}
         if "silver_dimensions" in steps:
             silver |= self.build_silver_dimensions(bronze)
         if "silver_logs" in steps:
@@ -216,6 +210,16 @@ class LakeRun:
         if "gold" in steps:
             self.build_gold(silver)
 
+    def build(self, raw: Mapping[str, DataFrame], until: str = STEPS[-1]) -> None:
+        """Run the :data:`STEPS` in order, up to and including ``until``. Silver does not wait for bronze's reports."""
+        if until not in STEPS:
+            raise ValueError(f"Unknown step {until!r}; choose from {', '.join(STEPS)}")
+        bronze = self.build_bronze(raw)
+        for layer, name in STANDARD_TABLES:
+            if name in SOURCES and name not in raw:
+                self.lake.record_skip(layer, name, self.run_id, ["export"])
+        for_each(self.lake.spark, [partial(self._refine, until=until), self.profile_bronze], lambda use: use(bronze))
+
 
 def run_lake(
     spark: SparkSession,
