@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import cache
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,20 +26,25 @@ _JOB_PACKAGES = (
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-@cache
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of a ``queries`` module that takes ``(spark, data_dir)``."""
-    modules = (import_module(f"viewmere.{package}.queries") for package in _JOB_PACKAGES)
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of a module that takes ``(spark, data_dir)`` and returns a DataFrame."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
     }
 
 
+@cache
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of all ``queries`` modules about the video service."""
+    modules = (import_module(f"viewmere.{package}.queries") for package in _JOB_PACKAGES)
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
 @cache
 def sql_files() -> dict[str, Path]:
     """Every SQL file of the library, by the name of the job or shared view that it defines."""
