@@ -32,6 +32,7 @@ def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
         name: function
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
         and inspect.signature(function).return_annotation is DataFrame
