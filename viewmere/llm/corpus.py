@@ -13,11 +13,18 @@ from viewmere.workspace import broadcast_if_small
 
 # ASCII white space, as the inside of a character class. It is also what ``bytes.split`` splits on.
 WHITESPACE = r"\x20\x09-\x0D"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a corpus folder, in a session that splits hot join keys."""
+    """The table ``<name>.parquet`` of a corpus folder, in a session that splits hot join keys.
+
+    Unless the session's owner has chosen otherwise, texts then reach Python in batches of 4 MB. Spark's 64 MB would be
+    held several times over in every task, outside the heap.
+    """
     split_hot_keys(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
