@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, by_id, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, edited, prose, with_clashing_columns
 from viewmere.llm.queries import repeated_byte_removal
 from viewmere.llm.repeats import remove_repeats
 from viewmere.llm.suffix_array import permuted_common_prefixes, suffix_array, terminated
@@ -31,7 +32,7 @@ def plain_removal(texts: dict, width: int) -> dict:
 
 
 @given(st.binary(max_size=60) | st.builds(lambda unit, n: unit.encode() * n, st.text("ab\0"), st.integers(1, 9)))
-@settings(deadline=None, max_examples=400)
+@search_settings(deadline=None, max_examples=400)
 def test_induced_sorting_and_common_prefixes(data):
     text = terminated(data)
     order = suffix_array(text)
@@ -40,6 +41,32 @@ def test_induced_sorting_and_common_prefixes(data):
     assert permuted_common_prefixes(text, order)[order].tolist() == [0, *shared]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        " ".join(prose(1, 2000)),
+        "".join(edited(prose(2, 100), [place]) for place in range(20)),
+        "".join(random.Random(3).choices("ab", k=9000)),
+        "ab" * 2000 + "x" * 3000 + "ab" * 500,
+    ],
+    ids=["prose", "near copies", "two letters", "runs"],
+)
+def test_texts_long_enough_to_be_induced_in_blocks(text):
+    data = text.encode()
+    order = suffix_array(terminated(data))
+    assert order.tolist() == sorted(range(len(data) + 1), key=lambda start: data[start:])
+    shared = [len(os.path.commonprefix([data[a:], data[b:]])) for a, b in zip(order, order[1:])]
+    assert permuted_common_prefixes(terminated(data), order)[order].tolist() == [0, *shared]
+
+
+def test_a_window_that_comes_to_a_shard_under_two_homes_is_not_its_own_repeat(documents, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    whole = " ".join(prose(4, 300))
+    texts = [whole] + [f"{'<' * 20}{at}|{whole[at : at + 30]}|{at}{'>' * 20}" for at in range(0, len(whole), 7)]
+    found = by_id(remove_repeats(documents(texts), 40))
+    assert found == plain_removal(dict(enumerate(texts)), 40) and found[0][1] == []
+
+
 def test_the_supplied_documents(spark, sample_dir, sample_texts):
     expected = {
         doc_id: (n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())

@@ -3,12 +3,13 @@
 Every *window* of ``min_bytes`` bytes has an *anchor*: the least hash among its substrings of half that length. Equal
 windows have equal anchors, so a window whose anchor occurs once in the corpus is unique. The other windows follow
 their anchor to a *home*, which neighbouring anchors mostly have in common, so shared text travels in long pieces.
-Identical pieces are collapsed, and each home's suffix array then tells exactly which of its windows repeat.
+Identical pieces are collapsed, and each shard's suffix array then tells exactly which of its windows repeat.
 
-A home that outgrows a shard, as under a passage that a third of the corpus quotes, is split. Its shards settle
-their own repeats, and compare the distinct windows that remain by 128-bit fingerprints.
+Small homes share a shard. One that outgrows a shard, as under a passage that a third of the corpus quotes, is split.
+Its shards settle their own repeats, and compare the distinct windows that remain by 128-bit fingerprints.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
@@ -25,6 +26,8 @@ from viewmere.operators.joins import lookup
 from viewmere.workspace import broadcast_if_small, spread, stage
 
 _SHARD_BYTES = 4 << 20
+# Homes of up to this share of a shard are packed together by hash, into shards that are so full on average.
+_PACKED_UP_TO, _PACK_FILL = 1 / 16, 1 / 4
 # Texts are hashed in blocks of this many windows, which stay in the processor's cache. Each block can be a home.
 _BLOCK_BYTES = 1 << 15
 _HASH_FACTOR = 0xD1342543DE82EF95
@@ -119,13 +122,19 @@ def _search_shard(min_bytes: int, shard: pa.Table) -> pa.Table:
         is_window[start : end - min_bytes + 1] = True
     windows, firsts = order[is_window[order]], run_starts(classes[is_window[order]])
 
-    counts, repeated = np.diff(firsts, append=len(windows)), np.zeros(len(text), bool)
-    repeated[windows] = np.repeat(counts > 1, counts)
+    # Pieces for different homes can overlap, and a window that only meets itself under another home is no repeat.
+    ids, shifts = shard["doc_id"].to_numpy(), shard["start"].to_numpy() - bounds[:-1]
+    owners = np.arange(len(pieces), dtype=np.int32).repeat(np.diff(bounds))[windows]
+    elsewhere = np.append(False, (np.diff(ids[owners]) != 0) | (np.diff(windows + shifts[owners]) != 0))
+    elsewhere[firsts] = False
+    repeated = np.zeros(len(text), bool)
+    repeated[windows] = np.logical_or.reduceat(elsewhere, firsts).repeat(np.diff(firsts, append=len(windows)))
+
     cuts = np.union1d(run_starts(repeated), bounds)
     starts, lengths = cuts[:-1][repeated[cuts[:-1]]], np.diff(cuts)[repeated[cuts[:-1]]] + min_bytes - 1
     fingerprints = pa.nulls(len(starts), pa.binary())
     if shard["split"][0].as_py():
-        # Pieces for different homes can overlap, so a window must not meet itself under another home.
+        # Seeded by the home, a fingerprint cannot meet its own window either.
         distinct, seed = np.sort(windows[firsts]), shard["home"][0].as_py() % (1 << 64)
         digests = (xxhash.xxh3_128_digest(data[start : start + min_bytes], seed) for start in memoryview(distinct))
         packed = [None, pa.py_buffer(np.fromiter(digests, "V16", len(distinct)).tobytes())]
@@ -134,9 +143,19 @@ def _search_shard(min_bytes: int, shard: pa.Table) -> pa.Table:
         starts, lengths = np.append(starts, distinct), np.append(lengths, np.full(len(distinct), min_bytes))
 
     owners = np.searchsorted(bounds, starts, "right") - 1
-    starts = starts + (shard["start"].to_numpy() - bounds[:-1])[owners]
-    ids = shard["doc_id"].to_numpy()[owners]
-    return pa.table({"doc_id": ids, "start": starts, "end": starts + lengths, "fingerprint": fingerprints})
+    starts = starts + shifts[owners]
+    return pa.table({"doc_id": ids[owners], "start": starts, "end": starts + lengths, "fingerprint": fingerprints})
+
+
+def _deal(kinds: DataFrame, shard_bytes: int) -> DataFrame:
+    """The ``shard`` of each distinct piece whose home needs a search. Negative shards are shared by several homes."""
+    loads = kinds.groupBy("home").agg(*named(load="sum(end - start)", fewest="min(copies)")).where("fewest = 1")
+    is_small = f"load <= {int(shard_bytes * _PACKED_UP_TO)}"
+    packed_bytes = loads.where(is_small).selectExpr("coalesce(sum(load), 0)").first()[0]
+    needed = math.ceil(packed_bytes / (shard_bytes * _PACK_FILL))
+    packs = max(needed, int(kinds.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shard = f"IF({is_small}, -1 - pmod(home, {packs}), pmod(xxhash64(digest), ceil(load / {shard_bytes}))) AS shard"
+    return lookup(kinds, loads, "home").selectExpr("home", "doc_id", "start", shard, f"load > {shard_bytes} AS split")
 
 
 def _repeated_spans(bodies: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
@@ -145,11 +164,8 @@ def _repeated_spans(bodies: DataFrame, min_bytes: int, shard_bytes: int) -> Data
     kinds = stage(kinds.selectExpr("home", "digest", "copies", "first.*"))
     copied = lookup(pieces, kinds.where("copies > 1").select("home", "digest"), ["home", "digest"], "left_semi")
 
-    loads = kinds.groupBy("home").agg(*named(shards=f"ceil(sum(end - start) / {shard_bytes})", fewest="min(copies)"))
-    dealt = lookup(kinds, loads.where("fewest = 1"), "home").selectExpr(
-        "home", "doc_id", "start", "pmod(xxhash64(digest), shards) AS shard", "shards > 1 AS split"
-    )
-    shards = spread(pieces.drop("digest").join(broadcast_if_small(dealt), ["home", "doc_id", "start"]), "home", "shard")
+    dealt = pieces.drop("digest").join(broadcast_if_small(_deal(kinds, shard_bytes)), ["home", "doc_id", "start"])
+    shards = spread(dealt.selectExpr("* EXCEPT (home)", "IF(shard < 0, 0, home) AS home"), "home", "shard")
     schema = "doc_id long, start long, end long, fingerprint binary"
     found = stage(shards.groupBy("home", "shard").applyInArrow(lambda shard: _search_shard(min_bytes, shard), schema))
 

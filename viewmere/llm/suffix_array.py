@@ -7,6 +7,15 @@ symbols that ends in its only 0.
 
 import numpy as np
 
+from viewmere.llm.arrays import run_starts
+
+# Marks a slot that the current sweep has yet to fill.
+_PENDING = -1
+# A sweep takes filled slots in blocks between these sizes. Fewer are not worth an array step, and more leave the cache.
+_LEAST_BLOCK, _LARGEST_BLOCK = 128, 1 << 15
+# Suffixes are compared side by side over this many symbols, and those still equal then go on in strides.
+_LOCKSTEP_SYMBOLS, _STRIDE = 48, 32
+
 
 def terminated(data: bytes) -> np.ndarray:
     """Bytes as a text: each raised by one, with a 0 behind them."""
@@ -22,25 +31,55 @@ def _smaller_suffixes(text: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(text[run_ends] < text[run_ends + 1], np.diff(run_ends, prepend=-1)), True)
 
 
+def _sweep(order: np.ndarray, bucket_before: np.ndarray, free: np.ndarray) -> None:
+    """Scan ``order`` and append the suffix before each one to its bucket, unless that is given as negative.
+
+    Slots up to the next pending one cannot change any more, so they induce together what they would one by one.
+    """
+    slots, buckets, next_free = map(memoryview, (order, bucket_before, free))
+    start, taken = 0, _LEAST_BLOCK
+    while start < len(order):
+        block = order[start : start + min(4 * taken, _LARGEST_BLOCK)]
+        taken = int(least) if block[least := block.argmin()] == _PENDING else len(block)
+        if taken < _LEAST_BLOCK:
+            taken = _LEAST_BLOCK
+            for suffix in slots[start : start + taken]:
+                if (bucket := buckets[suffix]) >= 0:
+                    slots[slot := next_free[bucket]] = suffix - 1
+                    next_free[bucket] = slot + 1
+        else:
+            targets = bucket_before.take(block[:taken])
+            inducing = np.flatnonzero(targets >= 0)
+            queue = np.sort(targets[inducing].astype(np.int64) << 32 | inducing)
+            targets = queue >> 32
+            firsts = run_starts(targets)
+            filled, counts = targets[firsts], np.append(firsts[1:], len(queue)) - firsts
+            order[(free[filled] - firsts).repeat(counts) + np.arange(len(queue))] = block[queue & 0xFFFFFFFF] - 1
+            free[filled] += counts
+        start += taken
+
+
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """From ordered leftmost-smaller suffixes: place the larger suffixes forwards, then the smaller backwards."""
+    """From leftmost-smaller suffixes in bucket order: place the larger ones forwards, then the smaller backwards."""
     counts = np.bincount(text)
-    ends = np.cumsum(counts)
-    seeds = seeds[np.argsort(text[seeds], kind="stable")]
-    others_before = ends - np.cumsum(np.bincount(text[seeds], minlength=len(counts)))
+    n_smaller, n_seeds = (np.bincount(text[part], minlength=len(counts)) for part in (np.flatnonzero(smaller), seeds))
+    ends, bucket_before = np.cumsum(counts), np.full(len(text), -1, np.int32)
+    # A bucket has its larger suffixes (0), then its smaller ones (1), of whose slots the seeds take the last (2).
+    sizes = np.stack([counts - n_smaller, n_smaller - n_seeds, n_seeds], axis=1)
+    parts = np.tile(np.arange(3, dtype=np.int8), len(counts)).repeat(sizes.ravel())
+
     # An empty slot holds suffix 0, which has no suffix before it and so induces nothing.
     order = np.zeros(len(text), np.int32)
-    order[others_before[text[seeds]] + np.arange(len(seeds))] = seeds
+    order[parts == 0], order[parts == 2] = _PENDING, seeds
+    bucket_before[1:] = ((text + 1) * ~smaller - 1)[:-1]
+    _sweep(order, bucket_before, ends - counts)
 
-    slots, bucket_before = memoryview(order), np.full(len(text), -1, np.int32)
-    buckets = memoryview(bucket_before)
-    for placing, free, step in ((~smaller, ends - counts, 1), (smaller, ends - 1, -1)):
-        bucket_before[1:], free = np.where(placing, text, -1)[:-1], free.tolist()
-        for suffix in slots[::step]:
-            if (bucket := buckets[suffix]) >= 0:
-                slots[slot := free[bucket]] = suffix - 1
-                free[bucket] = slot + step
-    return order
+    # The first slot is that of the closing 0, which no suffix induces.
+    order[1:][parts[1:] > 0] = _PENDING
+    backwards = order[::-1].copy()
+    bucket_before[1:] = ((text + 1) * smaller - 1)[:-1]
+    _sweep(backwards, bucket_before, len(text) - ends)
+    return backwards[::-1].copy()
 
 
 def _substring_names(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -63,7 +102,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
     leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
 
-    by_substring = _induce(text, smaller, leftmost)
+    by_symbol = np.sort(text[leftmost].astype(np.int64) << 32 | leftmost).astype(np.int32)
+    by_substring = _induce(text, smaller, by_symbol)
     by_substring = by_substring[is_leftmost[by_substring]]
     numbers = np.cumsum(is_leftmost, dtype=np.int32)[by_substring] - 1
     names = _substring_names(text, by_substring, np.diff(leftmost, append=leftmost[-1])[numbers] + 1)
@@ -78,18 +118,24 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each suffix, in text order, how many symbols it shares with the suffix that sorts just before it.
 
     Where the symbols before both suffixes agree, that is one less than at the position before. Only the other,
-    *irreducible* positions are compared, each starting from what the position before guarantees.
+    *irreducible* positions are compared: first side by side, then each from what the position before guarantees.
     """
     previous = np.empty_like(order)
     previous[order] = np.roll(order, 1)
     irreducible = np.flatnonzero(np.roll(text, 1) != text[previous - 1])
-    symbols, end, ends = memoryview(text), 0, np.zeros(len(text), np.int32)
-    match_ends = memoryview(ends)
-    for here, distance in zip(memoryview(irreducible), memoryview(previous[irreducible] - irreducible)):
-        if end < here:
-            end = here
+    ends, here, there = np.zeros(len(text), np.int32), irreducible, previous[irreducible].astype(np.int64)
+    for length in range(_LOCKSTEP_SYMBOLS):
+        ends[here] = here + length
+        equal = np.flatnonzero(text[length:].take(here) == text[length:].take(there))
+        here, there = here.take(equal), there.take(equal)
+
+    symbols, match_ends, end = memoryview(text), memoryview(ends), 0
+    for start, distance in zip(memoryview(here), memoryview(there - here)):
+        end = max(end, start + _LOCKSTEP_SYMBOLS)
+        while symbols[end : end + _STRIDE] == symbols[end + distance : end + distance + _STRIDE]:
+            end += _STRIDE
         while symbols[end] == symbols[end + distance]:
             end += 1
-        match_ends[here] = end
+        match_ends[start] = end
     ends[-1] = len(text) - 1
     return np.maximum.accumulate(ends) - np.arange(len(text), dtype=np.int32)
