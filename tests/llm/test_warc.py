@@ -78,6 +78,14 @@ def test_a_whole_file_member_is_read_unless_it_is_oversized():
     assert list(salvage(data, 100)) == [Gap(0, len(data), "oversized gzip member")]
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_off_whole_file_member_gives_each_record_before_the_cut_once(level):
+    member = gzip.compress(b"".join(RECORDS), level)[:-60]
+    entries = list(salvage(b"junk" + member, 1 << 20))
+    assert payloads_in(entries) == PAYLOADS[:4]
+    assert [entries[0], *entries[5:]] == [Gap(0, 4, "no version line"), Gap(4, len(member), "cut-off gzip member")]
+
+
 def test_gaps_are_logged_with_their_place_and_problem(spark, tmp_path):
     members = list(map(gzip_member, RECORDS))
     (tmp_path / "a.warc").write_bytes(b"junk" + RECORDS[0] + RECORDS[1].replace(b" w", b" v") + RECORDS[2])

@@ -115,6 +115,7 @@ def read_warc(spark: SparkSession, path: str, max_member_bytes: int = 1 << 30) -
     Both have their ``file``, ``offset`` and ``length``. A record has its header ``fields``, by lower-case name, and its
     ``payload``, checked against the gzip checksum, the stated length and both digests. A damaged stretch has the
     ``problem`` instead, and reading goes on behind it. So does a member that inflates beyond ``max_member_bytes``.
+    A file that ends inside a member still gives the records before the cut, with a ``length`` of 0 and no gzip check.
     Empty files and folders give no rows. A task holds one file at a time, so a file must be under 2 GB.
     """
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)

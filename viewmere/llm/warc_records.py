@@ -11,6 +11,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 31
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
+_MEMBER = re.compile(_GZIP_MAGIC)
 _RECORD_OR_MEMBER = re.compile(_VERSION_LINE.pattern + b"|" + _GZIP_MAGIC)
 _FIELD = re.compile(rb"([!-9;-~]+):[ \t]*([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
@@ -36,7 +37,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """A failed check."""
+    """A failed check, with what a member had inflated to without a fault when its file ended."""
+
+    def __init__(self, problem: str, beginning: bytes = b""):
+        super().__init__(problem)
+        self.beginning = beginning
 
 
 def digest_of(content: bytes) -> str:
@@ -95,7 +100,7 @@ def _inflate(data: bytes, offset: int, max_bytes: int) -> tuple[bytes, int]:
     inflater, content, position = zlib.decompressobj(_GZIP_FRAMING), bytearray(), offset
     while not inflater.eof:
         if not (step := data[position : position + _INFLATE_STEP]):
-            raise _Damage("cut-off gzip member")
+            raise _Damage("cut-off gzip member", bytes(content))
         try:
             content += inflater.decompress(step)
         except zlib.error as error:
@@ -110,7 +115,8 @@ def salvage(data: bytes, max_member_bytes: int, inside_member: bool = False) ->
     """Every sound record of a plain or gzipped archive, and a gap for each run of bytes between them.
 
     After a failed check, the scan resumes at the next gzip member or version line that passes all checks. What is
-    found inside a member, sound or not, is reported with the member's place in the file.
+    found inside a member, sound or not, is reported with the member's place in the file. A member in which the file
+    ends is a gap, but the records before the cut are kept: checked as in a plain file, and with a length of 0.
     """
     resumption = _VERSION_LINE if inside_member else _RECORD_OR_MEMBER
     offset, gap = 0, None
@@ -123,6 +129,13 @@ def salvage(data: bytes, max_member_bytes: int, inside_member: bool = False) ->
                 found = [_read_record(data, offset)]
                 length = found[0].length
         except _Damage as damage:
+            for entry in salvage(damage.beginning, max_member_bytes, inside_member=True):
+                if isinstance(entry, Record):
+                    if gap:
+                        yield gap._replace(length=offset - gap.offset)
+                    yield entry._replace(offset=offset, length=0)
+                    # In a member stored without compression, a search for version lines would find the record again.
+                    gap, resumption = None, _MEMBER
             gap = gap or Gap(offset, 0, str(damage))
             candidate = resumption.search(data, offset + 1)
             offset = candidate.start() if candidate else len(data)
