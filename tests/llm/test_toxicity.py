@@ -24,6 +24,35 @@ def test_the_job_on_supplied_documents_whose_labels_are_held_out(spark, large_di
     assert sum(toxic) / len(toxic) > 0.9 and sum(clean) / len(clean) < 0.01
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"])
+def test_many_copies_of_a_long_toxic_document_hide_no_other(spark, large_dir, frame, ending):
+    texts, truth = read_column(large_dir, "documents", "text"), read_column(large_dir, "labels", "toxic")
+    copies = [(-number, texts[8828] + ending.format(number)) for number in range(1, 151)]
+    grades = [(doc_id, toxic) for doc_id, toxic in truth.items() if doc_id % 3] + [(doc_id, 1) for doc_id, _ in copies]
+    docs = load_table(spark, large_dir, "documents").select("doc_id", "text")
+    copied = docs.union(frame("doc_id bigint, text string", copies))
+    model = fit_severity_model(copied, frame(GRADES, grades), split_top_grade=True)
+    judged = by_id(severity(docs.where("doc_id % 3 = 0"), model), "toxic")
+    clean, toxic = ([judged[doc_id][0] for doc_id in judged if truth.get(doc_id) == label] for label in (0, 1))
+    assert sum(toxic) / len(toxic) > 0.9 and sum(clean) / len(clean) < 0.01
+
+
+def test_every_rude_word_is_learned_however_many_there_are(documents, frame):
+    words = [f"{mark}{number:03x}" for mark in "rp" for number in range(1500)]
+    texts = [f"{word} {filler}" for word in words for filler in "abc"]
+    grades = [(number, int(text[0] == "r")) for number, text in enumerate(texts)]
+    judged = by_id(severity(documents(words), fit_severity_model(documents(texts), frame(GRADES, grades))), "toxic")
+    assert judged == {number: (word[0] == "r",) for number, word in enumerate(words)}
+
+
+def test_equal_texts_count_once_in_the_sample_and_in_the_fit(documents, frame):
+    def fitted(numbers: list[int]) -> SeverityModel:
+        docs = documents([" ".join(prose(number, 30) + RUDE_WORDS[number % 2]) for number in numbers])
+        return fit_severity_model(docs, frame(GRADES, [(at, n % 2) for at, n in enumerate(numbers)]), max_rows=40)
+
+    assert fitted([*range(40), *[1] * 500]) == fitted([*range(40)])
+
+
 def test_the_job_judges_every_document(spark, sample_dir, sample_texts):
     judged, labels = by_id(toxicity_severity(spark, sample_dir), "toxic"), read_column(sample_dir, "labels", "toxic")
     assert judged.keys() == sample_texts.keys()

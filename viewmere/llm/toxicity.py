@@ -3,21 +3,25 @@
 A text has one latent score, a weighted sum over its terms, and ``P(grade > k) = sigmoid(score - thresholds[k])`` for
 ordered thresholds (McCullagh, "Regression Models for Ordinal Data", 1980). All grades share the weights. Terms are
 words and their first letters, so that unseen forms of a learned word count too. No weight is negative, so polite
-words cannot make up for abusive ones.
+words cannot make up for abusive ones. There is no vocabulary to cut: the fit hashes every term to one of 2 ** 32
+slots, so that terms hardly ever share one, and an L1 penalty chooses among all slots that are filled.
 """
 
 import math
 import re
 from collections import Counter, deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmere.functions.sql import literal, named
+from viewmere.llm.arrays import offsets_of
 from viewmere.llm.corpus import bodies_of
 from viewmere.workspace import broadcast_if_small, stage
 
@@ -25,6 +29,11 @@ _WORD = re.compile(r"\w+")
 _STEM_LETTERS = (4, 5, 6)
 # A term that occurs once in a text of this many words has the value 1. Its value falls slowly in longer texts.
 _TYPICAL_WORDS = 100
+_BLOCK_ROWS = 2048
+# So many slots join the fit in its first pass, and twice as many in each further one.
+_FIRST_ENTRANTS = 64
+# A pass that has tried every promising slot is the last if it lowers the loss by less than this share.
+_LEAST_GAIN = 1e-4
 _FITTING_STEPS = 400
 _REMEMBERED_STEPS = 20
 # The penalty drives the weights of useless terms towards zero, and below this they are dropped.
@@ -39,6 +48,39 @@ class SeverityModel:
     thresholds: tuple[float, ...]
 
 
+class _Matrix(NamedTuple):
+    """A sparse row per text, which begins at its offset, and a column for each of the ``width`` filled slots."""
+
+    offsets: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    def entries(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the place among the sorted ``slots`` and the value of each entry in those slots."""
+        found = np.flatnonzero((np.bincount(slots, minlength=self.width) > 0)[self.columns])
+        rows = np.searchsorted(self.offsets, found, "right") - 1
+        return rows, np.searchsorted(slots, self.columns[found]), self.values[found].astype(float)
+
+    def column_sums(self, by_row: np.ndarray) -> np.ndarray:
+        """Each slot's values, weighted ``by_row`` and summed. Blocks of rows keep the products small."""
+        sums = np.zeros(self.width)
+        for start in range(0, len(by_row), _BLOCK_ROWS):
+            offsets = self.offsets[start : start + _BLOCK_ROWS + 1]
+            block = slice(offsets[0], offsets[-1])
+            factors = by_row[start : start + _BLOCK_ROWS].repeat(np.diff(offsets))
+            sums += np.bincount(self.columns[block], self.values[block] * factors, self.width)
+        return sums
+
+
+class _Labels(NamedTuple):
+    """For each grade that a text was given: the text's row, the grade, and its share of the text's labels."""
+
+    rows: np.ndarray
+    grades: np.ndarray
+    shares: np.ndarray
+
+
 def _terms(body: bytes) -> tuple[Counter, int]:
     """How often a text has each word and each ``stem-``, and its number of words."""
     words = _WORD.findall(body.decode(errors="replace").lower())
@@ -54,21 +96,64 @@ def _features(body: bytes, vocabulary: dict[str, float]) -> dict[str, float]:
     return {term: math.sqrt(counts[term] * math.sqrt(_TYPICAL_WORDS / n_words)) for term in known}
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose texts reach some grade more often than texts at large, by the most standard errors."""
+def _slots(terms: Iterable[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, terms)), np.uint32).view(np.int32)
 
-    @F.arrow_udf("string")
-    def distinct_terms(bodies: pa.Array) -> pa.Array:
-        return pa.array([" ".join(_terms(body.as_py())[0]) for body in bodies], pa.string())
 
-    sizes = dict(sample.groupBy("grade").count().collect())
-    shares = {grade: sum(sizes[other] for other in sizes if other >= grade) / sum(sizes.values()) for grade in sizes}
-    excesses = [f"count_if(grade >= {grade}) - {literal(share)} * count(*)" for grade, share in shares.items()]
-    excess = f"array_max(array({', '.join(['0D', *excesses])})) / sqrt(count(*))"
-    terms = sample.select("grade", F.explode(F.split(distinct_terms("body"), " ")).alias("term")).groupBy("term")
-    ranked = terms.agg(*named(excess=excess, toxic="count_if(grade > 0 AND term != '')"))
-    ranked = ranked.where("excess > 0 AND toxic > 1").orderBy(F.desc("excess"), "term")
-    return [row.term for row in ranked.take(max_terms)]
+def _labelled_sample(docs: DataFrame, grades: DataFrame, max_rows: int) -> DataFrame:
+    """Up to ``max_rows`` distinct labelled texts: a ``doc_id``, the ``body``, and its number of ``votes`` by grade."""
+    bodies = bodies_of(docs)
+    grades = grades.where("grade >= 0").groupBy("doc_id").agg(*named(grade="int(max(grade))"))
+    digests = bodies.selectExpr("doc_id", "unhex(sha2(body, 256)) AS digest").join(grades, "doc_id")
+    votes = digests.groupBy("digest", "grade").agg(*named(doc_id="min(doc_id)", n="count(*)")).groupBy("digest")
+    texts = votes.agg(*named(doc_id="min(doc_id)", votes="map_from_entries(sort_array(collect_list((grade, n))))"))
+    return stage(bodies.join(broadcast_if_small(texts.orderBy("digest").limit(max_rows).drop("digest")), "doc_id"))
+
+
+def _slot_features() -> Column:
+    """The value of each slot that the terms of ``body`` fall into. Terms that share a slot add up."""
+
+    @F.arrow_udf("map<int, float>")
+    def slot_features(bodies: pa.Array) -> pa.Array:
+        columns, values = [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+        for body in bodies:
+            counts, n_words = _terms(body.as_py())
+            slots, places = np.unique(_slots(counts), return_inverse=True)
+            by_term = np.sqrt(np.fromiter(counts.values(), float) * math.sqrt(_TYPICAL_WORDS / max(n_words, 1)))
+            columns.append(slots)
+            values.append(np.bincount(places, by_term).astype(np.float32))
+        offsets = np.cumsum(list(map(len, columns)), dtype=np.int32)
+        return pa.MapArray.from_arrays(offsets, np.concatenate(columns), np.concatenate(values))
+
+    return slot_features("body")
+
+
+def _matrix_of(features: pa.ChunkedArray, order: np.ndarray) -> tuple[_Matrix, np.ndarray]:
+    """The rows of ``features`` in the given order, and the slot of each column.
+
+    Rows are copied straight to their places, as sorting and joining the chunks would hold them several times over.
+    """
+    filled = np.sort(pa.chunked_array([chunk.keys for chunk in features.chunks]).unique().to_numpy())
+    lengths = np.concatenate([np.diff(chunk.offsets) for chunk in features.chunks])
+    offsets = offsets_of(lengths[order])
+    columns, values = np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.float32)
+    for row, start, end in zip(order.tolist(), offsets, offsets[1:]):
+        slots, by_slot = (part.to_numpy() for part in features[row].values.flatten())
+        columns[start:end], values[start:end] = np.searchsorted(filled, slots), by_slot
+    return _Matrix(offsets, columns, values, len(filled)), filled
+
+
+def _term_weights(sample: DataFrame, by_slot: dict[int, float]) -> dict[str, float]:
+    """The sample's terms whose slot has a weight, so that a model can be read, and applied without hashing."""
+
+    @F.arrow_udf("array<string>")
+    def weighted_terms(bodies: pa.Array) -> pa.Array:
+        rows = (_terms(body.as_py())[0] for body in bodies)
+        found = [[term for term, slot in zip(terms, _slots(terms).tolist()) if slot in by_slot] for terms in rows]
+        return pa.array(found, pa.list_(pa.string()))
+
+    terms = sorted(row[0] for row in sample.select(F.explode(weighted_terms("body"))).distinct().collect())
+    return {term: by_slot[slot] for term, slot in zip(terms, _slots(terms).tolist())}
 
 
 def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
@@ -93,78 +178,99 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
     return point
 
 
-def _fit(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_terms: int, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of greatest L1-penalised likelihood for grades 0 to K, which must all occur.
+def _fit_slots(
+    matrix: _Matrix, labels: _Labels, slots: np.ndarray, start: np.ndarray, penalty: float
+) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+    """The best point at which only ``slots`` have weights, its loss, and each text's score and the slope by that.
 
-    The weights, and the gaps after the first threshold, are fitted as square roots, which keeps them from being
-    negative.
+    A point holds the weights, the first threshold and the gaps after it. Weights and gaps are held as square roots,
+    which keeps them from being negative.
     """
-    between = np.bincount(grades)[1:-1]
-
-    def model_at(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return point[:n_terms] ** 2, np.cumsum(np.append(point[n_terms], point[n_terms + 1 :] ** 2))
+    (rows, columns, values), (texts, grades, shares) = matrix.entries(slots), labels
+    n_slots, n_texts, between = len(slots), len(matrix.offsets) - 1, np.bincount(grades, shares)[1:-1]
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds = model_at(point)
-        scores, gaps = np.bincount(rows, values * weights[columns], len(grades)), np.diff(thresholds)
+    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        weights, thresholds = point[:n_slots] ** 2, _thresholds(point[n_slots:])
+        scores, gaps = np.bincount(rows, values * weights[columns], n_texts), np.diff(thresholds)
         cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        losses = np.logaddexp(0, [cuts[grades] - scores, scores - cuts[grades + 1]])
-        too_low, too_high = -np.expm1(-losses)
+        losses = np.logaddexp(0, [cuts[grades] - scores[texts], scores[texts] - cuts[grades + 1]])
+        too_low, too_high = -np.expm1(-losses) * shares
+        by_score = np.bincount(texts, too_high - too_low)
         by_threshold = np.bincount(grades, too_low)[1:] - np.bincount(grades, too_high)[:-1]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] - np.append(0, between * np.exp(-gaps) / -np.expm1(-gaps))
-        slope = np.append(np.bincount(columns, values * (too_high - too_low)[rows], n_terms) + penalty, by_gap)
-        slope *= np.where(np.arange(len(point)) == n_terms, 1, 2 * point)
-        return losses.sum() - between @ np.log(-np.expm1(-gaps)) + penalty * weights.sum(), slope
+        slope = np.append(np.bincount(columns, values * by_score[rows], n_slots) + penalty, by_gap)
+        slope *= np.where(np.arange(len(point)) == n_slots, 1, 2 * point)
+        loss = (losses * shares).sum() - between @ np.log(-np.expm1(-gaps)) + penalty * weights.sum()
+        return loss, slope, scores, by_score
+
+    best = _minimize(lambda point: evaluate(point)[:2], start)
+    loss, _, scores, by_score = evaluate(best)
+    return best, loss, scores, by_score
+
 
-    return model_at(_minimize(objective, np.append(np.full(n_terms, 0.3), np.ones(len(between) + 1))))
+def _thresholds(spacing: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.append(spacing[0], spacing[1:] ** 2))
+
+
+def _fit(matrix: _Matrix, labels: _Labels, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights, thresholds and scores of greatest L1-penalised likelihood for grades 0 to K, which must all occur.
+
+    Most weights are zero, so each pass fits only the slots that have one, and entrants whose slope outweighs the
+    penalty. All slots are examined anew after every pass. The loss is convex, so when none of them can lower it, the
+    result is that of fitting them all at once.
+    """
+    weights, spacing = np.zeros(matrix.width), np.ones(labels.grades.max())
+    sizes = matrix.column_sums(np.ones(len(matrix.offsets) - 1))
+    entrants = promising = np.empty(0, int)
+    room, last_loss = _FIRST_ENTRANTS, math.inf
+    while True:
+        weights[entrants] = 0.1 / np.sqrt(1 + sizes[entrants])
+        slots = np.flatnonzero(weights)
+        start = np.append(np.sqrt(weights[slots]), spacing)
+        point, loss, scores, by_score = _fit_slots(matrix, labels, slots, start, penalty)
+        weights[slots], spacing = point[: len(slots)] ** 2, point[len(slots) :]
+        weights[weights < _LEAST_WEIGHT] = 0
+        settled = len(entrants) == len(promising) and not last_loss - loss > _LEAST_GAIN * loss
+        gains = -matrix.column_sums(by_score) - penalty
+        promising = np.flatnonzero((gains > 0) & (weights == 0))
+        if settled or not len(promising):
+            return weights, _thresholds(spacing), scores
+        entrants = promising[np.argsort(-gains[promising] / np.sqrt(sizes[promising]), kind="stable")[:room]]
+        room, last_loss = min(2 * room, matrix.width), min(loss, last_loss)
 
 
 def fit_severity_model(
-    docs: DataFrame,
-    grades: DataFrame,
-    max_rows: int = 30_000,
-    max_terms: int = 1024,
-    penalty: float = 0.25,
-    split_top_grade: bool = False,
+    docs: DataFrame, grades: DataFrame, max_rows: int = 30_000, penalty: float = 0.25, split_top_grade: bool = False
 ) -> SeverityModel:
     """Fit a model to ``grades`` (``doc_id``, and ``grade`` from 0 for harmless upwards).
 
-    The fit uses at most ``max_rows`` labelled documents, drawn by a hash of their id, and their ``max_terms`` most
-    telling terms. Only that sparse matrix is collected. Null and negative grades are ignored, and of several for one
-    document the highest counts. Without labels, or with one grade only, the model gives every text that grade (0 if
-    none).
+    The fit uses all terms of at most ``max_rows`` distinct labelled texts, drawn by their hash. Only that sparse
+    matrix is collected. Equal texts count once, and if their grades differ, each counts by its share of them. Null and
+    negative grades are ignored, and of several for one document the highest counts. Without labels, or with one grade
+    only, the model gives every text that grade (0 if none).
 
     Labels that only say yes or no carry no severity. With ``split_top_grade``, the half of the highest grade that a
     first fit finds worse becomes a grade of its own, and the model is fitted again.
     """
-    bodies = bodies_of(docs)
-    grades = grades.where("grade >= 0").groupBy("doc_id").agg(*named(grade="int(max(grade))"))
-    drawn = grades.join(bodies, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    sample = stage(bodies.join(broadcast_if_small(drawn), "doc_id"))
-    terms = {term: number for number, term in enumerate(_telling_terms(sample, max_terms))}
-
-    @F.arrow_udf("map<int, double>")
-    def numbered_features(bodies: pa.Array) -> pa.Array:
-        rows = [[(terms[term], value) for term, value in _features(body.as_py(), terms).items()] for body in bodies]
-        return pa.array(rows, pa.map_(pa.int32(), pa.float64()))
-
-    matrix = sample.select("doc_id", "grade", numbered_features("body").alias("features")).toArrow().sort_by("doc_id")
-    seen, ranks = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
+    sample = _labelled_sample(docs, grades, max_rows)
+    texts = sample.select("doc_id", "votes", _slot_features().alias("features")).toArrow()
+    order = np.argsort(texts["doc_id"].to_numpy())
+    votes = texts["votes"].combine_chunks().take(order)
+    seen, ranks = np.unique(votes.keys.to_numpy(), return_inverse=True)
     if len(seen) < 2:
         return SeverityModel({}, (-math.inf,) * int(seen.sum()) or (math.inf,))
-    features = matrix["features"].combine_chunks()
-    rows = np.arange(len(ranks)).repeat(np.diff(features.offsets))
-    columns, values = features.keys.to_numpy(), features.items.to_numpy()
-    weights, cuts = _fit(rows, columns, values, ranks, len(terms), penalty)
-    scores, in_top = np.bincount(rows, values * weights[columns], len(ranks)), ranks == len(cuts)
+    matrix, filled = _matrix_of(texts["features"], order)
+    del texts
+    rows, counts = np.arange(len(votes)).repeat(np.diff(votes.offsets)), votes.items.to_numpy()
+    labels = _Labels(rows, ranks, counts / np.bincount(rows, counts)[rows])
+    weights, cuts, scores = _fit(matrix, labels, penalty)
+    scores, in_top = scores[rows], ranks == len(cuts)
     if split_top_grade and (worse := in_top & (scores > np.median(scores[in_top]))).any():
         seen = np.append(seen, seen[-1] + 1)
-        weights, cuts = _fit(rows, columns, values, ranks + worse, len(terms), penalty)
+        weights, cuts, _ = _fit(matrix, labels._replace(grades=ranks + worse), penalty)
     thresholds = np.append(-np.inf, cuts).repeat(np.diff(seen, prepend=0))
-    kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight >= _LEAST_WEIGHT}
-    return SeverityModel(kept, tuple(thresholds.tolist()))
+    by_slot = dict(zip(filled[weights > 0].tolist(), weights[weights > 0].tolist()))
+    return SeverityModel(_term_weights(sample, by_slot), tuple(thresholds.tolist()))
 
 
 def _score(model: SeverityModel) -> Column:
