@@ -68,7 +68,7 @@ def plain_jaccard(texts: Mapping[int, str | None], threshold: Fraction = Fractio
 
 
 def plain_leaks(texts: Mapping[int, str | None], items: Mapping[int, str | None]) -> set[tuple[int, int]]:
-    """The documents and items with 13 aligned words of which 11 are equal, or with all of an item of 8 to 12."""
+    """The documents and items with 13 aligned words of which 11 are equal, or with all of a shorter item."""
 
     def words_of(text: str | None) -> list[str]:
         return re.findall(r"[^\W_]+", (text or "").lower())
@@ -79,10 +79,12 @@ def plain_leaks(texts: Mapping[int, str | None], items: Mapping[int, str | None]
             places[triple].append((item, place))
     for doc_id, text in texts.items():
         words = words_of(text)
+        runs = {*zip(words), *zip(words, words[1:])}
+        leaks.update((doc_id, item) for item in items if tuple(item_words[item]) in runs)
         triples = enumerate(zip(words, words[1:], words[2:]))
         for item, shift in {(item, at - place) for at, triple in triples for item, place in places.get(triple, ())}:
             same = [words[shift + i] == word for i, word in enumerate(item_words[item]) if 0 <= shift + i < len(words)]
-            whole = 8 <= len(item_words[item]) == sum(same)
+            whole = len(item_words[item]) == sum(same)
             if whole or any(sum(same[start : start + 13]) >= 11 for start in range(len(same) - 12)):
                 leaks.add((doc_id, item))
     return leaks

@@ -39,7 +39,19 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(documents, fram
     item = prose(3, 30)
     texts = [" ".join(prose(4, 100_000)) + " " + edited(item, [10, 20]).upper(), ", ".join(item[12:])]
     items = frame(ITEMS, [(1, " ".join(item)), (1, " ".join(item)), (2, None), (3, ""), (4, item[12])])
-    assert_rows(benchmark_overlaps(documents(texts), items), [(0, 1, 100_000, 30, 2, 30), (1, 1, 0, 18, 0, 30)])
+    expected = [(0, 1, 100_000, 30, 2, 30), (1, 1, 0, 18, 0, 30), (1, 4, 0, 1, 0, 1)]
+    expected += [(0, 4, at, 1, 0, 1) for at, word in enumerate(texts[0].lower().split()) if word == item[12]]
+    assert_rows(benchmark_overlaps(documents(texts), items), expected)
+
+
+def test_short_items_of_every_length_are_found_whole(documents, frame):
+    items = {n: [f"i{n}w{place}" for place in range(n)] for n in range(1, 13)}
+    texts, expected = [], []
+    for n, item in items.items():
+        expected += [(len(texts), n, 0, n, 0, n), (len(texts) + 1, n, 20, n, 0, n)]
+        texts += [" ".join(item), " ".join(prose(n, 20) + item + ["end"]), " ".join(item[:-1]), edited(item, [n // 2])]
+    benchmark = frame(ITEMS, [(n, " ".join(item)) for n, item in items.items()])
+    assert_rows(benchmark_overlaps(documents(texts), benchmark), expected)
 
 
 def test_repeated_and_missing_ids_and_clashing_columns(frame):

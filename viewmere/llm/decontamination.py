@@ -4,6 +4,7 @@ A *seed* hashes the words under the ``#`` of a fixed mask and ignores those unde
 substituted word. Seeds of documents and benchmark items are joined, and each hit aligns one item with one place in
 one document, where the words themselves are then compared. The masks form a lossless family (Kucherov, Noe and
 Roytberg, "Multiseed Lossless Filtration", 2005): wherever the allowed substitutions fall, some seed avoids them.
+An item too short for any mask is its own seed, under a mask of its length that ignores nothing.
 """
 
 from dataclasses import dataclass
@@ -11,10 +12,11 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from viewmere.functions.sql import named
+from viewmere.functions.sql import literal, named
 from viewmere.functions.text import words
 from viewmere.llm.corpus import texts_of, without
 from viewmere.operators.joins import lookup
+from viewmere.operators.reshape import union_all
 from viewmere.workspace import broadcast_if_small, stage
 
 
@@ -47,16 +49,20 @@ def _seeds(worded: DataFrame, masks: tuple[str, ...], *columns: str) -> DataFram
     hashed = worded.selectExpr(*columns, "transform(words, word -> xxhash64(word)) AS hashes")
     places = hashed.selectExpr("*", f"explode(sequence(0, greatest(size(hashes) - {shortest}, 0))) AS position")
     seeds = []
-    for number, mask in enumerate(masks):
+    for mask in masks:
         kept = ", ".join(f"hashes[position + {offset}]" for offset in _kept_offsets(mask))
-        seeds.append(f"IF(position + {len(mask)} <= size(hashes), xxhash64({number}, {kept}), NULL)")
+        seeds.append(f"IF(position + {len(mask)} <= size(hashes), xxhash64({literal(mask)}, {kept}), NULL)")
     return places.selectExpr(*columns, "position", f"explode(array({', '.join(seeds)})) AS seed").dropna(subset="seed")
 
 
 def _alignments(texts: DataFrame, items: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """Each way in which a shared seed lays an item over a document: its first word falls on word ``shift``."""
-    item_seeds = _seeds(items, masks, "item_key", "item_words").withColumnRenamed("position", "item_position")
-    doc_seeds = _seeds(texts.select("doc_id", words("text").alias("words")), masks, "doc_id")
+    short = items.where(f"item_words > 0 AND item_words < {min(map(len, masks))}")
+    whole = sorted("#" * row.item_words for row in short.select("item_words").distinct().collect())
+    groups = [(items, masks), *((short.where(f"item_words = {len(mask)}"), (mask,)) for mask in whole)]
+    item_seeds = union_all(_seeds(group, own_masks, "item_key", "item_words") for group, own_masks in groups)
+    item_seeds = item_seeds.withColumnRenamed("position", "item_position")
+    doc_seeds = _seeds(texts.select("doc_id", words("text").alias("words")), (*masks, *whole), "doc_id")
     hits = doc_seeds.join(broadcast_if_small(item_seeds), "seed")
     return hits.selectExpr("doc_id", "item_key", "item_words", "position - item_position AS shift").distinct()
 
@@ -100,8 +106,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
     An overlap runs from ``first_word`` (counted from 0) over ``n_words`` words, from the first to the last leaking
     window of one alignment; ``n_substituted`` of them differ from the item, which has ``item_words`` words. Case and
-    punctuation are ignored. An item shorter than the window must occur whole and unchanged, and one shorter than
-    every mask, such as a null or empty one, is no evidence of a leak. Repeated items count once.
+    punctuation are ignored. An item shorter than the window must occur whole and unchanged, and is then found even if
+    it is a single word. Only one without words, such as a null or empty one, never leaks. Repeated items count once.
     """
     return _overlaps(texts_of(docs), benchmark, rule)
 
