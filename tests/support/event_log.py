@@ -42,7 +42,18 @@ class EventLog:
         """The names of the nodes in all physical plans."""
         return Counter(name for line in self._lines() for name in re.findall(r'"nodeName":"(\w+)', line))
 
+    def _total(self, group: str, metric: str) -> int:
+        tasks = (json.loads(line) for line in self._lines() if '"SparkListenerTaskEnd"' in line)
+        return sum(task["Task Metrics"][group][metric] for task in tasks)
+
     def rows_read(self) -> int:
         """The rows that all tasks read from storage."""
-        tasks = (json.loads(line) for line in self._lines() if '"SparkListenerTaskEnd"' in line)
-        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+        return self._total("Input Metrics", "Records Read")
+
+    def rows_written(self) -> int:
+        """The rows that all tasks wrote to storage."""
+        return self._total("Output Metrics", "Records Written")
+
+    def rows_shuffled(self) -> int:
+        """The rows that all tasks sent into shuffles."""
+        return self._total("Shuffle Write Metrics", "Shuffle Records Written")

@@ -37,37 +37,51 @@ _SECTION_TYPES = {
 REPORT_SCHEMA = "table_name string, timestamp timestamp_ntz, total_records bigint, total_columns int, " + ", ".join(
     f"{name} {kind}" for name, kind in _SECTION_TYPES.items()
 )
+# Distinct times are counted in spans of this many 64-bit masks, with a bit for each second.
+_SPAN_MASKS = 4
 
 
 def value_profile(df: DataFrame, source: Source) -> DataFrame:
     """One scan of a source's numbers, times and categories: a row per ``kind``, ``column_name`` and ``category``.
 
     Each has its ``row_count``. That of a number has its moments, and that of a time its range and distinct values.
+    Nearby times that are whole seconds apart share one row of bit masks, so a busy log's times are counted exactly
+    without shuffling each of them.
     """
     slots = {"category": "string", "number": "double", "moment": "timestamp_ntz"}
     declared = dict(zip(slots, (source.categories, source.numbers, source.times)))
+    columns = [(kind, name) for kind in slots for name in source.find(declared[kind], df.columns)]
 
-    def cell(kind: str, name: str) -> Column:
+    def cell(position: int, kind: str, name: str) -> Column:
         values = {slot: F.lit(None).cast(to) for slot, to in slots.items()} | {kind: as_type(df, name, slots[kind])}
-        return F.struct(F.lit(kind), F.lit(name), *(value.alias(slot) for slot, value in values.items()))
+        return F.struct(F.lit(position), *(value.alias(slot) for slot, value in values.items()))
 
-    cells = [cell(kind, name) for kind in slots for name in source.find(declared[kind], df.columns)]
-    cell_type = "kind: string, column_name: string, " + ", ".join(f"{slot}: {to}" for slot, to in slots.items())
+    def label(part: int) -> str:
+        return f"CAST({literal([column[part] for column in columns])} AS ARRAY<STRING>)[position]"
+
+    cells = [cell(position, *column) for position, column in enumerate(columns)]
+    cell_type = "position: int, " + ", ".join(f"{slot}: {to}" for slot, to in slots.items())
+    masks = {f"seen_{n}": f"bit_or(IF(tick DIV 64 = {n}, shiftleft(1L, tick % 64), 0L))" for n in range(_SPAN_MASKS)}
     return (
         nan_to_null(df)
         .select(F.inline(F.array(*cells).cast(f"array<struct<{cell_type}>>")))
-        .groupBy("kind", "column_name", "category", "moment")
-        .agg(*named(cells="count(*)", mean=mean_of("number"), spread=deviation_of("number")))
-        .groupBy("kind", "column_name", "category")
+        .selectExpr("*", "moment - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS elapsed")
+        .selectExpr("*", f"int(pmod(CAST(elapsed AS BIGINT), {64 * _SPAN_MASKS})) AS tick")
+        .groupBy("position", "category", *named(span="elapsed - CAST(tick AS INTERVAL SECOND)"))
+        .agg(
+            *named(cells="count(*)", mean=mean_of("number"), spread=deviation_of("number")),
+            *named(earliest="min(moment)", latest="max(moment)", **masks),
+        )
+        .groupBy(*named(kind=label(0), column_name=label(1)), "category")
         .agg(
             *named(
                 row_count="sum(cells)",
                 mean_value="max(mean)",
                 stddev_value="max(spread)",
-                min_date="string(to_date(min(moment)))",
-                max_date="string(to_date(max(moment)))",
-                invalid_dates="sum(IF(moment IS NULL, cells, 0))",
-                unique_dates="count(moment)",
+                min_date="string(to_date(min(earliest)))",
+                max_date="string(to_date(max(latest)))",
+                invalid_dates="sum(IF(span IS NULL, cells, 0))",
+                unique_dates=" + ".join(f"sum(bit_count({mask}))" for mask in masks),
             )
         )
     )

@@ -19,6 +19,7 @@ from viewmere.operators.validation import declared_violations
 from viewmere.plans.lake.bronze import Exports
 from viewmere.plans.lake.gold import GOLD_TABLES, gold_summary
 from viewmere.schemas import DIMENSIONS, LOGS, SOURCES, Source
+from viewmere.session import unsorted_joins
 from viewmere.sources.batch_tables import month_folder
 from viewmere.sources.files import read_csv, write_json
 from viewmere.sources.lake import COMPLETE, Lake
@@ -214,11 +215,13 @@ class LakeRun:
         """Run the :data:`STEPS` in order, up to and including ``until``. Silver does not wait for bronze's reports."""
         if until not in STEPS:
             raise ValueError(f"Unknown step {until!r}; choose from {', '.join(STEPS)}")
-        bronze = self.build_bronze(raw)
-        for layer, name in STANDARD_TABLES:
-            if name in SOURCES and name not in raw:
-                self.lake.record_skip(layer, name, self.run_id, ["export"])
-        for_each(self.lake.spark, [partial(self._refine, until=until), self.profile_bronze], lambda use: use(bronze))
+        spark = self.lake.spark
+        with unsorted_joins(spark):
+            bronze = self.build_bronze(raw)
+            for layer, name in STANDARD_TABLES:
+                if name in SOURCES and name not in raw:
+                    self.lake.record_skip(layer, name, self.run_id, ["export"])
+            for_each(spark, [partial(self._refine, until=until), self.profile_bronze], lambda use: use(bronze))
 
 
 def run_lake(
