@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_rows
@@ -9,10 +10,11 @@ from tests.support.event_log import EventLog
 from viewmere.config import DEFAULT_AS_OF
 from viewmere.operators import ordering
 from viewmere.operators.reports import value_profile
-from viewmere.plans.lake.run import LakeRun, RunOptions
+from viewmere.plans.lake.run import LakeRun, RunOptions, inventory
 from viewmere.schemas import SEARCH_LOGS
 from viewmere.session import unsorted_joins
 from viewmere.sources.files import read_csv
+from viewmere.sources.lake import Lake
 from viewmere.workspace import Scratch
 
 HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
@@ -63,3 +65,39 @@ def test_staged_rows_carry_no_path_and_still_follow_the_file_names(spark, tmp_pa
     numbered = ordering.number_in_file_order(read_csv(spark, str(tmp_path), multiline=False), "id", scratch)
     assert_rows(numbered, [(str(number), number) for number in range(12)])
     assert ".csv" not in str(spark.read.parquet(scratch.folder / "*", mergeSchema=True).collect())
+
+
+def test_parquet_sources_are_written_once_and_bronze_can_be_loaded_from_itself(spark, tmp_path):
+    spark.range(3000, numPartitions=3).selectExpr("string(id) AS user_id").write.parquet(f"{tmp_path}/users")
+    expected = [(str(number), number) for number in range(3000)]
+    first, second = (LakeRun.start(spark, f"{tmp_path}/lake", DEFAULT_AS_OF, options=NO_REPORTS) for _ in range(2))
+    with EventLog(spark, tmp_path) as log:
+        bronze = first.build_bronze({"users": spark.read.parquet(f"{tmp_path}/users")})
+    assert 3000 <= log.rows_written() < 3100
+    assert_rows(bronze["users"].select("user_id", "bronze_id"), expected)
+
+    files = sorted(tmp_path.glob("lake/bronze/users/*.parquet"))
+    stored = [user for file in files for user in pq.read_table(file)["user_id"].to_pylist()]
+    assert_rows(second.build_bronze(bronze)["users"].select("bronze_id", "user_id"), enumerate(stored))
+
+
+@pytest.mark.parametrize(
+    ("condition", "kept"),
+    [("true", range(3000)), ("n >= 1500", range(1500, 3000)), ("n % 7 = 0", range(0, 3000, 7)), ("n < 0", [])],
+)
+def test_rows_numbered_in_place_have_no_gaps_across_splits_and_filters(spark, settings, tmp_path, condition, kept):
+    rows = spark.range(3000, numPartitions=3).toDF("n")
+    rows.write.option("parquet.block.size", 2000).parquet(f"{tmp_path}/rows")
+    settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
+    numbered = ordering.number_in_place(spark.read.parquet(f"{tmp_path}/rows").where(condition), "id")
+    assert_rows(numbered, [(value, number) for number, value in enumerate(kept)])
+
+
+def test_the_inventory_finds_doubled_rows_without_shuffling_each_id(spark, tmp_path):
+    lake, ids = Lake(spark, f"{tmp_path}/lake"), spark.range(50_000, numPartitions=2).toDF("bronze_id")
+    lake.write("bronze", "users", ids.union(ids.where("bronze_id < 70")), "first")
+    lake.write("silver", "users", ids.where("bronze_id % 3 = 0"), "first")
+    lake.write("silver", "movies", ids.limit(0), "first")
+    with EventLog(spark, tmp_path) as log:
+        counts = [(row.row_count, row.distinct_ids) for row in inventory(lake).collect() if row.produced]
+    assert counts == [(50_070, 50_000), (16_667, 16_667), (0, 0)] and log.rows_shuffled() < 2000

@@ -16,7 +16,7 @@ from viewmere.config import COMPLETION_RATIO, PLAUSIBLE_AGES
 from viewmere.functions.parsing import parse_as, parse_bit
 from viewmere.functions.sql import literal, named, quoted
 from viewmere.operators.joins import lookup
-from viewmere.operators.ordering import keep_first, number_in_file_order
+from viewmere.operators.ordering import keep_first, number_in_file_order, number_in_place
 from viewmere.schemas import BOOKKEEPING_TYPES, USERS, WATCH_HISTORY, Source
 from viewmere.workspace import Scratch
 
@@ -109,10 +109,15 @@ def arrival_order(df: DataFrame) -> str:
     return "line_no" if "line_no" in df.columns else "bronze_id"
 
 
-def add_lineage(df: DataFrame, source_name: str, as_of: datetime, scratch: Scratch | None = None) -> DataFrame:
-    """Add ``data_source``, ``ingestion_timestamp`` and, unless rows are numbered already, ``bronze_id``."""
+def add_lineage(
+    df: DataFrame, source_name: str, as_of: datetime, scratch: Scratch | None = None, files_stay: bool = False
+) -> DataFrame:
+    """Add ``data_source``, ``ingestion_timestamp`` and, unless rows are numbered already, ``bronze_id``.
+
+    ``files_stay`` promises that the table's files outlast the result, which can spare a staged copy of them.
+    """
     if "bronze_id" not in df.columns:
-        df = number_in_file_order(df, "bronze_id", scratch)
+        df = (number_in_place if files_stay else number_in_file_order)(df, "bronze_id", scratch)
     return df.withColumns({"data_source": F.lit(source_name), "ingestion_timestamp": F.expr(literal(as_of))})
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from viewmere.operators import conform
 from viewmere.schemas import Source
+from viewmere.sources.lake import LAYERS
 from viewmere.workspace import Scratch
 
 
@@ -22,10 +23,14 @@ class Exports:
         }
 
     def numbered(self, name: str) -> DataFrame:
-        """A source's rows as they came, under layer names and with their lineage. Its files are read once."""
+        """A source's rows as they came, under layer names and with their lineage. Text files are parsed once.
+
+        Files in a layer of a lake are always staged, because the run may replace them.
+        """
         if name not in self._numbered:
             rows = self._tables[name].drop("bronze_id")
-            self._numbered[name] = conform.add_lineage(rows, name, self.as_of, self.scratch)
+            files_stay = not any(f"/{layer}/" in path for path in rows.inputFiles() for layer in LAYERS)
+            self._numbered[name] = conform.add_lineage(rows, name, self.as_of, self.scratch, files_stay)
         return self._numbered[name]
 
     def conformed(self, name: str) -> DataFrame:

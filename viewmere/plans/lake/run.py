@@ -8,11 +8,11 @@ from datetime import datetime
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmere.config import THRESHOLDS, QualityThresholds
-from viewmere.functions.sql import literal
+from viewmere.functions.sql import literal, named
 from viewmere.operators.cleaning import clean_dimension, clean_log
 from viewmere.operators.reshape import constant_rows, labelled_union, union_all
 from viewmere.operators.validation import declared_violations
@@ -114,7 +114,7 @@ class LakeRun:
     def build_bronze(self, raw: Mapping[str, DataFrame]) -> Tables:
         """Number, type and enrich every source, and save a quality report on it as it came.
 
-        Required columns are checked for all sources first, so a bad export replaces nothing. The files are parsed
+        Required columns are checked for all sources first, so a bad export replaces nothing. Text files are parsed
         once, into a staged copy that goes as soon as both uses are over.
         """
         spark = self.lake.spark
@@ -248,23 +248,28 @@ def run_lake(
     return run
 
 
+def _distinct_row_numbers(stored: DataFrame) -> Column:
+    """How many values ``bronze_id`` has. They lie close together, so they are shuffled as bits, up to 64 to a row."""
+    masks = stored.groupBy(F.shiftright("bronze_id", 6)).agg(*named(seen="bit_or(shiftleft(1L, int(bronze_id & 63)))"))
+    return masks.selectExpr("coalesce(sum(bit_count(seen)), 0)").scalar()
+
+
 def inventory(lake: Lake) -> DataFrame:
     """Per standard table: whether it is ``produced``, its rows and distinct ids and, in gold, its events and score."""
 
     def measure(layer: str, name: str) -> DataFrame:
         if not (status := lake.status(layer, name)) or status.state != COMPLETE:
             return constant_rows(lake.spark, [(layer, name, False, None, None, None, None)], _INVENTORY_SCHEMA)
-        key, events, score = "bronze_id", "NULL", "NULL"
+        stored = lake.read(layer, name)
         if table := GOLD_TABLES.get(name):
-            key, events, score = table.key, f"coalesce(sum({table.event_count}), 0)", f"coalesce(sum({table.score}), 0)"
-        return lake.read(layer, name).selectExpr(
-            f"{literal(layer)} AS layer",
-            f"{literal(name)} AS table_name",
-            "true AS produced",
-            "count(*) AS row_count",
-            f"count(DISTINCT {key}) AS distinct_ids",
-            f"CAST({events} AS BIGINT) AS event_total",
-            f"CAST({score} AS DOUBLE) AS score_sum",
+            ids = F.count_distinct(table.key)
+            events, score = f"coalesce(sum({table.event_count}), 0)", f"coalesce(sum({table.score}), 0)"
+        else:
+            ids, events, score = _distinct_row_numbers(stored), "NULL", "NULL"
+        return stored.select(
+            *named(layer=literal(layer), table_name=literal(name), produced="true", row_count="count(*)"),
+            ids.alias("distinct_ids"),
+            *named(event_total=f"CAST({events} AS BIGINT)", score_sum=f"CAST({score} AS DOUBLE)"),
         )
 
     return union_all(measure(layer, name) for layer, name in STANDARD_TABLES)
