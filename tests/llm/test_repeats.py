@@ -69,12 +69,23 @@ def test_a_window_that_comes_to_a_shard_under_two_homes_is_not_its_own_repeat(do
 
 def test_the_supplied_documents(spark, sample_dir, sample_texts):
     expected = {
-        doc_id: (n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        doc_id: (n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
         for doc_id, (n_bytes, spans, kept) in plain_removal(sample_texts, 400).items()
     }
     assert by_id(repeated_byte_removal(spark, sample_dir)) == expected
 
 
+def test_documents_are_flagged_by_their_repeats_and_not_by_their_length(spark, documents, tmp_path):
+    shared, doubled, too_short, unique = (" ".join(prose(seed, 1000)) for seed in range(5, 9))
+    repeating = [shared[:400], f"<{shared[:400]}>", f"{doubled[:400]}|{doubled[:400]}"]
+    clean = [too_short[:399], f"<{too_short[:399]}>", unique, "", None]
+    documents(repeating + clean).write.parquet(f"{tmp_path}/documents.parquet")
+    result = repeated_byte_removal(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
+    expected = [(400, True), (400, True), (800, True)] + [(0, False)] * len(clean)
+    assert by_id(result, "n_removed", "has_repeats") == dict(enumerate(expected))
+
+
 @pytest.mark.parametrize(("width", "shard_bytes"), [(15, 1 << 20), (16, 200), (1, 1 << 20)])
 def test_removal_is_exact_for_whole_and_split_homes(documents, as_on_a_cluster, width, shard_bytes):
     draw, quote = random.Random(width), " ".join(prose(1, 9))
